@@ -14,13 +14,14 @@ from tallystar.operators.frames import (
     join_null_safe,
     materialize,
     materialize_counted,
+    skew_safe,
     union_all,
 )
 from tallystar.operators.matching import match_credits
-from tallystar.operators.netting import TARGET_LINE
+from tallystar.operators.netting import NET_CODES, TARGET_LINE
 from tallystar.operators.ordering import exact_medians, running_totals
 
-_NETTING_CODES = "struct(item_code, card_code, slp_code, doc_cur)"
+_NETTING_CODES = f"struct({', '.join(NET_CODES)})"
 _LINE_CONTENT = ["product", "quantity", "line_total"]
 _INVOICE_LIKENESS = ["doc_date", "customer", "currency", "lines", "fingerprint"]
 
@@ -128,7 +129,7 @@ def duplicate_invoices(invoices: DataFrame, lines: DataFrame, hash_bits: int = 3
         suspects = compared.where("differs").drop("original_entry", "differs")
     copies = union_all(confirmed)
     sizes = copies.groupBy("original_entry").agg(F.expr("count(*) + 1 AS copies"))
-    return copies.join(sizes, "original_entry").select("doc_entry", "original_entry", "lines", "copies")
+    return copies.join(skew_safe(sizes), "original_entry").select("doc_entry", "original_entry", "lines", "copies")
 
 
 def _compare_with_originals(suspects: DataFrame, contents: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def _compare_with_originals(suspects: DataFrame, contents: DataFrame) -> DataFra
         join_null_safe(suspects, originals, _INVOICE_LIKENESS).where("doc_entry != original_entry")
     )
     involved = copies.selectExpr("explode(array(doc_entry, original_entry)) AS doc_entry").distinct()
-    tallies = contents.join(involved, "doc_entry").groupBy("doc_entry", *_LINE_CONTENT).count()
+    tallies = contents.join(skew_safe(involved), "doc_entry").groupBy("doc_entry", *_LINE_CONTENT).count()
     unmatched = join_null_safe(
         tallies.join(copies.select("doc_entry", "original_entry"), "doc_entry"),
         tallies.withColumnRenamed("doc_entry", "original_entry"),

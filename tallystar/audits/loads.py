@@ -12,7 +12,7 @@ from tallystar.operators.documents import has_links
 from tallystar.operators.facts import ADVISORY_RULES, BLOCKING_RULES, Members, resolve_members
 from tallystar.operators.frames import exprs, materialize, union_all
 from tallystar.operators.members import by_code
-from tallystar.operators.quality import broken_rules, dangling_values, labelled, summarize_rules
+from tallystar.operators.quality import broken_rules, dangling_values, summarize_rules
 from tallystar.schemas import CUSTOMER, PRODUCT, SALESPERSON, WAREHOUSE
 from tallystar.sources.inputs import Inputs
 
@@ -28,28 +28,26 @@ def fact_rule_summary(net: DataFrame, members: Members) -> DataFrame:
 
 def dangling_keys(inputs: Inputs) -> DataFrame:
     """Every value that points to a missing header, invoice, member or calendar day."""
-    header = {"customer": normalized("card_code"), "salesperson": "string(slp_code)"}
-    line = {"product": normalized("item_code"), "warehouse": normalized("whs_code")}
-    credit_line = line | {"credit_header": "string(doc_entry)"}
-    if has_links(inputs["erp_credit_lines"]):
-        credit_line["base_invoice"] = "string(base_entry)"
-    uses = [
-        (inputs["erp_invoices"], header),
-        (inputs["erp_credit_notes"], header),
-        (inputs["erp_invoice_lines"], line | {"invoice_header": "string(doc_entry)"}),
-        (inputs["erp_credit_lines"], credit_line),
-        (datasets.judged_erp_facts(inputs).where("reasons IS NULL"), {"calendar": "string(id_date)"}),
-    ]
+    invoices, notes = inputs["erp_invoices"], inputs["erp_credit_notes"]
+    sold, credited = inputs["erp_invoice_lines"], inputs["erp_credit_lines"]
+    headers, lines = union_all([invoices, notes]), union_all([sold, credited])
+    facts = datasets.judged_erp_facts(inputs).where("reasons IS NULL")
     members = datasets.first_load_members(inputs)
-    invoices = inputs["erp_invoices"].selectExpr("string(doc_entry)")
-    known = {
-        "invoice_header": invoices,
-        "base_invoice": invoices,
-        "credit_header": inputs["erp_credit_notes"].selectExpr("string(doc_entry)"),
-        "calendar": datasets.calendar(inputs).selectExpr("string(id_date)"),
-        **{d.member: by_code(members(d), d) for d in (CUSTOMER, SALESPERSON, PRODUCT, WAREHOUSE)},
+    relations = {
+        "invoice_header": (sold, "doc_entry", invoices.select("doc_entry")),
+        "credit_header": (credited, "doc_entry", notes.select("doc_entry")),
+        "customer": (headers, normalized("card_code"), by_code(members(CUSTOMER), CUSTOMER)),
+        "salesperson": (headers, "string(slp_code)", by_code(members(SALESPERSON), SALESPERSON)),
+        "product": (lines, normalized("item_code"), by_code(members(PRODUCT), PRODUCT)),
+        "warehouse": (lines, normalized("whs_code"), by_code(members(WAREHOUSE), WAREHOUSE)),
+        "calendar": (facts, "id_date", datasets.calendar(inputs).select("id_date")),
     }
-    return dangling_values(union_all(labelled(rows, values, "relation") for rows, values in uses), known)
+    if has_links(credited):
+        relations["base_invoice"] = (credited, "base_entry", invoices.select("doc_entry"))
+    return union_all(
+        dangling_values(relation, rows.selectExpr(value), known)
+        for relation, (rows, value, known) in relations.items()
+    )
 
 
 def reconcile(sales: DataFrame, credits: DataFrame, judged_facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import normalized, trimmed
-from tallystar.operators.frames import exprs, union_all
+from tallystar.operators.frames import exprs, skew_safe, union_all
 from tallystar.operators.graph import connected_components
 from tallystar.operators.masters import code_list, customers_only
 from tallystar.operators.quality import labelled, limit_faults, repeated_values
@@ -91,7 +91,7 @@ def product_alias_groups(products: DataFrame) -> DataFrame:
     named = products.selectExpr(
         f"{normalized('item_code')} AS product", f"{_PRODUCT_NAME} AS name"
     ).where("product IS NOT NULL")
-    lowest = named.groupBy("name").agg(F.expr("min(product) AS lowest"))
+    lowest = skew_safe(named.groupBy("name").agg(F.expr("min(product) AS lowest")))
     roots = connected_components(named.join(lowest, "name").select("product", "lowest"))
     sizes = roots.groupBy(F.col("root").alias("group_code")).agg(F.expr("count(*) AS others"))
     return (
@@ -99,6 +99,6 @@ def product_alias_groups(products: DataFrame) -> DataFrame:
         .distinct()
         .join(roots.toDF("product", "root"), "product", "left")
         .selectExpr("product", "coalesce(root, product) AS group_code")
-        .join(sizes, "group_code", "left")
+        .join(skew_safe(sizes), "group_code", "left")
         .selectExpr("product", "group_code", "coalesce(others, 0) + 1 AS group_size")
     )

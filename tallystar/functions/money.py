@@ -25,7 +25,7 @@ def currency_code(raw: str) -> str:
     """The normalised ISO code of a document's currency; null if it is blank."""
     code = normalized(raw)
     aliases = " ".join(f"WHEN '{alias}' THEN '{iso}'" for alias, iso in CURRENCY_ALIASES.items())
-    return f"CASE {code} {aliases} ELSE {code} END"
+    return f"coalesce(CASE {code} {aliases} END, {code})"
 
 
 def currency_label(raw: str) -> str:
@@ -56,7 +56,7 @@ def as_measure(number: str) -> str:
 
 def out_of_range(number: str) -> str:
     """Whether a six-place number is too large for a stored measure."""
-    return f"abs({number}) >= {MEASURE_LIMIT}"
+    return f"({number} >= {MEASURE_LIMIT} OR {number} <= -{MEASURE_LIMIT})"
 
 
 def times(left: str, right: str) -> str:

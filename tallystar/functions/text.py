@@ -29,8 +29,13 @@ def trimmed(text: str) -> str:
 
 
 def normalized(code: str) -> str:
-    """The form in which codes are compared: trimmed, upper case, and null if blank."""
-    return f"nullif(upper({trimmed(f'CAST({code} AS STRING)')}), '')"
+    """The form in which text codes are compared: trimmed, upper case, and null if blank.
+
+    Most codes begin and end with a printable ASCII character, which is far cheaper to see than to
+    trim.
+    """
+    is_trim = f"{code} >= '!' AND {code} <= '~' AND ascii(substr({code}, -1)) BETWEEN 33 AND 126"
+    return f"IF({is_trim}, upper({code}), nullif(upper({trimmed(code)}), ''))"
 
 
 def header_name(cell: str) -> str:
@@ -41,7 +46,8 @@ def header_name(cell: str) -> str:
 def all_reasons(rules: Mapping[str, str]) -> str:
     """The names of the conditions that hold, separated by commas; null if none does."""
     named = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in rules.items())
-    return f"nullif(concat_ws(',', {named}), '')"
+    any_holds = " OR ".join(f"({condition})" for condition in rules.values())
+    return f"IF({any_holds}, concat_ws(',', {named}), NULL)"
 
 
 def first_reason(rules: Mapping[str, str], otherwise: str | None = None) -> str:

@@ -41,7 +41,7 @@ def linked_credits(inputs: Inputs) -> DataFrame:
 
 def net_sales(inputs: Inputs) -> DataFrame:
     """Invoice lines net of the credits that refer to them, plus the credits that refer to none."""
-    groups = net_groups(inputs["erp_invoice_lines"], linked_credits(inputs), inputs["erp_invoices"])
+    groups = net_groups(invoice_lines(inputs), linked_credits(inputs), inputs["erp_invoices"])
     return drop_zero_nets(groups)
 
 

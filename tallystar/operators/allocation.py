@@ -6,6 +6,7 @@ This runs in Python workers and is shipped with the job, so it imports nothing f
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from itertools import chain, groupby, islice
@@ -21,6 +22,7 @@ OUTCOME = {
     "doc_entry": "bigint",
     "line_num": "int",
     "step": "int",
+    "chunk": "bigint",
     "saw_earlier": "boolean",
     "base_entry": "bigint",
     "base_line": "int",
@@ -28,6 +30,7 @@ OUTCOME = {
 }
 
 _ROWS_PER_BATCH = 10_000
+_LINES_PER_STRETCH = 2048
 
 
 class _Block:
@@ -39,27 +42,43 @@ class _Block:
         self.left = [line.quantity for line in lines]
         self.is_open = np.ones(len(lines), dtype=bool)
         self.price = np.array([line.price for line in lines])
-        self.day = np.array([line.day for line in lines])
         self.seller = np.array([line.seller for line in lines], dtype=str)
+        days = [line.day for line in lines]
+        self.days_ascending = days[::-1]
+        self.newest_first = np.arange(len(lines))
+        self.oldest_first = np.array(days).argsort(kind="stable")
 
     def serve(self, credit) -> tuple:
         """Take the credit's quantity from the first candidate that holds all of it."""
-        fits = self.is_open & (np.abs(self.price - credit.price) <= credit.band)
-        if credit.seller:
-            fits &= self.seller == credit.seller
-        is_earlier = self.day <= credit.day
-        candidates = np.flatnonzero(fits & is_earlier) if credit.looks_back else ()
-        saw_earlier = len(candidates) > 0
+        earlier = bisect_right(self.days_ascending, credit.day)
+        saw_earlier = False
+        if credit.looks_back:
+            for index in self._candidates(credit, self.newest_first[len(self.lines) - earlier :]):
+                saw_earlier = True
+                if taken := self._take(index, credit.quantity):
+                    return saw_earlier, *taken
         if credit.looks_ahead and not saw_earlier:
-            later = np.flatnonzero(fits & ~is_earlier)
-            candidates = later[np.argsort(self.day[later], kind="stable")]
-        for index in candidates:
-            if self.left[index] + self.slack >= credit.quantity:
-                left = self.left[index] = max(self.left[index] - credit.quantity, Decimal(0))
-                self.is_open[index] = left > self.slack
-                return saw_earlier, self.lines[index].doc_entry, self.lines[index].line_num, left
+            for index in self._candidates(credit, self.oldest_first[earlier:]):
+                if taken := self._take(index, credit.quantity):
+                    return saw_earlier, *taken
         return saw_earlier, None, None, None
 
+    def _candidates(self, credit, order: np.ndarray) -> Iterator[int]:
+        """Test lines a stretch at a time, since most credits are served by one of the first."""
+        for start in range(0, len(order), _LINES_PER_STRETCH):
+            stretch = order[start : start + _LINES_PER_STRETCH]
+            fits = self.is_open[stretch] & (abs(self.price[stretch] - credit.price) <= credit.band)
+            if credit.seller:
+                fits &= self.seller[stretch] == credit.seller
+            yield from stretch[fits]
+
+    def _take(self, index: int, quantity: Decimal) -> tuple | None:
+        if self.left[index] + self.slack < quantity:
+            return None
+        left = self.left[index] = max(self.left[index] - quantity, Decimal(0))
+        self.is_open[index] = left > self.slack
+        return self.lines[index].doc_entry, self.lines[index].line_num, left
+
 
 def _outcomes(rows: Iterable, slack: Decimal) -> Iterator[tuple]:
     for _, block_rows in groupby(rows, attrgetter(*BLOCK_KEY)):
@@ -70,7 +89,8 @@ def _outcomes(rows: Iterable, slack: Decimal) -> Iterator[tuple]:
                 continue
             block = _Block(lines, slack)
             for credit in side:
-                yield credit.doc_entry, credit.line_num, credit.step, *block.serve(credit)
+                visit = credit.doc_entry, credit.line_num, credit.step, credit.chunk
+                yield *visit, *block.serve(credit)
 
 
 def serve_blocks(batches: Iterator[pd.DataFrame], slack: Decimal) -> Iterator[pd.DataFrame]:

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import unit_price
 from tallystar.operators.documents import LINE_KEY
-from tallystar.operators.frames import exprs, join_null_safe
+from tallystar.operators.frames import (
+    exprs,
+    join_null_safe,
+    materialize,
+    materialize_counted,
+    skew_safe,
+    union_all,
+)
 
 POOL = ["card_code", "item_code", "doc_cur"]
 HAS_POOL = " AND ".join(f"{key} IS NOT NULL" for key in POOL)
@@ -22,6 +29,9 @@ HAS_POOL = " AND ".join(f"{key} IS NOT NULL" for key in POOL)
 # What a credit looks for. A null salesperson or price cell stands for "any".
 SEARCH_KEY = [*POOL, "slp_code", "cell"]
 
+# A price cell is summarised in this many slots.
+_SLOTS = 16
+
 # Days are numbered so that an undated invoice comes after, and an undated credit before, all
 # others. Neither is then ever "on or before" the other side.
 _LAST_DAY = 2**31 - 1
@@ -39,9 +49,12 @@ class Tolerances:
         """SQL for how far a candidate's unit price may lie from `price`."""
         return f"greatest({self.price}D, {self.price}D * {price})"
 
-    def cell(self, price: str) -> str:
-        """SQL for a price's cell on a grid that widens as the bands do, so a band is an equi-join."""
-        return f"floor(asinh({price}) / {max(4 * self.price, 1e-9)}D)"
+    def cell(self, price: str, parts: int = 1) -> str:
+        """SQL for a price's cell on a grid that widens as the bands do, optionally subdivided.
+
+        Joining on cells turns the test of a band into an equi-join.
+        """
+        return f"floor(asinh({price}) / {max(4 * self.price, 1e-9) / parts}D)"
 
     def cells(self, price: str) -> str:
         """SQL for the one or two cells that the band around `price` touches."""
@@ -95,33 +108,31 @@ def nearest_candidates(
 ) -> DataFrame:
     """Count each credit line's candidates and pick the latest one not after it, else the earliest.
 
-    Lines are never paired with lines. The invoice side is first reduced to one row per search key
-    and exact price, holding a line count and each day's first line, so a row is bounded by the
-    calendar. A credit meets only the distinct prices in the cells of its band.
+    Lines are never paired with lines. Invoice lines are summarised per narrow range of prices, and
+    a credit takes the summaries that lie wholly within its band. The at most two that straddle an
+    edge of the band are cut finer and looked at again.
     """
     searches = requests(credits).selectExpr("*", f"explode({tolerances.cells('price')}) AS cell")
-    lines = offers(sales, tolerances).join(credits.select(*POOL).distinct(), POOL, "left_semi")
-    listed = for_any_salesperson(lines).selectExpr(
-        "*", f"explode(array_distinct(array({tolerances.cell('price')}, NULL))) AS cell"
+    pools = skew_safe(credits.select(*POOL).distinct())
+    listed = for_any_salesperson(offers(sales, tolerances).join(pools, POOL, "left_semi")).selectExpr(
+        "* EXCEPT (quantity)",
+        f"explode(array_distinct(array({tolerances.cell('price')}, NULL))) AS cell",
     )
-    levels = (
-        join_null_safe(listed, searches.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_semi")
-        .groupBy(*SEARCH_KEY, F.expr("IF(cell IS NULL, NULL, price) AS level"), "day")
-        .agg(*exprs("count(*) AS lines", "min(struct(day, doc_entry, line_num)) AS first_line"))
-        .groupBy(*SEARCH_KEY, "level")
-        .agg(*exprs("sum(lines) AS lines", "sort_array(collect_list(first_line)) AS history"))
-    )
-    in_band = f"(price IS NULL OR abs(level - price) <= {tolerances.band('price')})"
-    newest_first = "named_struct('day', -prior.day, 'doc_entry', prior.doc_entry, 'line_num', prior.line_num)"
+    lines = join_null_safe(listed, searches.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_semi")
+    lines = lines.selectExpr("*", f"IF(cell IS NULL, 0, {tolerances.cell('price', _SLOTS)}) AS slot")
+
+    summaries = []
+    while True:
+        lines = materialize(lines)
+        met, straddling = materialize_counted(_meet(searches, lines, tolerances), "NOT is_whole")
+        summaries.append(met.where("is_whole"))
+        if not straddling:
+            break
+        lines, searches = _cut_finer(lines, met.where("NOT is_whole"), searches.columns)
+
+    newest_first = "struct(-prior.day AS day, prior.doc_entry, prior.line_num)"
     return (
-        join_null_safe(searches, levels, SEARCH_KEY, "left")
-        .selectExpr(
-            *LINE_KEY,
-            "price",
-            f"IF({in_band}, lines, NULL) AS lines",
-            f"IF({in_band}, history[0], NULL) AS earliest",
-            f"IF({in_band}, try_element_at(filter(history, h -> h.day <= day), -1), NULL) AS prior",
-        )
+        union_all([requests(credits), *summaries])
         .groupBy(*LINE_KEY, "price")
         .agg(
             *exprs(
@@ -137,3 +148,54 @@ def nearest_candidates(
             "base.line_num AS base_line",
         )
     )
+
+
+def _meet(searches: DataFrame, lines: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Each search with the slots of its cell that reach into its band.
+
+    A slot's summary holds each day's first line, so its size is bounded by the calendar.
+    """
+    slots = (
+        lines.groupBy(*SEARCH_KEY, "slot", "day")
+        .agg(
+            *exprs(
+                "count(*) AS lines",
+                "min(price) AS low",
+                "max(price) AS high",
+                "min(struct(day, doc_entry, line_num)) AS first_line",
+            )
+        )
+        .groupBy(*SEARCH_KEY, "slot")
+        .agg(
+            *exprs(
+                "sum(lines) AS lines",
+                "min(low) AS low",
+                "max(high) AS high",
+                "sort_array(collect_list(first_line)) AS history",
+            )
+        )
+    )
+    band = tolerances.band("price")
+    return (
+        join_null_safe(searches, slots, SEARCH_KEY)
+        .where(f"price IS NULL OR greatest(low - price, price - high) <= {band}")
+        .selectExpr(
+            "* EXCEPT (history)",
+            f"price IS NULL OR greatest(price - low, high - price) <= {band} AS is_whole",
+            "history[0] AS earliest",
+            "try_element_at(filter(history, line -> line.day <= day), -1) AS prior",
+        )
+    )
+
+
+def _cut_finer(
+    lines: DataFrame, straddling: DataFrame, search_columns: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Make each straddling slot a cell, named by its lowest price, with slots of its own."""
+    slot_key = [*SEARCH_KEY, "slot"]
+    finer = join_null_safe(lines, straddling.select(*slot_key, "low", "high").distinct(), slot_key)
+    slot = F.expr(f"floor({_SLOTS} * (price - low) / (high - low))")
+    return (
+        finer.withColumns({"cell": F.col("low"), "slot": slot}).drop("low", "high"),
+        straddling.withColumn("cell", F.col("low")).select(*search_columns),
+    )

@@ -12,6 +12,8 @@ from tallystar.functions.text import literal
 from tallystar.schemas import Columns
 from tallystar.session import scratch_folder
 
+_MORE_THAN_ANY_SHUFFLE = 2**24
+
 
 def exprs(*texts: str) -> list[Column]:
     """SQL expressions as columns, for `groupBy` and `agg`, which take no text."""
@@ -51,6 +53,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def skew_safe(grouped: DataFrame) -> DataFrame:
+    """Prepare a frame that is grouped by some key for a join with rows in which that key is hot.
+
+    Adaptive execution splits a hot key over several tasks only if both sides of the join come
+    straight from a shuffle, and a side that is already partitioned by the key gets none. This
+    leaves the partitions as they are but makes Spark forget their key. A small side is still
+    broadcast.
+    """
+    return grouped.coalesce(_MORE_THAN_ANY_SHUFFLE)
+
+
 def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Compute aggregates in passing while `frame` is written.
 

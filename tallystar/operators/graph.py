@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import exprs, materialize, materialize_counted
+from tallystar.operators.frames import materialize, materialize_counted, skew_safe
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,23 +27,28 @@ def _downward(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return skew_safe(links.groupBy("node").agg(F.expr("min(root) AS lowest")))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its lower end to that end's lowest neighbour, and flag what is left."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.expr("min(root) AS lower"))
+    lowest = _lowest_neighbours(links)
     moved = (
-        links.join(lowest, "root", "left")
+        links.join(lowest.toDF("root", "lower"), "root", "left")
         .groupBy("node", F.expr("coalesce(lower, root) AS root"))
         .agg(F.expr("count(lower) > 0 AS moved"))
     )
-    return moved.join(lowest.toDF("node", "own_lowest"), "node").selectExpr(
-        "node", "root", "moved OR root != own_lowest AS unsettled"
+    return moved.join(lowest, "node").selectExpr(
+        "node", "root", "moved OR root != lowest AS unsettled"
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
-    lowest = links.groupBy("node").agg(*exprs("min(root) AS lowest"))
-    pairs = links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS a", "lowest AS b")
+    pairs = links.join(_lowest_neighbours(links), "node").selectExpr(
+        "IF(root = lowest, node, root) AS a", "lowest AS b"
+    )
     return _downward(pairs).distinct()
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallystar.functions.text import first_reason, normalized, trimmed
+from tallystar.operators.frames import skew_safe
 from tallystar.operators.members import look_up
 from tallystar.operators.ordering import first_per_key
 from tallystar.schemas import COUNTRY, CUSTOMER, Dimension
@@ -28,7 +29,7 @@ def code_list(code_lists: DataFrame, list_name: str) -> DataFrame:
 
 
 def _first_entries(code_lists: DataFrame, list_name: str) -> DataFrame:
-    return first_per_key(code_list(code_lists, list_name), ["code"], "row_id")
+    return skew_safe(first_per_key(code_list(code_lists, list_name), ["code"], "row_id"))
 
 
 def listed_candidates(code_lists: DataFrame, dimension: Dimension) -> DataFrame:
@@ -82,7 +83,7 @@ def locate_customers(partners: DataFrame, code_lists: DataFrame) -> DataFrame:
     zones = _first_entries(code_lists, "zone").selectExpr(
         "code AS u_zona", "name AS zone_name", *extras
     )
-    chosen_field = ", ".join([*(f"IF(zone_column = '{x}', {x}, NULL)" for x in extras), "NULL"])
+    chosen_field = ", ".join([*(f"IF(zone_column = '{x}', {x}, NULL)" for x in extras), "string(NULL)"])
     source = first_reason({"customer": "any_own", "zone": "zone_column IS NOT NULL"}, "none")
     return (
         customers.join(zones, "u_zona", "left")

@@ -34,6 +34,7 @@ from tallystar.operators.frames import (
     join_null_safe,
     materialize,
     materialize_counted,
+    skew_safe,
     union_all,
 )
 from tallystar.operators.ordering import numbered
@@ -42,7 +43,7 @@ from tallystar.schemas import CREDIT_LINKS, ddl
 log = logging.getLogger(__name__)
 
 # The most invoice lines that a task holds at a time.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 50_000
 
 _MATCH = [*LINE_KEY, "base_entry", "base_line", "remaining"]
 _ROUTE_KEY = [*POOL, "slp_code", "cells"]
@@ -65,7 +66,7 @@ def match_credits(
     lines = (
         offers(sales, tolerances)
         .selectExpr("*", f"{tolerances.cell('price')} AS cell", "false AS is_credit")
-        .join(wanted_cells.distinct(), [*POOL, "cell"], "left_semi")
+        .join(skew_safe(wanted_cells.distinct()), [*POOL, "cell"], "left_semi")
     )
     rows = materialize(union_all([lines, wanted.selectExpr("*", "true AS is_credit")]))
     large_pools = rows.groupBy(*POOL).count().where(f"count > {block_rows}")
@@ -134,7 +135,7 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
     back in time from its date, then ahead. It visits the first `reach` of them, at first only
     one, and all blocks are served in parallel. A credit that found nothing then doubles its
     reach; one that went further than it should have, and so took quantity that belongs to others,
-    pulls back. This repeats until no reach changes.
+    pulls back. The blocks whose visitors changed are served again, until no reach changes.
 
     Only earlier credits affect a credit. So once those have settled it settles too, on the line
     that the sequential pass gives it. Passes are few unless returns use up block after block.
@@ -150,15 +151,21 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
             "aggregate(back, 0L, (n, s) -> n + s.chunks) AS steps_back",
             "aggregate(ahead, 0L, (n, s) -> n + s.chunks) AS steps_ahead",
             "1L AS reach",
+            "0L AS last_reach",
         )
     )
+    outcomes = _serve(union_all([lines, _visits(travellers, routes)]), tolerances)
     while True:
-        visits = _visits(_with_route(travellers, routes))
-        outcomes = materialize(_serve(union_all([lines, visits]), tolerances))
-        travellers, unsettled = materialize_counted(_adjust_reach(travellers, outcomes), "moved")
+        outcomes = materialize(outcomes)
+        travellers, unsettled = materialize_counted(
+            _adjust_reach(travellers, outcomes), "reach != last_reach"
+        )
         log.info("Matching large pools: %d credit lines still to settle", unsettled)
         if not unsettled:
             return outcomes.where("base_entry IS NOT NULL").select(*_MATCH)
+        affected = materialize(_chunks_with_changed_visits(travellers, routes))
+        again = union_all([lines, _visits(travellers, routes)]).join(affected, "chunk", "left_semi")
+        outcomes = _serve(again, tolerances).unionByName(outcomes.join(affected, "chunk", "left_anti"))
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -225,7 +232,7 @@ def _with_route(credits: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _visits(travellers: DataFrame) -> DataFrame:
+def _visits(travellers: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per credit and block within its reach, with `step` counted from 1."""
     blocks = """
         flatten(transform(
@@ -234,7 +241,8 @@ def _visits(travellers: DataFrame) -> DataFrame:
                 sequence(0, least(s.chunks, reach) - 1),
                 n -> named_struct('span', s.span, 'chunk', s.first_chunk + n))))"""
     return (
-        travellers.selectExpr("*", f"posexplode(slice({blocks}, 1, reach)) AS (before, block)")
+        _with_route(travellers, routes)
+        .selectExpr("*", f"posexplode(slice({blocks}, 1, reach)) AS (before, block)")
         .selectExpr(
             "*",
             "block.*",
@@ -246,6 +254,13 @@ def _visits(travellers: DataFrame) -> DataFrame:
     )
 
 
+def _chunks_with_changed_visits(travellers: DataFrame, routes: DataFrame) -> DataFrame:
+    moved = travellers.where("reach != last_reach").withColumns(
+        {"kept": F.least("reach", "last_reach"), "reach": F.greatest("reach", "last_reach")}
+    )
+    return _visits(moved, routes).where("step > kept").select("chunk").distinct()
+
+
 def _adjust_reach(travellers: DataFrame, outcomes: DataFrame) -> DataFrame:
     """End each trip at its first match, or at the turn if an earlier line blocks the later ones."""
     trips = outcomes.groupBy(*LINE_KEY).agg(
@@ -257,6 +272,6 @@ def _adjust_reach(travellers: DataFrame, outcomes: DataFrame) -> DataFrame:
     reach = "least(matched_at, 2 * reach, steps_back + IF(blocked, 0, steps_ahead))"
     return (
         travellers.join(trips, LINE_KEY)
-        .withColumns({"moved": F.expr(f"{reach} != reach"), "reach": F.expr(reach)})
+        .withColumns({"last_reach": F.col("reach"), "reach": F.expr(reach)})
         .drop("matched_at", "blocked")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import all_reasons, literal, normalized, trimmed
-from tallystar.operators.frames import literal_rows
+from tallystar.operators.frames import literal_rows, skew_safe
 from tallystar.operators.ordering import first_per_key
 from tallystar.schemas import Dimension
 
@@ -80,7 +80,7 @@ def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFr
         .groupBy(dimension.member)
         .agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
     )
-    return rows.join(keys, dimension.member, "left")
+    return rows.join(skew_safe(keys), dimension.member, "left")
 
 
 def key_of(members: DataFrame, dimension: Dimension, code: str) -> Column:

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import total
-from tallystar.operators.frames import exprs, union_all
-from tallystar.schemas import NET_SALES
+from tallystar.operators.documents import LINE_KEY, with_base_invoice
+from tallystar.operators.frames import exprs
+from tallystar.schemas import NET_SALES, TOTAL
 
 # Invoices and credit notes are numbered independently, so `unlinked_credit` is part of the key:
 # it keeps a credit without a link apart from an unrelated invoice with the same number.
-NET_KEY = [
-    "doc_entry",
-    "line_num",
-    "item_code",
-    "card_code",
-    "slp_code",
-    "doc_cur",
-    "unlinked_credit",
-]
+NET_CODES = ["item_code", "card_code", "slp_code", "doc_cur"]
+NET_KEY = [*LINE_KEY, *NET_CODES, "unlinked_credit"]
 
 IS_ZERO = "(quantity = 0 AND amount = 0)"
 
@@ -27,68 +21,57 @@ IS_ZERO = "(quantity = 0 AND amount = 0)"
 TARGET_LINE = "IF(base_entry IS NOT NULL AND base_line >= 0, base_line, line_num)"
 
 
-def net_groups(invoice_lines: DataFrame, credits: DataFrame, invoices: DataFrame) -> DataFrame:
+def net_groups(sales: DataFrame, credits: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per net line, zero ones included, with the number of lines behind it.
 
-    `invoice_lines` come without their headers and `credits` with theirs. Credits are first summed
-    per target. One join to `invoices` then gives invoice lines their header and credits the date
-    and number of their invoice, and the last aggregate reuses that join's partitioning. The
-    invoice lines are thus read once and shuffled once.
+    `sales` and `credits` are lines with their headers. An invoice line is alone in its group
+    unless it is credited, so only the credits are aggregated. They then meet the invoice lines in
+    a join whose key is unique on both sides, and so cannot be skewed.
     """
-    returns = (
-        credits.groupBy(
-            *exprs("coalesce(base_entry, doc_entry) AS target_entry", f"{TARGET_LINE} AS line_num"),
-            "item_code",
-            "card_code",
-            "slp_code",
-            "doc_cur",
-            F.expr("base_entry IS NULL AS unlinked_credit"),
-        )
-        .agg(
-            *exprs(
-                "min(doc_date) AS doc_date",
-                "min_by(doc_num, IF(doc_num IS NULL, NULL, doc_entry)) AS doc_num",
-                "min(IF(doc_num IS NULL, NULL, doc_entry)) AS first_numbered_credit",
-                "-sum(quantity) AS quantity",
-                "-sum(line_total) AS line_total",
-                "count(*) AS credit_lines",
-            )
-        )
-        .withColumnRenamed("target_entry", "doc_entry")
+    sold = sales.selectExpr("*", "false AS unlinked_credit").alias("sold")
+    returned = _returns(credits, invoices).alias("returned")
+    same_codes = (f"sold.{code} <=> returned.{code}" for code in NET_CODES)
+    same_group = " AND ".join(
+        ["sold.doc_entry = returned.doc_entry", "sold.line_num = returned.line_num", *same_codes]
     )
-    sales = invoice_lines.selectExpr("*", "false AS unlinked_credit", "0L AS credit_lines")
-    return (
-        union_all([returns, sales])
-        .alias("line")
-        .join(
-            invoices.alias("invoice"),
-            F.expr("line.doc_entry = invoice.doc_entry AND NOT unlinked_credit"),
-            "left",
-        )
-        .where("credit_lines > 0 OR invoice.doc_entry IS NOT NULL")
-        .groupBy(
-            "line.doc_entry",
-            "line_num",
-            "item_code",
-            *exprs(
-                "IF(credit_lines > 0, line.card_code, invoice.card_code) AS card_code",
-                "IF(credit_lines > 0, line.slp_code, invoice.slp_code) AS slp_code",
-                "IF(credit_lines > 0, line.doc_cur, invoice.doc_cur) AS doc_cur",
-            ),
-            "unlinked_credit",
-        )
-        .agg(
-            *exprs(
-                "min(coalesce(invoice.doc_date, line.doc_date)) AS doc_date",
-                "min(coalesce(invoice.doc_num, line.doc_num)) AS doc_num",
-                f"{total('quantity')} AS quantity",
-                f"{total('line_total')} AS amount",
-                "min(first_numbered_credit) AS first_numbered_credit",
-                "count_if(credit_lines = 0) AS invoice_lines",
-                "sum(credit_lines) AS credit_lines",
-            )
+    return sold.join(
+        returned, F.expr(f"{same_group} AND NOT returned.unlinked_credit"), "full"
+    ).selectExpr(
+        *(
+            f"coalesce(sold.{name}, returned.{name}) AS {name}"
+            for name in (*NET_KEY, "doc_date", "doc_num")
+        ),
+        f"CAST(coalesce(sold.quantity, 0) - coalesce(returned.quantity, 0) AS {TOTAL}) AS quantity",
+        f"CAST(coalesce(line_total, 0) - coalesce(amount, 0) AS {TOTAL}) AS amount",
+        "first_numbered_credit",
+        "int(sold.doc_entry IS NOT NULL) AS invoice_lines",
+        "coalesce(credit_lines, 0) AS credit_lines",
+    )
+
+
+def _returns(credits: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Credits summed per `NET_KEY`, under their invoice's date and number where it has them."""
+    summed = credits.groupBy(
+        *exprs("coalesce(base_entry, doc_entry) AS target_entry", f"{TARGET_LINE} AS line_num"),
+        *NET_CODES,
+        "base_entry",
+    ).agg(
+        *exprs(
+            "min(doc_date) AS doc_date",
+            "min_by(doc_num, IF(doc_num IS NULL, NULL, doc_entry)) AS doc_num",
+            "min(IF(doc_num IS NULL, NULL, doc_entry)) AS first_numbered_credit",
+            "sum(quantity) AS quantity",
+            "sum(line_total) AS amount",
+            "count(*) AS credit_lines",
         )
     )
+    return with_base_invoice(summed, invoices).selectExpr(
+        "* EXCEPT (doc_date, doc_num)",
+        "target_entry AS doc_entry",
+        "base_entry IS NULL AS unlinked_credit",
+        "coalesce(base_doc_date, doc_date) AS doc_date",
+        "coalesce(base_doc_num, doc_num) AS doc_num",
+    )
 
 
 def merge_net_groups(groups: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import exprs, join_null_safe, materialize
+from tallystar.operators.frames import exprs, join_null_safe, materialize, skew_safe
 
 # A frame counted to have at most this many rows is sorted by one task.
 ROWS_PER_SLICE = 200_000
@@ -83,7 +83,7 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
     ranked = running_totals(counts, [value], {"last_rank": "copies"}, keys)
     sizes = ranked.groupBy(*keys).agg(F.expr("sum(copies) AS rows"))
     return (
-        ranked.join(sizes, list(keys))
+        ranked.join(skew_safe(sizes), list(keys))
         .where("2 * last_rank >= rows AND 2 * (last_rank - copies) <= rows")
         .groupBy(*keys, "rows")
         .agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))

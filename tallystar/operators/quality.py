@@ -77,17 +77,19 @@ def limit_faults(
     )
 
 
-def dangling_values(used: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
-    """The `relation` and `value` pairs that the relation's one-column frame in `known` lacks.
+def dangling_values(relation: str, used: DataFrame, known: DataFrame) -> DataFrame:
+    """Each non-null `value` of one one-column frame that another lacks, with its `occurrences`.
 
     Uses are counted before the join, so a value that is used very often is still one row.
     """
-    targets = union_all(
-        keys.toDF("value").selectExpr(f"'{relation}' AS relation", "value")
-        for relation, keys in known.items()
+    return (
+        used.toDF("value")
+        .groupBy("value")
+        .count()
+        .join(known.toDF("value"), "value", "left_anti")
+        .where("value IS NOT NULL")
+        .selectExpr(f"'{relation}' AS relation", "string(value) AS value", "count AS occurrences")
     )
-    counted = used.groupBy("relation", "value").agg(F.expr("count(*) AS occurrences"))
-    return counted.join(targets, ["relation", "value"], "left_anti")
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -28,7 +28,6 @@ from tallystar.warehouse.table import part_of
 log = logging.getLogger(__name__)
 
 _QUARANTINE = "quarantine"
-_LOADED = f"(NOT {IS_ZERO} AND reasons IS NULL)"
 
 
 def load_erp(
@@ -66,26 +65,30 @@ def load_erp_facts(
     credits = datasets.linked_credits(inputs)
     if not has_links(inputs["erp_credit_lines"]):
         credits, report["unmatched_credits"] = materialize_counted(credits, "base_entry IS NULL")
-    groups = net_groups(inputs["erp_invoice_lines"], credits, inputs["erp_invoices"])
+    groups = net_groups(datasets.invoice_lines(inputs), credits, inputs["erp_invoices"])
     rows = erp_facts(groups, members or warehouse.members, fallback_product)
     if convert:
         rows = convert_pending(rows, warehouse.calendar())
+    else:
+        rows = rows.selectExpr("*", "false AS converted")
 
     facts = warehouse["fact_sales"]
     rows, counts = observed(
-        fact_table.stamped(rows, facts),
+        _routed(fact_table.stamped(rows, facts)),
         invoice_lines="coalesce(sum(invoice_lines), 0)",
         credit_lines="coalesce(sum(credit_lines), 0)",
-        zero_nets=f"count_if({IS_ZERO})",
-        net_rows=f"count_if(NOT {IS_ZERO})",
-        quarantined=f"count_if(NOT {IS_ZERO} AND reasons IS NOT NULL)",
-        erp_facts=f"count_if({_LOADED})",
-        product_fallbacks=f"count_if(unknown_product AND {_LOADED})",
-        unknown_currency=f"count_if(id_currency IS NULL AND {_LOADED})",
-        converted=f"count_if(converted AND {_LOADED})" if convert else "0",
+        zero_nets="count_if(is_zero)",
+        net_rows="count_if(NOT is_zero)",
+        quarantined="count_if(NOT is_zero AND NOT is_loaded)",
+        erp_facts="count_if(is_loaded)",
+        product_fallbacks="count_if(is_loaded AND unknown_product)",
+        unknown_currency="count_if(is_loaded AND id_currency IS NULL)",
+        converted="count_if(is_loaded AND converted)",
         last_id="max(id)",
     )
-    staged = facts.stage_parts(_split(rows.where(f"NOT {IS_ZERO}")))
+    staged = facts.stage_parts(
+        rows.where("NOT is_zero").selectExpr(*FACTS, "unfit", "part").sortWithinPartitions("id_date")
+    )
     report |= counts.get
     if strict and report["quarantined"]:
         reasons = _quarantined(warehouse, staged).groupBy("reasons").count().collect()
@@ -102,13 +105,20 @@ def load_erp_facts(
     return report
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Fact columns and their folder. An unfit row goes apart, whole, in the column `unfit`."""
+def _routed(rows: DataFrame) -> DataFrame:
+    """Give each row its folder, `part`. An unfit row goes apart, whole, in the column `unfit`."""
     return rows.selectExpr(
-        *(f"{as_measure(name)} AS {name}" if name == "quantity" else name for name in FACTS),
+        *(name for name in FACTS if name != "quantity"),
+        f"{as_measure('quantity')} AS quantity",
         f"IF(reasons IS NULL, NULL, struct({', '.join(QUARANTINED_SALES)})) AS unfit",
         f"IF(reasons IS NULL, {fact_table.FACT_PART}, '{_QUARANTINE}') AS part",
-    ).sortWithinPartitions("id_date")
+        f"{IS_ZERO} AS is_zero",
+        f"NOT {IS_ZERO} AND reasons IS NULL AS is_loaded",
+        "invoice_lines",
+        "credit_lines",
+        "unknown_product",
+        "converted",
+    )
 
 
 def _quarantined(warehouse: Warehouse, staged: Sequence[str]) -> DataFrame:

@@ -7,15 +7,17 @@ which it agrees with the credit, and loses weight with the days between the two.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.functions.money import currency_code, unit_price
 from tallystar.functions.text import normalized
 from tallystar.operators.documents import LINE_KEY
-from tallystar.operators.frames import exprs, materialize, union_all
+from tallystar.operators.frames import exprs, materialize, skew_safe, union_all
+from tallystar.schemas import CREDIT_LINKS
 
 _POOL = ["customer", "product", "currency"]
 
@@ -36,64 +38,108 @@ _IS_LATER = "line.day > credit.day"
 _GAP = "least(abs(credit.day - line.day), 365)"
 
 
-def predict_links(
-    sales: DataFrame, credits: DataFrame, cutoff: date, small_pool: int = SMALL_POOL
-) -> DataFrame:
+@dataclass(frozen=True)
+class LinkModel:
+    """Log-odds for agreeing on each field and for being dated later, and the usual gap in days."""
+
+    weights: Mapping[str, float]
+    later: float
+    mean_gap: float
+
+    def score(self) -> str:
+        """SQL for the log-odds that a `line` is the one that a `credit` refers to."""
+        terms = [f"IF({_AGREES[field]}, {w:.6f}D, 0)" for field, w in self.weights.items()]
+        terms.append(f"IF({_IS_LATER}, {self.later:.6f}D, 0)")
+        return f"{' + '.join(terms)} - {_GAP} / {self.mean_gap:.6f}D"
+
+
+def predict_links(sales: DataFrame, credits: DataFrame, cutoff: date) -> DataFrame:
     """The best candidate for each credit line dated from `cutoff` on, learned from earlier links.
 
-    `confidence` is the winner's share of the odds of the credit's shortlist. `has_label` tells
-    whether the stored link, which the prediction never sees, names a candidate.
+    `has_label` tells whether the stored link, which the prediction never sees, names a candidate.
     """
-    credits = materialize(
-        _described(credits.where("doc_date IS NOT NULL"), "credit").selectExpr(
-            *_POOL, "credit", "base_entry", "base_line", f"doc_date >= DATE '{cutoff}' AS is_new"
+    shortlists, links = candidate_pairs(sales, credits.where("doc_date IS NOT NULL"))
+    is_new = f"doc_date >= DATE '{cutoff}'"
+    model = learn_link_model(links.where(f"NOT {is_new}"), shortlists.where(f"NOT {is_new}"))
+    labels = links.selectExpr("credit.doc_entry", "credit.line_num", "true AS is_labelled")
+    return (
+        credits.where(is_new)
+        .join(labels, LINE_KEY, "left")
+        .join(best_links(shortlists.where(is_new), model), LINE_KEY, "left")
+        .selectExpr(
+            *LINE_KEY,
+            "is_labelled IS NOT NULL AS has_label",
+            "predicted_entry",
+            "predicted_line",
+            "confidence",
         )
     )
-    pools = credits.select(*_POOL).distinct()
-    lines = materialize(_described(sales, "line").select(*_POOL, "line").join(pools, _POOL, "left_semi"))
-    linked = credits.join(
-        lines.selectExpr("*", "line.doc_entry AS base_entry", "line.line_num AS base_line"),
-        [*_POOL, "base_entry", "base_line"],
+
+
+def candidate_pairs(
+    sales: DataFrame, credits: DataFrame, small_pool: int = SMALL_POOL
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs of a `credit` and a `line`: the credits' shortlists, and their sound stored links."""
+    credits = materialize(_described(credits, "credit", "doc_date", *CREDIT_LINKS))
+    pools = skew_safe(credits.select(*_POOL).distinct())
+    lines = materialize(_described(sales, "line").join(pools, _POOL, "left_semi"))
+    targets = lines.selectExpr("*", "line.doc_entry AS base_entry", "line.line_num AS base_line")
+    links = credits.join(targets, [*_POOL, *CREDIT_LINKS])
+    return materialize(_shortlists(lines, credits, small_pool)), links
+
+
+def learn_link_model(links: DataFrame, shortlists: DataFrame) -> LinkModel:
+    """Fit the model from smoothed counts over true links and the other lines on their shortlists."""
+    rivals = shortlists.where(
+        "base_line >= 0 AND (line.doc_entry != base_entry OR line.line_num != base_line)"
+    )
+    pairs = links.selectExpr("*", "true AS is_link").unionByName(
+        rivals.selectExpr("*", "false AS is_link")
     )
-    shortlists = materialize(_shortlists(lines, credits, small_pool))
-    rivals = shortlists.where("(line.doc_entry, line.line_num) != (base_entry, base_line) AND base_line >= 0")
-    score = _learn_score(linked.where("NOT is_new"), rivals.where("NOT is_new"))
-    winners = (
-        shortlists.where("is_new")
-        .selectExpr("credit.doc_entry", "credit.line_num", "line", f"{score} AS score")
-        .groupBy(*LINE_KEY)
+
+    def log_odds(event: str, among: str) -> str:
+        return f"ln((count_if({among} AND {event}) + 1) / (count_if({among} AND NOT {event}) + 1))"
+
+    *weights, later, mean_gap = pairs.selectExpr(
+        *(
+            f"greatest({log_odds(agrees, 'is_link')} - {log_odds(agrees, 'NOT is_link')}, 0)"
+            for agrees in _AGREES.values()
+        ),
+        log_odds(_IS_LATER, "is_link"),
+        f"coalesce(avg({_GAP}) FILTER (WHERE is_link), 0) + 1",
+    ).first()
+    return LinkModel(dict(zip(_AGREES, weights)), later, mean_gap)
+
+
+def best_links(shortlists: DataFrame, model: LinkModel) -> DataFrame:
+    """Each credit's highest-scoring line. `confidence` is its share of the shortlist's odds."""
+    return (
+        shortlists.selectExpr("*", f"{model.score()} AS score")
+        .groupBy("credit.doc_entry", "credit.line_num")
         .agg(
             *exprs(
                 "min(struct(-score, line.doc_entry, line.line_num)) AS best",
                 "exp(max(score)) / sum(exp(score)) AS confidence",
             )
         )
-    )
-    labels = linked.selectExpr("credit.doc_entry", "credit.line_num", "true AS is_labelled")
-    return (
-        credits.where("is_new")
-        .select("credit.doc_entry", "credit.line_num")
-        .join(labels, LINE_KEY, "left")
-        .join(winners, LINE_KEY, "left")
         .selectExpr(
             *LINE_KEY,
-            "is_labelled IS NOT NULL AS has_label",
             "best.doc_entry AS predicted_entry",
             "best.line_num AS predicted_line",
-            "confidence",
+            "round(confidence, 9) AS confidence",
         )
     )
 
 
-def _described(lines: DataFrame, name: str) -> DataFrame:
+def _described(lines: DataFrame, name: str, *keep: str) -> DataFrame:
     fields = ", ".join(f"{value} AS {field}" for field, value in _FIELDS.items())
     day = f"coalesce(unix_date(doc_date), {_UNDATED}) AS day"
     return lines.selectExpr(
-        "*",
         f"{normalized('card_code')} AS customer",
         f"{normalized('item_code')} AS product",
         f"{currency_code('doc_cur')} AS currency",
         f"struct(doc_entry, line_num, {day}, {fields}) AS {name}",
+        *keep,
     )
 
 
@@ -103,18 +149,20 @@ def _shortlists(lines: DataFrame, credits: DataFrame, small_pool: int) -> DataFr
     Agreement never lowers a score and distance never raises it. So in a large pool it is enough to
     take, for each set of fields, the nearest earlier and nearest later line that agree on that set.
     """
-    large = lines.groupBy(*_POOL).count().where(f"count > {small_pool}")
+    large = materialize(lines.groupBy(*_POOL).count().where(f"count > {small_pool}"))
     in_small_pools = credits.join(lines.join(large, _POOL, "left_anti"), _POOL)
 
     searches = _by_field_set(credits.join(large, _POOL, "left_semi"), "credit")
     on_offer = _by_field_set(lines.join(large, _POOL, "left_semi"), "line").join(
-        searches.select("signature").distinct(), "signature", "left_semi"
+        skew_safe(searches.select("signature").distinct()), "signature", "left_semi"
     )
-    up_to = "PARTITION BY signature ORDER BY day ROWS UNBOUNDED PRECEDING"
-    after = "PARTITION BY signature ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    key = ["signature", *_POOL]
+    by_day = f"PARTITION BY {', '.join(key)} ORDER BY day"
+    up_to = f"{by_day} ROWS UNBOUNDED PRECEDING"
+    after = f"{by_day} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     nearest = (
-        union_all([on_offer, searches.select("signature", "day")])
-        .groupBy("signature", "day")
+        union_all([on_offer, searches.select(*key, "day")])
+        .groupBy(*key, "day")
         .agg(*exprs("min(line) AS line", "bool_or(line IS NULL) AS is_sought"))
         .selectExpr(
             "* EXCEPT (line)",
@@ -122,38 +170,20 @@ def _shortlists(lines: DataFrame, credits: DataFrame, small_pool: int) -> DataFr
         )
         .where("is_sought")
     )
-    in_large_pools = searches.join(nearest, ["signature", "day"]).selectExpr(
+    in_large_pools = searches.join(skew_safe(nearest), [*key, "day"]).selectExpr(
         *credits.columns, "explode(array_compact(around)) AS line"
     )
     return in_small_pools.unionByName(in_large_pools.distinct())
 
 
 def _by_field_set(rows: DataFrame, side: str) -> DataFrame:
-    """Repeat rows for each set of fields that they fill, with those values as `signature`."""
-    chosen = {field: f"bit_get(field_set, {bit}) = 1" for bit, field in enumerate(_FIELDS)}
-    values = ", ".join(f"IF({bit}, {side}.{field}, NULL) AS {field}" for field, bit in chosen.items())
+    """Repeat rows for each set of fields that they fill, with a `signature` of those values."""
+    is_chosen = {f"{side}.{field}": f"bit_get(field_set, {n}) = 1" for n, field in enumerate(_FIELDS)}
+    values = ", ".join(f"IF({chosen}, {field}, NULL)" for field, chosen in is_chosen.items())
+    filled = (f"NOT ({chosen} AND {field} IS NULL)" for field, chosen in is_chosen.items())
+    signature = f"xxhash64({', '.join(_POOL)}, field_set, {values})"
     return (
         rows.selectExpr("*", f"explode(sequence(0, {2 ** len(_FIELDS) - 1})) AS field_set")
-        .where(" AND ".join(f"NOT ({bit} AND {side}.{field} IS NULL)" for field, bit in chosen.items()))
-        .selectExpr(*rows.columns, f"{side}.day", f"struct({', '.join(_POOL)}, {values}) AS signature")
+        .where(" AND ".join(filled))
+        .selectExpr(*rows.columns, f"{side}.day", f"{signature} AS signature")
     )
-
-
-def _learn_score(links: DataFrame, rivals: DataFrame) -> str:
-    """SQL for a candidate's log-odds, from smoothed counts over true links and their rivals."""
-    pairs = union_all([links.selectExpr("*", "true AS is_link"), rivals.selectExpr("*", "false AS is_link")])
-
-    def log_odds(event: str, among: str) -> str:
-        return f"ln((count_if({among} AND {event}) + 1) / (count_if({among} AND NOT {event}) + 1))"
-
-    learned = pairs.selectExpr(
-        *(
-            f"greatest({log_odds(agrees, 'is_link')} - {log_odds(agrees, 'NOT is_link')}, 0) AS {field}"
-            for field, agrees in _AGREES.items()
-        ),
-        f"{log_odds(_IS_LATER, 'is_link')} AS later",
-        f"coalesce(avg({_GAP}) FILTER (WHERE is_link), 0) + 1 AS mean_gap",
-    ).first()
-    terms = [f"IF({agrees}, {learned[field]:.6f}D, 0)" for field, agrees in _AGREES.items()]
-    terms.append(f"IF({_IS_LATER}, {learned.later:.6f}D, 0)")
-    return f"{' + '.join(terms)} - {_GAP} / {learned.mean_gap:.6f}D"

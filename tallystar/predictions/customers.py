@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import total
-from tallystar.operators.frames import exprs, materialize
+from tallystar.operators.frames import exprs, materialize, skew_safe
 from tallystar.operators.ordering import top_per_key
 from tallystar.session import run_together
 
@@ -81,7 +81,7 @@ def recommend_products(
         habits.union(untried.selectExpr("customer", "explode(favourites)", "0D"))
         .groupBy("customer", "product")
         .agg(F.expr("max(habit) AS habit"))
-        .join(buyers, "product")
+        .join(skew_safe(buyers), "product")
         .withColumn("customers", customers.selectExpr("count(*)").scalar())
         .selectExpr("customer", "product", f"habit + {popularity_weight}D * buyers / customers AS score")
     )

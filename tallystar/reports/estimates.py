@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_of, quarter_label, quarter_of
 from tallystar.functions.money import currency_label, total
 from tallystar.functions.text import normalized
-from tallystar.operators.frames import exprs, materialize
+from tallystar.operators.frames import exprs, materialize, skew_safe
 from tallystar.reports.periods import rolled_up
 
 PERCENTILES = (50, 90, 99)
@@ -56,7 +56,7 @@ def invoice_quantiles(invoices: DataFrame, lines: DataFrame, rank_error: float =
         F.expr(f"percentile_approx(rough, array({shares}), {math.ceil(1 / rank_error)}) AS picks")
     )
     exact = (f"min(IF(rough = picks[{i}], value, NULL)) AS p{p}" for i, p in enumerate(PERCENTILES))
-    return values.join(picks, group).groupBy(*group).agg(*exprs("count(*) AS invoices", *exact))
+    return values.join(skew_safe(picks), group).groupBy(*group).agg(*exprs("count(*) AS invoices", *exact))
 
 
 def frequent_products(lines: DataFrame, share: float = 0.005, error: float = 0.0004) -> DataFrame:

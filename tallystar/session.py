@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even when the aggregate that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split a join partition as soon as it is both sizeable and twice the usual size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort when every partition of one join side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loads split their output a few ways; one open file each saves sorting by the split.

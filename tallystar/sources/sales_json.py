@@ -18,7 +18,7 @@ from tallystar.operators.frames import materialize
 from tallystar.schemas import PRODUCT
 
 _ENTRY = "STRUCT<item: STRING, cantidad: STRING, precio: STRING>"
-_DOCUMENT = f"blocks ARRAY<STRUCT<anio: STRING, mes: STRING, ventas: ARRAY<{_ENTRY}>>>, bad STRING"
+_BLOCK = f"STRUCT<anio: STRING, mes: STRING, ventas: ARRAY<{_ENTRY}>>"
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'bad', 'allowSingleQuotes', 'false',"
     " 'allowNonNumericNumbers', 'false')"
@@ -27,11 +27,14 @@ _STRICT_JSON = (
 # Spark reads a bare JSON number through a double. Quoting it first keeps every digit.
 _BARE_MEASURE = r'("(?:cantidad|precio)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
+# Spark would read an object, an array or a boolean as text. Under another name it is missing.
+_STRUCTURED_ITEM = r'"item"(?=\s*:\s*[\[{tf])'
+
 _SHAPE_RULES = {
     "not_a_json_array_of_months": "malformed",
     "missing_or_impossible_month": "block_no > 0 AND month IS NULL",
     "missing_sales_list": "block_no > 0 AND NOT has_sales_list",
-    "missing_item": r"entry_no > 0 AND (product IS NULL OR item RLIKE r'^(\{.*\}|\[.*\])$')",
+    "missing_item": "entry_no > 0 AND product IS NULL",
     "missing_or_unparseable_quantity": "entry_no > 0 AND quantity_text IS NULL",
     "missing_or_unparseable_price": "entry_no > 0 AND price_text IS NULL",
 }
@@ -50,17 +53,13 @@ def read_entries(files: DataFrame, check_sizes: bool = True) -> DataFrame:
     the file's first fault on all rows of a bad one. With `check_sizes`, values that the warehouse
     could not store are faults too.
     """
-    quoted = f"""regexp_replace(content, r'{_BARE_MEASURE}', '$1"$2"')"""
-    # Wrapping makes a top-level object, or anything after the array, a parse error.
-    document = f"""from_json(concat('{{"blocks":', {quoted}, ',"end":0}}'), '{_DOCUMENT}', {_STRICT_JSON})"""
     entries = (
-        files.dropDuplicates(["file_id"])
-        .selectExpr("file_id", "file_name", f"inline(array({document}))")
+        _parse(files.dropDuplicates(["file_id"]))
         .selectExpr(
             "file_id",
             "file_name",
-            "bad IS NOT NULL OR blocks IS NULL AS malformed",
-            "posexplode_outer(IF(bad IS NULL, blocks, NULL)) AS (block_index, block)",
+            "blocks IS NULL AS malformed",
+            "posexplode_outer(blocks) AS (block_index, block)",
         )
         .selectExpr(
             "*",
@@ -91,6 +90,21 @@ def read_entries(files: DataFrame, check_sizes: bool = True) -> DataFrame:
     return _judge_files(entries, _SHAPE_RULES | (_SIZE_RULES if check_sizes else {}))
 
 
+def _parse(files: DataFrame) -> DataFrame:
+    """Each file's `blocks`; null unless the content is exactly one array of the declared shape.
+
+    Left to itself, Spark accepts a bare object and ignores whatever follows the first value. So
+    the content is parsed inside a wrapper, where both are errors.
+    """
+    text = f"""regexp_replace(content, r'{_BARE_MEASURE}', '$1"$2"')"""
+    text = f"""regexp_replace({text}, r'{_STRUCTURED_ITEM}', '"structured_item"')"""
+    wrapped = f"""concat('{{"documents": [', {text}, ']}}')"""
+    schema = f"documents ARRAY<ARRAY<{_BLOCK}>>, bad STRING"
+    return files.selectExpr(
+        "file_id", "file_name", f"inline(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})))"
+    ).selectExpr("*", "IF(bad IS NULL AND size(documents) = 1, documents[0], NULL) AS blocks")
+
+
 def _judge_files(entries: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Spread each file's first fault over its rows, which are still together: no shuffle."""
     whole_file = (

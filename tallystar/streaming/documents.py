@@ -59,7 +59,7 @@ def net_sales(
     bucket = f"pmod(doc_entry DIV {documents_per_range}, {buckets}) AS part"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sales = batch.where("doc_type = 'INVOICE'")
+        sales = with_headers(batch.where("doc_type = 'INVOICE'"), invoices)
         credits = with_headers(batch.where("doc_type != 'INVOICE'"), credit_notes)
         arrived = nets.stage_parts(net_groups(sales, credits, invoices).selectExpr(*NET_GROUPS, bucket))
         stored = nets.folders()
