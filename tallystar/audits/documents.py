@@ -73,7 +73,9 @@ def match_agreement(sales: DataFrame, credits: DataFrame, invoices: DataFrame) -
     targets = sales.selectExpr(
         "doc_entry AS base_entry", "line_num AS base_line", f"{month_of('doc_date')} AS base_month"
     )
-    months = invoices.selectExpr("doc_entry AS found_entry", f"{month_of('doc_date')} AS found_month")
+    months = invoices.selectExpr(
+        "doc_entry AS found_entry", f"{month_of('doc_date')} AS found_month"
+    )
     outcome = first_reason(
         {
             "unmatched": "found_entry IS NULL",
@@ -122,36 +124,50 @@ def duplicate_invoices(invoices: DataFrame, lines: DataFrame, hash_bits: int = 3
     )
     suspects, confirmed = materialize(suspects), []
     while True:
-        compared, unlike = materialize_counted(_compare_with_originals(suspects, contents), "differs")
+        compared, unlike = materialize_counted(
+            _compare_with_originals(suspects, contents), "differs"
+        )
         confirmed.append(compared.where("differs IS NULL"))
         if not unlike:
             break
         suspects = compared.where("differs").drop("original_entry", "differs")
     copies = union_all(confirmed)
     sizes = copies.groupBy("original_entry").agg(F.expr("count(*) + 1 AS copies"))
-    return copies.join(skew_safe(sizes), "original_entry").select("doc_entry", "original_entry", "lines", "copies")
+    return copies.join(skew_safe(sizes), "original_entry").select(
+        "doc_entry", "original_entry", "lines", "copies"
+    )
 
 
 def _compare_with_originals(suspects: DataFrame, contents: DataFrame) -> DataFrame:
     """All but the first of each group of like invoices, flagged if their lines differ from its."""
     originals = (
         suspects.groupBy(*_INVOICE_LIKENESS)
-        .agg(*exprs("min_by(doc_entry, struct(posted_at, doc_entry)) AS original_entry", "count(*) AS n"))
+        .agg(
+            *exprs(
+                "min_by(doc_entry, struct(posted_at, doc_entry)) AS original_entry", "count(*) AS n"
+            )
+        )
         .where("n > 1")
         .drop("n")
     )
     copies = materialize(
         join_null_safe(suspects, originals, _INVOICE_LIKENESS).where("doc_entry != original_entry")
     )
-    involved = copies.selectExpr("explode(array(doc_entry, original_entry)) AS doc_entry").distinct()
-    tallies = contents.join(skew_safe(involved), "doc_entry").groupBy("doc_entry", *_LINE_CONTENT).count()
+    involved = copies.selectExpr(
+        "explode(array(doc_entry, original_entry)) AS doc_entry"
+    ).distinct()
+    tallies = contents.join(skew_safe(involved), "doc_entry").groupBy(
+        "doc_entry", *_LINE_CONTENT
+    ).count()
     unmatched = join_null_safe(
         tallies.join(copies.select("doc_entry", "original_entry"), "doc_entry"),
         tallies.withColumnRenamed("doc_entry", "original_entry"),
         ["original_entry", *_LINE_CONTENT, "count"],
         "left_anti",
     )
-    return copies.join(unmatched.selectExpr("doc_entry", "true AS differs").distinct(), "doc_entry", "left")
+    return copies.join(
+        unmatched.selectExpr("doc_entry", "true AS differs").distinct(), "doc_entry", "left"
+    )
 
 
 def with_usual_price(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
@@ -189,7 +205,9 @@ def posting_delays(documents: DataFrame) -> DataFrame:
         documents.where("doc_date IS NOT NULL")
         .groupBy(
             "doc_type",
-            *exprs(f"{month_of('doc_date')} AS month", "datediff(date(posted_at), doc_date) AS delay"),
+            *exprs(
+                f"{month_of('doc_date')} AS month", "datediff(date(posted_at), doc_date) AS delay"
+            ),
         )
         .agg(*exprs("count(*) AS n", "count_if(date(posted_at) > last_day(doc_date)) AS late"))
         .selectExpr(

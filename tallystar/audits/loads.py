@@ -1,4 +1,4 @@
-"""What a load would refuse, redirect or leave unpriced, worked out before running it."""
+"""What a load would refuse or redirect, worked out before running it."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from tallystar.sources.inputs import Inputs
 
 
 def fact_rule_summary(net: DataFrame, members: Members) -> DataFrame:
-    """Per rule, whether it blocks loading, how many net rows break it, and their first documents."""
+    """Per rule, whether it blocks loading, how many net rows break it, and example documents."""
     rules = BLOCKING_RULES | ADVISORY_RULES
     broken = materialize(broken_rules(resolve_members(net, members), rules, "doc_entry"))
     return summarize_rules(broken, rules).select(
@@ -31,7 +31,7 @@ def dangling_keys(inputs: Inputs) -> DataFrame:
     invoices, notes = inputs["erp_invoices"], inputs["erp_credit_notes"]
     sold, credited = inputs["erp_invoice_lines"], inputs["erp_credit_lines"]
     headers, lines = union_all([invoices, notes]), union_all([sold, credited])
-    facts = datasets.judged_erp_facts(inputs).where("reasons IS NULL")
+    facts = datasets.loadable_erp_facts(inputs)
     members = datasets.first_load_members(inputs)
     relations = {
         "invoice_header": (sold, "doc_entry", invoices.select("doc_entry")),
@@ -88,46 +88,3 @@ def product_fallbacks(net: DataFrame, products: DataFrame, master: DataFrame) ->
             "coalesce(product, '') AS item", f"{cause} AS cause", "fallback", "net_rows", "quantity"
         )
     )
-
-
-def rate_coverage(calendar: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The runs of days with and without a usable rate, and the USD invoices dated in each.
-
-    A run can only begin on a calendar day, the day after one, or the first invoice's day, so the
-    days between are never listed. The windows see at most one row per day.
-    """
-    status = first_reason({"no_rate": "tc_usd_crc IS NULL", "zero": "tc_usd_crc = 0"}, "usable")
-    in_usd = invoices.where(f"doc_date IS NOT NULL AND {normalized('doc_cur')} = 'USD'")
-    marks = [
-        calendar.selectExpr("cal_date AS day", f"{status} AS status", "cal_date AS seen"),
-        calendar.selectExpr("date_add(cal_date, 1) AS day"),
-        in_usd.selectExpr("doc_date AS day", "doc_date AS seen", "doc_entry"),
-    ]
-    return (
-        union_all(marks)
-        .groupBy("day")
-        .agg(
-            *exprs(
-                "coalesce(max(status), 'absent') AS status",
-                "count(doc_entry) AS usd_invoices",
-                "max(seen) AS seen",
-            )
-        )
-        .selectExpr(
-            "*",
-            "max(seen) OVER () AS final_day",
-            "NOT (status <=> lag(status) OVER (ORDER BY day)) AS starts",
-        )
-        .where("day <= final_day")
-        .selectExpr("*", "max(IF(starts, day, NULL)) OVER (ORDER BY day) AS first_day")
-        .groupBy("first_day", "status", "final_day")
-        .agg(F.expr("sum(usd_invoices) AS usd_invoices"))
-        .selectExpr("*", "coalesce(lead(first_day) OVER (ORDER BY first_day) - 1, final_day) AS last_day")
-        .selectExpr(
-            "first_day",
-            "last_day",
-            "status",
-            "datediff(last_day, first_day) + 1 AS days",
-            "usd_invoices",
-        )
-    )

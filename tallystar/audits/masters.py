@@ -37,7 +37,9 @@ def repeated_keys(inputs: Inputs) -> DataFrame:
             {"rate_date": "concat(batch_no, ':', cal_date)"},
         ),
     ]
-    return repeated_values(union_all(labelled(rows, values, "rule", "row_id") for rows, values in rules))
+    return repeated_values(
+        union_all(labelled(rows, values, "rule", "row_id") for rows, values in rules)
+    )
 
 
 def unstorable_values(inputs: Inputs) -> DataFrame:
@@ -45,7 +47,13 @@ def unstorable_values(inputs: Inputs) -> DataFrame:
     products = inputs["erp_products"].withColumn("item_name", F.expr(trimmed("item_name")))
     code_lists = inputs["erp_code_lists"]
     masters = [
-        ("erp_partners", customers_only(inputs["erp_partners"]), "card_code", "card_name", CUSTOMER),
+        (
+            "erp_partners",
+            customers_only(inputs["erp_partners"]),
+            "card_code",
+            "card_name",
+            CUSTOMER,
+        ),
         ("erp_products", products, "item_code", "item_name", PRODUCT),
         ("erp_salespeople", inputs["erp_salespeople"], "slp_code", "slp_name", SALESPERSON),
         ("erp_code_lists", code_list(code_lists, "country"), "code", "name", COUNTRY),

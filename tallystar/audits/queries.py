@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.audits import documents, loads, masters
+from tallystar.audits import documents, loads, masters, rates
 from tallystar.ledger import datasets
 from tallystar.operators.documents import by_document_type
 from tallystar.operators.frames import union_all
 from tallystar.operators.masters import customers_only
+from tallystar.operators.rates import parse_rates
 from tallystar.schemas import PRODUCT
 from tallystar.sources.inputs import Inputs
+from tallystar.sources.rate_files import DEFAULT_SHEET, read_rate_files
+from tallystar.sources.sales_json import read_entries
 
 
 def check_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,29 @@ def product_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days with and without a usable rate, and the USD invoices in each."""
     inputs = Inputs(spark, data_dir)
-    return loads.rate_coverage(datasets.calendar(inputs), inputs["erp_invoices"])
+    return rates.rate_coverage(datasets.calendar(inputs), inputs["erp_invoices"])
+
+
+def unconverted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The USD sales that CRC totals will miss, by source, day and cause: the rates to chase."""
+    inputs = Inputs(spark, data_dir)
+    facts = datasets.coded_facts(inputs, read_entries(inputs["monthly_sales_files"]))
+    return rates.unconverted_sales(facts, datasets.calendar(inputs))
+
+
+def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ERP amounts converted at a rate that was later corrected are off, per day."""
+    inputs = Inputs(spark, data_dir)
+    return rates.correction_impact(
+        datasets.loadable_erp_facts(inputs), parse_rates(inputs["fx_rates"])
+    )
+
+
+def branch_rate_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches' rate files that contradict the official rates, to check before loading them."""
+    inputs = Inputs(spark, data_dir)
+    file_rates = read_rate_files(inputs["fx_rate_files"], DEFAULT_SHEET)
+    return rates.branch_disagreements(file_rates, datasets.calendar(inputs))
 
 
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +87,16 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     customers = customers_only(inputs["erp_partners"])
     drifts = {
-        "customer": masters.attribute_drift(customers, "card_code", ["card_name", "u_zona", "country"]),
-        "product": masters.attribute_drift(inputs["erp_products"], "item_code", ["item_name", "u_marca"]),
+        "customer": masters.attribute_drift(
+            customers, "card_code", ["card_name", "u_zona", "country"]
+        ),
+        "product": masters.attribute_drift(
+            inputs["erp_products"], "item_code", ["item_name", "u_marca"]
+        ),
     }
-    return union_all(drift.selectExpr(f"'{name}' AS dimension", "*") for name, drift in drifts.items())
+    return union_all(
+        drift.selectExpr(f"'{name}' AS dimension", "*") for name, drift in drifts.items()
+    )
 
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +107,9 @@ def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked credits with a broken link, other codes, an earlier date or too much quantity."""
     inputs = Inputs(spark, data_dir)
-    return documents.credit_link_faults(datasets.invoice_lines(inputs), datasets.credit_lines(inputs))
+    return documents.credit_link_faults(
+        datasets.invoice_lines(inputs), datasets.credit_lines(inputs)
+    )
 
 
 def match_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +135,6 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's documents were entered, which tells when its figures are final."""
     inputs = Inputs(spark, data_dir)
-    return documents.posting_delays(by_document_type(inputs["erp_invoices"], inputs["erp_credit_notes"]))
+    return documents.posting_delays(
+        by_document_type(inputs["erp_invoices"], inputs["erp_credit_notes"])
+    )

@@ -13,7 +13,9 @@ from string import Template
 
 from tallystar.functions.text import WHITE_SPACE
 
-SQL_FILES: Mapping[str, Path] = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+SQL_FILES: Mapping[str, Path] = {
+    path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")
+}
 
 
 def statement(name: str, extra_files: Iterable[Path] = ()) -> str:

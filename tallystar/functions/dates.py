@@ -18,7 +18,8 @@ _SERIAL_RANGE = "-693593 AND 2958465"
 def parse_day(cell: str) -> str:
     """The day written in a text cell; null for other spellings and impossible days."""
     text = trimmed(cell)
-    return f"IF({text} RLIKE r'{_DAY}', try_cast(replace(left({text}, 10), '/', '-') AS DATE), NULL)"
+    day = f"try_cast(replace(left({text}, 10), '/', '-') AS DATE)"
+    return f"IF({text} RLIKE r'{_DAY}', {day}, NULL)"
 
 
 def serial_day(number: str) -> str:

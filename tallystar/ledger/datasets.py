@@ -92,12 +92,19 @@ def judged_erp_facts(inputs: Inputs) -> DataFrame:
     return erp_facts(net_sales(inputs), first_load_members(inputs))
 
 
+def loadable_erp_facts(inputs: Inputs) -> DataFrame:
+    """The ERP facts that a first load would store, before any conversion."""
+    return judged_erp_facts(inputs).where("reasons IS NULL")
+
+
+def coded_facts(inputs: Inputs, entries: DataFrame) -> DataFrame:
+    """The facts of the ERP and of parsed monthly sales `entries`, before the backfill."""
+    sources = [loadable_erp_facts(inputs), monthly_facts(entries, calendar(inputs))]
+    return union_all(facts.selectExpr(*CODED_FACT) for facts in sources)
+
+
 def facts_in_crc(inputs: Inputs) -> DataFrame:
     """The coded rows that the reporting view would show after a first load of both sources."""
-    entries = parse_once(inputs["monthly_sales_files"])
-    rated_days = calendar(inputs)
-    sources = [judged_erp_facts(inputs).where("reasons IS NULL"), monthly_facts(entries, rated_days)]
-    return with_final_crc(
-        union_all(facts.selectExpr(*CODED_FACT) for facts in sources),
-        rated_days.unionByName(missing_days(accepted_months(entries), rated_days)),
-    )
+    entries, rated_days = parse_once(inputs["monthly_sales_files"]), calendar(inputs)
+    all_days = rated_days.unionByName(missing_days(accepted_months(entries), rated_days))
+    return with_final_crc(coded_facts(inputs, entries), all_days)

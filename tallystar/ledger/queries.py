@@ -43,7 +43,7 @@ def net_sales_crc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_erp_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ERP load: the facts it would store, without writing a warehouse."""
-    facts = datasets.judged_erp_facts(Inputs(spark, data_dir)).where("reasons IS NULL")
+    facts = datasets.loadable_erp_facts(Inputs(spark, data_dir))
     return facts.withColumn("quantity", F.col("quantity").cast(MEASURE)).selectExpr(*CODED_FACT)
 
 
@@ -74,7 +74,14 @@ def unmatched_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log.info("%d credit lines have no invoice", count)
     return explain_unmatched(datasets.invoice_lines(inputs), unmatched).select(
-        *LINE_KEY, "reason", "doc_date", "card_code", "doc_cur", "item_code", "quantity", "line_total"
+        *LINE_KEY,
+        "reason",
+        "doc_date",
+        "card_code",
+        "doc_cur",
+        "item_code",
+        "quantity",
+        "line_total",
     )
 
 

@@ -114,12 +114,15 @@ def nearest_candidates(
     """
     searches = requests(credits).selectExpr("*", f"explode({tolerances.cells('price')}) AS cell")
     pools = skew_safe(credits.select(*POOL).distinct())
-    listed = for_any_salesperson(offers(sales, tolerances).join(pools, POOL, "left_semi")).selectExpr(
+    in_pools = offers(sales, tolerances).join(pools, POOL, "left_semi")
+    listed = for_any_salesperson(in_pools).selectExpr(
         "* EXCEPT (quantity)",
         f"explode(array_distinct(array({tolerances.cell('price')}, NULL))) AS cell",
     )
     lines = join_null_safe(listed, searches.select(*SEARCH_KEY).distinct(), SEARCH_KEY, "left_semi")
-    lines = lines.selectExpr("*", f"IF(cell IS NULL, 0, {tolerances.cell('price', _SLOTS)}) AS slot")
+    lines = lines.selectExpr(
+        "*", f"IF(cell IS NULL, 0, {tolerances.cell('price', _SLOTS)}) AS slot"
+    )
 
     summaries = []
     while True:

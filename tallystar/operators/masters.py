@@ -83,7 +83,9 @@ def locate_customers(partners: DataFrame, code_lists: DataFrame) -> DataFrame:
     zones = _first_entries(code_lists, "zone").selectExpr(
         "code AS u_zona", "name AS zone_name", *extras
     )
-    chosen_field = ", ".join([*(f"IF(zone_column = '{x}', {x}, NULL)" for x in extras), "string(NULL)"])
+    chosen_field = ", ".join(
+        [*(f"IF(zone_column = '{x}', {x}, NULL)" for x in extras), "string(NULL)"]
+    )
     source = first_reason({"customer": "any_own", "zone": "zone_column IS NOT NULL"}, "none")
     return (
         customers.join(zones, "u_zona", "left")

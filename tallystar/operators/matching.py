@@ -165,7 +165,9 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
             return outcomes.where("base_entry IS NOT NULL").select(*_MATCH)
         affected = materialize(_chunks_with_changed_visits(travellers, routes))
         again = union_all([lines, _visits(travellers, routes)]).join(affected, "chunk", "left_semi")
-        outcomes = _serve(again, tolerances).unionByName(outcomes.join(affected, "chunk", "left_anti"))
+        outcomes = _serve(again, tolerances).unionByName(
+            outcomes.join(affected, "chunk", "left_anti")
+        )
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:

@@ -36,7 +36,11 @@ def summarize_rules(broken: DataFrame, rules: Mapping[str, str], examples: int =
     lowest = (
         top_per_key(broken, ["rule"], "value", examples)
         .groupBy("rule")
-        .agg(F.expr("concat_ws(',', CAST(sort_array(collect_list(value)) AS ARRAY<STRING>)) AS examples"))
+        .agg(
+            F.expr(
+                "concat_ws(',', CAST(sort_array(collect_list(value)) AS ARRAY<STRING>)) AS examples"
+            )
+        )
     )
     names = literal_rows(broken.sparkSession, [(name,) for name in rules], {"rule": "string"})
     return (

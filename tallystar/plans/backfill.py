@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backfill:
-    """The `facts` that were `converted`, with their rate. A zero that stays zero is not `changed`."""
+    """The `converted` `facts`, with their rate. A zero that stays zero is not `changed`."""
 
     facts: DataFrame
     converted: int

@@ -23,7 +23,9 @@ from tallystar.warehouse.star import Warehouse
 log = logging.getLogger(__name__)
 
 
-def upsert_rates(warehouse: Warehouse, rates: DataFrame, delivery: Sequence[str] = BY_BATCH) -> dict:
+def upsert_rates(
+    warehouse: Warehouse, rates: DataFrame, delivery: Sequence[str] = BY_BATCH
+) -> dict:
     """Apply cleaned rate files to the calendar in their order of `delivery`, all in one step.
 
     A later file overwrites the days it holds, even with a null rate, and leaves all others. Raises
@@ -52,7 +54,9 @@ def upsert_rates(warehouse: Warehouse, rates: DataFrame, delivery: Sequence[str]
     )
     table = warehouse["dim_time"]
     staged = table.stage(
-        as_calendar(merged.selectExpr("cal_date", "IF(files > 0, new_rate, tc_usd_crc) AS tc_usd_crc"))
+        as_calendar(
+            merged.selectExpr("cal_date", "IF(files > 0, new_rate, tc_usd_crc) AS tc_usd_crc")
+        )
     )
     report = dict(counts.get)
     if repeated := report.pop("repeated_dates"):

@@ -34,7 +34,9 @@ def append_members(table: Table, dimension: Dimension, rows: DataFrame, order: s
 
 def insert_new_members(table: Table, dimension: Dimension, candidates: DataFrame) -> int:
     """Insert, in `row_id` order, the valid candidates that are not yet members."""
-    return append_members(table, dimension, new_members(candidates, table.read(), dimension), "row_id")
+    return append_members(
+        table, dimension, new_members(candidates, table.read(), dimension), "row_id"
+    )
 
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, candidates: DataFrame) -> dict:
@@ -43,7 +45,9 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, candidates: DataF
     warehouse.ensure_fixed_members(dimension)
     jobs = {
         "inserted": partial(insert_new_members, warehouse[name], dimension, candidates),
-        "rejected": partial(warehouse[f"rejected_{name}"].replace, rejected_rows(candidates, dimension)),
+        "rejected": partial(
+            warehouse[f"rejected_{name}"].replace, rejected_rows(candidates, dimension)
+        ),
     }
     if dimension.unique_name:
         jobs["shared_name"] = partial(_rows_sharing_a_name, valid_rows(candidates, dimension))

@@ -42,7 +42,9 @@ def load_erp(
     if reset:
         warehouse.reset()
     report = load_masters(warehouse, inputs)
-    return report | load_erp_facts(warehouse, inputs, strict=strict, fallback_product=fallback_product)
+    return report | load_erp_facts(
+        warehouse, inputs, strict=strict, fallback_product=fallback_product
+    )
 
 
 def load_erp_facts(
@@ -87,7 +89,9 @@ def load_erp_facts(
         last_id="max(id)",
     )
     staged = facts.stage_parts(
-        rows.where("NOT is_zero").selectExpr(*FACTS, "unfit", "part").sortWithinPartitions("id_date")
+        rows.where("NOT is_zero").selectExpr(
+            *FACTS, "unfit", "part"
+        ).sortWithinPartitions("id_date")
     )
     report |= counts.get
     if strict and report["quarantined"]:
@@ -129,7 +133,9 @@ def _quarantined(warehouse: Warehouse, staged: Sequence[str]) -> DataFrame:
 
 def _recheck_keys(warehouse: Warehouse, facts: DataFrame) -> int:
     """Count keys that point nowhere. A date outside the calendar is such a key, but no error."""
-    misses = dict(dangling_fact_keys(warehouse, facts).groupBy("relation").sum("occurrences").collect())
+    misses = dict(
+        dangling_fact_keys(warehouse, facts).groupBy("relation").sum("occurrences").collect()
+    )
     if misses:
         log.warning("Loaded facts point to missing members: %s", misses)
     return sum(misses.values())

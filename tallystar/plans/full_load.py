@@ -48,7 +48,9 @@ class LoadOptions:
     stop_after: str = STAGES[-1]
 
 
-def load_warehouse(warehouse: Warehouse, inputs: Inputs, options: LoadOptions = LoadOptions()) -> dict:
+def load_warehouse(
+    warehouse: Warehouse, inputs: Inputs, options: LoadOptions = LoadOptions()
+) -> dict:
     """Run the load, and return the counts of all its stages, also those before a restart.
 
     Inputs are checked before anything changes: missing rates are skipped with a warning, and
@@ -112,7 +114,9 @@ class _Load:
         if self.options.skip_erp:
             return {}
         convert = not self.options.skip_rates
-        return load_erp_facts(self.warehouse, self.inputs, strict=self.options.strict, convert=convert)
+        return load_erp_facts(
+            self.warehouse, self.inputs, strict=self.options.strict, convert=convert
+        )
 
     def json_members(self) -> dict:
         if self.options.skip_json:

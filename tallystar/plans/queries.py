@@ -277,7 +277,9 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         run_together(
             spark,
-            partial(load, customer, customers_only(inputs["erp_partners"]), "card_code", "card_name"),
+            partial(
+                load, customer, customers_only(inputs["erp_partners"]), "card_code", "card_name"
+            ),
             partial(load, product, inputs["erp_products"], "item_code", trimmed("item_name")),
         )
     )

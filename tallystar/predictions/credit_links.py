@@ -89,7 +89,7 @@ def candidate_pairs(
 
 
 def learn_link_model(links: DataFrame, shortlists: DataFrame) -> LinkModel:
-    """Fit the model from smoothed counts over true links and the other lines on their shortlists."""
+    """Fit the model from smoothed counts over true links and the rest of their shortlists."""
     rivals = shortlists.where(
         "base_line >= 0 AND (line.doc_entry != base_entry OR line.line_num != base_line)"
     )
@@ -178,7 +178,9 @@ def _shortlists(lines: DataFrame, credits: DataFrame, small_pool: int) -> DataFr
 
 def _by_field_set(rows: DataFrame, side: str) -> DataFrame:
     """Repeat rows for each set of fields that they fill, with a `signature` of those values."""
-    is_chosen = {f"{side}.{field}": f"bit_get(field_set, {n}) = 1" for n, field in enumerate(_FIELDS)}
+    is_chosen = {
+        f"{side}.{field}": f"bit_get(field_set, {n}) = 1" for n, field in enumerate(_FIELDS)
+    }
     values = ", ".join(f"IF({chosen}, {field}, NULL)" for field, chosen in is_chosen.items())
     filled = (f"NOT ({chosen} AND {field} IS NULL)" for field, chosen in is_chosen.items())
     signature = f"xxhash64({', '.join(_POOL)}, field_set, {values})"

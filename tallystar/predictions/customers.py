@@ -35,7 +35,9 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 3)
         )
     )
     figures = customers.withColumn(
-        "recency_days", F.datediff(customers.selectExpr("max(last_purchase)").scalar(), "last_purchase")
+        "recency_days", F.datediff(
+            customers.selectExpr("max(last_purchase)").scalar(), "last_purchase"
+        )
     ).select("customer", *_FIGURES)
     logs = [f"log1p(double({name}))" for name in _FIGURES]
     scales = figures.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in logs)).first()
@@ -43,10 +45,19 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 3)
     if not standardised:
         return figures.selectExpr("*", "0 AS segment")
 
-    points = materialize(figures.withColumn("features", array_to_vector(F.array(*exprs(*standardised)))))
-    trainers = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01) for seed in range(starts)]
-    models = run_together(points.sparkSession, *(partial(trainer.fit, points) for trainer in trainers))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    points = materialize(
+        figures.withColumn("features", array_to_vector(F.array(*exprs(*standardised))))
+    )
+    trainers = [
+        KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01)
+        for seed in range(starts)
+    ]
+    models = run_together(
+        points.sparkSession, *(partial(trainer.fit, points) for trainer in trainers)
+    )
+    return min(
+        models, key=lambda model: model.summary.trainingCost
+    ).transform(points).drop("features")
 
 
 def recommend_products(
@@ -76,14 +87,18 @@ def recommend_products(
     customers = habits.select("customer").distinct()
     buyers = habits.groupBy("product").agg(F.expr("count(*) AS buyers"))
     favourites = buyers.orderBy(F.desc("buyers"), "product").limit(limit)
-    untried = customers.withColumn("favourites", favourites.selectExpr("collect_list(product)").scalar())
+    untried = customers.withColumn(
+        "favourites", favourites.selectExpr("collect_list(product)").scalar()
+    )
     scored = (
         habits.union(untried.selectExpr("customer", "explode(favourites)", "0D"))
         .groupBy("customer", "product")
         .agg(F.expr("max(habit) AS habit"))
         .join(skew_safe(buyers), "product")
         .withColumn("customers", customers.selectExpr("count(*)").scalar())
-        .selectExpr("customer", "product", f"habit + {popularity_weight}D * buyers / customers AS score")
+        .selectExpr(
+            "customer", "product", f"habit + {popularity_weight}D * buyers / customers AS score"
+        )
     )
     ranked = top_per_key(scored, ["customer"], "score DESC, product", limit)
     return ranked.select("customer", "position", "product", "score")

@@ -27,10 +27,16 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int = 3) -> Dat
     start = f"DATE '{first_month.replace(day=1)}'"
     histories = materialize(
         sales.where("quantity > 0 AND doc_date IS NOT NULL")
-        .groupBy(*exprs(f"{normalized('item_code')} AS product", f"{months_apart('doc_date', start)} AS t"))
+        .groupBy(
+            *exprs(
+                f"{normalized('item_code')} AS product", f"{months_apart('doc_date', start)} AS t"
+            )
+        )
         .agg(F.expr(f"{total('quantity')} AS units"))
         .groupBy("product")
-        .agg(*exprs("map_from_entries(collect_list(struct(t, units))) AS units", "min(t) AS launch"))
+        .agg(
+            *exprs("map_from_entries(collect_list(struct(t, units))) AS units", "min(t) AS launch")
+        )
         .where("product IS NOT NULL")
     )
     on_level, on_season = _fit_blend(_predictors(histories, [-months, -2 * months], months))
@@ -43,7 +49,7 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int = 3) -> Dat
 
 
 def _predictors(histories: DataFrame, origins: Sequence[int], months: int) -> DataFrame:
-    """Per product, origin and month `t` ahead: the predictors known at the origin, and the truth."""
+    """Per product, origin and month `t` ahead: what is known at the origin, and the truth."""
 
     def mean(first: str, last: str) -> str:
         units = f"aggregate(sequence({first}, {last}), 0D, (s, m) -> s + coalesce(units[m], 0))"
@@ -66,7 +72,9 @@ def _predictors(histories: DataFrame, origins: Sequence[int], months: int) -> Da
 
 def _fit_blend(replays: DataFrame) -> np.ndarray:
     """Least squares, with errors scaled as for counts and a slight pull towards an even blend."""
-    products = [f"{a} * double({b})" for a in ("level", "season") for b in ("level", "season", "actual")]
+    products = [
+        f"{a} * double({b})" for a in ("level", "season") for b in ("level", "season", "actual")
+    ]
     sums = replays.selectExpr(*(f"coalesce(sum({p} / (1 + level + season)), 0)" for p in products))
     moments = np.reshape(sums.first(), (2, 3))
     return np.linalg.solve(moments[:, :2] + np.eye(2), moments[:, 2] + 0.5)

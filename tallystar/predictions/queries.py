@@ -13,16 +13,24 @@ from tallystar.predictions import credit_links, customers, demand, returns
 from tallystar.sources.inputs import Inputs
 
 
-def learn_credit_links(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+def learn_credit_links(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+) -> DataFrame:
     """Link the credit lines dated from `cutoff` on to invoice lines, as earlier links teach."""
     inputs = Inputs(spark, data_dir)
-    return credit_links.predict_links(datasets.invoice_lines(inputs), datasets.credit_lines(inputs), cutoff)
+    return credit_links.predict_links(
+        datasets.invoice_lines(inputs), datasets.credit_lines(inputs), cutoff
+    )
 
 
-def predict_returns(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 9, 1)) -> DataFrame:
+def predict_returns(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 9, 1)
+) -> DataFrame:
     """Score the invoice lines dated from `cutoff` on by how likely they are to be credited."""
     inputs = Inputs(spark, data_dir)
-    return returns.return_probabilities(datasets.invoice_lines(inputs), datasets.credit_lines(inputs), cutoff)
+    return returns.return_probabilities(
+        datasets.invoice_lines(inputs), datasets.credit_lines(inputs), cutoff
+    )
 
 
 def forecast_demand(
@@ -43,6 +51,10 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_customers(purchases(datasets.invoice_lines(Inputs(spark, data_dir))))
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)
+) -> DataFrame:
     """Suggest ten products to each customer, from the purchases before `cutoff`."""
-    return customers.recommend_products(purchases(datasets.invoice_lines(Inputs(spark, data_dir))), cutoff)
+    return customers.recommend_products(
+        purchases(datasets.invoice_lines(Inputs(spark, data_dir))), cutoff
+    )

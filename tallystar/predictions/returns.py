@@ -25,7 +25,7 @@ _FOLDS = 5
 def return_probabilities(
     sales: DataFrame, credits: DataFrame, cutoff: date, prior_lines: int = 40
 ) -> DataFrame:
-    """For each invoice line dated from `cutoff` on, its `probability` and whether it was `returned`.
+    """Per invoice line dated from `cutoff` on, its `probability` and whether it was `returned`.
 
     A logistic regression weighs the parties' return rates before the cutoff, each drawn towards
     the overall rate as if by `prior_lines` average lines. A training line's rates leave out its
@@ -85,7 +85,7 @@ def _with_lifts(lines: DataFrame, lifts: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> str:
-    """SQL for the fitted log-odds. Lines are counted on a grid first, so the fit reads them once."""
+    """SQL for the fitted log-odds. Lines are counted on a grid first, so they are read once."""
     features = [f"{party}_lift" for party in _PARTIES]
     grid = materialize(
         training.groupBy(*exprs(*(f"rint(10 * {name}) / 10 AS {name}" for name in features))).agg(
@@ -93,6 +93,8 @@ def _fit(training: DataFrame) -> str:
         )
     )
     regression = GeneralizedLinearRegression(family="binomial", weightCol="lines", regParam=1e-4)
-    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(grid))
+    model = regression.fit(
+        VectorAssembler(inputCols=features, outputCol="features").transform(grid)
+    )
     terms = [f"{weight:.6f}D * {name}" for weight, name in zip(model.coefficients, features)]
     return " + ".join([f"{model.intercept:.6f}D", *terms])

@@ -36,7 +36,9 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
         .agg(F.expr("count(*) AS support"))
         .where(f"support >= {min_baskets}")
         .join(
-            items.where(is_probed).groupBy("product").agg(F.expr("collect_list(doc_entry) AS probed")),
+            items.where(is_probed).groupBy("product").agg(
+                F.expr("collect_list(doc_entry) AS probed")
+            ),
             "product",
             "left",
         )

@@ -106,7 +106,10 @@ def salesperson_scorecard(sales: DataFrame, salespeople: DataFrame) -> DataFrame
     names = salespeople.selectExpr("bigint(sp_code) AS slp_code", "name")
     return (
         sales.groupBy(
-            *exprs(f"{quarter_of('doc_date')} AS quarter", f"IF({_IS_PURCHASE}, customer, NULL) AS buyer"),
+            *exprs(
+                f"{quarter_of('doc_date')} AS quarter",
+                f"IF({_IS_PURCHASE}, customer, NULL) AS buyer",
+            ),
             "slp_code",
         )
         .agg(F.expr("sum(amount_crc) AS crc"))

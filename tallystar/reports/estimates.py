@@ -27,12 +27,16 @@ def active_customers(purchases: DataFrame, precision_bits: int = 13) -> DataFram
         .agg(*exprs("count(*) AS lines", f"hll_sketch_agg(customer, {precision_bits}) AS buyers"))
         .selectExpr("*", f"{quarter_label('quarter')} AS period")
         .cube("product", "period")
-        .agg(*exprs("sum(lines) AS lines", "hll_sketch_estimate(hll_union_agg(buyers)) AS customers"))
+        .agg(
+            *exprs("sum(lines) AS lines", "hll_sketch_estimate(hll_union_agg(buyers)) AS customers")
+        )
         .selectExpr(rolled_up("product"), rolled_up("period"), "lines", "customers")
     )
 
 
-def invoice_quantiles(invoices: DataFrame, lines: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def invoice_quantiles(
+    invoices: DataFrame, lines: DataFrame, rank_error: float = 0.001
+) -> DataFrame:
     """Estimated `PERCENTILES` of invoice value per month and currency.
 
     The sketch works on doubles, so each pick is looked up again to return a real invoice's value
@@ -56,7 +60,9 @@ def invoice_quantiles(invoices: DataFrame, lines: DataFrame, rank_error: float =
         F.expr(f"percentile_approx(rough, array({shares}), {math.ceil(1 / rank_error)}) AS picks")
     )
     exact = (f"min(IF(rough = picks[{i}], value, NULL)) AS p{p}" for i, p in enumerate(PERCENTILES))
-    return values.join(skew_safe(picks), group).groupBy(*group).agg(*exprs("count(*) AS invoices", *exact))
+    return values.join(skew_safe(picks), group).groupBy(*group).agg(
+        *exprs("count(*) AS invoices", *exact)
+    )
 
 
 def frequent_products(lines: DataFrame, share: float = 0.005, error: float = 0.0004) -> DataFrame:
@@ -68,10 +74,14 @@ def frequent_products(lines: DataFrame, share: float = 0.005, error: float = 0.0
     shown = math.ceil(1 / (share - 2 * error))
     tracked = math.ceil(3.5 / error)
     return (
-        lines.selectExpr(f"{quarter_of('doc_date')} AS quarter", f"{normalized('item_code')} AS product")
+        lines.selectExpr(
+            f"{quarter_of('doc_date')} AS quarter", f"{normalized('item_code')} AS product"
+        )
         .dropna()
         .groupBy("quarter")
-        .agg(*exprs("count(*) AS quarter_lines", f"approx_top_k(product, {shown}, {tracked}) AS top"))
+        .agg(
+            *exprs("count(*) AS quarter_lines", f"approx_top_k(product, {shown}, {tracked}) AS top")
+        )
         .selectExpr("quarter", "quarter_lines", "inline(top) AS (product, lines)")
         .where(f"lines >= {share - error}D * quarter_lines")
         .select("quarter", "product", "quarter_lines", "lines")

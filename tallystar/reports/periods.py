@@ -41,9 +41,13 @@ def brand_cube(facts: DataFrame, products: DataFrame) -> DataFrame:
     axes = ["brand", "quarter", "source_system"]
     return (
         facts.groupBy(
-            "product", F.expr(f"{quarter_label(month_of_key('id_date'))} AS quarter"), "source_system"
+            "product", F.expr(
+                f"{quarter_label(month_of_key('id_date'))} AS quarter"
+            ), "source_system"
+        )
+        .agg(
+            *exprs("count(*) AS facts", "sum(quantity) AS quantity", "sum(total_crc_final) AS crc")
         )
-        .agg(*exprs("count(*) AS facts", "sum(quantity) AS quantity", "sum(total_crc_final) AS crc"))
         .join(by_code(products, PRODUCT, "brand"), "product", "left")
         .fillna({"brand": JSON_BRAND})
         .cube(*axes)

@@ -56,9 +56,13 @@ def growth(sales: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("final_month", monthly.selectExpr("max(month)").scalar())
         .selectExpr("*", f"{next_month} AS next_month")
-        .selectExpr("*", f"explode(sequence(0, {months_apart('next_month', 'month')} - 1)) AS later")
         .selectExpr(
-            "product", "add_months(month, later) AS month", "IF(later = 0, sales_crc, 0) AS sales_crc"
+            "*", f"explode(sequence(0, {months_apart('next_month', 'month')} - 1)) AS later"
+        )
+        .selectExpr(
+            "product",
+            "add_months(month, later) AS month",
+            "IF(later = 0, sales_crc, 0) AS sales_crc",
         )
         .selectExpr(
             "*",
@@ -91,7 +95,9 @@ def gross_margin(sales: DataFrame, costs: DataFrame) -> DataFrame:
             f"{times('quantity', 'unit_cost')} AS cost_crc",
         )
         .selectExpr("*", "sales_crc - cost_crc AS margin_crc")
-        .selectExpr("*", f"IF(sales_crc > 0, {ratio('margin_crc', 'sales_crc')}, NULL) AS margin_share")
+        .selectExpr(
+            "*", f"IF(sales_crc > 0, {ratio('margin_crc', 'sales_crc')}, NULL) AS margin_share"
+        )
     )
 
 

@@ -62,7 +62,7 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly sales against the month before, the year before and the year so far."""
+    """Each product's monthly sales against the previous month and year, and the year so far."""
     return products.growth(datasets.net_sales_crc(Inputs(spark, data_dir)))
 
 
@@ -97,7 +97,9 @@ def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net CRC sales rolled up from customer zone to country to year."""
     inputs = Inputs(spark, data_dir)
     members = datasets.first_load_members(inputs)
-    return customers.by_geography(datasets.net_sales_crc(inputs), members(CUSTOMER), members(COUNTRY))
+    return customers.by_geography(
+        datasets.net_sales_crc(inputs), members(CUSTOMER), members(COUNTRY)
+    )
 
 
 def customer_abc(spark: SparkSession, data_dir: str) -> DataFrame:

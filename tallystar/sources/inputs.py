@@ -47,6 +47,8 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         columns = dict(INPUT_TABLES[name])
         if name == "erp_credit_lines":
-            for absent in set(CREDIT_LINKS) - set(self.spark.read.parquet(self._path(name)).columns):
+            for absent in set(CREDIT_LINKS) - set(
+                self.spark.read.parquet(self._path(name)).columns
+            ):
                 del columns[absent]
         return self.spark.read.schema(ddl(columns)).parquet(self._path(name))

@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 
 def scan_sales_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales entry at its place in its file; also empty months and unreadable files."""
-    entries = sales_json.read_entries(Inputs(spark, data_dir)["monthly_sales_files"], False)
-    return entries.where("IF(reason IS NULL, block_no > 0, block_no <= 1 AND entry_no <= 1)").selectExpr(
+    files = Inputs(spark, data_dir)["monthly_sales_files"]
+    entries = sales_json.read_entries(files, check_sizes=False)
+    return entries.where(f"IF(reason IS NULL, block_no > 0, {sales_json.IS_FIRST_ROW})").selectExpr(
         "file_id",
         "IF(reason IS NULL, block_no, 0) AS block_no",
         "IF(reason IS NULL, entry_no, 0) AS entry_no",

@@ -26,6 +26,7 @@ IS_CSV = "endswith(lower(file_name), '.csv')"
 
 _FILE = ["file_id", "file_name", "received_at"]
 
+# A quoted field may hold commas, line breaks and doubled quotes.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
@@ -35,7 +36,8 @@ def _csv_rows(files: DataFrame) -> DataFrame:
     text = r"regexp_replace(try_validate_utf8(string(content)), r'^\x{FEFF}', '')"
     records = rf"filter(regexp_extract_all({text}, r'{_RECORD}', 0), line -> line RLIKE r'\S')"
     fields = f"regexp_extract_all(concat(',', line), r',({_FIELD})', 1)"
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    inner = "substr(field, 2, length(field) - 2)"
+    unquoted = f"""IF(field LIKE '"%"', replace({inner}, '""', '"'), field)"""
     open_quote = f"""exists(flatten(grid), field -> field RLIKE r'^(?!{_QUOTED})"')"""
     return files.selectExpr(
         *_FILE, f"explode(array(transform({records}, line -> {fields}))) AS grid"

@@ -17,6 +17,9 @@ from tallystar.functions.text import first_reason, normalized, trimmed
 from tallystar.operators.frames import materialize
 from tallystar.schemas import PRODUCT
 
+# Among the rows of `read_entries`, this holds for exactly one per file.
+IS_FIRST_ROW = "(block_no <= 1 AND entry_no <= 1)"
+
 _ENTRY = "STRUCT<item: STRING, cantidad: STRING, precio: STRING>"
 _BLOCK = f"STRUCT<anio: STRING, mes: STRING, ventas: ARRAY<{_ENTRY}>>"
 _STRICT_JSON = (
@@ -124,7 +127,7 @@ def parse_once(files: DataFrame) -> DataFrame:
 
 def rejected_files(entries: DataFrame) -> DataFrame:
     """One row per refused file among `read_entries` rows, with the reason."""
-    first_rows = entries.where("reason IS NOT NULL AND block_no <= 1 AND entry_no <= 1")
+    first_rows = entries.where(f"reason IS NOT NULL AND {IS_FIRST_ROW}")
     return first_rows.select("file_id", "file_name", "reason")
 
 

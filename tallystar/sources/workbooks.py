@@ -88,7 +88,10 @@ def _read_sheet(content: bytes, sheet_name: str | None) -> tuple[str | None, lis
         return "unreadable", []
     aligned = [[row.get(column, (None, False)) for column in sorted(rows[0])] for row in rows]
     return None, [
-        {"cells": [text for text, _ in row], "numeric": [flag for _, flag in row]} for row in aligned
+        {
+            "cells": [text for text, _ in row],
+            "numeric": [flag for _, flag in row],
+        } for row in aligned
     ]
 
 

@@ -61,7 +61,9 @@ def net_sales(
     def merge(batch: DataFrame, batch_id: int) -> None:
         sales = with_headers(batch.where("doc_type = 'INVOICE'"), invoices)
         credits = with_headers(batch.where("doc_type != 'INVOICE'"), credit_notes)
-        arrived = nets.stage_parts(net_groups(sales, credits, invoices).selectExpr(*NET_GROUPS, bucket))
+        arrived = nets.stage_parts(
+            net_groups(sales, credits, invoices).selectExpr(*NET_GROUPS, bucket)
+        )
         stored = nets.folders()
         shared = set(map(part_of, stored)) & set(map(part_of, arrived))
         folders = [name for name in stored + arrived if part_of(name) not in shared]
@@ -171,7 +173,8 @@ def quick_returns(
             f" AND credited_at <= invoiced_at + INTERVAL {within_hours} HOURS"
         )
         .selectExpr(
-            "*", "(unix_micros(credited_at) - unix_micros(invoiced_at)) DIV 60000000 AS minutes_later"
+            "*",
+            "(unix_micros(credited_at) - unix_micros(invoiced_at)) DIV 60000000 AS minutes_later",
         )
     )
     return writer(quick, alerts, lambda batch, batch_id: alerts.append(batch, batch_id=batch_id))

@@ -46,7 +46,9 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add customers to a dimension as partner rows arrive, each with a key that never changes."""
     customers = Table.scratch(spark, "customers", feeds.ARRIVING_CUSTOMER.columns)
     rejects = Table.scratch(spark, "rejected-customers", REJECTED_MEMBERS)
-    catch_up(feeds.new_customers(Inputs(spark, data_dir).stream("erp_partners"), customers, rejects))
+    catch_up(
+        feeds.new_customers(Inputs(spark, data_dir).stream("erp_partners"), customers, rejects)
+    )
     return customers.read().selectExpr(
         f"{normalized('card_code')} AS customer",
         "id_customer",

@@ -72,7 +72,9 @@ class Table:
         """A value that was published together with the data."""
         return self._journal.latest().get(name, default)
 
-    def read(self, folders: Sequence[str] | None = None, columns: Columns | None = None) -> DataFrame:
+    def read(
+        self, folders: Sequence[str] | None = None, columns: Columns | None = None
+    ) -> DataFrame:
         """The published rows, or those of given folders. Later changes leave the frame as it is."""
         paths = [f"{self.path}/{name}" for name in (self.folders() if folders is None else folders)]
         if not paths:

@@ -59,7 +59,9 @@ def frame(spark: SparkSession, columns: Columns | str, rows: Iterable) -> DataFr
 
 def inputs_from(spark: SparkSession, tables: Tables) -> Inputs:
     """Inputs in which the tables that are left out are empty."""
-    return Inputs(spark, **{name: frame(spark, name, tables.get(name, [])) for name in INPUT_TABLES})
+    return Inputs(
+        spark, **{name: frame(spark, name, tables.get(name, [])) for name in INPUT_TABLES}
+    )
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
@@ -133,7 +135,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
         return f'<x:c r="{address}" t="s"><x:v>{len(strings) - 1}</x:v></x:c>'
 
     def document(root: str, children: Iterable[str]) -> str:
-        return f'<x:{root} xmlns:x="urn:test" xmlns:r="urn:test:links">{"".join(children)}</x:{root}>'
+        body = "".join(children)
+        return f'<x:{root} xmlns:x="urn:test" xmlns:r="urn:test:links">{body}</x:{root}>'
 
     def row(number: int, values: Sequence) -> str:
         cells = "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEF", values))

@@ -24,7 +24,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the query's columns, types and rows, in any order. Doubles may differ by 1e-9."""
+    """The frame has the query's columns, types and rows, in any order; doubles to within 1e-9."""
     expected = duckdb_over(folder).sql(sql)
     kinds = [_SPARK_TYPES.get(kind, kind) for kind in (str(t).lower() for t in expected.types)]
     assert frame.dtypes == list(zip(expected.columns, kinds))

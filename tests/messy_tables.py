@@ -29,7 +29,9 @@ def messy_tables(seed: int) -> Tables:
     sold, credited = _lines(rng, 153), _lines(rng, 72)
     for copy, original in enumerate(invoices[:12] + invoices[:3], 200):
         invoices.append(original | {"doc_entry": copy})
-        sold += [row | {"doc_entry": copy} for row in sold if row["doc_entry"] == original["doc_entry"]]
+        sold += [
+            row | {"doc_entry": copy} for row in sold if row["doc_entry"] == original["doc_entry"]
+        ]
     _link(rng, credited, notes, sold, invoices)
     return {
         "erp_invoices": invoices,
@@ -67,7 +69,9 @@ def _headers(rng: random.Random, count: int) -> list[dict]:
     )
     for header in headers:
         day = datetime.combine(header["doc_date"] or DAYS[0], datetime.min.time())
-        delay = timedelta(hours=rng.choice([-30, 0, 0, 72, 190, 192, 900]), seconds=rng.choice([0, 59]))
+        delay = timedelta(
+            hours=rng.choice([-30, 0, 0, 72, 190, 192, 900]), seconds=rng.choice([0, 59])
+        )
         header["posted_at"] = day + delay
     return headers
 
@@ -75,7 +79,11 @@ def _headers(rng: random.Random, count: int) -> list[dict]:
 def _lines(rng: random.Random, documents: int) -> list[dict]:
     lines = []
     for doc_entry in range(documents):
-        choices = {"item_code": ITEMS, "quantity": QUANTITIES, "whs_code": ["A", " b", "unk", "Z", None]}
+        choices = {
+            "item_code": ITEMS,
+            "quantity": QUANTITIES,
+            "whs_code": ["A", " b", "unk", "Z", None],
+        }
         for row in _draw(rng, rng.choice([0, 1, 2, 3, 6]), "line_num", **choices):
             amount = round(Decimal(row["quantity"] or 1) * rng.choice(PRICES), 6)
             row["line_total"] = rng.choice([amount] * 20 + [None, HUGE, -HUGE])
@@ -84,14 +92,16 @@ def _lines(rng: random.Random, documents: int) -> list[dict]:
 
 
 def _link(rng: random.Random, credited: list, notes: list, sold: list, invoices: list) -> None:
-    """Make most credits returns of a real line, with its invoice's codes; the rest point anywhere."""
+    """Make most credits returns of a real line, with its codes; the rest point anywhere."""
     for row in credited:
         target = rng.choice([line for line in sold if line["doc_entry"] < 30])
         row["base_entry"] = rng.choice([target["doc_entry"]] * 6 + [None, 999])
         row["base_line"] = rng.choice([target["line_num"]] * 6 + [None, -1])
         if rng.random() < 0.7 and row["doc_entry"] < len(notes):
             invoice = invoices[target["doc_entry"]]
-            notes[row["doc_entry"]] |= {key: invoice[key] for key in ("card_code", "slp_code", "doc_cur")}
+            notes[row["doc_entry"]] |= {
+                key: invoice[key] for key in ("card_code", "slp_code", "doc_cur")
+            }
             copied = rng.choice([["item_code"], ["item_code", "quantity", "line_total"]])
             row |= {key: target[key] for key in copied}
             if rng.random() < 0.1:
@@ -156,7 +166,17 @@ def _rates(rng: random.Random) -> list[dict]:
     cells = {
         "batch_no": [1, 2, 5],
         "fecha": [*days, "2024-02-30", "01/02/2024", "Total", None],
-        "tipocambio_usd_crc": ["500", " 511.24 ", "+0.4999995", "523.7", "0", "5,1", "1e3", "", None],
+        "tipocambio_usd_crc": [
+            "500",
+            " 511.24 ",
+            "+0.4999995",
+            "523.7",
+            "0",
+            "5,1",
+            "1e3",
+            "",
+            None,
+        ],
     }
     return _draw(rng, 40, "row_no", **cells)
 
@@ -171,11 +191,18 @@ def _sales_files(rng: random.Random) -> list[dict]:
 
     def content() -> str:
         months = (rng.choice([1, 1, 1, 2, "3", 3, 4, 13]) for _ in range(rng.randrange(3)))
-        text = json.dumps([month_block(2024, m, *(sale() for _ in range(rng.randrange(4)))) for m in months])
+        text = json.dumps(
+            [month_block(2024, m, *(sale() for _ in range(rng.randrange(4)))) for m in months]
+        )
         return rng.choice([text] * 12 + [text[:-2], "", "{}"])
 
     files = [
-        {"file_id": n, "file_name": f"{n}.json", "received_at": datetime(2024, 5, 1), "content": content()}
+        {
+            "file_id": n,
+            "file_name": f"{n}.json",
+            "received_at": datetime(2024, 5, 1),
+            "content": content(),
+        }
         for n in range(60)
     ]
     return _redelivered(rng, files)

@@ -68,4 +68,6 @@ JSON_FACTS = [
 def stored_facts(warehouse) -> list[tuple]:
     """A warehouse's facts in the form of `ERP_FACTS` and `JSON_FACTS`."""
     measures = ("quantity", "total_usd", "total_crc")
-    return rows_of(warehouse.coded_facts(), "source_doc_id", "id_date", "customer", "product", *measures)
+    return rows_of(
+        warehouse.coded_facts(), "source_doc_id", "id_date", "customer", "product", *measures
+    )

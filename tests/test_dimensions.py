@@ -59,23 +59,40 @@ def test_placeholders_are_keyed_in_code_point_order_once(spark, warehouse):
     load_products(warehouse, (1, " b", "Bolt"))
     items = frame(spark, {"item_code": "string"}, [("Ñ",), ("Z",), ("B",)])
     assert [add_missing_products(warehouse, items) for _ in range(2)] == [2, 0]
-    assert rows_of(warehouse.members(PRODUCT))[1:] == [(2, "Z", "Z", "AGG_JSON"), (3, "Ñ", "Ñ", "AGG_JSON")]
+    assert rows_of(warehouse.members(PRODUCT))[1:] == [
+        (2, "Z", "Z", "AGG_JSON"),
+        (3, "Ñ", "Ñ", "AGG_JSON"),
+    ]
 
 
 @pytest.mark.parametrize("brand_names, first", [(True, "Acme"), (False, "B1")])
 def test_brand_is_the_name_else_the_code_else_empty(spark, brand_names, first):
-    products = frame(spark, "erp_products", [(1, "a", "a", "B1"), (2, "b", "b", "b1 "), (3, "c", "c")])
-    brands = frame(spark, "erp_code_lists", [(2, "brand", "B1", "Later"), (1, "brand", "B1", " Acme")])
+    products = frame(
+        spark, "erp_products", [(1, "a", "a", "B1"), (2, "b", "b", "b1 "), (3, "c", "c")]
+    )
+    brands = frame(
+        spark, "erp_code_lists", [(2, "brand", "B1", "Later"), (1, "brand", "B1", " Acme")]
+    )
     candidates = product_candidates(products, brands, brand_names)
     assert rows_of(candidates, "row_id", "brand") == [(1, first), (2, "b1"), (3, "")]
 
 
 @pytest.mark.parametrize(
     "own_country, zone_field, source, countries",
-    [("pa", " cr", "customer", ["PA", None]), (None, " cr", "zone", ["CR", "CR"]), (None, "far", "none", [None, None])],
+    [
+        ("pa", " cr", "customer", ["PA", None]),
+        (None, " cr", "zone", ["CR", "CR"]),
+        (None, "far", "none", [None, None]),
+    ],
 )
-def test_the_country_source_is_chosen_once_for_all_rows(spark, own_country, zone_field, source, countries):
-    partners = [(1, "a", "a", "Z", own_country, "C"), (2, "b", "b", "Z", None, "C"), (3, "s", "s", "Z", "US", "S")]
+def test_the_country_source_is_chosen_once_for_all_rows(
+    spark, own_country, zone_field, source, countries
+):
+    partners = [
+        (1, "a", "a", "Z", own_country, "C"),
+        (2, "b", "b", "Z", None, "C"),
+        (3, "s", "s", "Z", "US", "S"),
+    ]
     zones = frame(spark, "erp_code_lists", [(1, "zone", "Z", "Zone", "north", zone_field)])
     located = locate_customers(frame(spark, "erp_partners", partners), zones)
     assert rows_of(located, "row_id", "country_source", "country_code") == [

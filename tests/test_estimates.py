@@ -24,14 +24,20 @@ def test_active_customers_on_the_sample(spark, sample_data):
             WHERE quantity > 0 AND product || customer || period IS NOT NULL
             GROUP BY CUBE (product, period)"""
     )
-    expected, estimated = sorted(exact.fetchall()), rows_of(queries.approx_active_customers(spark, folder))
+    expected, estimated = sorted(exact.fetchall()), rows_of(
+        queries.approx_active_customers(spark, folder)
+    )
     assert [row[:3] for row in estimated] == [row[:3] for row in expected]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in expected], rel=0.05, abs=2)
+    assert [row[3] for row in estimated] == pytest.approx(
+        [row[3] for row in expected], rel=0.05, abs=2
+    )
 
 
 def test_active_customers_beyond_the_exact_range_of_the_sketch(spark):
     purchases = spark.range(300_000).selectExpr(
-        "string(id % 100000) AS customer", "string(id % 3) AS product", "DATE '2024-01-01' AS doc_date"
+        "string(id % 100000) AS customer",
+        "string(id % 3) AS product",
+        "DATE '2024-01-01' AS doc_date",
     )
     counts = [count for (count,) in rows_of(estimates.active_customers(purchases), "customers")]
     assert counts == pytest.approx([100_000] * 8, rel=0.05)
@@ -57,7 +63,9 @@ def test_frequent_products_among_more_products_than_the_sketch_tracks(spark):
     items = [f"RARE{n}" for n in range(65_101)] + ["hot "] * 34_000 + ["IN"] * 500 + ["OUT"] * 399
     random.Random(0).shuffle(items)
     rows = [(item, "2024-02-02") for item in [*items, " ", None]] + [("HOT", None)]
-    found = estimates.frequent_products(frame(spark, {"item_code": "string", "doc_date": "date"}, rows))
+    found = estimates.frequent_products(
+        frame(spark, {"item_code": "string", "doc_date": "date"}, rows)
+    )
     exact = Counter(item.strip().upper() for item in items)
     assert rows_of(found) == [
         (date(2024, 1, 1), product, 100_000, pytest.approx(exact[product], abs=40))

@@ -95,7 +95,9 @@ def test_constraints_report_only_what_is_broken(loaded):
         return rows_of(constraint_violations(loaded).where("violations > 0"))
 
     assert broken() == [("fact_sales.known_id_date", 1)]
-    loaded["dim_customers"].append(loaded.members(CUSTOMER).selectExpr("2 AS id_customer", "9 AS id_country").limit(1))
+    loaded["dim_customers"].append(
+        loaded.members(CUSTOMER).selectExpr("2 AS id_customer", "9 AS id_country").limit(1)
+    )
     assert broken()[:3] == [
         ("dim_customers.known_id_country", 1),
         ("dim_customers.unique_key", 2),
@@ -140,7 +142,10 @@ def test_incomplete_or_foreign_rows_are_not_published(loaded):
 def test_an_empty_extract_clears_only_its_own_source(spark, loaded):
     others = identities(loaded, JSON_SOURCE)
     load_erp_facts(loaded, inputs_from(spark, {}))
-    assert rows_of(source_totals(loaded), "source_system", "facts") == [(JSON_SOURCE, 4), (ERP_SOURCE, 0)]
+    assert rows_of(source_totals(loaded), "source_system", "facts") == [
+        (JSON_SOURCE, 4),
+        (ERP_SOURCE, 0),
+    ]
     assert identities(loaded, JSON_SOURCE) == others
 
 
@@ -151,10 +156,14 @@ def test_a_source_without_links_is_matched_and_unknown_items_can_be_refused(ware
     assert stored_facts(warehouse) == ERP_FACTS
 
     load_erp_facts(warehouse, inputs, fallback_product=False)
-    assert rows_of(warehouse["quarantined_sales"].read(), "doc_entry", "reasons")[0] == (4, "no_product")
+    assert rows_of(
+        warehouse["quarantined_sales"].read(), "doc_entry", "reasons"
+    )[0] == (4, "no_product")
 
 
-def test_a_load_that_crashes_twice_resumes_to_the_same_warehouse(spark, warehouse, inputs, monkeypatch):
+def test_a_load_that_crashes_twice_resumes_to_the_same_warehouse(
+    spark, warehouse, inputs, monkeypatch
+):
     publish, crashes = fact_table.publish_staged, {ERP_SOURCE, JSON_SOURCE}
 
     def crash_once_per_source(facts, source, *staged):
@@ -175,7 +184,9 @@ def test_a_load_that_crashes_twice_resumes_to_the_same_warehouse(spark, warehous
 
 def test_missing_sales_fail_before_the_reset(loaded, inputs, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.json"):
-        load_warehouse(loaded, inputs, LoadOptions(reset=True, json_path=f"{tmp_path}/nowhere.json"))
+        load_warehouse(
+            loaded, inputs, LoadOptions(reset=True, json_path=f"{tmp_path}/nowhere.json")
+        )
     assert loaded.facts().count() == 9
 
 

@@ -44,7 +44,9 @@ def exact_measure(*factors) -> Decimal | None:
                 "-1.0000005": Decimal("-1.000001"),
                 "1.00000049999999999999999999999999999999999999": Decimal(1),
                 "0": Decimal(0),
-                **dict.fromkeys(["5,1", "1e3", ".5", "5.", "", "n/d", "999999999999.9999995", None]),
+                **dict.fromkeys(
+                    ["5,1", "1e3", ".5", "5.", "", "n/d", "999999999999.9999995", None]
+                ),
             },
         ),
         (

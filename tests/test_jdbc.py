@@ -3,14 +3,15 @@ import uuid
 import pytest
 
 from tallystar.operators.quality import control_totals
-from tallystar.plans.full_load import load_warehouse
+from tallystar.plans.full_load import LoadOptions, load_warehouse
 from tallystar.plans.publish import publish_source, read_published
 from tallystar.schemas import ERP_TABLES, JSON_SOURCE
-from tallystar.sources.jdbc import Database, DatabaseError, extract_erp
+from tallystar.sources.erp_database import NATIVE_LAYOUT, extract_erp, extract_native_erp
+from tallystar.sources.jdbc import Database, DatabaseError
 from tallystar.warehouse.star import Warehouse
 from tests.builders import frame, inputs_from, rows_of
 from tests.messy_tables import messy_tables
-from tests.small_company import TABLES
+from tests.small_company import ERP_FACTS, TABLES, stored_facts
 
 
 @pytest.fixture
@@ -39,6 +40,19 @@ def test_the_extract_changes_no_value_and_keeps_only_exact_customers(spark, data
         extract_erp(spark, database)
 
 
+def test_an_erp_under_its_own_names_and_without_links_loads_the_same(spark, database, warehouse):
+    inputs = inputs_from(spark, TABLES)
+    for source in NATIVE_LAYOUT:
+        rows = inputs[source.fills]
+        if source.list_name:
+            rows = rows.where(f"list_name = '{source.list_name}'")
+        native = rows.select(*source.columns.values()).toDF(*source.columns)
+        database.append(native.drop("BaseEntry", "BaseLine"), source.table)
+    extract = extract_native_erp(spark, database).replace(fx_rates=inputs["fx_rates"])
+    load_warehouse(warehouse, extract, LoadOptions(skip_json=True))
+    assert stored_facts(warehouse) == ERP_FACTS
+
+
 def test_control_totals(spark):
     costs = frame(spark, "erp_product_costs", [("añ ", None, "1.000001"), ("", "b", None)])
     totals = control_totals({"costs": costs, "none": costs.limit(0)})
@@ -52,12 +66,17 @@ def test_publishing_again_replaces_only_that_source(spark, loaded, database):
     assert publish_source(loaded, database)["dim_products_inserted"] == 4
     publish_source(loaded, database, JSON_SOURCE)
     again = publish_source(loaded, database)
-    assert {metric: count for metric, count in again.items() if count} == {"cleared": 5, "loaded": 5}
+    assert {metric: count for metric, count in again.items() if count} == {
+        "cleared": 5,
+        "loaded": 5,
+    }
     for table in ("fact_sales", "dim_customers"):
         assert rows_of(read_published(spark, database, table)) == rows_of(loaded[table].read())
 
 
-def test_doubled_writes_are_redone_and_failed_ones_change_nothing(spark, loaded, database, monkeypatch):
+def test_doubled_writes_are_redone_and_failed_ones_change_nothing(
+    spark, loaded, database, monkeypatch
+):
     append, repeats = Database.append, [2, 1, 0, 0, 0]
 
     def unreliable_append(self, rows, table):

@@ -31,7 +31,11 @@ CASES = {
     "undated credit takes the oldest": ([(None, 10), (5, 10), (1, 10)], [(None, 1)], [2]),
     "undated invoice comes last": ([(None, 10), (20, 1)], [(10, 1), (10, 1)], [1, 0]),
     "negative credit counts as absolute": ([(1, 10)], [(10, -4)], [0]),
-    "a millionth too much still fits": ([(1, 1)], [(10, 1 + 2 * SLACK), (10, 1 + SLACK)], [None, 0]),
+    "a millionth too much still fits": (
+        [(1, 1)],
+        [(10, 1 + 2 * SLACK), (10, 1 + SLACK)],
+        [None, 0],
+    ),
     "no quantity or amount": (
         [(1, 10)],
         [(10, 0), (10, 1, {"line_total": 0}), (10, 1, {"quantity": None})],
@@ -52,7 +56,9 @@ def test_worked_cases(spark, block_rows):
 
     def add(rows, case, day, quantity, others=None):
         dated = day and date(2024, 1, day)
-        rows.append(line(len(rows), dated, quantity, 10 * quantity, card_code=case) | (others or {}))
+        rows.append(
+            line(len(rows), dated, quantity, 10 * quantity, card_code=case) | (others or {})
+        )
 
     for case, (invoiced, credited, picks) in CASES.items():
         for n, pick in enumerate(picks, len(credits)):
@@ -94,7 +100,9 @@ def ranked_candidates(credit: dict, sales: list[dict], left: dict) -> tuple[int,
     ]
     day = credit["doc_date"] or date.min
     earlier = [sale for sale in found if (sale["doc_date"] or date.max) <= day]
-    return len(found), sorted(earlier or found, key=lambda s: abs((s["doc_date"] or date.max) - day))
+    return len(found), sorted(
+        earlier or found, key=lambda s: abs((s["doc_date"] or date.max) - day)
+    )
 
 
 def match_one_by_one(sales: list[dict], credits: list[dict]) -> list[tuple]:
@@ -117,7 +125,9 @@ def test_any_block_size_gives_the_sequential_result(spark, credit_count, block_r
     rng = random.Random(block_rows)
     sales, credits = crowded_lines(rng, 400), crowded_lines(rng, credit_count)
     matches = match_credits(*as_frames(spark, sales, credits), block_rows=block_rows)
-    assert rows_of(matches, "doc_entry", "base_entry", "remaining") == match_one_by_one(sales, credits)
+    assert rows_of(
+        matches, "doc_entry", "base_entry", "remaining"
+    ) == match_one_by_one(sales, credits)
 
 
 def test_nearest_candidates_equal_brute_force(spark):

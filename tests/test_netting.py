@@ -32,7 +32,8 @@ def test_an_unlinked_credit_ignores_the_invoice_with_its_own_number(spark):
 
 
 def test_a_credit_with_other_raw_codes_stays_apart_on_the_invoice_date(spark):
-    assert net(spark, [line(1, JANUARY, 5, 50)], [line(8, MARCH, 1, 10, doc_cur="usd", **LINK)]) == [
+    credits = [line(8, MARCH, 1, 10, doc_cur="usd", **LINK)]
+    assert net(spark, [line(1, JANUARY, 5, 50)], credits) == [
         (1, 0, JANUARY, 1001, -1, -10),
         (1, 0, JANUARY, 1001, 5, 50),
     ]

@@ -45,7 +45,9 @@ def test_no_cross_join_no_python_and_only_totals_in_a_single_task(plan_of, name)
 
 
 def test_netting_reads_the_invoice_lines_once_and_only_the_needed_columns(plan_of):
-    scans = [part for part in plan_of("net_sales", "formatted").split("\n\n") if "invoice_lines" in part]
+    scans = [
+        part for part in plan_of("net_sales", "formatted").split("\n\n") if "invoice_lines" in part
+    ]
     assert len(scans) == 1 and "whs_code" not in scans[0]
 
 

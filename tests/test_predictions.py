@@ -45,7 +45,9 @@ def messy(spark) -> tuple:
 
 
 def test_most_later_links_are_recovered(spark, sample):
-    predicted = queries.learn_credit_links(spark, sample.folder).join(sample["erp_credit_lines"], LINE)
+    predicted = queries.learn_credit_links(spark, sample.folder).join(
+        sample["erp_credit_lines"], LINE
+    )
     labelled = predicted.where("has_label").selectExpr(
         "count(*)", "avg(int(predicted_entry = base_entry AND predicted_line = base_line))"
     )
@@ -56,8 +58,12 @@ def test_most_later_links_are_recovered(spark, sample):
 def test_later_links_never_influence_a_prediction(messy):
     sales, credits = messy
     is_past = f"doc_date < DATE '{MESSY_CUTOFF}'"
-    blinded = credits.selectExpr("* EXCEPT (base_entry)", f"IF({is_past}, base_entry, NULL) AS base_entry")
-    seen, blind = (rows_of(predict_links(sales, c, MESSY_CUTOFF).drop("has_label")) for c in (credits, blinded))
+    blinded = credits.selectExpr(
+        "* EXCEPT (base_entry)", f"IF({is_past}, base_entry, NULL) AS base_entry"
+    )
+    seen, blind = (
+        rows_of(predict_links(sales, c, MESSY_CUTOFF).drop("has_label")) for c in (credits, blinded)
+    )
     assert seen == [pytest.approx(row) for row in blind]
     assert len(seen) == credits.where(f"NOT {is_past}").count()
     assert all(row[2:] == (None, None, None) or 0 < row[4] <= 1 for row in seen)
@@ -72,7 +78,11 @@ def test_shortlists_find_the_same_winner_as_scoring_every_candidate(spark):
         day = date(2024, 1, 1) + timedelta(offset)
         sales.append(line(entry, day, quantity, quantity * rng.choice([9, 10, 11]), **fields))
         noise = rng.choice([{}, {}, {"slp_code": None}, {"quantity": 0}, {"whs_code": "D"}])
-        link = {"doc_date": day + timedelta(rng.randrange(-3, 30)), "base_entry": entry, "base_line": 0}
+        link = {
+            "doc_date": day + timedelta(rng.randrange(-3, 30)),
+            "base_entry": entry,
+            "base_line": 0,
+        }
         credits.append(sales[-1] | noise | link)
     inputs = inputs_from(spark, documents(sales, credits))
     lines = invoice_lines(inputs), credit_lines(inputs)
@@ -159,5 +169,7 @@ def test_everyone_gets_all_products_when_there_are_few(messy):
     history = purchases(messy[0]).where(f"doc_date < DATE '{MESSY_CUTOFF}'").toPandas()
     suggested = recommend_products(purchases(messy[0]), MESSY_CUTOFF)
     assert rows_of(suggested, "customer", "product") == sorted(
-        (customer, product) for customer in set(history.customer) for product in set(history["product"])
+        (customer, product)
+        for customer in set(history.customer)
+        for product in set(history["product"])
     )

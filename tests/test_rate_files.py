@@ -10,6 +10,7 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow.parquet as pq
 import pytest
 
+from tallystar.audits.queries import branch_rate_disagreements
 from tallystar.plans.queries import load_rate_files
 from tallystar.sources.queries import rejected_files, scan_fx_csv, scan_fx_workbooks
 from tallystar.sources.rate_files import read_rate_files
@@ -26,8 +27,10 @@ def read(spark, contents: dict, sheet=None) -> list[tuple]:
 def test_each_csv_file_is_read_by_its_own_header(spark):
     files = {
         "a.CSV": '﻿\r\n TipoCambio USD CRC,"Fecha"\r\n"5,1",2024-01-01\r\n\r\n" 7 ",2024/01/02',
-        "b.csv": 'note,fecha,tc_usd_crc\n"say ""a,b""\n2024-01-09,9",2024-01-01,1\n5" tape,2024-01-02',
-        "c.csv": "fecha,date,tc_usd_crc,tipocambio_usd_crc\n2024-01-02,2024-01-01,1,2,extra\nSum,,3",
+        "b.csv": 'note,fecha,tc_usd_crc\n'
+        '"say ""a,b""\n2024-01-09,9",2024-01-01,1\n5" tape,2024-01-02',
+        "c.csv": "fecha,date,tc_usd_crc,tipocambio_usd_crc\n"
+        "2024-01-02,2024-01-01,1,2,extra\nSum,,3",
         "d.csv": "Date\r2024-01-01\r",
         "e.csv": "Date,tc_usd_crc\n",
     }
@@ -76,7 +79,9 @@ def test_refused_files_are_listed_once_with_their_reason(spark, tmp_path):
     }
     tables = {
         "fx_rate_files": delivered(refused | {"good.xlsx": good}) * 2,
-        "monthly_sales_files": delivered({"not_a_json_array_of_months .json": "[", "good.json": []}),
+        "monthly_sales_files": delivered(
+            {"not_a_json_array_of_months .json": "[", "good.json": []}
+        ),
     }
     listed = rejected_files(spark, write_tables(tmp_path, tables))
     assert rows_of(listed, "feed", "file_name", "reason") == [
@@ -85,6 +90,20 @@ def test_refused_files_are_listed_once_with_their_reason(spark, tmp_path):
     ]
 
 
+def test_branch_files_are_compared_on_days_where_both_sides_have_a_rate(spark, tmp_path):
+    def rate_file(*rates) -> bytes:
+        return "\n".join(["date,tc_usd_crc", *(f"2024-01-0{d},{r}" for d, r in rates)]).encode()
+
+    files = {
+        "agrees.csv": rate_file((1, 500), (1, 9), (2, 0), (9, 1)),
+        "differs.csv": rate_file((1, 500), (2, 503), (3, 497), (4, 501), (5, "n/d")),
+    }
+    official = [(1, day, f"2024-01-0{day}", "500") for day in range(1, 6)]
+    folder = write_tables(tmp_path, {"fx_rate_files": delivered(files) * 2, "fx_rates": official})
+    found = branch_rate_disagreements(spark, folder)
+    assert rows_of(found) == [(2, "differs.csv", 4, 3, 3, 20240102)]
+
+
 def sample_sheet(content: bytes) -> list[dict]:
     """The rows of a sample workbook's Sheet1 by column letter, read without an XML parser."""
     try:
@@ -97,7 +116,9 @@ def sample_sheet(content: bytes) -> list[dict]:
 
     def value(attributes: str, body: str):
         text = re.sub("<[^>]*>", "", body)
-        return shared[int(text)] if '"s"' in attributes else text if "t=" in attributes else Decimal(text)
+        if '"s"' in attributes:
+            return shared[int(text)]
+        return text if "t=" in attributes else Decimal(text)
 
     rows = re.findall("<row.*?</row>", parts[f"sheet{found[1]}.xml"]) if found else []
     cell = r'<c r="([A-Z])\d+"([^>]*)>(.*?)</c>'
@@ -110,7 +131,9 @@ def rates_one_by_one(file: dict) -> dict:
         rows = [dict(enumerate(line)) for line in lines if line]
     else:
         rows = sample_sheet(file["content"])
-    place = {name.strip().lower().replace(" ", "_"): key for row in rows[:1] for key, name in row.items()}
+    place = {
+        name.strip().lower().replace(" ", "_"): key for row in rows[:1] for key, name in row.items()
+    }
     rates = {}
     for row in rows[1:]:
         day = row.get(place.get("date", place.get("fecha")), "")

@@ -6,7 +6,12 @@ from tallystar.operators.conversion import with_final_crc
 from tallystar.operators.quality import ValidationError
 from tallystar.operators.rates import parse_rates
 from tallystar.plans.backfill import backfill_crc, refresh_rates
-from tallystar.plans.calendar import add_missing_days, load_rate_batches, load_rate_cells, upsert_rates
+from tallystar.plans.calendar import (
+    add_missing_days,
+    load_rate_batches,
+    load_rate_cells,
+    upsert_rates,
+)
 from tallystar.schemas import MEASURE
 from tallystar.warehouse.fact_table import replace_facts, waiting_folders
 from tests.builders import frame, rows_of
@@ -35,7 +40,9 @@ def rates(warehouse):
 
 
 def test_later_files_overwrite_their_own_days_even_with_null(spark, warehouse):
-    files = cells(spark, (2, 2, "n/d"), (2, 2, "9"), (2, 4, "0"), (1, 1, "5"), (1, 2, "6"), (1, 32, "7"))
+    files = cells(
+        spark, (2, 2, "n/d"), (2, 2, "9"), (2, 4, "0"), (1, 1, "5"), (1, 2, "6"), (1, 32, "7")
+    )
     reports = load_rate_batches(warehouse, files)
     assert rates(warehouse) == [(1, 5), (2, None), (4, 0)]
     assert reports[2] == {
@@ -76,7 +83,9 @@ def test_view_and_backfill_differ_only_in_how_they_treat_zero(spark, warehouse):
         "no USD": ((1, None, 0), 0, 0),
         "too large": ((1, 2 * 10**12, None), None, None),
     }
-    store_facts(warehouse, ("no day", 9, 2, None), *((label, *case[0]) for label, case in cases.items()))
+    store_facts(
+        warehouse, ("no day", 9, 2, None), *((label, *case[0]) for label, case in cases.items())
+    )
     view = with_final_crc(warehouse.facts(), warehouse.calendar())
     assert dict(rows_of(view, "source_doc_id", "total_crc_final")) == {
         label: case[1] for label, case in cases.items()
@@ -96,7 +105,13 @@ def test_corrected_rates_reprice_only_zero_amounts_and_rewrite_no_settled_fact(s
     store_facts(warehouse, ("a", 1, 2, None), ("b", 2, 2, None), ("c", 1, None, 9))
     table = warehouse["fact_sales"]
     settled = set(table.folders()) - set(waiting_folders(table))
-    reports = refresh_rates(warehouse, cells(spark, (1, 1, "5"), (1, 2, "0"), (2, 1, "6"), (2, 2, "7")))
+    reports = refresh_rates(
+        warehouse, cells(spark, (1, 1, "5"), (1, 2, "0"), (2, 1, "6"), (2, 2, "7"))
+    )
     assert [report["converted"] for report in reports.values()] == [2, 1]
-    assert rows_of(warehouse.facts(), "source_doc_id", "total_crc") == [("a", 10), ("b", 14), ("c", 9)]
+    assert rows_of(warehouse.facts(), "source_doc_id", "total_crc") == [
+        ("a", 10),
+        ("b", 14),
+        ("c", 9),
+    ]
     assert settled < set(table.folders()) and not waiting_folders(table)

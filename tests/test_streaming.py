@@ -83,7 +83,9 @@ def inbox(spark, tmp_path, monkeypatch, settings) -> Inbox:
 
 def test_rates_in_any_order(inbox):
     calendar = inbox.table("calendar", feeds.SOURCED_CALENDAR)
-    inbox.run(feeds.rate_upserts(inbox.stream("fx_rates"), calendar), fx_rates=in_thirds("fx_rates"))
+    inbox.run(
+        feeds.rate_upserts(inbox.stream("fx_rates"), calendar), fx_rates=in_thirds("fx_rates")
+    )
     inbox.assert_holds(calendar.read().drop("batch_no", "row_no"), "load_rates")
 
 
