@@ -9,7 +9,7 @@ from tallystar.functions.money import currency_label, total
 from tallystar.functions.text import first_reason, normalized
 from tallystar.ledger import datasets
 from tallystar.operators.documents import has_links
-from tallystar.operators.facts import ADVISORY_RULES, BLOCKING_RULES, Members, resolve_members
+from tallystar.operators.facts import ADVISORY_RULES, BLOCKING_RULES
 from tallystar.operators.frames import exprs, materialize, union_all
 from tallystar.operators.members import by_code
 from tallystar.operators.quality import broken_rules, dangling_values, summarize_rules
@@ -17,10 +17,10 @@ from tallystar.schemas import CUSTOMER, PRODUCT, SALESPERSON, WAREHOUSE
 from tallystar.sources.inputs import Inputs
 
 
-def fact_rule_summary(net: DataFrame, members: Members) -> DataFrame:
+def fact_rule_summary(keyed_net: DataFrame) -> DataFrame:
     """Per rule, whether it blocks loading, how many net rows break it, and example documents."""
     rules = BLOCKING_RULES | ADVISORY_RULES
-    broken = materialize(broken_rules(resolve_members(net, members), rules, "doc_entry"))
+    broken = materialize(broken_rules(keyed_net, rules, "doc_entry"))
     return summarize_rules(broken, rules).select(
         "rule", F.col("rule").isin(*BLOCKING_RULES).alias("blocking"), "violations", "examples"
     )

@@ -19,7 +19,8 @@ from tallystar.sources.sales_json import read_entries
 def check_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many net ERP rows break each loading rule, with example documents."""
     inputs = Inputs(spark, data_dir)
-    return loads.fact_rule_summary(datasets.net_sales(inputs), datasets.first_load_members(inputs))
+    members = datasets.first_load_members(inputs)
+    return loads.fact_rule_summary(datasets.keyed_net_sales(inputs, members))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from tallystar.operators import masters
 from tallystar.operators.conversion import price_net_sales, with_final_crc
 from tallystar.operators.documents import has_links, with_headers
-from tallystar.operators.facts import CODED_FACT, Members, erp_facts, monthly_facts
+from tallystar.operators.facts import (
+    CODED_FACT,
+    Members,
+    erp_facts,
+    keyed_net_groups,
+    monthly_facts,
+)
 from tallystar.operators.frames import union_all
 from tallystar.operators.matching import match_credits
 from tallystar.operators.members import distinct_members, fixed_members, unseen_codes
-from tallystar.operators.netting import drop_zero_nets, net_groups
+from tallystar.operators.netting import IS_ZERO, drop_zero_nets, net_groups
 from tallystar.operators.rates import as_calendar, missing_days, parse_rates, winning_rates
 from tallystar.schemas import COUNTRY, CURRENCY, CUSTOMER, PRODUCT, SALESPERSON, Dimension
 from tallystar.sources.inputs import Inputs
@@ -87,9 +93,16 @@ def first_load_members(inputs: Inputs) -> Members:
     return members
 
 
+def keyed_net_sales(inputs: Inputs, members: Members) -> DataFrame:
+    """Net sales with the keys that their codes find among `members`."""
+    documents = inputs["erp_invoice_lines"], inputs["erp_invoices"], linked_credits(inputs)
+    return keyed_net_groups(*documents, members).where(f"NOT {IS_ZERO}")
+
+
 def judged_erp_facts(inputs: Inputs) -> DataFrame:
     """Every net line as a first load would see it: loadable if its `reasons` are null."""
-    return erp_facts(net_sales(inputs), first_load_members(inputs))
+    members = first_load_members(inputs)
+    return erp_facts(keyed_net_sales(inputs, members), members)
 
 
 def loadable_erp_facts(inputs: Inputs) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import date_key
 from tallystar.functions.money import as_measure, currency_code, extended_price, out_of_range
 from tallystar.functions.text import all_reasons, normalized
+from tallystar.operators.documents import with_headers
 from tallystar.operators.members import by_code, key_of, look_up, with_code
+from tallystar.operators.netting import net_groups
 from tallystar.operators.rates import with_rate
 from tallystar.schemas import (
     CURRENCY,
@@ -30,7 +32,14 @@ from tallystar.schemas import (
 # Gives the current members of a dimension, whether stored or computed from the masters.
 Members = Callable[[Dimension], DataFrame]
 
-# Rules over the rows of `resolve_members`. A blocking one keeps a row out of the warehouse.
+_HEADER_DIMENSIONS = (CURRENCY, SALESPERSON, CUSTOMER)
+_HEADER_CODES = (
+    f"{currency_code('doc_cur')} AS currency",
+    "string(slp_code) AS salesperson",
+    f"{normalized('card_code')} AS customer",
+)
+
+# Rules over the rows of `keyed_net_groups`. A blocking one keeps a row out of the warehouse.
 BLOCKING_RULES = {
     "null_date": "doc_date IS NULL",
     "unknown_customer": "id_customer IS NULL",
@@ -54,18 +63,29 @@ CODED_FACT = [
 ]
 
 
-def resolve_members(net: DataFrame, members: Members) -> DataFrame:
-    """Add to net lines the keys of their customer, product, salesperson and currency, or null."""
-    rows = net.selectExpr(
-        "*",
-        f"{normalized('card_code')} AS customer",
-        f"{normalized('item_code')} AS product",
-        "string(slp_code) AS salesperson",
-        f"{currency_code('doc_cur')} AS currency",
+def keyed_net_groups(
+    invoice_lines: DataFrame, invoices: DataFrame, credits: DataFrame, members: Members
+) -> DataFrame:
+    """`net_groups` with the keys of their customer, product, salesperson and currency, or null.
+
+    The header's members are looked up per invoice, before the lines join in. So when there are
+    too many customers to broadcast, the headers are shuffled for it and not the lines.
+    """
+    # Spark overestimates the joined headers, and would otherwise take the lines for the small side.
+    sales = with_headers(invoice_lines, _with_header_keys(invoices, members).hint("merge"))
+    keys = [dimension.key for dimension in _HEADER_DIMENSIONS]
+    groups = net_groups(sales, _with_header_keys(credits, members), invoices, carry=keys)
+    coded = groups.selectExpr("*", *_HEADER_CODES, f"{normalized('item_code')} AS product")
+    return look_up(coded, members(PRODUCT), PRODUCT).selectExpr(
+        "*", "id_product IS NULL AS unknown_product"
     )
-    for dimension in (CURRENCY, SALESPERSON, PRODUCT, CUSTOMER):
-        rows = look_up(rows, members(dimension), dimension)
-    return rows.selectExpr("*", "id_product IS NULL AS unknown_product")
+
+
+def _with_header_keys(headers: DataFrame, members: Members) -> DataFrame:
+    headers = headers.selectExpr("*", *_HEADER_CODES)
+    for dimension in _HEADER_DIMENSIONS:
+        headers = look_up(headers, members(dimension), dimension)
+    return headers
 
 
 def with_fallback_product(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,14 +115,13 @@ def with_warehouse(lines: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def erp_facts(net: DataFrame, members: Members, fallback_product: bool = True) -> DataFrame:
-    """Add the fact columns to every net line, and the `reasons` against loading it, if any.
+def erp_facts(rows: DataFrame, members: Members, fallback_product: bool = True) -> DataFrame:
+    """Add the fact columns to keyed net lines, and the `reasons` against loading each, if any.
 
     A net line may combine movements of several warehouses, so it is booked on the unknown one.
     An amount in a currency other than USD and CRC is left out. Without `fallback_product`, an
     unknown item is a reason too.
     """
-    rows = resolve_members(net, members)
     if fallback_product:
         rows = with_fallback_product(rows, members(PRODUCT))
     return rows.selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,18 @@ IS_ZERO = "(quantity = 0 AND amount = 0)"
 TARGET_LINE = "IF(base_entry IS NOT NULL AND base_line >= 0, base_line, line_num)"
 
 
-def net_groups(sales: DataFrame, credits: DataFrame, invoices: DataFrame) -> DataFrame:
+def net_groups(
+    sales: DataFrame, credits: DataFrame, invoices: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per net line, zero ones included, with the number of lines behind it.
 
     `sales` and `credits` are lines with their headers. An invoice line is alone in its group
     unless it is credited, so only the credits are aggregated. They then meet the invoice lines in
-    a join whose key is unique on both sides, and so cannot be skewed.
+    a join whose key is unique on both sides, and so cannot be skewed. `carry` names further
+    columns of both sides to keep, which must follow from `NET_CODES`.
     """
     sold = sales.selectExpr("*", "false AS unlinked_credit").alias("sold")
-    returned = _returns(credits, invoices).alias("returned")
+    returned = _returns(credits, invoices, carry).alias("returned")
     same_codes = (f"sold.{code} <=> returned.{code}" for code in NET_CODES)
     same_group = " AND ".join(
         ["sold.doc_entry = returned.doc_entry", "sold.line_num = returned.line_num", *same_codes]
@@ -39,7 +44,7 @@ def net_groups(sales: DataFrame, credits: DataFrame, invoices: DataFrame) -> Dat
     ).selectExpr(
         *(
             f"coalesce(sold.{name}, returned.{name}) AS {name}"
-            for name in (*NET_KEY, "doc_date", "doc_num")
+            for name in (*NET_KEY, "doc_date", "doc_num", *carry)
         ),
         f"CAST(coalesce(sold.quantity, 0) - coalesce(returned.quantity, 0) AS {TOTAL}) AS quantity",
         f"CAST(coalesce(line_total, 0) - coalesce(amount, 0) AS {TOTAL}) AS amount",
@@ -49,7 +54,7 @@ def net_groups(sales: DataFrame, credits: DataFrame, invoices: DataFrame) -> Dat
     )
 
 
-def _returns(credits: DataFrame, invoices: DataFrame) -> DataFrame:
+def _returns(credits: DataFrame, invoices: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Credits summed per `NET_KEY`, under their invoice's date and number where it has them."""
     summed = credits.groupBy(
         *exprs("coalesce(base_entry, doc_entry) AS target_entry", f"{TARGET_LINE} AS line_num"),
@@ -63,6 +68,7 @@ def _returns(credits: DataFrame, invoices: DataFrame) -> DataFrame:
             "sum(quantity) AS quantity",
             "sum(line_total) AS amount",
             "count(*) AS credit_lines",
+            *(f"max({name}) AS {name}" for name in carry),
         )
     )
     return with_base_invoice(summed, invoices).selectExpr(

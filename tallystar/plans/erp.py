@@ -12,9 +12,9 @@ from tallystar.functions.money import as_measure
 from tallystar.ledger import datasets
 from tallystar.operators.conversion import convert_pending
 from tallystar.operators.documents import has_links
-from tallystar.operators.facts import Members, erp_facts
+from tallystar.operators.facts import Members, erp_facts, keyed_net_groups
 from tallystar.operators.frames import materialize_counted, observed
-from tallystar.operators.netting import IS_ZERO, net_groups
+from tallystar.operators.netting import IS_ZERO
 from tallystar.operators.quality import ValidationError
 from tallystar.plans.dimensions import load_masters
 from tallystar.schemas import ERP_SOURCE, FACTS, QUARANTINED_SALES, ddl
@@ -67,8 +67,9 @@ def load_erp_facts(
     credits = datasets.linked_credits(inputs)
     if not has_links(inputs["erp_credit_lines"]):
         credits, report["unmatched_credits"] = materialize_counted(credits, "base_entry IS NULL")
-    groups = net_groups(datasets.invoice_lines(inputs), credits, inputs["erp_invoices"])
-    rows = erp_facts(groups, members or warehouse.members, fallback_product)
+    members = members or warehouse.members
+    groups = keyed_net_groups(inputs["erp_invoice_lines"], inputs["erp_invoices"], credits, members)
+    rows = erp_facts(groups, members, fallback_product)
     if convert:
         rows = convert_pending(rows, warehouse.calendar())
     else:

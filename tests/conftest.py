@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
