@@ -15,6 +15,7 @@ from tallystar.operators.members import by_code, key_of, look_up, with_code
 from tallystar.operators.netting import net_groups
 from tallystar.operators.rates import with_rate
 from tallystar.schemas import (
+    CRC_KEY,
     CURRENCY,
     CUSTOMER,
     ERP_SOURCE,
@@ -25,6 +26,7 @@ from tallystar.schemas import (
     SALESPERSON,
     UNKNOWN_WAREHOUSE_CODE,
     UNKNOWN_WAREHOUSE_KEY,
+    USD_KEY,
     WAREHOUSE,
     Dimension,
 )
@@ -71,7 +73,7 @@ def keyed_net_groups(
     The header's members are looked up per invoice, before the lines join in. So when there are
     too many customers to broadcast, the headers are shuffled for it and not the lines.
     """
-    # Spark overestimates the joined headers, and would otherwise take the lines for the small side.
+    # Spark overestimates the keyed headers, and would take the lines for the smaller side.
     sales = with_headers(invoice_lines, _with_header_keys(invoices, members).hint("merge"))
     keys = [dimension.key for dimension in _HEADER_DIMENSIONS]
     groups = net_groups(sales, _with_header_keys(credits, members), invoices, carry=keys)
@@ -131,8 +133,8 @@ def erp_facts(rows: DataFrame, members: Members, fallback_product: bool = True)
         f"'{UNKNOWN_WAREHOUSE_CODE}' AS warehouse",
         f"{UNKNOWN_WAREHOUSE_KEY} AS id_warehouse",
         f"{date_key('doc_date')} AS id_date",
-        f"IF(currency = 'USD', {as_measure('amount')}, NULL) AS total_usd",
-        f"IF(currency = 'CRC', {as_measure('amount')}, NULL) AS total_crc",
+        f"IF(id_currency = {USD_KEY}, {as_measure('amount')}, NULL) AS total_usd",
+        f"IF(id_currency = {CRC_KEY}, {as_measure('amount')}, NULL) AS total_crc",
         f"'{ERP_SOURCE}' AS source_system",
         "string(doc_num) AS source_doc_id",
         f"{all_reasons(BLOCKING_RULES | {'no_product': 'id_product IS NULL'})} AS reasons",
@@ -167,7 +169,7 @@ def with_monthly_keys(facts: DataFrame, members: Members) -> DataFrame:
     return look_up(facts, members(PRODUCT), PRODUCT).withColumns(
         {
             "id_customer": key_of(members(CUSTOMER), CUSTOMER, JSON_CUSTOMER["card_code"]),
-            "id_currency": key_of(members(CURRENCY), CURRENCY, "USD"),
+            "id_currency": F.lit(USD_KEY),
             "id_warehouse": F.lit(UNKNOWN_WAREHOUSE_KEY),
             "id_salesperson": F.expr("int(NULL)"),
         }

@@ -100,6 +100,8 @@ JSON_SOURCE = "AGG_VENTAS_USD_JSON"
 JSON_CUSTOMER = {"card_code": "C_JSON", "name": "Cliente agregado JSON", "zona": "Z_JSON"}
 JSON_BRAND = "AGG_JSON"
 
+USD_KEY = 1
+CRC_KEY = 2
 UNKNOWN_WAREHOUSE_KEY = 0
 UNKNOWN_WAREHOUSE_CODE = "UNK"
 
@@ -172,7 +174,7 @@ CURRENCY = Dimension(
     "currency",
     {"id_currency": "int", "code": "string", "name": "string"},
     limits={"code": 3, "name": 50},
-    fixed=((1, "USD", "US Dollar"), (2, "CRC", "Costa Rican Colón")),
+    fixed=((USD_KEY, "USD", "US Dollar"), (CRC_KEY, "CRC", "Costa Rican Colón")),
 )
 
 FACT_DIMENSIONS = (CUSTOMER, PRODUCT, SALESPERSON, WAREHOUSE, CURRENCY)

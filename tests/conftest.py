@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:+UseParallelGC -Xmn400m -Dderby.system.home={folder}"
     session = build_session(
         "local[*]",
         {
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": java_options,
         },
     )
     session.sparkContext.setLogLevel("FATAL")
