@@ -6,7 +6,6 @@ The functions return what the load stored, read back from the warehouse.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -18,7 +17,7 @@ from tallystar.functions.money import total
 from tallystar.functions.text import all_reasons, normalized, trimmed
 from tallystar.ledger import datasets
 from tallystar.operators.facts import BLOCKING_RULES, with_codes
-from tallystar.operators.frames import exprs, literal_rows, observed, union_all
+from tallystar.operators.frames import exprs, literal_rows, materialize, observed, union_all
 from tallystar.operators.masters import customers_only
 from tallystar.operators.members import look_up, with_code
 from tallystar.operators.rates import BY_ARRIVAL, winning_rates, with_rate
@@ -38,7 +37,7 @@ from tallystar.schemas import (
 from tallystar.session import run_together
 from tallystar.sources import sales_json
 from tallystar.sources.inputs import Inputs
-from tallystar.sources.jdbc import Database
+from tallystar.sources.jdbc import Database, embedded_database
 from tallystar.sources.rate_files import DEFAULT_SHEET
 from tallystar.warehouse.constraints import constraint_violations
 from tallystar.warehouse.star import Warehouse
@@ -209,7 +208,9 @@ def publish_facts_database(
 
     The second time must replace the first. Without a `database`, an embedded one is used.
     """
-    database = database or Database.embedded(f"sales_{uuid.uuid4().hex}")
+    if database is None:
+        with embedded_database(spark) as trial:
+            return materialize(publish_facts_database(spark, data_dir, trial))
     warehouse, inputs = _start(spark, data_dir)
     erp.load_erp(warehouse, inputs)
     publish.publish_source(warehouse, database)

@@ -1,5 +1,3 @@
-import uuid
-
 import pytest
 
 from tallystar.operators.quality import control_totals
@@ -7,7 +5,7 @@ from tallystar.plans.full_load import LoadOptions, load_warehouse
 from tallystar.plans.publish import publish_source, read_published
 from tallystar.schemas import ERP_TABLES, JSON_SOURCE
 from tallystar.sources.erp_database import NATIVE_LAYOUT, extract_erp, extract_native_erp
-from tallystar.sources.jdbc import Database, DatabaseError
+from tallystar.sources.jdbc import Database, DatabaseError, embedded_database
 from tallystar.warehouse.star import Warehouse
 from tests.builders import frame, inputs_from, rows_of
 from tests.messy_tables import messy_tables
@@ -15,8 +13,9 @@ from tests.small_company import ERP_FACTS, TABLES, stored_facts
 
 
 @pytest.fixture
-def database() -> Database:
-    return Database.embedded(f"test_{uuid.uuid4().hex}", connections=3)
+def database(spark):
+    with embedded_database(spark) as trial:
+        yield trial
 
 
 @pytest.fixture(scope="module")
