@@ -153,21 +153,20 @@ def _compare_with_originals(suspects: DataFrame, contents: DataFrame) -> DataFra
     copies = materialize(
         join_null_safe(suspects, originals, _INVOICE_LIKENESS).where("doc_entry != original_entry")
     )
-    involved = copies.selectExpr(
-        "explode(array(doc_entry, original_entry)) AS doc_entry"
-    ).distinct()
-    tallies = contents.join(skew_safe(involved), "doc_entry").groupBy(
-        "doc_entry", *_LINE_CONTENT
-    ).count()
+    involved = copies.selectExpr("explode(array(doc_entry, original_entry)) AS doc_entry")
+    tallies = (
+        contents.join(skew_safe(involved.distinct()), "doc_entry")
+        .groupBy("doc_entry", *_LINE_CONTENT)
+        .count()
+    )
     unmatched = join_null_safe(
         tallies.join(copies.select("doc_entry", "original_entry"), "doc_entry"),
         tallies.withColumnRenamed("doc_entry", "original_entry"),
         ["original_entry", *_LINE_CONTENT, "count"],
         "left_anti",
     )
-    return copies.join(
-        unmatched.selectExpr("doc_entry", "true AS differs").distinct(), "doc_entry", "left"
-    )
+    differing = unmatched.selectExpr("doc_entry", "true AS differs").distinct()
+    return copies.join(differing, "doc_entry", "left")
 
 
 def with_usual_price(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:

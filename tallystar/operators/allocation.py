@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-BLOCK_KEY = ["card_code", "item_code", "doc_cur", "span", "chunk"]
+BLOCK_KEY = ["card_code", "item_code", "doc_cur", "price_group", "span", "chunk"]
 
 OUTCOME = {
     "doc_entry": "bigint",

@@ -4,8 +4,9 @@ Credits are served in `doc_entry, line_num` order. Each takes its whole quantity
 candidate that still has enough: the newest one dated on or before it or, only if no earlier
 candidate has anything left, the oldest later one.
 
-Credits compete only within a pool (customer, item, currency), so pools are served in parallel.
-A pool too large for one task is cut by date into blocks; see `_serve_large_pools`.
+Credits compete only within a pool (customer, item, currency), and there only at nearby prices. Such
+groups are served in parallel. One that is too large for a task is cut by date into blocks; see
+`_serve_large_groups`.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ log = logging.getLogger(__name__)
 # The most invoice lines that a task holds at a time.
 BLOCK_ROWS = 50_000
 
+_GROUP = [*POOL, "price_group"]
 _MATCH = [*LINE_KEY, "base_entry", "base_line", "remaining"]
 _ROUTE_KEY = [*POOL, "slp_code", "cells"]
 
@@ -62,20 +64,14 @@ def match_credits(
     result does not depend on `block_rows`.
     """
     wanted = requests(credits.where(f"{HAS_POOL} AND {tolerances.is_substantial()}"))
-    wanted_cells = wanted.selectExpr(*POOL, f"explode({tolerances.cells('price')}) AS cell")
-    lines = (
-        offers(sales, tolerances)
-        .selectExpr("*", f"{tolerances.cell('price')} AS cell", "false AS is_credit")
-        .join(skew_safe(wanted_cells.distinct()), [*POOL, "cell"], "left_semi")
-    )
-    rows = materialize(union_all([lines, wanted.selectExpr("*", "true AS is_credit")]))
-    large_pools = rows.groupBy(*POOL).count().where(f"count > {block_rows}")
-    if large_pools.isEmpty():
-        matches = _serve_whole_pools(rows, tolerances)
+    rows = materialize(_competing_rows(offers(sales, tolerances), wanted, tolerances))
+    large = rows.groupBy(*_GROUP).count().where(f"count > {block_rows}")
+    if large.isEmpty():
+        matches = _serve_whole_groups(rows, tolerances)
     else:
-        large_pools = materialize(large_pools)
-        matches = _serve_whole_pools(rows.join(large_pools, POOL, "left_anti"), tolerances).union(
-            _serve_large_pools(rows.join(large_pools, POOL, "left_semi"), tolerances, block_rows)
+        large = materialize(large)
+        matches = _serve_whole_groups(rows.join(large, _GROUP, "left_anti"), tolerances).union(
+            _serve_large_groups(rows.join(large, _GROUP, "left_semi"), tolerances, block_rows)
         )
     return credits.drop(*CREDIT_LINKS).join(matches, LINE_KEY, "left")
 
@@ -96,6 +92,27 @@ def explain_unmatched(
     return unmatched.join(counts, LINE_KEY).selectExpr(*unmatched.columns, f"{reason} AS reason")
 
 
+def _competing_rows(lines: DataFrame, credits: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """The credits and the lines near their prices, each with its `price_group` within the pool.
+
+    Neighbouring price cells are one group if some credit's band lies across both, so no credit has
+    candidates in two groups. The window holds one row per cell, of which the grid has few enough.
+    """
+    credits = credits.selectExpr("*", f"{tolerances.cells('price')} AS cells", "true AS is_credit")
+    in_order = f"OVER (PARTITION BY {', '.join(POOL)} ORDER BY cell)"
+    groups = (
+        credits.selectExpr(*POOL, "posexplode(cells) AS (place, cell)")
+        .groupBy(*POOL, "cell")
+        .agg(F.expr("max(place) = 0 AS starts"))
+        .selectExpr(*POOL, "cell", f"max(IF(starts, cell, NULL)) {in_order} AS price_group")
+    )
+    sides = [
+        lines.selectExpr("*", f"{tolerances.cell('price')} AS cell", "false AS is_credit"),
+        credits.selectExpr("*", "cells[0] AS cell"),
+    ]
+    return union_all(sides).join(skew_safe(groups), [*POOL, "cell"])
+
+
 def _serve(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Bring each block's lines and visiting credits together, in order, and serve the credits."""
     return (
@@ -120,16 +137,16 @@ def _serve(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
     )
 
 
-def _serve_whole_pools(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
-    """Matches in pools that fit one block, where a credit sees all its candidates in one visit."""
+def _serve_whole_groups(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Matches in groups that fit one block, where a credit sees all its candidates in one visit."""
     visits = rows.selectExpr(
         "*", "0 AS span", "0 AS chunk", "1 AS step", "true AS looks_back", "true AS looks_ahead"
     )
     return _serve(visits, tolerances).select(*_MATCH)
 
 
-def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int) -> DataFrame:
-    """Matches in pools that are spread over many blocks, equal to those of one sequential pass.
+def _serve_large_groups(rows: DataFrame, tolerances: Tolerances, block_rows: int) -> DataFrame:
+    """Matches in groups that are spread over blocks, equal to those of one sequential pass.
 
     A credit's route lists the blocks that may hold its candidates, in its order of preference:
     back in time from its date, then ahead. It visits the first `reach` of them, at first only
@@ -141,7 +158,7 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
     that the sequential pass gives it. Passes are few unless returns use up block after block.
     """
     lines = materialize(_cut_into_blocks(rows, block_rows).where("NOT is_credit"))
-    credits = rows.where("is_credit").selectExpr("*", f"{tolerances.cells('price')} AS cells")
+    credits = rows.where("is_credit")
     routes = materialize(_routes(lines, credits))
     travellers = materialize(
         _with_route(credits, routes)
@@ -160,7 +177,7 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
         travellers, unsettled = materialize_counted(
             _adjust_reach(travellers, outcomes), "reach != last_reach"
         )
-        log.info("Matching large pools: %d credit lines still to settle", unsettled)
+        log.info("Matching large groups: %d credit lines still to settle", unsettled)
         if not unsettled:
             return outcomes.where("base_entry IS NOT NULL").select(*_MATCH)
         affected = materialize(_chunks_with_changed_visits(travellers, routes))
@@ -171,16 +188,16 @@ def _serve_large_pools(rows: DataFrame, tolerances: Tolerances, block_rows: int)
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Cut pools, along their dates, into blocks named by `span` and `chunk`.
+    """Cut groups, along their dates, into blocks named by `span` and `chunk`.
 
     A chunk is `block_rows` consecutive rows. Its first and last day may go on in the neighbouring
     chunks, so each is a span of its own, and the days between them are a third. Spans thus never
     overlap, and the chunks of a span are in line order whichever way a credit travels.
     """
-    chunk = f"OVER (PARTITION BY {', '.join(POOL)}, chunk)"
+    chunk = f"OVER (PARTITION BY {', '.join(_GROUP)}, chunk)"
     on_edge = f"day IN (min(day) {chunk}, max(day) {chunk})"
     return (
-        numbered(rows, [*POOL, "day", *LINE_KEY, "is_credit"], "position")
+        numbered(rows, [*_GROUP, "day", *LINE_KEY, "is_credit"], "position")
         .selectExpr(*rows.columns, f"position DIV {block_rows} AS chunk")
         .selectExpr("*", f"IF({on_edge}, day, min(day) {chunk} + 1L) AS span")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -34,20 +35,17 @@ def append_members(table: Table, dimension: Dimension, rows: DataFrame, order: s
 
 def insert_new_members(table: Table, dimension: Dimension, candidates: DataFrame) -> int:
     """Insert, in `row_id` order, the valid candidates that are not yet members."""
-    return append_members(
-        table, dimension, new_members(candidates, table.read(), dimension), "row_id"
-    )
+    unseen = new_members(candidates, table.read(), dimension)
+    return append_members(table, dimension, unseen, "row_id")
 
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, candidates: DataFrame) -> dict:
     """Ensure a dimension's fixed members, insert its new ones and list the rejected rows."""
-    name = dimension.table
+    name, rejects = dimension.table, warehouse[f"rejected_{dimension.table}"]
     warehouse.ensure_fixed_members(dimension)
     jobs = {
         "inserted": partial(insert_new_members, warehouse[name], dimension, candidates),
-        "rejected": partial(
-            warehouse[f"rejected_{name}"].replace, rejected_rows(candidates, dimension)
-        ),
+        "rejected": partial(rejects.replace, rejected_rows(candidates, dimension)),
     }
     if dimension.unique_name:
         jobs["shared_name"] = partial(_rows_sharing_a_name, valid_rows(candidates, dimension))
@@ -65,20 +63,21 @@ def load_masters(
     warehouse: Warehouse, inputs: Inputs, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict:
     """Load dimensions from the ERP's masters, side by side except that customers need countries."""
-
-    def load(*in_turn: Dimension) -> dict:
-        report = {}
-        for dimension in in_turn:
-            if dimension is CURRENCY:
-                warehouse.ensure_fixed_members(CURRENCY)
-            elif dimension in dimensions:
-                candidates = datasets.candidates(inputs, dimension, warehouse.members)
-                report |= load_dimension(warehouse, dimension, candidates)
-        return report
-
-    independent = [partial(load, other) for other in dimensions if other not in (COUNTRY, CUSTOMER)]
-    reports = run_together(warehouse.spark, partial(load, COUNTRY, CUSTOMER), *independent)
-    return {metric: count for report in reports for metric, count in report.items()}
+    dependent = [dimension for dimension in (COUNTRY, CUSTOMER) if dimension in dimensions]
+    chains = [dependent, *([other] for other in dimensions if other not in dependent)]
+    jobs = (partial(_load_in_turn, warehouse, inputs, chain) for chain in chains)
+    return dict(ChainMap(*run_together(warehouse.spark, *jobs)))
+
+
+def _load_in_turn(warehouse: Warehouse, inputs: Inputs, dimensions: Sequence[Dimension]) -> dict:
+    report = {}
+    for dimension in dimensions:
+        if dimension is CURRENCY:
+            warehouse.ensure_fixed_members(CURRENCY)
+        else:
+            candidates = datasets.candidates(inputs, dimension, warehouse.members)
+            report |= load_dimension(warehouse, dimension, candidates)
+    return report
 
 
 def load_by_extract(table: Table, dimension: Dimension, candidates: DataFrame) -> dict[int, int]:

@@ -89,11 +89,8 @@ def load_erp_facts(
         converted="count_if(is_loaded AND converted)",
         last_id="max(id)",
     )
-    staged = facts.stage_parts(
-        rows.where("NOT is_zero").selectExpr(
-            *FACTS, "unfit", "part"
-        ).sortWithinPartitions("id_date")
-    )
+    kept = rows.where("NOT is_zero").selectExpr(*FACTS, "unfit", "part")
+    staged = facts.stage_parts(kept.sortWithinPartitions("id_date"))
     report |= counts.get
     if strict and report["quarantined"]:
         reasons = _quarantined(warehouse, staged).groupBy("reasons").count().collect()
@@ -134,9 +131,8 @@ def _quarantined(warehouse: Warehouse, staged: Sequence[str]) -> DataFrame:
 
 def _recheck_keys(warehouse: Warehouse, facts: DataFrame) -> int:
     """Count keys that point nowhere. A date outside the calendar is such a key, but no error."""
-    misses = dict(
-        dangling_fact_keys(warehouse, facts).groupBy("relation").sum("occurrences").collect()
-    )
+    dangling = dangling_fact_keys(warehouse, facts)
+    misses = dict(dangling.groupBy("relation").sum("occurrences").collect())
     if misses:
         log.warning("Loaded facts point to missing members: %s", misses)
     return sum(misses.values())

@@ -34,20 +34,16 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 3)
             )
         )
     )
-    figures = customers.withColumn(
-        "recency_days", F.datediff(
-            customers.selectExpr("max(last_purchase)").scalar(), "last_purchase"
-        )
-    ).select("customer", *_FIGURES)
+    recency = F.datediff(customers.selectExpr("max(last_purchase)").scalar(), "last_purchase")
+    figures = customers.withColumn("recency_days", recency).select("customer", *_FIGURES)
     logs = [f"log1p(double({name}))" for name in _FIGURES]
     scales = figures.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in logs)).first()
     standardised = [f"({x} - {mean!r}D) / {std!r}D" for x, (mean, std) in zip(logs, scales) if std]
     if not standardised:
         return figures.selectExpr("*", "0 AS segment")
 
-    points = materialize(
-        figures.withColumn("features", array_to_vector(F.array(*exprs(*standardised))))
-    )
+    features = array_to_vector(F.array(*exprs(*standardised)))
+    points = materialize(figures.withColumn("features", features))
     trainers = [
         KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01)
         for seed in range(starts)
@@ -55,9 +51,8 @@ def segment_customers(purchases: DataFrame, segments: int = 5, starts: int = 3)
     models = run_together(
         points.sparkSession, *(partial(trainer.fit, points) for trainer in trainers)
     )
-    return min(
-        models, key=lambda model: model.summary.trainingCost
-    ).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def recommend_products(
@@ -74,15 +69,13 @@ def recommend_products(
     a customer never bought, only the `limit` most popular can reach the list, so only those are
     added as candidates.
     """
+    weight = f"pow(0.5, datediff(DATE '{cutoff}', doc_date) / {half_life_days})"
     habits = materialize(
         purchases.where(f"doc_date < DATE '{cutoff}'")
+        .select("customer", "product", "doc_date")
+        .distinct()
         .groupBy("customer", "product")
-        .agg(
-            F.expr(
-                f"sum(DISTINCT bigint(1e6 * pow(0.5, datediff(DATE '{cutoff}', doc_date)"
-                f" / {half_life_days}))) / 1e6 AS habit"
-            )
-        )
+        .agg(F.expr(f"double(sum(CAST({weight} AS DECIMAL(8,6)))) AS habit"))
     )
     customers = habits.select("customer").distinct()
     buyers = habits.groupBy("product").agg(F.expr("count(*) AS buyers"))

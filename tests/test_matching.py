@@ -78,7 +78,8 @@ def crowded_lines(rng: random.Random, count: int) -> list[dict]:
         offset = rng.choice([rng.randrange(40), rng.randrange(40), 20])
         day = None if rng.random() < 0.04 else date(2024, 1, 1) + timedelta(offset)
         quantity = Decimal(rng.choice([1, 1, 2, 3, 5, 8, 0]))
-        price = rng.choice([10, 10, 12, 10 + Decimal(rng.randrange(-300, 300)) / 100_000])
+        near = Decimal(rng.randrange(-300, 300)) / 100_000
+        price = rng.choice([10, 10, 12, 10 + near, 12 + 4 * near])
         others = {"card_code": rng.choice("AAAAAB"), "slp_code": rng.choice([1, 1, 2, None])}
         rows.append(line(entry, day, quantity, quantity * price, **others))
     return rows
