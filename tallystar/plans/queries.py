@@ -28,6 +28,7 @@ from tallystar.schemas import (
     COUNTRY,
     CURRENCY,
     CUSTOMER,
+    NET_SALES,
     PRODUCT,
     QUARANTINED_SALES,
     SALESPERSON,
@@ -335,10 +336,13 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         good="count_if(reasons IS NULL)",
         rejected="count(reasons)",
     )
-    output = Table.scratch(spark, "screened-sales", QUARANTINED_SALES)
-    tables = output.stage_parts(
+    good = Table.scratch(spark, "good-sales", NET_SALES)
+    rejected = Table.scratch(spark, "rejected-sales", QUARANTINED_SALES)
+    staged = good.stage_parts(
         rows.selectExpr(*QUARANTINED_SALES, "IF(reasons IS NULL, 'good', 'rejected') AS part")
     )
-    output.publish(tables)
-    log.info("Screened net sales into %s: %s", output.path, counts.get)
-    return output.read([table for table in tables if part_of(table) == "rejected"])
+    unfit = [folder for folder in staged if part_of(folder) == "rejected"]
+    rejected.replace(good.read(unfit, QUARANTINED_SALES))
+    good.publish([folder for folder in staged if folder not in unfit])
+    log.info("Screened net sales into %s and %s: %s", good.path, rejected.path, counts.get)
+    return rejected.read()

@@ -143,23 +143,26 @@ def quick_returns(
     alerts: Table,
     within_hours: int = 72,
     disorder: str = "1 day",
+    salts: int = 1024,
 ) -> DataStreamWriter:
     """Append a `QUICK_RETURNS` alert for each invoice credited soon after it was entered.
 
-    Both streams first pick up the linked pairs of documents, so the interval join has a unique key
-    and holds only credited invoices. Its watermark follows the slower stream, so either may run
-    ahead; within one stream, rows may be out of order by `disorder`.
+    Both streams first pick up the links between documents, so the interval join holds only credited
+    invoices, and the notes of a much-credited one are spread over up to `salts` keys. The watermark
+    follows the slower stream, so either may run ahead; within one stream, rows may be out of order
+    by `disorder`.
     """
-    pair = ["credit_entry", "invoice_entry"]
+    key = ["invoice_entry", "salt"]
     links = materialize(
         credit_lines.where("base_entry IS NOT NULL")
         .groupBy(*exprs("doc_entry AS credit_entry", "base_entry AS invoice_entry"))
         .agg(*exprs("count(*) AS credit_lines", f"{total('line_total')} AS credited"))
+        .selectExpr("*", f"pmod(hash(credit_entry), {salts}) AS salt")
     )
     invoiced = (
         invoices.selectExpr("doc_entry AS invoice_entry", "card_code", f"{_POSTED} AS invoiced_at")
         .withWatermark("invoiced_at", disorder)
-        .join(links.select(*pair), "invoice_entry")
+        .join(links.select(*key).distinct(), "invoice_entry")
     )
     credited = (
         credit_notes.selectExpr("doc_entry AS credit_entry", f"{_POSTED} AS credited_at")
@@ -167,7 +170,7 @@ def quick_returns(
         .join(links, "credit_entry")
     )
     quick = (
-        invoiced.join(credited, pair)
+        invoiced.join(credited, key)
         .where(
             "credited_at >= invoiced_at"
             f" AND credited_at <= invoiced_at + INTERVAL {within_hours} HOURS"

@@ -11,8 +11,8 @@ from tallystar.operators.masters import customers_only
 from tallystar.operators.members import rejected_rows
 from tallystar.operators.rates import parse_rates, winning_rates
 from tallystar.plans.dimensions import insert_new_members
-from tallystar.schemas import CALENDAR, CUSTOMER, MEASURE, Dimension
-from tallystar.sources.sales_json import parse_once, rejected_files
+from tallystar.schemas import CALENDAR, CUSTOMER, MEASURE, REJECTED_FILES, Dimension
+from tallystar.sources.sales_json import IS_FIRST_ROW, parse_once
 from tallystar.streaming.sink import is_new, writer
 from tallystar.warehouse.table import Table
 
@@ -33,6 +33,9 @@ ARRIVING_CUSTOMER = Dimension(
     limits={column: CUSTOMER.limits[column] for column in ("card_code", "name")},
 )
 
+# The `reason` of an accepted file is null.
+RECEIVED_FILES = REJECTED_FILES
+
 MONTHLY_FACTS = {
     "file_id": "bigint",
     "id_date": "int",
@@ -68,14 +71,19 @@ def new_customers(partners: DataFrame, customers: Table, rejects: Table) -> Data
 
 
 def monthly_sales(
-    files: DataFrame, calendar: DataFrame, facts: Table, rejects: Table
+    files: DataFrame, calendar: DataFrame, facts: Table, received: Table
 ) -> DataStreamWriter:
-    """Append the `MONTHLY_FACTS` of each file once, however much later it is delivered again."""
+    """Append the `MONTHLY_FACTS` of each file once, however much later it is delivered again.
+
+    Every file is listed in `received`, a table of `RECEIVED_FILES`. Keeping that list in a table
+    instead of stream state lets it grow without limit, and lets copies be dropped before a shuffle.
+    """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        entries = parse_once(batch)
-        if is_new(rejects, batch_id):
-            rejects.append(rejected_files(entries), batch_id=batch_id)
-        facts.append(monthly_facts(entries, calendar), batch_id=batch_id)
+        unseen = batch.dropDuplicates(["file_id"]).join(received.read(), "file_id", "left_anti")
+        entries = parse_once(unseen)
+        if is_new(facts, batch_id):
+            facts.append(monthly_facts(entries, calendar), batch_id=batch_id)
+        received.append(entries.where(IS_FIRST_ROW), batch_id=batch_id)
 
-    return writer(files.dropDuplicates(["file_id"]), facts, ingest)
+    return writer(files, received, ingest)

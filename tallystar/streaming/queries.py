@@ -13,7 +13,7 @@ from tallystar.functions.text import normalized
 from tallystar.ledger import datasets
 from tallystar.operators.frames import exprs, materialize
 from tallystar.operators.netting import drop_zero_nets
-from tallystar.schemas import REJECTED_FILES, REJECTED_MEMBERS, TOTAL
+from tallystar.schemas import REJECTED_MEMBERS, TOTAL
 from tallystar.sources.inputs import Inputs
 from tallystar.streaming import documents, feeds
 from tallystar.streaming.sink import catch_up
@@ -24,9 +24,9 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest monthly sales files as they arrive; total the stored facts by month and product."""
     inputs = Inputs(spark, data_dir)
     facts = Table.scratch(spark, "monthly-facts", feeds.MONTHLY_FACTS)
-    rejects = Table.scratch(spark, "rejected-sales-files", REJECTED_FILES)
+    received = Table.scratch(spark, "received-files", feeds.RECEIVED_FILES)
     calendar = materialize(datasets.calendar(inputs))
-    catch_up(feeds.monthly_sales(inputs.stream("monthly_sales_files"), calendar, facts, rejects))
+    catch_up(feeds.monthly_sales(inputs.stream("monthly_sales_files"), calendar, facts, received))
     sums = (f"CAST(sum({m}) AS {TOTAL}) AS {m}" for m in ("quantity", "total_usd", "total_crc"))
     return (
         facts.read()

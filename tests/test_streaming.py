@@ -14,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from tallystar.duckdb_sql import statement
 from tallystar.ledger import datasets
 from tallystar.operators.netting import drop_zero_nets
-from tallystar.schemas import INPUT_TABLES, REJECTED_FILES, REJECTED_MEMBERS
+from tallystar.schemas import INPUT_TABLES, REJECTED_MEMBERS
 from tallystar.sources.inputs import Inputs
+from tallystar.sources.sales_json import read_entries, rejected_files
 from tallystar.streaming import documents, feeds, queries
 from tallystar.streaming.sink import catch_up
 from tallystar.warehouse.table import Table
@@ -90,12 +91,14 @@ def test_rates_in_any_order(inbox):
 
 
 def test_sales_files_count_once_however_late_they_come_again(inbox):
-    facts, rejects = inbox.table("facts", feeds.MONTHLY_FACTS), inbox.table("bad", REJECTED_FILES)
+    facts = inbox.table("facts", feeds.MONTHLY_FACTS)
+    received = inbox.table("received", feeds.RECEIVED_FILES)
     files = inbox.stream("monthly_sales_files")
-    writer = feeds.monthly_sales(files, datasets.calendar(inbox.whole), facts, rejects)
+    writer = feeds.monthly_sales(files, datasets.calendar(inbox.whole), facts, received)
     inbox.run(writer, monthly_sales_files=in_thirds("monthly_sales_files"))
     inbox.assert_holds(facts.read(), "fact_json_sales")
-    assert 0 < rejects.read().count() == rejects.read().select("file_id").distinct().count()
+    refused = rows_of(rejected_files(read_entries(inbox.whole["monthly_sales_files"])))
+    assert refused and rows_of(received.read().where("reason IS NOT NULL")) == refused
 
 
 def first_valid_customers() -> tuple[dict, int]:
