@@ -57,10 +57,10 @@ def add_missing_products(warehouse: Warehouse, items: DataFrame) -> int:
 
 def _ensure_customer(warehouse: Warehouse) -> None:
     warehouse.ensure_fixed_members(CUSTOMER)
-    columns = dict.fromkeys(JSON_CUSTOMER, "string")
-    customer = literal_rows(warehouse.spark, [list(JSON_CUSTOMER.values())], columns)
-    absent = unseen_codes(customer, warehouse.members(CUSTOMER), CUSTOMER)
-    append_members(warehouse[CUSTOMER.table], CUSTOMER, absent, "card_code")
+    if not warehouse.stored_codes(CUSTOMER, JSON_CUSTOMER["card_code"]):
+        columns = dict.fromkeys(JSON_CUSTOMER, "string")
+        customer = literal_rows(warehouse.spark, [list(JSON_CUSTOMER.values())], columns)
+        append_members(warehouse[CUSTOMER.table], CUSTOMER, customer, "card_code")
 
 
 def load_monthly_facts(warehouse: Warehouse, entries: DataFrame) -> dict:

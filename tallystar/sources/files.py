@@ -16,6 +16,9 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 

@@ -6,11 +6,13 @@ import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.functions.text import literal
 from tallystar.operators.conversion import FINAL_CRC
 from tallystar.operators.facts import with_codes
-from tallystar.operators.members import fixed_members, unseen_codes
+from tallystar.operators.frames import literal_rows
+from tallystar.operators.members import by_code
 from tallystar.schemas import (
     CURRENCY,
     CUSTOMER,
@@ -97,12 +99,18 @@ class Warehouse:
                 JOIN {self.database}.dim_time AS calendar ON calendar.id_date = fact.id_date"""
         )
 
+    def stored_codes(self, dimension: Dimension, *codes: str) -> set[str]:
+        """Those of a few normalised codes that are members of a dimension."""
+        if not codes:
+            return set()
+        members = by_code(self.members(dimension), dimension)
+        return {code for (code,) in members.where(F.col(dimension.member).isin(*codes)).collect()}
+
     def ensure_fixed_members(self, dimension: Dimension) -> None:
         """Insert those of a dimension's fixed members whose code is absent."""
-        table = self[dimension.table]
-        absent = unseen_codes(fixed_members(self.spark, dimension), table.read(), dimension)
-        if dimension.fixed and not (table.folders() and absent.isEmpty()):
-            table.append(absent)
+        stored = self.stored_codes(dimension, *(code for _, code, *_ in dimension.fixed))
+        if absent := [member for member in dimension.fixed if member[1] not in stored]:
+            self[dimension.table].append(literal_rows(self.spark, absent, dimension.columns))
 
     def seed(self) -> None:
         """Ensure the members that even an otherwise empty warehouse has."""

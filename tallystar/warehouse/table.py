@@ -122,18 +122,25 @@ class Table:
 
     def register(self) -> None:
         """Show the table in the catalog as an external table; dropping that deletes no file."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({ddl(self.columns)})"
-            f" USING parquet LOCATION {literal(self._location([]))}"
-        )
-        self._point_catalog()
+        if self.spark.catalog.tableExists(self.catalog_name):
+            self._point_catalog()
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {self.catalog_name} ({ddl(self.columns)})"
+                f" USING parquet LOCATION {literal(self._location())}"
+            )
 
     def _point_catalog(self) -> None:
-        location = literal(self._location(self.folders()))
-        self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {location}")
-
-    def _location(self, folders: Sequence[str]) -> str:
-        return f"{self.path}/{{{','.join(folders)}}}" if folders else f"{self.path}/empty"
+        self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {literal(self._location())}")
+
+    def _location(self) -> str:
+        """One path or pattern for all published folders, so that the catalog switches at once."""
+        folders = self.folders()
+        if not folders:
+            folders = ["empty"]
+            self._files.make_folder(f"{self.path}/empty")
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        return f"{self.path}/{pattern}"
 
 
 def part_of(folder: str) -> str:
