@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from tallystar.operators import masters
@@ -75,9 +77,9 @@ def candidates(inputs: Inputs, dimension: Dimension, members: Members) -> DataFr
 
 def first_load_members(inputs: Inputs) -> Members:
     """The members that a first load would store, with `row_id` standing in for the key."""
-    known: dict[str, DataFrame] = {}
 
-    def compute(dimension: Dimension) -> DataFrame:
+    @cache
+    def members(dimension: Dimension) -> DataFrame:
         fixed = fixed_members(inputs.spark, dimension)
         if dimension is CURRENCY:
             return fixed
@@ -85,11 +87,6 @@ def first_load_members(inputs: Inputs) -> Members:
         rows = rows.withColumnRenamed("row_id", dimension.key)
         return fixed.unionByName(unseen_codes(rows, fixed, dimension)) if dimension.fixed else rows
 
-    def members(dimension: Dimension) -> DataFrame:
-        if dimension.table not in known:
-            known[dimension.table] = compute(dimension)
-        return known[dimension.table]
-
     return members
 
 

@@ -58,21 +58,12 @@ def ancestors(parents: DataFrame) -> DataFrame:
     A parent that is no node ends the chain, and a cycle is walked once. Every node keeps a
     pointer that jumps twice as far in each pass, so a chain of length n takes log n passes.
     """
-    paths, size = materialize_counted(
-        parents.toDF("node", "jump").selectExpr("node", "node AS ancestor", "jump")
-    )
+    jumps = parents.toDF("node", "target")
+    paths, size = materialize_counted(jumps.selectExpr("node", "node AS ancestor"))
     while True:
-        jumps = paths.where("node = ancestor").selectExpr("node AS start", "jump AS node")
-        further = jumps.join(paths, "node")
-        steps = [
-            paths.selectExpr("node", "ancestor", "NULL AS jump"),
-            further.selectExpr("start", "ancestor", "NULL"),
-            further.where("node = ancestor").selectExpr("start", "start", "jump"),
-        ]
-        merged = steps[0].union(steps[1]).union(steps[2])
-        paths, grown = materialize_counted(
-            merged.groupBy("node", "ancestor").agg(F.expr("max(jump) AS jump"))
-        )
+        inherited = jumps.join(paths.toDF("target", "ancestor"), "target").drop("target")
+        paths, grown = materialize_counted(paths.unionByName(inherited).distinct())
         if grown == size:
-            return paths.select("node", "ancestor")
-        size = grown
+            return paths
+        twice = jumps.join(jumps.toDF("target", "beyond"), "target")
+        jumps, size = materialize(twice.selectExpr("node", "beyond AS target")), grown

@@ -216,18 +216,17 @@ def publish_facts_database(
     erp.load_erp(warehouse, inputs)
     publish.publish_source(warehouse, database)
     publish.publish_source(warehouse, database)
-    facts = publish.read_published(spark, database, "fact_sales")
-    currencies = publish.read_published(spark, database, CURRENCY.table)
+    published = partial(publish.read_published, spark, database)
     return (
-        with_code(facts, currencies, CURRENCY)
+        with_codes(published("fact_sales"), lambda dimension: published(dimension.table))
         .groupBy(
             *exprs(f"{month_of_key('id_date')} AS month", "coalesce(currency, 'OTHER') AS currency")
         )
         .agg(
             *exprs(
                 "count(*) AS facts",
-                "count(DISTINCT id_customer) AS customers",
-                "count(DISTINCT id_product) AS products",
+                "count(DISTINCT customer) AS customers",
+                "count(DISTINCT product) AS products",
                 *MEASURE_TOTALS,
             )
         )

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import normalized
-from tallystar.operators.frames import exprs, materialize
+from tallystar.operators.frames import exprs, materialize, observed
 
 # A basket with more products than this is cut into tiles of about this many.
 TILE_SIZE = 256
 
+# A basket is worth probing if it holds this share of all baskets' pairs.
+DOMINANT_SHARE = 0.1
+
 
 def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """Both directions of each pair found in at least `min_baskets`, with confidence and lift.
 
-    Three things keep the pairing small. Products in too few baskets are removed first. The
-    `min_baskets - 1` largest baskets are never paired up: a pair found only in them cannot
-    qualify, so they are just probed for the pairs found elsewhere. And any other large basket is
-    paired tile by tile, across tasks.
+    Three things keep the pairing small. Products in too few baskets are removed first. Up to
+    `min_baskets - 1` baskets that would dominate the work are never paired up: a pair found only in
+    them cannot qualify, so they are just probed for the pairs found elsewhere. And any other large
+    basket is paired tile by tile, across tasks.
     """
     items = materialize(
         lines.where("quantity > 0")
@@ -26,22 +29,24 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
         .where("product IS NOT NULL")
         .distinct()
     )
-    sizes = items.groupBy("doc_entry").agg(F.expr("count(*) AS size"))
+    sizes, totals = observed(
+        items.groupBy("doc_entry").agg(F.expr("count(*) AS size")),
+        baskets="count(*)",
+        pairs="coalesce(sum(pow(size, 2)), 0)",
+    )
     large = materialize(sizes.where(f"size > {tile_size}"))
-    largest = large.orderBy(F.desc("size"), "doc_entry").take(min_baskets - 1)
+    dominant = large.where(F.pow("size", 2) >= DOMINANT_SHARE * totals.get["pairs"])
+    largest = dominant.orderBy(F.desc("size"), "doc_entry").take(min_baskets - 1)
     is_probed = F.col("doc_entry").isin([basket.doc_entry for basket in largest])
+    probed = (
+        items.where(is_probed).groupBy("product").agg(F.expr("collect_list(doc_entry) AS probed"))
+    )
 
     frequent = materialize(
         items.groupBy("product")
         .agg(F.expr("count(*) AS support"))
         .where(f"support >= {min_baskets}")
-        .join(
-            items.where(is_probed).groupBy("product").agg(
-                F.expr("collect_list(doc_entry) AS probed")
-            ),
-            "product",
-            "left",
-        )
+        .join(probed, "product", "left")
         .selectExpr(
             "monotonically_increasing_id() AS id",
             "struct(product, support, coalesce(probed, array()) AS probed) AS item",
@@ -56,7 +61,7 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
         .selectExpr("*", "count + size(array_intersect(one.probed, other.probed)) AS baskets")
         .where(f"baskets >= {min_baskets}")
         .selectExpr("baskets", "stack(2, one, other, other, one) AS (given, also)")
-        .withColumn("all_baskets", items.selectExpr("count(DISTINCT doc_entry)").scalar())
+        .withColumn("all_baskets", F.lit(totals.get["baskets"]))
         .selectExpr(
             "given.product AS product",
             "also.product AS also_product",

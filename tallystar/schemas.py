@@ -106,7 +106,7 @@ UNKNOWN_WAREHOUSE_KEY = 0
 UNKNOWN_WAREHOUSE_CODE = "UNK"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dimension:
     """An insert-only dimension whose first two columns are its surrogate and business key.
 

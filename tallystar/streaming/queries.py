@@ -19,6 +19,9 @@ from tallystar.streaming import documents, feeds
 from tallystar.streaming.sink import catch_up
 from tallystar.warehouse.table import Table
 
+# The large streams that need no order work off a backlog in batches of this many files.
+FILES_PER_BATCH = 1000
+
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest monthly sales files as they arrive; total the stored facts by month and product."""
@@ -26,7 +29,8 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = Table.scratch(spark, "monthly-facts", feeds.MONTHLY_FACTS)
     received = Table.scratch(spark, "received-files", feeds.RECEIVED_FILES)
     calendar = materialize(datasets.calendar(inputs))
-    catch_up(feeds.monthly_sales(inputs.stream("monthly_sales_files"), calendar, facts, received))
+    files = inputs.stream("monthly_sales_files", FILES_PER_BATCH)
+    catch_up(feeds.monthly_sales(files, calendar, facts, received))
     sums = (f"CAST(sum({m}) AS {TOTAL}) AS {m}" for m in ("quantity", "total_usd", "total_crc"))
     return (
         facts.read()
@@ -63,7 +67,9 @@ def stream_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain net sales as invoice and credit lines arrive, instead of reloading everything."""
     inputs = Inputs(spark, data_dir)
     nets = Table.scratch(spark, "net-sales", documents.NET_GROUPS)
-    lines = inputs.stream("erp_invoice_lines"), inputs.stream("erp_credit_lines")
+    lines = [
+        inputs.stream(name, FILES_PER_BATCH) for name in ("erp_invoice_lines", "erp_credit_lines")
+    ]
     catch_up(documents.net_sales(*lines, inputs["erp_invoices"], inputs["erp_credit_notes"], nets))
     return drop_zero_nets(nets.read())
 

@@ -131,6 +131,21 @@ def test_any_block_size_gives_the_sequential_result(spark, credit_count, block_r
     ) == match_one_by_one(sales, credits)
 
 
+def test_band_edges_at_tiny_negative_and_huge_prices(spark):
+    prices = [Decimal(n) / 100_000 for n in range(-12, 35)]
+    prices += [base * (1 + Decimal(n) / 20_000) for base in (1, 10**11) for n in range(-4, 5)]
+    rows = [line(n, "2024-01-01", 1000, 1000 * price) for n, price in enumerate(prices)]
+    doubles = [float(row["line_total"]) / 1000 for row in rows]
+    in_band = [
+        [n for n, other in enumerate(doubles) if abs(other - price) <= max(1e-4, 1e-4 * price)]
+        for price in map(abs, doubles)
+    ]
+    nearest = nearest_candidates(*as_frames(spark, rows, rows))
+    assert rows_of(nearest, "doc_entry", "candidates", "base_entry") == [
+        (n, len(found), found[0]) for n, found in enumerate(in_band)
+    ]
+
+
 def test_nearest_candidates_equal_brute_force(spark):
     rng = random.Random(0)
     sales, credits = crowded_lines(rng, 900), crowded_lines(rng, 300)
