@@ -124,9 +124,9 @@ class Warehouse:
         files are no longer read, but are not deleted.
         """
         if self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{VIEW}")
             for name in STAR_TABLES:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+                self[name].unregister()
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{VIEW}")
         self.progress.record(finished=[])
         for name in reversed(_TABLES):
             if self[name].folders():

@@ -97,7 +97,7 @@ class Table:
     def publish(self, folders: Sequence[str], **notes: Any) -> None:
         """Make exactly these folders the table's contents, in one step."""
         self._journal.record(folders=list(folders), **notes)
-        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
+        if self._is_registered():
             self._point_catalog()
 
     def swap(self, old: Sequence[str], new: Sequence[str], **notes: Any) -> None:
@@ -121,8 +121,8 @@ class Table:
         return count
 
     def register(self) -> None:
-        """Show the table in the catalog as an external table; dropping that deletes no file."""
-        if self.spark.catalog.tableExists(self.catalog_name):
+        """Show the table in the catalog as an external table."""
+        if self._is_registered():
             self._point_catalog()
         else:
             self.spark.sql(
@@ -130,6 +130,19 @@ class Table:
                 f" USING parquet LOCATION {literal(self._location())}"
             )
 
+    def unregister(self) -> None:
+        """Drop the table from the catalog. Being external, it loses no file."""
+        if self._is_registered():
+            self.spark.sql(f"DROP TABLE {self.catalog_name}")
+
+    def _is_registered(self) -> bool:
+        catalog = self.spark.catalog
+        if not (self.catalog_name and catalog.tableExists(self.catalog_name)):
+            return False
+        if catalog.getTable(self.catalog_name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.catalog_name} exists, but is not a table of this warehouse")
+        return True
+
     def _point_catalog(self) -> None:
         self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {literal(self._location())}")
 

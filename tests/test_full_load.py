@@ -216,6 +216,14 @@ def test_reset_leaves_only_the_seeds_and_touches_no_other_table(spark, loaded):
     assert spark.table(f"{loaded.database}.unrelated").count() == 1
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.sql(f"CREATE DATABASE {warehouse.database}")
+    spark.range(1).write.saveAsTable(f"{warehouse.database}.fact_sales")
+    with pytest.raises(ValueError, match="not a table of this warehouse"):
+        warehouse.reset()
+    assert spark.table(f"{warehouse.database}.fact_sales").count() == 1
+
+
 def test_command_line_load_from_plain_files(warehouse, tmp_path, capsys):
     sales, rates = tmp_path / "sales.json", tmp_path / "rates.xlsx"
     sales.write_text(json.dumps(SALES_BLOCKS, indent=1))
