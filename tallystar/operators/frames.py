@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.text import literal
 from tallystar.schemas import Columns
-from tallystar.session import scratch_folder
+from tallystar.session import overriding, scratch_folder
+from tallystar.sources.files import FileSystem
 
 _MORE_THAN_ANY_SHUFFLE = 2**24
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def exprs(*texts: str) -> list[Column]:
@@ -74,19 +78,36 @@ def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observatio
     return frame.observe(observation, *metrics), observation
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to shared scratch space and read it back.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared scratch space that is removed when the block ends.
+
+    Within the block Spark also frees a job's shuffle files as soon as the job is done, so a long
+    chain of jobs needs the disk of its largest step and not of all of them.
+    """
+    folder = scratch_folder(spark, "work")
+    try:
+        with overriding(spark, _FREE_SHUFFLES_AT_ONCE):
+            yield folder
+    finally:
+        FileSystem(spark, folder).remove_folder(folder)
+
+
+def materialize(frame: DataFrame, within: str | None = None) -> DataFrame:
+    """Write a frame to shared scratch space, or `within` a workspace, and read it back.
 
     This cuts the lineage in a way that survives lost executors, and lets later joins be planned
     from the result's real size.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = f"{within}/{uuid.uuid4().hex[:12]}" if within else scratch_folder(spark, "step")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def materialize_counted(
+    frame: DataFrame, condition: str = "true", within: str | None = None
+) -> tuple[DataFrame, int]:
     """`materialize`, also returning how many rows meet `condition`."""
     frame, counts = observed(frame, rows=f"count_if({condition})")
-    return materialize(frame), counts.get["rows"]
+    return materialize(frame, within), counts.get["rows"]

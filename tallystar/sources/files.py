@@ -19,6 +19,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder with its contents. It must be one that this run made and named."""
+        self._files.delete(self._path(path), True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 
