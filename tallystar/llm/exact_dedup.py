@@ -179,8 +179,9 @@ def _folder_of(docs: DataFrame) -> str | None:
         return None
     (folder,) = folders
     scan = docs.sparkSession.read.parquet(folder)
-    is_same = scan.columns == docs.columns and scan.sameSemantics(docs)
-    return folder if is_same and set(scan.inputFiles()) == set(files) else None
+    is_scan = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    is_whole = scan.schema == docs.schema and set(scan.inputFiles()) == set(files)
+    return folder if is_scan and is_whole else None
 
 
 def _located(scan: DataFrame) -> DataFrame:
