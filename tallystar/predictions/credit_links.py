@@ -3,6 +3,9 @@
 The model is probabilistic record linkage (Fellegi and Sunter, 1969). A candidate is any invoice
 line of the credit's customer, product and currency. It earns a learned weight for each field on
 which it agrees with the credit, and loses weight with the days between the two.
+
+Every candidate counts, yet none is paired with a credit. Lines are counted per pool, set of fields,
+values of those fields and day, and a credit looks up the at most 16 histories that it agrees with.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from tallystar.functions.money import currency_code, unit_price
 from tallystar.functions.text import normalized
 from tallystar.operators.documents import LINE_KEY
-from tallystar.operators.frames import exprs, materialize, skew_safe, union_all
+from tallystar.operators.frames import exprs, materialize, skew_safe
 from tallystar.schemas import CREDIT_LINKS
 
 _POOL = ["customer", "product", "currency"]
@@ -28,9 +31,7 @@ _FIELDS = {
     "salesperson": "slp_code",
     "warehouse": normalized("whs_code"),
 }
-
-# A pool of up to this many lines is its credits' shortlist as it is.
-SMALL_POOL = 2 * 2 ** len(_FIELDS)
+_IN_SET = {field: f"bit_get(field_set, {place}) = 1" for place, field in enumerate(_FIELDS)}
 
 _UNDATED = 10**9
 _AGREES = {field: f"coalesce(line.{field} = credit.{field}, false)" for field in _FIELDS}
@@ -46,26 +47,20 @@ class LinkModel:
     later: float
     mean_gap: float
 
-    def score(self) -> str:
-        """SQL for the log-odds that a `line` is the one that a `credit` refers to."""
-        terms = [f"IF({_AGREES[field]}, {w:.6f}D, 0)" for field, w in self.weights.items()]
-        terms.append(f"IF({_IS_LATER}, {self.later:.6f}D, 0)")
-        return f"{' + '.join(terms)} - {_GAP} / {self.mean_gap:.6f}D"
-
 
 def predict_links(sales: DataFrame, credits: DataFrame, cutoff: date) -> DataFrame:
     """The best candidate for each credit line dated from `cutoff` on, learned from earlier links.
 
     `has_label` tells whether the stored link, which the prediction never sees, names a candidate.
     """
-    shortlists, links = candidate_pairs(sales, credits.where("doc_date IS NOT NULL"))
+    lines, dated, links = describe(sales, credits.where("doc_date IS NOT NULL"))
     is_new = f"doc_date >= DATE '{cutoff}'"
-    model = learn_link_model(links.where(f"NOT {is_new}"), shortlists.where(f"NOT {is_new}"))
+    model = learn_link_model(lines, links.where(f"NOT {is_new}"))
     labels = links.selectExpr("credit.doc_entry", "credit.line_num", "true AS is_labelled")
     return (
         credits.where(is_new)
         .join(labels, LINE_KEY, "left")
-        .join(best_links(shortlists.where(is_new), model), LINE_KEY, "left")
+        .join(best_links(lines, dated.where(is_new), model), LINE_KEY, "left")
         .selectExpr(
             *LINE_KEY,
             "is_labelled IS NOT NULL AS has_label",
@@ -76,57 +71,71 @@ def predict_links(sales: DataFrame, credits: DataFrame, cutoff: date) -> DataFra
     )
 
 
-def candidate_pairs(
-    sales: DataFrame, credits: DataFrame, small_pool: int = SMALL_POOL
-) -> tuple[DataFrame, DataFrame]:
-    """Pairs of a `credit` and a `line`: the credits' shortlists, and their sound stored links."""
+def describe(sales: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each candidate `line`, each `credit`, and the pairs of them that sound stored links make."""
     credits = materialize(_described(credits, "credit", "doc_date", *CREDIT_LINKS))
     pools = skew_safe(credits.select(*_POOL).distinct())
     lines = materialize(_described(sales, "line").join(pools, _POOL, "left_semi"))
     targets = lines.selectExpr("*", "line.doc_entry AS base_entry", "line.line_num AS base_line")
-    links = credits.join(targets, [*_POOL, *CREDIT_LINKS])
-    return materialize(_shortlists(lines, credits, small_pool)), links
+    return lines, credits, materialize(credits.join(targets, [*_POOL, *CREDIT_LINKS]))
 
 
-def learn_link_model(links: DataFrame, shortlists: DataFrame) -> LinkModel:
-    """Fit the model from smoothed counts over true links and the rest of their shortlists."""
-    rivals = shortlists.where(
-        "base_line >= 0 AND (line.doc_entry != base_entry OR line.line_num != base_line)"
-    )
-    pairs = links.selectExpr("*", "true AS is_link").unionByName(
-        rivals.selectExpr("*", "false AS is_link")
-    )
+def learn_link_model(lines: DataFrame, links: DataFrame) -> LinkModel:
+    """Fit the model from smoothed counts over true links and over all their other candidates."""
 
-    def log_odds(event: str, among: str) -> str:
-        return f"ln((count_if({among} AND {event}) + 1) / (count_if({among} AND NOT {event}) + 1))"
-
-    *weights, later, mean_gap = pairs.selectExpr(
-        *(
-            f"greatest({log_odds(agrees, 'is_link')} - {log_odds(agrees, 'NOT is_link')}, 0)"
-            for agrees in _AGREES.values()
-        ),
-        log_odds(_IS_LATER, "is_link"),
-        f"coalesce(avg({_GAP}) FILTER (WHERE is_link), 0) + 1",
-    ).first()
+    def linked(event: str) -> str:
+        return f"count_if(field_set = 0 AND {event})"
+
+    def rivals(field_set: int, link_is_among_them: str) -> str:
+        counted = f"coalesce(sum(candidates) FILTER (WHERE field_set = {field_set}), 0)"
+        return f"({counted} - {linked(link_is_among_them)})"
+
+    def log_odds(part: str, whole: str) -> str:
+        return f"ln(({part} + 1) / ({whole} - {part} + 1))"
+
+    *weights, later, mean_gap = (
+        _histories(lines, links, most_fields=1)
+        .selectExpr(
+            *(
+                f"greatest({log_odds(linked(agrees), linked('true'))}"
+                f" - {log_odds(rivals(1 << place, agrees), rivals(0, 'true'))}, 0)"
+                for place, agrees in enumerate(_AGREES.values())
+            ),
+            log_odds(linked(_IS_LATER), linked("true")),
+            f"coalesce(avg({_GAP}) FILTER (WHERE field_set = 0), 0) + 1",
+        )
+        .first()
+    )
     return LinkModel(dict(zip(_AGREES, weights)), later, mean_gap)
 
 
-def best_links(shortlists: DataFrame, model: LinkModel) -> DataFrame:
-    """Each credit's highest-scoring line. `confidence` is its share of the shortlist's odds."""
+def best_links(lines: DataFrame, credits: DataFrame, model: LinkModel) -> DataFrame:
+    """Each credit's highest-scoring line. `confidence` is its share of all candidates' odds.
+
+    A line is met once for each subset of the fields on which it agrees. No weight is negative, so
+    it scores best with the whole set. And since e^w = 1 + (e^w - 1), the products of e^w - 1 over
+    all those subsets add up to exactly its odds.
+    """
+    weights = [(_IN_SET[field], f"{weight!r}D") for field, weight in model.weights.items()]
+    agreement = " + ".join(f"IF({in_set}, {weight}, 0)" for in_set, weight in weights)
+    share = " * ".join(f"IF({in_set}, expm1({weight}), 1)" for in_set, weight in weights)
+    timing = f"(IF({_IS_LATER}, {model.later!r}D, 0) - {_GAP} / {model.mean_gap!r}D)"
+    ranked = f"struct(-({agreement} + {timing}) AS cost, line.doc_entry, line.line_num)"
     return (
-        shortlists.selectExpr("*", f"{model.score()} AS score")
+        _histories(lines, credits, most_fields=len(_FIELDS))
         .groupBy("credit.doc_entry", "credit.line_num")
         .agg(
             *exprs(
-                "min(struct(-score, line.doc_entry, line.line_num)) AS best",
-                "exp(max(score)) / sum(exp(score)) AS confidence",
+                f"min(array_min(transform(history, line -> {ranked}))) AS best",
+                f"sum({share} * aggregate(history, 0D, (sum, line) ->"
+                f" sum + line.copies * exp({timing}))) AS odds",
             )
         )
         .selectExpr(
             *LINE_KEY,
             "best.doc_entry AS predicted_entry",
             "best.line_num AS predicted_line",
-            "round(confidence, 9) AS confidence",
+            "round(exp(-best.cost) / odds, 12) AS confidence",
         )
     )
 
@@ -143,49 +152,36 @@ def _described(lines: DataFrame, name: str, *keep: str) -> DataFrame:
     )
 
 
-def _shortlists(lines: DataFrame, credits: DataFrame, small_pool: int) -> DataFrame:
-    """Credits paired with a bounded number of lines, among which is a best of all candidates.
+def _histories(lines: DataFrame, credits: DataFrame, most_fields: int) -> DataFrame:
+    """For each credit and `field_set`, the `candidates` that agree with it there, and by day.
 
-    Agreement never lowers a score and distance never raises it. So in a large pool it is enough to
-    take, for each set of fields, the nearest earlier and nearest later line that agree on that set.
+    A `history` has each day's count and first line, so its size is bounded by the calendar.
     """
-    large = materialize(lines.groupBy(*_POOL).count().where(f"count > {small_pool}"))
-    in_small_pools = credits.join(lines.join(large, _POOL, "left_anti"), _POOL)
-
-    searches = _by_field_set(credits.join(large, _POOL, "left_semi"), "credit")
-    on_offer = _by_field_set(lines.join(large, _POOL, "left_semi"), "line").join(
-        skew_safe(searches.select("signature").distinct()), "signature", "left_semi"
-    )
-    key = ["signature", *_POOL]
-    by_day = f"PARTITION BY {', '.join(key)} ORDER BY day"
-    up_to = f"{by_day} ROWS UNBOUNDED PRECEDING"
-    after = f"{by_day} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    nearest = (
-        union_all([on_offer, searches.select(*key, "day")])
-        .groupBy(*key, "day")
-        .agg(*exprs("min(line) AS line", "bool_or(line IS NULL) AS is_sought"))
-        .selectExpr(
-            "* EXCEPT (line)",
-            f"array(last(line, true) OVER ({up_to}), last(line, true) OVER ({after})) AS around",
+    key = [*_POOL, "field_set", "agreed"]
+    searches = _by_field_set(credits, "credit", most_fields)
+    histories = (
+        _by_field_set(lines, "line", most_fields)
+        .join(skew_safe(searches.select(*key).distinct()), key, "left_semi")
+        .groupBy(*key, "line.day")
+        .agg(*exprs("count(*) AS copies", "min(struct(line.doc_entry, line.line_num)) AS first"))
+        .groupBy(*key)
+        .agg(
+            *exprs(
+                "sum(copies) AS candidates",
+                "sort_array(collect_list(struct(day, copies, first.*))) AS history",
+            )
         )
-        .where("is_sought")
-    )
-    in_large_pools = searches.join(skew_safe(nearest), [*key, "day"]).selectExpr(
-        *credits.columns, "explode(array_compact(around)) AS line"
     )
-    return in_small_pools.unionByName(in_large_pools.distinct())
+    return searches.join(skew_safe(histories), key)
 
 
-def _by_field_set(rows: DataFrame, side: str) -> DataFrame:
-    """Repeat rows for each set of fields that they fill, with a `signature` of those values."""
-    is_chosen = {
-        f"{side}.{field}": f"bit_get(field_set, {n}) = 1" for n, field in enumerate(_FIELDS)
-    }
-    values = ", ".join(f"IF({chosen}, {field}, NULL)" for field, chosen in is_chosen.items())
-    filled = (f"NOT ({chosen} AND {field} IS NULL)" for field, chosen in is_chosen.items())
-    signature = f"xxhash64({', '.join(_POOL)}, field_set, {values})"
+def _by_field_set(rows: DataFrame, side: str, most_fields: int) -> DataFrame:
+    """Repeat rows for each set of fields that they fill, with those fields' values as `agreed`."""
+    sets = [str(n) for n in range(2 ** len(_FIELDS)) if n.bit_count() <= most_fields]
+    values = (f"IF({chosen}, {side}.{name}, NULL) AS {name}" for name, chosen in _IN_SET.items())
+    filled = (f"NOT ({chosen} AND {side}.{name} IS NULL)" for name, chosen in _IN_SET.items())
     return (
-        rows.selectExpr("*", f"explode(sequence(0, {2 ** len(_FIELDS) - 1})) AS field_set")
+        rows.selectExpr("*", f"explode(array({', '.join(sets)})) AS field_set")
         .where(" AND ".join(filled))
-        .selectExpr(*rows.columns, f"{side}.day", f"{signature} AS signature")
+        .selectExpr("*", f"struct({', '.join(values)}) AS agreed")
     )

@@ -1,5 +1,6 @@
 """Accuracy on held-out months of the sample tables, and no learning from those months."""
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -11,8 +12,9 @@ from tallystar.ledger.datasets import credit_lines, invoice_lines
 from tallystar.operators.documents import purchases
 from tallystar.predictions import queries
 from tallystar.predictions.credit_links import (
+    LinkModel,
     best_links,
-    candidate_pairs,
+    describe,
     learn_link_model,
     predict_links,
 )
@@ -69,29 +71,67 @@ def test_later_links_never_influence_a_prediction(messy):
     assert all(row[2:] == (None, None, None) or 0 < row[4] <= 1 for row in seen)
 
 
-def test_shortlists_find_the_same_winner_as_scoring_every_candidate(spark):
-    rng = random.Random(0)
-    sales, credits = [], []
-    for entry, offset in enumerate(rng.sample(range(360), 300)):
-        quantity = rng.randrange(1, 9)
+def pools_with_linked_credits(*sizes: int) -> tuple[list[dict], list[dict]]:
+    rng, sales, credits = random.Random(0), [], []
+    for entry, size in enumerate(size for size in sizes for _ in range(size)):
+        quantity, day = rng.randrange(1, 9), date(2024, 1, 1) + timedelta(rng.randrange(0, 700, 3))
         fields = {"slp_code": rng.choice([1, 2, 3, None]), "whs_code": rng.choice("ABC")}
-        day = date(2024, 1, 1) + timedelta(offset)
-        sales.append(line(entry, day, quantity, quantity * rng.choice([9, 10, 11]), **fields))
+        total = quantity * rng.choice([9, 10, 11])
+        sales.append(line(entry, day, quantity, total, card_code=str(size), **fields))
         noise = rng.choice([{}, {}, {"slp_code": None}, {"quantity": 0}, {"whs_code": "D"}])
-        link = {
-            "doc_date": day + timedelta(rng.randrange(-3, 30)),
-            "base_entry": entry,
-            "base_line": 0,
+        link = {"doc_date": day + timedelta(rng.randrange(-3, 30)), "base_entry": entry}
+        credits.append(sales[-1] | noise | link | {"base_line": 0})
+    return sales, credits
+
+
+def compared(credit: dict, sale: dict) -> list[int]:
+    """Whether each of the four fields agrees, whether the sale is later, and the gap in days."""
+
+    def fields(row: dict) -> tuple:
+        price = row["line_total"] / row["quantity"] if row["quantity"] else None
+        return price, row["quantity"], row["slp_code"], row["whs_code"]
+
+    gap = (sale["doc_date"] - credit["doc_date"]).days
+    agreements = (a is not None and a == b for a, b in zip(fields(credit), fields(sale)))
+    return [*agreements, gap > 0, min(abs(gap), 365)]
+
+
+def test_weights_picks_and_confidence_equal_brute_force_at_every_pool_size(spark):
+    sales, credits = pools_with_linked_credits(2, 32, 33, 300)
+    pools = [
+        {
+            sale["doc_entry"]: compared(credit, sale)
+            for sale in sales
+            if sale["card_code"] == credit["card_code"]
         }
-        credits.append(sales[-1] | noise | link)
+        for credit in credits
+    ]
+    true = np.array([pool[entry] for entry, pool in enumerate(pools)])
+    rivals = np.array([pool[n] for entry, pool in enumerate(pools) for n in pool if n != entry])
+    odds, chance = (
+        np.log((pairs[:, :5].sum(axis=0) + 1) / ((1 - pairs[:, :5]).sum(axis=0) + 1))
+        for pairs in (true, rivals)
+    )
+    weights = [*np.maximum(odds - chance, 0)[:4], odds[4], -1 / (true[:, 5].mean() + 1)]
+
     inputs = inputs_from(spark, documents(sales, credits))
-    lines = invoice_lines(inputs), credit_lines(inputs)
-    shortlists, links = candidate_pairs(*lines)
-    all_pairs, _ = candidate_pairs(*lines, small_pool=300)
-    assert shortlists.count() <= 300 * 32 and all_pairs.count() == 300 * 300
-    model = learn_link_model(links, shortlists)
-    short, full = (best_links(pairs, model).drop("confidence") for pairs in (shortlists, all_pairs))
-    assert rows_of(short) == rows_of(full)
+    lines, described, links = describe(invoice_lines(inputs), credit_lines(inputs))
+    model = learn_link_model(lines, links)
+    assert [*model.weights.values(), model.later, -1 / model.mean_gap] == pytest.approx(weights)
+    expected = []
+    for entry, pool in enumerate(pools):
+        shares = {n: math.exp(np.dot(pair, weights)) for n, pair in pool.items()}
+        best = max(shares, key=shares.get)
+        expected.append(pytest.approx((entry, 0, best, 0, shares[best] / sum(shares.values()))))
+    assert rows_of(best_links(lines, described, model)) == expected
+
+
+def test_identical_candidates_share_the_confidence(spark):
+    sales = [line(entry, "2024-01-01", 1, 10) for entry in range(33)]
+    inputs = inputs_from(spark, documents(sales, [line(1, "2024-01-05", 1, 10)]))
+    lines, credits, _ = describe(invoice_lines(inputs), credit_lines(inputs))
+    model = LinkModel({"price": 3.0, "units": 1.0, "salesperson": 0.0, "warehouse": 2.0}, -2.0, 9.0)
+    assert rows_of(best_links(lines, credits, model)) == [pytest.approx((1, 0, 0, 0, 1 / 33))]
 
 
 def test_return_scores_rank_and_are_calibrated(spark, sample):
