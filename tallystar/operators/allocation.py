@@ -5,92 +5,123 @@ This runs in Python workers and is shipped with the job, so it imports nothing f
 
 from __future__ import annotations
 
+import math
 import sys
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from decimal import Decimal
-from itertools import chain, groupby, islice
-from operator import attrgetter
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-BLOCK_KEY = ["card_code", "item_code", "doc_cur", "price_group", "span", "chunk"]
+BLOCK_KEY = ["card_code", "item_code", "doc_cur", "price_group", "block"]
 
 OUTCOME = {
     "doc_entry": "bigint",
     "line_num": "int",
     "step": "int",
-    "chunk": "bigint",
+    "block": "bigint",
     "saw_earlier": "boolean",
     "base_entry": "bigint",
     "base_line": "int",
     "remaining": "decimal(21,6)",
+    "empties_block": "boolean",
 }
 
+_VISIT = ["doc_entry", "line_num", "step", "block"]
+_WISH = ["day", "looks_back", "looks_ahead", "quantity", "price", "band", "seller"]
+_LINE = ["doc_entry", "line_num", "day", "quantity", "price", "seller"]
+_NO_MATCH = (None, None, None, False)
 _ROWS_PER_BATCH = 10_000
-_LINES_PER_STRETCH = 2048
+_LINES_PER_STRETCH = 1024
+
+
+class _Order:
+    """A sequence of lines, and for each stretch of it a bound on what any of its lines has left."""
+
+    def __init__(self, lines: np.ndarray):
+        self.lines = lines
+        self.most_room = [math.inf] * math.ceil(len(lines) / _LINES_PER_STRETCH)
 
 
 class _Block:
     """Invoice lines, newest first, and what is left of each."""
 
-    def __init__(self, lines: list, slack: Decimal):
-        self.lines = lines
+    def __init__(self, columns: list[np.ndarray], slack: Decimal):
+        self.entries, self.numbers, days, quantities, self.prices, self.sellers = columns
         self.slack = slack
-        self.left = [line.quantity for line in lines]
-        self.is_open = np.ones(len(lines), dtype=bool)
-        self.price = np.array([line.price for line in lines])
-        self.seller = np.array([line.seller for line in lines], dtype=str)
-        days = [line.day for line in lines]
-        self.days_ascending = days[::-1]
-        self.newest_first = np.arange(len(lines))
-        self.oldest_first = np.array(days).argsort(kind="stable")
-
-    def serve(self, credit) -> tuple:
-        """Take the credit's quantity from the first candidate that holds all of it."""
-        earlier = bisect_right(self.days_ascending, credit.day)
-        saw_earlier = False
-        if credit.looks_back:
-            for index in self._candidates(credit, self.newest_first[len(self.lines) - earlier :]):
-                saw_earlier = True
-                if taken := self._take(index, credit.quantity):
-                    return saw_earlier, *taken
-        if credit.looks_ahead and not saw_earlier:
-            for index in self._candidates(credit, self.oldest_first[earlier:]):
-                if taken := self._take(index, credit.quantity):
-                    return saw_earlier, *taken
-        return saw_earlier, None, None, None
-
-    def _candidates(self, credit, order: np.ndarray) -> Iterator[int]:
-        """Test lines a stretch at a time, since most credits are served by one of the first."""
-        for start in range(0, len(order), _LINES_PER_STRETCH):
-            stretch = order[start : start + _LINES_PER_STRETCH]
-            fits = self.is_open[stretch] & (abs(self.price[stretch] - credit.price) <= credit.band)
-            if credit.seller:
-                fits &= self.seller[stretch] == credit.seller
-            yield from stretch[fits]
-
-    def _take(self, index: int, quantity: Decimal) -> tuple | None:
-        if self.left[index] + self.slack < quantity:
-            return None
-        left = self.left[index] = max(self.left[index] - quantity, Decimal(0))
-        self.is_open[index] = left > self.slack
-        return self.lines[index].doc_entry, self.lines[index].line_num, left
-
-
-def _outcomes(rows: Iterable, slack: Decimal) -> Iterator[tuple]:
-    for _, block_rows in groupby(rows, attrgetter(*BLOCK_KEY)):
-        lines = []
-        for is_credit, side in groupby(block_rows, attrgetter("is_credit")):
+        self.left = quantities.tolist()
+        self.open_lines = len(self.left)
+        # The most that each line can take, or -1 once it is used up. Rounding keeps the order of
+        # numbers, so testing this never hides a line that fits.
+        self.room = np.array([float(left + slack) for left in self.left])
+        self.days_ascending = days[::-1].tolist()
+        self.newest_first = _Order(np.arange(len(days)))
+        self.oldest_first = _Order(days.argsort(kind="stable"))
+
+    def serve(self, day: int, looks_back: bool, looks_ahead: bool, quantity: Decimal, *like):
+        """Whether an earlier candidate is open, and what taking the whole quantity leads to."""
+        earlier = bisect_right(self.days_ascending, day)
+        if looks_back and earlier:
+            back = self.newest_first, len(self.left) - earlier
+            if taken := self._take(self._candidates(*back, float(quantity), *like), quantity):
+                return True, *taken
+            if next(self._candidates(*back, 0.0, *like), None) is not None:
+                return True, *_NO_MATCH
+        later = self._candidates(self.oldest_first, earlier, float(quantity), *like)
+        return False, *(looks_ahead and self._take(later, quantity) or _NO_MATCH)
+
+    def _candidates(
+        self, order: _Order, start: int, need: float, price: float, band: float, seller: str
+    ) -> Iterator[int]:
+        """Test lines a stretch at a time, passing over stretches that are known to be too small."""
+        for number in range(start // _LINES_PER_STRETCH, len(order.most_room)):
+            if order.most_room[number] < need:
+                continue
+            first = number * _LINES_PER_STRETCH
+            stretch = order.lines[first : first + _LINES_PER_STRETCH]
+            lines = stretch[max(start - first, 0) :]
+            lines = lines[(self.room[lines] >= need) & (abs(self.prices[lines] - price) <= band)]
+            yield from lines[self.sellers[lines] == seller] if seller else lines
+            order.most_room[number] = self.room[stretch].max()
+
+    def _take(self, candidates: Iterator[int], quantity: Decimal) -> tuple | None:
+        for line in candidates:
+            if self.left[line] + self.slack >= quantity:
+                left = self.left[line] = max(self.left[line] - quantity, Decimal(0))
+                self.room[line] = left + self.slack if left > self.slack else -1
+                self.open_lines -= left <= self.slack
+                return int(self.entries[line]), int(self.numbers[line]), left, not self.open_lines
+        return None
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, bool, list[np.ndarray]]]:
+    """Runs of one block's lines or credits: the block's key, which they are, and their columns."""
+    for batch in batches:
+        columns = {name: batch[name].to_numpy() for name in batch.columns}
+        keys = [columns[name] for name in (*BLOCK_KEY, "is_credit")]
+        changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            *block, is_credit = (key[start] for key in keys)
+            names = _VISIT + _WISH if is_credit else _LINE
+            yield block, is_credit, [columns[name][start:end] for name in names]
+
+
+def _outcomes(batches: Iterator[pd.DataFrame], slack: Decimal) -> Iterator[tuple]:
+    for _, pieces in groupby(_pieces(batches), itemgetter(0)):
+        lines, block = [], None
+        for _, is_credit, columns in pieces:
             if not is_credit:
-                lines = list(side)
+                lines.append(columns)
                 continue
-            block = _Block(lines, slack)
-            for credit in side:
-                visit = credit.doc_entry, credit.line_num, credit.step, credit.chunk
-                yield *visit, *block.serve(credit)
+            if lines and not block:
+                block = _Block([np.concatenate(parts) for parts in zip(*lines)], slack)
+            for credit in zip(*(column.tolist() for column in columns)):
+                visit, wish = credit[: len(_VISIT)], credit[len(_VISIT) :]
+                yield *visit, *(block.serve(*wish) if block else (False, *_NO_MATCH))
 
 
 def serve_blocks(batches: Iterator[pd.DataFrame], slack: Decimal) -> Iterator[pd.DataFrame]:
@@ -98,8 +129,7 @@ def serve_blocks(batches: Iterator[pd.DataFrame], slack: Decimal) -> Iterator[pd
 
     Only the lines of the current block are held; credits stream past them.
     """
-    rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
-    outcomes = _outcomes(rows, slack)
+    outcomes = _outcomes(batches, slack)
     while served := list(islice(outcomes, _ROWS_PER_BATCH)):
         yield pd.DataFrame(served, columns=list(OUTCOME), dtype=object)
 

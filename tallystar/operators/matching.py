@@ -37,8 +37,9 @@ from tallystar.operators.frames import (
     materialize_counted,
     skew_safe,
     union_all,
+    workspace,
 )
-from tallystar.operators.ordering import numbered
+from tallystar.operators.ordering import numbered, running_totals
 from tallystar.schemas import CREDIT_LINKS, ddl
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ BLOCK_ROWS = 50_000
 _GROUP = [*POOL, "price_group"]
 _MATCH = [*LINE_KEY, "base_entry", "base_line", "remaining"]
 _ROUTE_KEY = [*POOL, "slp_code", "cells"]
+_IS_UNSETTLED = "passed != last_passed OR reach != last_reach"
 
 
 def match_credits(
@@ -140,7 +142,7 @@ def _serve(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
 def _serve_whole_groups(rows: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Matches in groups that fit one block, where a credit sees all its candidates in one visit."""
     visits = rows.selectExpr(
-        "*", "0 AS span", "0 AS chunk", "1 AS step", "true AS looks_back", "true AS looks_ahead"
+        "*", "0L AS block", "1 AS step", "true AS looks_back", "true AS looks_ahead"
     )
     return _serve(visits, tolerances).select(*_MATCH)
 
@@ -149,148 +151,171 @@ def _serve_large_groups(rows: DataFrame, tolerances: Tolerances, block_rows: int
     """Matches in groups that are spread over blocks, equal to those of one sequential pass.
 
     A credit's route lists the blocks that may hold its candidates, in its order of preference:
-    back in time from its date, then ahead. It visits the first `reach` of them, at first only
-    one, and all blocks are served in parallel. A credit that found nothing then doubles its
-    reach; one that went further than it should have, and so took quantity that belongs to others,
-    pulls back. The blocks whose visitors changed are served again, until no reach changes.
+    back in time from its date, then ahead. It takes the first `passed` of them for empty and visits
+    the others up to its `reach`, at first only the one that running sums of demand and supply
+    point to. All blocks are served in parallel. A credit that found nothing then reaches further;
+    one that went too far, and so took quantity that belongs to others, pulls back; one that passed
+    a block that was not yet empty returns to it. The blocks whose visitors changed are served
+    again, until no visit changes.
 
     Only earlier credits affect a credit. So once those have settled it settles too, on the line
-    that the sequential pass gives it. Passes are few unless returns use up block after block.
+    that the sequential pass gives it. Passes are few unless returns leave odd remainders in block
+    after block.
     """
-    lines = materialize(_cut_into_blocks(rows, block_rows).where("NOT is_credit"))
-    credits = rows.where("is_credit")
-    routes = materialize(_routes(lines, credits))
-    travellers = materialize(
-        _with_route(credits, routes)
-        .where(f"quantity <= largest + {tolerances.quantity:f}")
-        .selectExpr(
-            *credits.columns,
-            "aggregate(back, 0L, (n, s) -> n + s.chunks) AS steps_back",
-            "aggregate(ahead, 0L, (n, s) -> n + s.chunks) AS steps_ahead",
-            "1L AS reach",
-            "0L AS last_reach",
-        )
-    )
-    outcomes = _serve(union_all([lines, _visits(travellers, routes)]), tolerances)
-    while True:
-        outcomes = materialize(outcomes)
-        travellers, unsettled = materialize_counted(
-            _adjust_reach(travellers, outcomes), "reach != last_reach"
-        )
-        log.info("Matching large groups: %d credit lines still to settle", unsettled)
-        if not unsettled:
-            return outcomes.where("base_entry IS NOT NULL").select(*_MATCH)
-        affected = materialize(_chunks_with_changed_visits(travellers, routes))
-        again = union_all([lines, _visits(travellers, routes)]).join(affected, "chunk", "left_semi")
-        outcomes = _serve(again, tolerances).unionByName(
-            outcomes.join(affected, "chunk", "left_anti")
-        )
+    with workspace(rows.sparkSession) as work:
+        keep = partial(materialize, within=work)
+        lines = keep(_cut_into_blocks(rows, block_rows).where("NOT is_credit"))
+        stops = keep(_stops(lines, rows.where("is_credit")))
+        routes = keep(_routes(stops))
+        travellers = keep(_first_guess(rows.where("is_credit"), routes, tolerances))
+        outcomes = _serve(union_all([lines, _visits(travellers, routes)]), tolerances)
+        while True:
+            outcomes = keep(outcomes)
+            adjusted = _adjust(travellers, keep(_routes(stops, outcomes)), outcomes)
+            travellers, unsettled = materialize_counted(adjusted, _IS_UNSETTLED, work)
+            log.info("Matching large groups: %d credit lines still to settle", unsettled)
+            if not unsettled:
+                return materialize(outcomes.where("base_entry IS NOT NULL").select(*_MATCH))
+            changed = keep(_blocks_with_changed_visits(travellers, routes))
+            again = union_all([lines, _visits(travellers, routes)]).join(changed, "block", "semi")
+            unchanged = outcomes.join(changed, "block", "anti")
+            outcomes = _serve(again, tolerances).unionByName(unchanged)
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Cut groups, along their dates, into blocks named by `span` and `chunk`.
+    """Cut groups, along their dates, into a numbered `block` for each `span` and chunk.
 
     A chunk is `block_rows` consecutive rows. Its first and last day may go on in the neighbouring
     chunks, so each is a span of its own, and the days between them are a third. Spans thus never
-    overlap, and the chunks of a span are in line order whichever way a credit travels.
+    overlap, and the blocks of a span are in line order whichever way a credit travels.
     """
-    chunk = f"OVER (PARTITION BY {', '.join(_GROUP)}, chunk)"
-    on_edge = f"day IN (min(day) {chunk}, max(day) {chunk})"
+    chunk = f"PARTITION BY {', '.join(_GROUP)}, chunk"
+    first_day, last_day = f"min(day) OVER ({chunk})", f"max(day) OVER ({chunk})"
     return (
         numbered(rows, [*_GROUP, "day", *LINE_KEY, "is_credit"], "position")
-        .selectExpr(*rows.columns, f"position DIV {block_rows} AS chunk")
-        .selectExpr("*", f"IF({on_edge}, day, min(day) {chunk} + 1L) AS span")
+        .selectExpr("*", f"position DIV {block_rows} AS chunk")
+        .selectExpr("*", f"IF(day IN ({first_day}, {last_day}), day, {first_day} + 1L) AS span")
+        .selectExpr(*rows.columns, "span", f"min(position) OVER ({chunk}, span) AS block")
     )
 
 
-def _routes(lines: DataFrame, credits: DataFrame) -> DataFrame:
-    """The spans worth visiting for each kind of credit: at most one entry per calendar day."""
-    stock = (
-        for_any_salesperson(lines)
-        .groupBy(*SEARCH_KEY, "span")
-        .agg(
-            *exprs(
-                "min(day) AS first_day",
-                "max(day) AS last_day",
-                "min(chunk) AS first_chunk",
-                "max(chunk) AS last_chunk",
-                "max(quantity) AS largest",
-            )
-        )
+def _stops(lines: DataFrame, credits: DataFrame) -> DataFrame:
+    """The blocks worth visiting for each kind of credit, with their days and what they offer."""
+
+    def summed(rows: DataFrame, key: list[str]) -> DataFrame:
+        totals = {"first_day": "min", "last_day": "max", "largest": "max", "supply": "sum"}
+        aggregates = exprs(*(f"{total}({name}) AS {name}" for name, total in totals.items()))
+        return rows.groupBy(*key, "span", "block").agg(*aggregates)
+
+    offered = for_any_salesperson(lines).selectExpr(
+        "*", "day AS first_day", "day AS last_day", "quantity AS largest", "quantity AS supply"
     )
     searches = credits.select(*_ROUTE_KEY).distinct().selectExpr("*", "explode(cells) AS cell")
-    return (
-        join_null_safe(searches, stock, SEARCH_KEY)
-        .groupBy(*_ROUTE_KEY, "span")
-        .agg(
-            *exprs(
-                "min(first_day) AS first_day",
-                "max(last_day) AS last_day",
-                "min(first_chunk) AS first_chunk",
-                "max(last_chunk) - min(first_chunk) + 1 AS chunks",
-                "max(largest) AS largest",
-            )
-        )
-        .groupBy(*_ROUTE_KEY)
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(span, first_day, last_day, first_chunk, chunks)))"
-                " AS spans",
-                "max(largest) AS largest",
-            )
+    return summed(join_null_safe(searches, summed(offered, SEARCH_KEY), SEARCH_KEY), _ROUTE_KEY)
+
+
+def _routes(stops: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Each kind of credit's stops in both directions and, given outcomes, who emptied them."""
+    fields = "block, first_day, last_day, supply"
+    if outcomes is not None:
+        last = outcomes.where("empties_block").select("block", F.struct(*LINE_KEY))
+        stops = stops.join(last.toDF("block", "emptied_by"), "block", "left")
+        fields += ", emptied_by"
+    return stops.groupBy(*_ROUTE_KEY).agg(
+        *exprs(
+            f"sort_array(collect_list(struct(-span AS place, {fields}))) AS backwards",
+            f"sort_array(collect_list(struct(span AS place, {fields}))) AS forwards",
+            "max(largest) AS largest",
         )
     )
 
 
 def _with_route(credits: DataFrame, routes: DataFrame) -> DataFrame:
-    return join_null_safe(credits, routes, _ROUTE_KEY).selectExpr(
-        *credits.columns,
-        "largest",
-        "reverse(filter(spans, s -> s.first_day <= day)) AS back",
-        "filter(spans, s -> s.last_day > day) AS ahead",
+    return (
+        join_null_safe(credits, routes, _ROUTE_KEY)
+        .selectExpr("*", "filter(backwards, stop -> stop.first_day <= day) AS back")
+        .selectExpr(
+            *credits.columns,
+            "largest",
+            "size(back) AS steps_back",
+            "concat(back, filter(forwards, stop -> stop.last_day > day)) AS route",
+        )
+    )
+
+
+def _first_guess(credits: DataFrame, routes: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Send a credit to where the supply meets the demand of all that set out as it does."""
+    hopeful = _with_route(credits, routes).where(f"quantity <= largest + {tolerances.quantity:f}")
+    starting = hopeful.selectExpr(*credits.columns, "route[0].block AS start")
+    queued = running_totals(starting, LINE_KEY, {"demand": "quantity"}, [*_ROUTE_KEY, "start"])
+    used_up = """
+        aggregate(
+            route,
+            named_struct('blocks', 0, 'unmet', double(demand)),
+            (so_far, stop) -> named_struct(
+                'blocks', so_far.blocks + int(so_far.unmet > stop.supply),
+                'unmet', so_far.unmet - stop.supply),
+            total -> total.blocks)"""
+    return (
+        _with_route(queued, routes)
+        .selectExpr(*credits.columns, f"least({used_up}, size(route) - 1) AS passed")
+        .selectExpr("*", "passed + 1 AS reach", "1 AS stride")
+        .selectExpr("*", "passed AS last_passed", "reach AS last_reach")
     )
 
 
 def _visits(travellers: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per credit and block within its reach, with `step` counted from 1."""
-    blocks = """
-        flatten(transform(
-            slice(concat(back, ahead), 1, reach),
-            s -> transform(
-                sequence(0, least(s.chunks, reach) - 1),
-                n -> named_struct('span', s.span, 'chunk', s.first_chunk + n))))"""
+    """One row per credit and block that it visits, with the route's `step` counted from 1."""
     return (
         _with_route(travellers, routes)
-        .selectExpr("*", f"posexplode(slice({blocks}, 1, reach)) AS (before, block)")
         .selectExpr(
-            "*",
-            "block.*",
-            "before + 1 AS step",
-            "before < steps_back AS looks_back",
-            "before >= steps_back AS looks_ahead",
+            "* EXCEPT (route)",
+            "posexplode(slice(route.block, passed + 1, reach - passed)) AS (before, block)",
         )
-        .drop("back", "ahead", "block")
+        .selectExpr("*", "passed + before + 1 AS step")
+        .selectExpr("*", "step <= steps_back AS looks_back", "step > steps_back AS looks_ahead")
     )
 
 
-def _chunks_with_changed_visits(travellers: DataFrame, routes: DataFrame) -> DataFrame:
-    moved = travellers.where("reach != last_reach").withColumns(
-        {"kept": F.least("reach", "last_reach"), "reach": F.greatest("reach", "last_reach")}
-    )
-    return _visits(moved, routes).where("step > kept").select("chunk").distinct()
+def _blocks_with_changed_visits(travellers: DataFrame, routes: DataFrame) -> DataFrame:
+    def between(one: str, other: str) -> str:
+        return f"slice(route.block, least({one}, {other}) + 1, abs({one} - {other}))"
+
+    changed = f"concat({between('passed', 'last_passed')}, {between('reach', 'last_reach')})"
+    moved = _with_route(travellers.where(_IS_UNSETTLED), routes)
+    return moved.selectExpr(f"explode({changed}) AS block").distinct()
+
 
+def _adjust(travellers: DataFrame, routes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Begin each trip after the blocks that earlier credits emptied, and end it at its first match.
 
-def _adjust_reach(travellers: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """End each trip at its first match, or at the turn if an earlier line blocks the later ones."""
+    A trip also ends at the turn if an earlier line blocks the later ones.
+    """
     trips = outcomes.groupBy(*LINE_KEY).agg(
         *exprs(
             "min(IF(base_entry IS NULL, NULL, step)) AS matched_at",
             "bool_or(saw_earlier) AS blocked",
         )
     )
-    reach = "least(matched_at, 2 * reach, steps_back + IF(blocked, 0, steps_ahead))"
+    is_open = f"(stop.emptied_by < struct({', '.join(LINE_KEY)})) IS NOT TRUE"
+    first_open = f"array_position(array_append(transform(route, stop -> {is_open}), true), true)"
+    further = "greatest(reach + stride, empty + 1)"
+    last_step = "IF(blocked, steps_back, size(route))"
     return (
-        travellers.join(trips, LINE_KEY)
-        .withColumns({"last_reach": F.col("reach"), "reach": F.expr(reach)})
-        .drop("matched_at", "blocked")
+        _with_route(travellers.join(trips, LINE_KEY, "left"), routes)
+        .selectExpr("*", f"int({first_open}) - 1 AS empty")
+        .withColumns(
+            {
+                "last_passed": F.col("passed"),
+                "last_reach": F.col("reach"),
+                "reach": F.expr(f"least(matched_at, {further}, {last_step})"),
+            }
+        )
+        .withColumns(
+            {
+                "passed": F.expr("least(empty, IF(reach = last_reach, passed, reach))"),
+                "stride": F.expr("IF(reach > last_reach, 2 * stride, 1)"),
+            }
+        )
+        .select(*travellers.columns)
     )

@@ -1,10 +1,14 @@
+import logging
 import random
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from tallystar.ledger.datasets import credit_lines, invoice_lines
+from tallystar.operators.allocation import BLOCK_KEY, serve_blocks
 from tallystar.operators.candidates import nearest_candidates
 from tallystar.operators.matching import BLOCK_ROWS, match_credits
 from tests.builders import documents, inputs_from, line, rows_of
@@ -131,6 +135,32 @@ def test_any_block_size_gives_the_sequential_result(spark, credit_count, block_r
     ) == match_one_by_one(sales, credits)
 
 
+@pytest.mark.parametrize("days", [1, 200])
+def test_a_fully_returned_pool_of_64_blocks_settles_in_few_passes(spark, caplog, days):
+    one = Decimal(1)
+    sales = [line(n, date(2024, 1, 1) + timedelta(n % days), one, 10) for n in range(640)]
+    credits = [line(n, date(2025, 1, 1), one, 10) for n in range(650)]
+    with caplog.at_level(logging.INFO, "tallystar.operators.matching"):
+        matches = match_credits(*as_frames(spark, sales, credits), block_rows=10)
+    found = rows_of(matches, "doc_entry", "base_entry", "remaining")
+    assert found == match_one_by_one(sales, credits)
+    assert 1 <= caplog.text.count("still to settle") <= 3
+
+
+def test_credits_that_fit_nowhere_do_not_try_every_line():
+    size = 25_000
+    alike = dict.fromkeys([*BLOCK_KEY, "line_num", "step", "day"], 0)
+    alike |= {"price": 10.0, "band": 0.001, "seller": "1", "looks_back": True, "looks_ahead": True}
+    sides = (
+        pd.DataFrame(alike | {"doc_entry": range(size), "is_credit": n > 1, "quantity": Decimal(n)})
+        for n in (1, 2)
+    )
+    started = time.process_time()
+    outcomes = pd.concat(serve_blocks(sides, SLACK))
+    assert time.process_time() - started < 10
+    assert len(outcomes) == size and outcomes.saw_earlier.all() and outcomes.base_entry.isna().all()
+
+
 def test_band_edges_at_tiny_negative_and_huge_prices(spark):
     prices = [Decimal(n) / 100_000 for n in range(-12, 35)]
     prices += [base * (1 + Decimal(n) / 20_000) for base in (1, 10**11) for n in range(-4, 5)]
