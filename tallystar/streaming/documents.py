@@ -1,4 +1,9 @@
-"""Streams of invoices and credit notes."""
+"""Streams of invoices and credit notes.
+
+A micro-batch costs about what it brings: of the fixed tables and of the stream's own history it
+reads only the stretches around its documents. No stream has a watermark, so no row is ever dropped
+for being late.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.functions.money import currency_label, total
+from tallystar.operators.candidates import POOL
 from tallystar.operators.documents import LINE_KEY, by_document_type, with_headers
-from tallystar.operators.frames import exprs, materialize
+from tallystar.operators.frames import exprs, materialize, skew_safe, union_all, workspace
 from tallystar.operators.matching import match_credits
 from tallystar.operators.netting import merge_net_groups, net_groups
 from tallystar.schemas import CREDIT_LINKS, MEASURE, NET_SALES, TOTAL
-from tallystar.streaming.sink import writer
+from tallystar.streaming.lookups import rows_near, sorted_copy
+from tallystar.streaming.sink import is_new, writer
 from tallystar.warehouse.table import Table, part_of
 
 # Net lines, zero ones included, with what it takes to merge further lines into them.
@@ -38,8 +45,15 @@ QUICK_RETURNS = {
     "credited": TOTAL,
 }
 
-# Watermarks need an instant. `posted_at` is UTC without a zone, whatever the session's zone is.
-_POSTED = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', posted_at))"
+_POSTED_DOCUMENTS = {
+    "doc_type": "string",
+    "doc_entry": "bigint",
+    "card_code": "string",
+    "posted_at": "timestamp_ntz",
+}
+
+_IS_INVOICE = "doc_type = 'INVOICE'"
+_IS_CREDIT = "doc_type != 'INVOICE'"
 
 
 def net_sales(
@@ -54,22 +68,28 @@ def net_sales(
     """Merge two streams of lines, arriving in any order, into a table of `NET_GROUPS`.
 
     The table is bucketed by ranges of `doc_entry`. New lines and returns mostly concern recent
-    documents, so a batch rewrites few buckets, and no state grows in the executors' memory.
+    documents, so a batch rewrites few buckets, and no state grows in the executors' memory. The
+    header tables should be stored in order of `doc_entry`, as an ERP issues them.
     """
     bucket = f"pmod(doc_entry DIV {documents_per_range}, {buckets}) AS part"
 
+    def stage(groups: DataFrame) -> list[str]:
+        return nets.stage_parts(groups.selectExpr(*NET_GROUPS, bucket).hint("rebalance", "part"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sales = with_headers(batch.where("doc_type = 'INVOICE'"), invoices)
-        credits = with_headers(batch.where("doc_type != 'INVOICE'"), credit_notes)
-        arrived = nets.stage_parts(
-            net_groups(sales, credits, invoices).selectExpr(*NET_GROUPS, bucket)
+        sold, credited = batch.where(_IS_INVOICE), batch.where(_IS_CREDIT)
+        named = batch.selectExpr(f"IF({_IS_INVOICE}, doc_entry, base_entry)")
+        headers = rows_near(invoices, "doc_entry", named)
+        notes = rows_near(credit_notes, "doc_entry", credited.select("doc_entry"))
+        arrived = stage(
+            net_groups(with_headers(sold, headers), with_headers(credited, notes), headers)
         )
         stored = nets.folders()
         shared = set(map(part_of, stored)) & set(map(part_of, arrived))
         folders = [name for name in stored + arrived if part_of(name) not in shared]
         if shared:
             both = nets.read([name for name in stored + arrived if part_of(name) in shared])
-            folders += nets.stage_parts(merge_net_groups(both).selectExpr(*NET_GROUPS, bucket))
+            folders += stage(merge_net_groups(both))
         nets.publish(folders, batch_id=batch_id)
 
     return writer(by_document_type(invoice_lines, credit_lines), nets, merge)
@@ -81,20 +101,29 @@ def credit_matching(
     """Match credit lines that arrive in order, appending `MATCH_DECISIONS` that are never revised.
 
     The decisions are also the state: the least `remaining` of an invoice line is what it has left.
+    A batch works only on the lines of its own pools and on the decisions about those.
     """
+    pool_hash = F.xxhash64(*POOL).alias("pool_hash")
+    by_pool = sorted_copy(sales.select("*", pool_hash), "pool_hash")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        left = (
-            decisions.read()
-            .where("base_entry IS NOT NULL")
-            .groupBy(*exprs("base_entry AS doc_entry", "base_line AS line_num"))
-            .agg(F.expr("min(remaining) AS left_over"))
-        )
-        stock = sales.join(left, LINE_KEY, "left").selectExpr(
-            "*", "coalesce(left_over, quantity) AS remaining"
-        )
-        credits = materialize(with_headers(batch, credit_notes))
-        decisions.append(match_credits(stock, credits), batch_id=batch_id)
+        with workspace(sales.sparkSession) as work:
+            notes = rows_near(credit_notes, "doc_entry", batch.select("doc_entry"))
+            credits = materialize(with_headers(batch, notes), work)
+            pools = skew_safe(credits.select(*POOL).distinct())
+            nearby = rows_near(by_pool, "pool_hash", credits.select(pool_hash))
+            lines = materialize(nearby.join(pools, POOL, "left_semi"), work)
+            left = (
+                rows_near(decisions.read(), "base_entry", lines.select("doc_entry"))
+                .selectExpr("base_entry AS doc_entry", "base_line AS line_num", "remaining")
+                .join(lines, LINE_KEY, "left_semi")
+                .groupBy(*LINE_KEY)
+                .agg(F.expr("min(remaining) AS left_over"))
+            )
+            stock = lines.join(left, LINE_KEY, "left").selectExpr(
+                "*", "coalesce(left_over, quantity) AS remaining"
+            )
+            decisions.append(match_credits(stock, credits), batch_id=batch_id)
 
     return writer(credit_lines, decisions, decide)
 
@@ -104,36 +133,34 @@ def daily_invoicing(
 ) -> DataStreamWriter:
     """Keep `DAILY_INVOICING` current from a stream of invoice headers.
 
-    There is no watermark, since a late invoice still counts; the state is one row per day and
-    currency.
+    The totals, one row per day and currency, are the only state. Each batch is added to them once.
     """
-    key = ["doc_date", "currency"]
-    values = materialize(lines.groupBy("doc_entry").agg(F.expr("sum(line_total) AS value")))
-    changed_days = (
-        invoices.where("doc_date IS NOT NULL")
-        .join(values, "doc_entry", "left")
-        .selectExpr(
-            "*",
-            f"{currency_label('doc_cur')} AS currency",
-            f"datediff(date(posted_at), doc_date) > {late_after_days} AS is_late",
-        )
-        .groupBy(*key)
-        .agg(
-            *exprs(
-                "count(*) AS invoices",
-                f"{total('value')} AS amount",
-                "count_if(is_late) AS late_invoices",
-                f"{total('IF(is_late, value, 0)')} AS late_amount",
+    values = sorted_copy(
+        lines.groupBy("doc_entry").agg(F.expr("sum(line_total) AS amount")), "doc_entry"
+    )
+    is_late = f"(datediff(date(posted_at), doc_date) > {late_after_days}) IS TRUE"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            batch.where("doc_date IS NOT NULL")
+            .join(rows_near(values, "doc_entry", batch.select("doc_entry")), "doc_entry", "left")
+            .selectExpr(
+                "doc_date",
+                f"{currency_label('doc_cur')} AS currency",
+                "1L AS invoices",
+                "amount",
+                f"bigint({is_late}) AS late_invoices",
+                f"IF({is_late}, amount, 0) AS late_amount",
             )
         )
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        kept = totals.read().join(changed, key, "left_anti")
-        totals.replace(kept.unionByName(changed), batch_id=batch_id)
+        sums = exprs(
+            *(f"sum({name}) AS {name}" for name in ("invoices", "late_invoices")),
+            *(f"{total(name)} AS {name}" for name in ("amount", "late_amount")),
+        )
+        days = union_all([totals.read(), arrived]).groupBy("doc_date", "currency").agg(*sums)
+        totals.replace(days, batch_id=batch_id)
 
-    return writer(changed_days, totals, upsert, mode="update")
+    return writer(invoices, totals, add)
 
 
 def quick_returns(
@@ -142,42 +169,44 @@ def quick_returns(
     credit_lines: DataFrame,
     alerts: Table,
     within_hours: int = 72,
-    disorder: str = "1 day",
-    salts: int = 1024,
 ) -> DataStreamWriter:
     """Append a `QUICK_RETURNS` alert for each invoice credited soon after it was entered.
 
-    Both streams first pick up the links between documents, so the interval join holds only credited
-    invoices, and the notes of a much-credited one are spread over up to `salts` keys. The watermark
-    follows the slower stream, so either may run ahead; within one stream, rows may be out of order
-    by `disorder`.
+    Headers are kept in a table beside the alerts. A pair is judged in the batch that brings the
+    second of its two documents, so rows may arrive in any order and however late.
     """
-    key = ["invoice_entry", "salt"]
-    links = materialize(
+    spark = alerts.spark
+    posted = Table(spark, f"{alerts.path}/posted_documents", _POSTED_DOCUMENTS)
+    by_credit = sorted_copy(
         credit_lines.where("base_entry IS NOT NULL")
         .groupBy(*exprs("doc_entry AS credit_entry", "base_entry AS invoice_entry"))
-        .agg(*exprs("count(*) AS credit_lines", f"{total('line_total')} AS credited"))
-        .selectExpr("*", f"pmod(hash(credit_entry), {salts}) AS salt")
-    )
-    invoiced = (
-        invoices.selectExpr("doc_entry AS invoice_entry", "card_code", f"{_POSTED} AS invoiced_at")
-        .withWatermark("invoiced_at", disorder)
-        .join(links.select(*key).distinct(), "invoice_entry")
-    )
-    credited = (
-        credit_notes.selectExpr("doc_entry AS credit_entry", f"{_POSTED} AS credited_at")
-        .withWatermark("credited_at", disorder)
-        .join(links, "credit_entry")
+        .agg(*exprs("count(*) AS credit_lines", f"{total('line_total')} AS credited")),
+        "credit_entry",
     )
-    quick = (
-        invoiced.join(credited, key)
-        .where(
-            "credited_at >= invoiced_at"
-            f" AND credited_at <= invoiced_at + INTERVAL {within_hours} HOURS"
-        )
-        .selectExpr(
-            "*",
-            "(unix_micros(credited_at) - unix_micros(invoiced_at)) DIV 60000000 AS minutes_later",
-        )
-    )
-    return writer(quick, alerts, lambda batch, batch_id: alerts.append(batch, batch_id=batch_id))
+    sides = [
+        (_IS_CREDIT, "credit", by_credit),
+        (_IS_INVOICE, "invoice", sorted_copy(by_credit, "invoice_entry")),
+    ]
+
+    def links_of(batch: DataFrame, is_side: str, side: str, links: DataFrame) -> DataFrame:
+        arrived = batch.where(is_side).selectExpr(f"doc_entry AS {side}_entry")
+        return rows_near(links, f"{side}_entry", arrived).join(arrived, f"{side}_entry", "semi")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        if is_new(posted, batch_id):
+            posted.append(batch.sortWithinPartitions("doc_type", "doc_entry"), batch_id=batch_id)
+        with workspace(spark) as work:
+            touched = union_all(links_of(batch, *side) for side in sides).distinct()
+            pairs = touched = materialize(touched, work)
+            for is_side, side, _ in sides:
+                key = f"{side}_entry"
+                headers = rows_near(posted.read().where(is_side), "doc_entry", touched.select(key))
+                headers = headers.selectExpr(f"doc_entry AS {key}", f"struct(*) AS {side}")
+                pairs = pairs.join(headers, key)
+            gap = "timestampdiff(MICROSECOND, invoice.posted_at, credit.posted_at)"
+            quick = pairs.where(f"{gap} BETWEEN 0 AND {within_hours * 3600 * 10**6}").selectExpr(
+                "*", "invoice.card_code", f"{gap} DIV 60000000 AS minutes_later"
+            )
+            alerts.append(quick, batch_id=batch_id)
+
+    return writer(by_document_type(invoices, credit_notes), alerts, alert)

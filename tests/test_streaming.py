@@ -4,6 +4,7 @@ One run also crashes just after it has written, so that Spark repeats that batch
 """
 
 import random
+from itertools import product
 from operator import itemgetter
 from pathlib import Path
 
@@ -13,14 +14,15 @@ from pyspark.errors import StreamingQueryException
 
 from tallystar.duckdb_sql import statement
 from tallystar.ledger import datasets
+from tallystar.operators.frames import conform, materialize
 from tallystar.operators.netting import drop_zero_nets
 from tallystar.schemas import INPUT_TABLES, REJECTED_MEMBERS
 from tallystar.sources.inputs import Inputs
 from tallystar.sources.sales_json import read_entries, rejected_files
-from tallystar.streaming import documents, feeds, queries
+from tallystar.streaming import documents, feeds, lookups, queries
 from tallystar.streaming.sink import catch_up
 from tallystar.warehouse.table import Table
-from tests.builders import arrow_table, rows_of, write_tables
+from tests.builders import arrow_table, line, rows_of, write_tables
 from tests.compare import assert_matches_sql
 from tests.messy_tables import messy_tables
 
@@ -162,3 +164,72 @@ def test_quick_returns_whichever_stream_runs_ahead(inbox, settings, ahead, behin
     writer = documents.quick_returns(*streams, inbox.whole["erp_credit_lines"], alerts)
     inbox.run(writer, **{ahead: [TABLES[ahead], [], []], behind: in_thirds(behind, "posted_at")})
     inbox.assert_holds(alerts.read(), "stream_quick_returns")
+
+
+def test_quick_returns_lose_no_row_that_is_out_of_order(inbox):
+    alerts = inbox.table("alerts", documents.QUICK_RETURNS)
+    names, lines = ("erp_invoices", "erp_credit_notes"), inbox.whole["erp_credit_lines"]
+    writer = documents.quick_returns(*map(inbox.stream, names), lines, alerts)
+    inbox.run(writer, **{name: in_thirds(name) for name in names})
+    inbox.assert_holds(alerts.read(), "stream_quick_returns")
+
+
+def test_a_lookup_loses_no_key_beyond_the_last_range(spark):
+    keys = spark.range(-5, 2 * lookups.MAX_RANGES).selectExpr("id * 10000000 AS key")
+    assert lookups.rows_near(keys, "key", keys).count() == keys.count()
+
+
+def rows_read_by_stage(spark) -> dict[int, int]:
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, jvm = context._jsc.sc().statusStore(), context._jvm
+    no_quantiles = context._gateway.new_array(jvm.double, 0)
+    latest = store.stageList(None, False, False, no_quantiles, None).take(200)
+    stages = jvm.scala.jdk.javaapi.CollectionConverters.asJava(latest)
+    return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+
+@pytest.mark.parametrize(
+    "job", ["net_sales", "credit_matching", "daily_invoicing", "quick_returns"]
+)
+def test_a_small_batch_reads_little_and_writes_few_files(spark, inbox, settings, job):
+    size = 200_000
+    settings("spark.sql.shuffle.partitions", "8")
+    settings("parquet.page.row.count.limit", "1000")
+    values = (
+        "id AS doc_entry, 0 AS line_num, id AS doc_num, DATE '2024-01-01' AS doc_date,"
+        " string(id) AS card_code, 1L AS slp_code, 'USD' AS doc_cur, 'P1' AS item_code,"
+        " 1.0 AS quantity, 9.0 AS line_total, id AS base_entry, 0 AS base_line"
+    )
+    rows = spark.sql(f"SELECT {values} FROM range({size})")
+    headers, lines = (
+        materialize(conform(rows, INPUT_TABLES[name]))
+        for name in ("erp_invoices", "erp_credit_lines")
+    )
+    streamed, fixed, columns = {
+        "net_sales": (
+            ["erp_invoice_lines", "erp_credit_lines"],
+            [headers, headers],
+            documents.NET_GROUPS,
+        ),
+        "credit_matching": (
+            ["erp_credit_lines"],
+            [headers, lines.drop("base_entry", "base_line").join(headers, "doc_entry")],
+            documents.MATCH_DECISIONS,
+        ),
+        "daily_invoicing": (["erp_invoices"], [lines], documents.DAILY_INVOICING),
+        "quick_returns": (["erp_invoices", "erp_credit_notes"], [lines], documents.QUICK_RETURNS),
+    }[job]
+    result = inbox.table("result", columns)
+    writer = getattr(documents, job)(*map(inbox.stream, streamed), *fixed, result)
+    for first in (0, 90_000):
+        before = rows_read_by_stage(spark)
+        for name, entry in product(streamed, range(first, first + 4)):
+            row = line(entry, "2024-01-01", 1, 9, base_entry=entry, base_line=0)
+            target = inbox.folder / "inbox" / f"{name}.parquet" / f"{entry}.parquet"
+            pq.write_table(arrow_table(INPUT_TABLES[name], [row]), target)
+        catch_up(writer)
+    read = sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage > max(before))
+    assert 0 < read < size / 10 and not result.read().isEmpty()
+    if job == "net_sales":
+        assert len(result.read().inputFiles()) == len(result.folders()) == 1
