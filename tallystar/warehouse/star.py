@@ -117,6 +117,11 @@ class Warehouse:
         jobs = (partial(self.ensure_fixed_members, seeded) for seeded in (CURRENCY, CUSTOMER))
         run_together(self.spark, *jobs)
 
+    def expire(self) -> None:
+        """Free what loads through this object wrote and then replaced; see `Table.expire`."""
+        for table in self._tables.values():
+            table.expire()
+
     def reset(self) -> None:
         """Drop and recreate the tables and the view; nothing but the seeds is left.
 

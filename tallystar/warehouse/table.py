@@ -28,16 +28,25 @@ class Journal:
     def __init__(self, files: FileSystem, folder: str):
         self._files = files
         self._folder = folder
+        self._last_seen: str | None = None
 
     def latest(self) -> dict[str, Any]:
-        return json.loads(self._files.read_last(f"{self._folder}/*.json") or "{}")
+        """The last record. Only the first call lists the folder; later ones look for newer ones."""
+        text = self._last_seen or self._files.read_last(f"{self._folder}/*.json") or "{}"
+        while text:
+            self._last_seen, entry = text, json.loads(text)
+            text = self._files.read_last(self._path(entry.get("version", 0) + 1))
+        return entry
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"
 
     def record(self, **changes: Any) -> None:
         """Add a record that is the latest one with some entries changed."""
         entry = self.latest() | changes
         entry["version"] = entry.get("version", 0) + 1
         self._files.create(
-            f"{self._folder}/{entry['version']:012d}.json",
+            self._path(entry["version"]),
             json.dumps(entry, indent=1),
             draft=f"{self._folder}/{uuid.uuid4().hex}.draft",
         )
@@ -58,6 +67,8 @@ class Table:
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
         self._journal = Journal(self._files, f"{self.path}/_journal")
+        self._written: set[str] = set()
+        self._superseded: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, columns: Columns) -> Table:
@@ -86,20 +97,35 @@ class Table:
         """Write rows to a new folder that no reader sees yet."""
         folder = uuid.uuid4().hex[:12]
         conform(rows, self.columns).write.parquet(f"{self.path}/{folder}")
+        self._written.add(folder)
         return [folder]
 
     def stage_parts(self, rows: DataFrame) -> list[str]:
         """Write rows as they are, to one new folder per value of their column `part`."""
         folder = uuid.uuid4().hex[:12]
         rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}/part=*")]
+        parts = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}/part=*")]
+        self._written.update(parts)
+        return parts
 
     def publish(self, folders: Sequence[str], **notes: Any) -> None:
         """Make exactly these folders the table's contents, in one step."""
         self._journal.record(folders=list(folders), **notes)
+        self._superseded = self._written - set(folders)
         if self._is_registered():
             self._point_catalog()
 
+    def expire(self) -> None:
+        """Remove the folders that this object wrote and that its last publication left out.
+
+        Frames read before that may still need them, so this is never done unasked. Folders that
+        another run wrote are never touched.
+        """
+        for folder in self._superseded - set(self.folders()):
+            self._files.remove_folder(f"{self.path}/{folder}")
+            self._written.discard(folder)
+        self._superseded = set()
+
     def swap(self, old: Sequence[str], new: Sequence[str], **notes: Any) -> None:
         """Publish `new` folders in place of `old` ones, keeping all others."""
         self.publish([*(name for name in self.folders() if name not in old), *new], **notes)

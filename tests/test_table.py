@@ -52,3 +52,18 @@ def test_a_journal_entry_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create(entry, "second", draft=str(tmp_path / "b"))
     assert files.read_last(entry) == "first"
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_then_replaced(spark, table, tmp_path):
+    def write(target: Table, rows: int) -> str:
+        target.replace(spark.range(rows))
+        return target.folders()[0]
+
+    of_another_run = write(Table(spark, table.path, COLUMNS), 1)
+    write(table, 2)
+    published = write(table, 3)
+    (staged,) = table.stage(spark.range(4))
+    table.expire()
+    left = {path.name for path in (tmp_path / "a table").iterdir()}
+    assert left == {"_journal", of_another_run, published, staged}
+    assert table.read().count() == 3
