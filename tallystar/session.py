@@ -24,9 +24,6 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Loads split their output a few ways; one open file each saves sorting by the split.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The JVM upper-cases codes just as well, and building the ICU tables stalls every new
-    # executor for seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
