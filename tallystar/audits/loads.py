@@ -9,12 +9,13 @@ from tallystar.functions.money import currency_label, total
 from tallystar.functions.text import first_reason, normalized
 from tallystar.ledger import datasets
 from tallystar.operators.documents import has_links
-from tallystar.operators.facts import ADVISORY_RULES, BLOCKING_RULES
+from tallystar.operators.facts import ADVISORY_RULES, BLOCKING_RULES, erp_facts
 from tallystar.operators.frames import exprs, materialize, union_all
-from tallystar.operators.members import by_code
+from tallystar.operators.members import by_code, with_code
 from tallystar.operators.quality import broken_rules, dangling_values, summarize_rules
-from tallystar.schemas import CUSTOMER, PRODUCT, SALESPERSON, WAREHOUSE
+from tallystar.schemas import CURRENCY, CUSTOMER, ERP_SOURCE, PRODUCT, SALESPERSON, WAREHOUSE
 from tallystar.sources.inputs import Inputs
+from tallystar.warehouse.star import Warehouse
 
 
 def fact_rule_summary(keyed_net: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def dangling_keys(inputs: Inputs) -> DataFrame:
     invoices, notes = inputs["erp_invoices"], inputs["erp_credit_notes"]
     sold, credited = inputs["erp_invoice_lines"], inputs["erp_credit_lines"]
     headers, lines = union_all([invoices, notes]), union_all([sold, credited])
-    facts = datasets.loadable_erp_facts(inputs)
-    members = datasets.first_load_members(inputs)
+    members = datasets.first_load_keys(inputs)
+    facts = erp_facts(datasets.keyed_net_sales(inputs, members), members).where("reasons IS NULL")
     relations = {
         "invoice_header": (sold, "doc_entry", invoices.select("doc_entry")),
         "credit_header": (credited, "doc_entry", notes.select("doc_entry")),
@@ -50,17 +51,23 @@ def dangling_keys(inputs: Inputs) -> DataFrame:
     )
 
 
-def reconcile(sales: DataFrame, credits: DataFrame, judged_facts: DataFrame) -> DataFrame:
-    """Per currency, source amounts against where a load puts them. `difference` must be zero."""
+def reconcile(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Per currency, the ERP's amounts against what a warehouse holds. `difference` must be zero.
+
+    An amount in an unknown currency is stored nowhere, so only that part is worked out again.
+    """
     amounts = ["invoiced", "credited", "quarantined", "amount_dropped", "loaded"]
+    judged = erp_facts(datasets.keyed_net_sales(inputs, warehouse.members), warehouse.members)
+    stored = warehouse.facts().where(f"source_system = '{ERP_SOURCE}' AND id_currency IS NOT NULL")
     sides = [
-        sales.selectExpr("doc_cur", "line_total AS invoiced"),
-        credits.selectExpr("doc_cur", "line_total AS credited"),
-        judged_facts.selectExpr(
-            "doc_cur",
-            "IF(reasons IS NULL, NULL, amount) AS quarantined",
-            "IF(reasons IS NULL AND currency IS NULL, amount, NULL) AS amount_dropped",
-            "IF(reasons IS NULL, coalesce(total_usd, total_crc), NULL) AS loaded",
+        datasets.invoice_lines(inputs).selectExpr("doc_cur", "line_total AS invoiced"),
+        datasets.credit_lines(inputs).selectExpr("doc_cur", "line_total AS credited"),
+        warehouse["quarantined_sales"].read().selectExpr("doc_cur", "amount AS quarantined"),
+        judged.where("reasons IS NULL AND currency IS NULL").selectExpr(
+            "doc_cur", "amount AS amount_dropped"
+        ),
+        with_code(stored, warehouse.members(CURRENCY), CURRENCY).selectExpr(
+            "currency AS doc_cur", "IF(currency = 'USD', total_usd, total_crc) AS loaded"
         ),
     ]
     return (

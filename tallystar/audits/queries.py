@@ -10,16 +10,17 @@ from tallystar.operators.documents import by_document_type
 from tallystar.operators.frames import union_all
 from tallystar.operators.masters import customers_only
 from tallystar.operators.rates import parse_rates
+from tallystar.plans.erp import load_erp
 from tallystar.schemas import PRODUCT
 from tallystar.sources.inputs import Inputs
 from tallystar.sources.rate_files import DEFAULT_SHEET, read_rate_files
-from tallystar.sources.sales_json import read_entries
+from tallystar.warehouse.star import Warehouse
 
 
 def check_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many net ERP rows break each loading rule, with example documents."""
     inputs = Inputs(spark, data_dir)
-    members = datasets.first_load_members(inputs)
+    members = datasets.first_load_keys(inputs)
     return loads.fact_rule_summary(datasets.keyed_net_sales(inputs, members))
 
 
@@ -39,13 +40,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_erp_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proof, per currency, that each source amount is loaded or lost for a known reason."""
-    inputs = Inputs(spark, data_dir)
-    return loads.reconcile(
-        datasets.invoice_lines(inputs),
-        datasets.credit_lines(inputs),
-        datasets.judged_erp_facts(inputs),
-    )
+    """Load the ERP, and prove per currency that each amount is stored or accounted for."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    load_erp(warehouse, inputs)
+    return loads.reconcile(inputs, warehouse)
 
 
 def product_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +61,7 @@ def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconverted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD sales that CRC totals will miss, by source, day and cause: the rates to chase."""
-    inputs = Inputs(spark, data_dir)
-    facts = datasets.coded_facts(inputs, read_entries(inputs["monthly_sales_files"]))
-    return rates.unconverted_sales(facts, datasets.calendar(inputs))
+    return rates.unconverted_sales(*datasets.coded_facts(Inputs(spark, data_dir)))
 
 
 def rate_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,12 @@ def rate_coverage(calendar: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def unconverted_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """The non-zero USD sales that have no CRC value even after the backfill, by day and cause."""
-    cause = first_reason(
-        {"no_rate": "tc_usd_crc IS NULL", "zero_rate": "tc_usd_crc = 0"}, "out_of_range"
-    )
+    causes = {
+        "no_rate": "tc_usd_crc IS NULL",
+        "zero_rate": "tc_usd_crc = 0",
+        "out_of_range": f"{usd_to_crc('total_usd', 'tc_usd_crc')} IS NULL",
+    }
+    cause = first_reason(causes, "rounds_to_zero")
     return (
         convert_pending(facts.where("total_usd != 0"), calendar)
         .where(AWAITS_RATE)

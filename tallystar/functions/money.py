@@ -74,13 +74,20 @@ def extended_price(quantity: str, price: str, rate: str = "1") -> str:
 
     The product of the first two is held 10^17 times too large, so that its six places keep 23
     places of the real amount. The rate is scaled down to match, and only that last product is
-    rounded.
+    rounded. This is exact for numbers that `fit_decimals`; `operators.pricing` covers the others.
     """
     magnified = f"try_multiply(try_cast({quantity} AS DECIMAL(38,23)), {10**17}.000BD)"
     amount = f"try_multiply({magnified}, try_cast({price} AS DECIMAL(38,20)))"
     return as_measure(f"try_multiply({amount}, CAST({rate} AS {RATE}) * 1E-17BD)")
 
 
+def fit_decimals(quantity: str, price: str) -> str:
+    """Whether two numbers are written so briefly that `extended_price` can lose no digit."""
+    is_brief = f"length({price}) <= 18 AND length({quantity}) + length({price}) <= 24"
+    both = f"concat({quantity}, {price})"
+    return f"({is_brief} AND NOT contains({both}, 'e') AND NOT contains({both}, 'E'))"
+
+
 def unit_price(amount: str, quantity: str) -> str:
     """Amount per unit as a double; null if either is missing or the quantity is zero."""
     return f"try_divide(double({amount}), double({quantity}))"

@@ -1,8 +1,8 @@
-"""Lazy data sets over the inputs. They apply the loads' own rules, but store nothing."""
+"""Data sets over the inputs. They apply the loads' own rules, but need no warehouse."""
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +16,15 @@ from tallystar.operators.facts import (
     keyed_net_groups,
     monthly_facts,
 )
-from tallystar.operators.frames import union_all
+from tallystar.operators.frames import materialize, union_all
 from tallystar.operators.matching import match_credits
 from tallystar.operators.members import distinct_members, fixed_members, unseen_codes
 from tallystar.operators.netting import IS_ZERO, drop_zero_nets, net_groups
 from tallystar.operators.rates import as_calendar, missing_days, parse_rates, winning_rates
 from tallystar.schemas import COUNTRY, CURRENCY, CUSTOMER, PRODUCT, SALESPERSON, Dimension
+from tallystar.session import run_together
 from tallystar.sources.inputs import Inputs
-from tallystar.sources.sales_json import accepted_months, parse_once
+from tallystar.sources.sales_json import accepted_months, read_entries
 
 
 def invoice_lines(inputs: Inputs) -> DataFrame:
@@ -90,6 +91,19 @@ def first_load_members(inputs: Inputs) -> Members:
     return members
 
 
+def first_load_keys(inputs: Inputs) -> Members:
+    """Just the keys and codes of `first_load_members`, with each master worked through once."""
+    members = first_load_members(inputs)
+
+    def key_map(dimension: Dimension) -> DataFrame:
+        return materialize(members(dimension).select(dimension.key, dimension.code))
+
+    with_masters = (CUSTOMER, PRODUCT, SALESPERSON)
+    jobs = (partial(key_map, dimension) for dimension in with_masters)
+    stored = dict(zip(with_masters, run_together(inputs.spark, *jobs)))
+    return lambda dimension: stored[dimension] if dimension in stored else members(dimension)
+
+
 def keyed_net_sales(inputs: Inputs, members: Members) -> DataFrame:
     """Net sales with the keys that their codes find among `members`."""
     documents = inputs["erp_invoice_lines"], inputs["erp_invoices"], linked_credits(inputs)
@@ -98,7 +112,7 @@ def keyed_net_sales(inputs: Inputs, members: Members) -> DataFrame:
 
 def judged_erp_facts(inputs: Inputs) -> DataFrame:
     """Every net line as a first load would see it: loadable if its `reasons` are null."""
-    members = first_load_members(inputs)
+    members = first_load_keys(inputs)
     return erp_facts(keyed_net_sales(inputs, members), members)
 
 
@@ -107,14 +121,19 @@ def loadable_erp_facts(inputs: Inputs) -> DataFrame:
     return judged_erp_facts(inputs).where("reasons IS NULL")
 
 
-def coded_facts(inputs: Inputs, entries: DataFrame) -> DataFrame:
-    """The facts of the ERP and of parsed monthly sales `entries`, before the backfill."""
-    sources = [loadable_erp_facts(inputs), monthly_facts(entries, calendar(inputs))]
-    return union_all(facts.selectExpr(*CODED_FACT) for facts in sources)
+def coded_facts(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The facts of a first load of both sources, before the backfill, and its calendar."""
+    from_erp, entries, rated_days = run_together(
+        inputs.spark,
+        lambda: loadable_erp_facts(inputs),
+        lambda: read_entries(inputs["monthly_sales_files"]),
+        lambda: materialize(calendar(inputs)),
+    )
+    sources = [from_erp, monthly_facts(entries, rated_days)]
+    all_days = rated_days.unionByName(missing_days(accepted_months(entries), rated_days))
+    return union_all(facts.selectExpr(*CODED_FACT) for facts in sources), all_days
 
 
 def facts_in_crc(inputs: Inputs) -> DataFrame:
     """The coded rows that the reporting view would show after a first load of both sources."""
-    entries, rated_days = parse_once(inputs["monthly_sales_files"]), calendar(inputs)
-    all_days = rated_days.unionByName(missing_days(accepted_months(entries), rated_days))
-    return with_final_crc(coded_facts(inputs, entries), all_days)
+    return with_final_crc(*coded_facts(inputs))

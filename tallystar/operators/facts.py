@@ -13,6 +13,7 @@ from tallystar.functions.text import all_reasons, normalized
 from tallystar.operators.documents import with_headers
 from tallystar.operators.members import by_code, key_of, look_up, with_code
 from tallystar.operators.netting import net_groups
+from tallystar.operators.pricing import long_extended_price
 from tallystar.operators.rates import with_rate
 from tallystar.schemas import (
     CRC_KEY,
@@ -147,8 +148,11 @@ def monthly_facts(entries: DataFrame, calendar: DataFrame) -> DataFrame:
     The CRC amount comes from the unrounded USD amount, and is null if the rate is missing or zero.
     """
     sold = entries.where("reason IS NULL AND entry_no > 0")
-    crc = extended_price("quantity_text", "price_text", "nullif(tc_usd_crc, 0)")
-    return with_rate(sold.selectExpr("*", f"{date_key('month')} AS id_date"), calendar).selectExpr(
+    rated = with_rate(sold.selectExpr("*", f"{date_key('month')} AS id_date"), calendar)
+    factors = "quantity_text", "price_text", "nullif(tc_usd_crc, 0)"
+    brief = rated.where("NOT is_long").withColumn("total_crc", F.expr(extended_price(*factors)))
+    long = rated.where("is_long").withColumn("total_crc", long_extended_price(*factors))
+    return brief.union(long).selectExpr(
         "file_id",
         "id_date",
         f"'{JSON_CUSTOMER['card_code']}' AS customer",
@@ -158,7 +162,7 @@ def monthly_facts(entries: DataFrame, calendar: DataFrame) -> DataFrame:
         "'USD' AS currency",
         "quantity",
         "total_usd",
-        f"{crc} AS total_crc",
+        "total_crc",
         f"'{JSON_SOURCE}' AS source_system",
         "concat(left(string(month), 8), product) AS source_doc_id",
     )

@@ -111,3 +111,10 @@ def materialize_counted(
     """`materialize`, also returning how many rows meet `condition`."""
     frame, counts = observed(frame, rows=f"count_if({condition})")
     return materialize(frame, within), counts.get["rows"]
+
+
+def distinct_by(frame: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for wide rows that seldom repeat: only the repeated ones are shuffled."""
+    repeated = materialize(frame.groupBy(key).count().where("count > 1").select(key))
+    once, again = (join_null_safe(frame, repeated, [key], how) for how in ("anti", "semi"))
+    return once.unionByName(again.dropDuplicates([key]))

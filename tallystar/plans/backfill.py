@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallystar.operators.conversion import AT_DAY_RATE, convert_pending
-from tallystar.operators.frames import observed
 from tallystar.operators.rates import with_rate
 from tallystar.plans.calendar import cleaned_batches, upsert_rates
 from tallystar.schemas import FACTS
@@ -30,19 +29,16 @@ class Backfill:
 def backfill_crc(warehouse: Warehouse) -> Backfill:
     """Convert the facts of all sources that await a rate, keeping every row, id and load time.
 
-    Only the waiting facts are read and rewritten, without a shuffle. Those that get an amount are
-    settled: a later correction of the rate does not reprice them.
+    Only the waiting facts are read, and only if one changes are they rewritten, without a shuffle.
+    Those that get an amount are settled: a later correction of the rate does not reprice them.
     """
     table, calendar = warehouse["fact_sales"], warehouse.calendar()
     folders = waiting_folders(table)
-    rows, counts = observed(
-        convert_pending(table.read(folders), calendar),
-        converted="count_if(converted)",
-        changed="count_if(changed)",
-    )
-    staged = table.stage_parts(rows.selectExpr(*FACTS, f"{FACT_PART} AS part"))
-    report = counts.get
+    rows = convert_pending(table.read(folders), calendar)
+    counts = ("count_if(converted) AS converted", "count_if(changed) AS changed")
+    report = rows.selectExpr(*counts).first().asDict()
     if report["changed"]:
+        staged = table.stage_parts(rows.selectExpr(*FACTS, f"{FACT_PART} AS part"))
         table.swap(folders, staged)
         folders = staged
     log.info("Backfilled CRC amounts: %s", report)

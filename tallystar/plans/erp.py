@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +11,12 @@ from tallystar.functions.money import as_measure
 from tallystar.ledger import datasets
 from tallystar.operators.conversion import convert_pending
 from tallystar.operators.documents import has_links
-from tallystar.operators.facts import Members, erp_facts, keyed_net_groups
+from tallystar.operators.facts import erp_facts, keyed_net_groups
 from tallystar.operators.frames import materialize_counted, observed
 from tallystar.operators.netting import IS_ZERO
 from tallystar.operators.quality import ValidationError
 from tallystar.plans.dimensions import load_masters
 from tallystar.schemas import ERP_SOURCE, FACTS, QUARANTINED_SALES, ddl
-from tallystar.session import run_together
 from tallystar.sources.inputs import Inputs
 from tallystar.warehouse import fact_table
 from tallystar.warehouse.constraints import dangling_fact_keys
@@ -38,13 +36,12 @@ def load_erp(
     strict: bool = False,
     fallback_product: bool = True,
 ) -> dict:
-    """Load the six dimensions, then replace the ERP's facts. See `load_erp_facts`."""
+    """Load the six dimensions, replace the ERP's facts and recheck keys. See `load_erp_facts`."""
     if reset:
         warehouse.reset()
     report = load_masters(warehouse, inputs)
-    return report | load_erp_facts(
-        warehouse, inputs, strict=strict, fallback_product=fallback_product
-    )
+    report |= load_erp_facts(warehouse, inputs, strict=strict, fallback_product=fallback_product)
+    return report | recheck_keys(warehouse)
 
 
 def load_erp_facts(
@@ -54,20 +51,18 @@ def load_erp_facts(
     strict: bool = False,
     fallback_product: bool = True,
     convert: bool = False,
-    members: Members | None = None,
 ) -> dict:
     """Replace the ERP's facts by its current net sales, and quarantine the rows that are unfit.
 
     One pass nets, keys, checks, counts and writes the rows; they are published only afterwards.
     With `strict`, any unfit row raises `ValidationError` instead and the stored facts stay. With
     `convert`, USD facts are priced in CRC on their way in, which spares the backfill a rewrite.
-    Codes are looked up among all stored members, unless `members` narrows them down.
     """
     report = {}
     credits = datasets.linked_credits(inputs)
     if not has_links(inputs["erp_credit_lines"]):
         credits, report["unmatched_credits"] = materialize_counted(credits, "base_entry IS NULL")
-    members = members or warehouse.members
+    members = warehouse.members
     groups = keyed_net_groups(inputs["erp_invoice_lines"], inputs["erp_invoices"], credits, members)
     rows = erp_facts(groups, members, fallback_product)
     if convert:
@@ -96,13 +91,10 @@ def load_erp_facts(
         reasons = _quarantined(warehouse, staged).groupBy("reasons").count().collect()
         raise ValidationError(f"{report['quarantined']} net rows are unfit: {dict(reasons)}")
 
+    # The list goes first, so that published facts are never beside an earlier load's rejects.
+    warehouse["quarantined_sales"].replace(_quarantined(warehouse, staged))
     loadable = [folder for folder in staged if part_of(folder) != _QUARANTINE]
     fact_table.publish_staged(facts, ERP_SOURCE, loadable, report.pop("last_id"))
-    _, report["foreign_key_misses"] = run_together(
-        warehouse.spark,
-        partial(warehouse["quarantined_sales"].replace, _quarantined(warehouse, staged)),
-        partial(_recheck_keys, warehouse, facts.read(loadable)),
-    )
     log.info("Loaded ERP facts: %s", report)
     return report
 
@@ -129,10 +121,10 @@ def _quarantined(warehouse: Warehouse, staged: Sequence[str]) -> DataFrame:
     return warehouse["fact_sales"].read(folders, unfit).select("unfit.*")
 
 
-def _recheck_keys(warehouse: Warehouse, facts: DataFrame) -> int:
-    """Count keys that point nowhere. A date outside the calendar is such a key, but no error."""
-    dangling = dangling_fact_keys(warehouse, facts)
+def recheck_keys(warehouse: Warehouse) -> dict:
+    """Count stored keys that point nowhere. A date outside the calendar is one, but no error."""
+    dangling = dangling_fact_keys(warehouse, warehouse.facts())
     misses = dict(dangling.groupBy("relation").sum("occurrences").collect())
     if misses:
-        log.warning("Loaded facts point to missing members: %s", misses)
-    return sum(misses.values())
+        log.warning("Stored facts point to missing members: %s", misses)
+    return {"foreign_key_misses": sum(misses.values())}

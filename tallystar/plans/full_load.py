@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from tallystar.plans import calendar, monthly_sales
 from tallystar.plans.backfill import backfill_crc
 from tallystar.plans.dimensions import load_masters
-from tallystar.plans.erp import load_erp_facts
+from tallystar.plans.erp import load_erp_facts, recheck_keys
 from tallystar.schemas import ERP_SOURCE, ERP_TABLES
 from tallystar.session import run_together
 from tallystar.sources.files import FileSystem, read_files
 from tallystar.sources.inputs import Inputs
 from tallystar.sources.rate_files import DEFAULT_SHEET
-from tallystar.sources.sales_json import parse_once
+from tallystar.sources.sales_json import read_entries
 from tallystar.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -129,6 +129,12 @@ class _Load:
         return monthly_sales.load_monthly_facts(self.warehouse, self._entries)
 
     def backfill(self) -> dict:
+        """Fill in CRC amounts and, now that all members and days are there, recheck the keys."""
+        recheck = partial(recheck_keys, self.warehouse)
+        converted, misses = run_together(self.warehouse.spark, self._convert, recheck)
+        return converted | misses
+
+    def _convert(self) -> dict:
         """Convert what still waits. Fresh ERP facts were converted, and counted, when loaded."""
         if self.options.skip_rates:
             return {}
@@ -153,5 +159,5 @@ class _Load:
     @cached_property
     def _entries(self) -> DataFrame:
         if path := self.options.json_path:
-            return parse_once(read_files(self.inputs.spark, path, as_text=True))
-        return parse_once(self.inputs["monthly_sales_files"])
+            return read_entries(read_files(self.inputs.spark, path, as_text=True))
+        return read_entries(self.inputs["monthly_sales_files"])

@@ -22,7 +22,12 @@ from tallystar.schemas import (
     WAREHOUSE,
 )
 from tallystar.session import run_together
-from tallystar.sources.sales_json import accepted_items, accepted_months, parse_once, rejected_files
+from tallystar.sources.sales_json import (
+    accepted_items,
+    accepted_months,
+    read_entries,
+    rejected_files,
+)
 from tallystar.warehouse.fact_table import replace_facts
 from tallystar.warehouse.star import Warehouse
 
@@ -31,7 +36,7 @@ log = logging.getLogger(__name__)
 
 def load_monthly_sales(warehouse: Warehouse, files: DataFrame) -> dict:
     """Replace the monthly source's facts by the entries of the acceptable files."""
-    entries = parse_once(files)
+    entries = read_entries(files)
     return load_monthly_members(warehouse, entries) | load_monthly_facts(warehouse, entries)
 
 

@@ -17,7 +17,7 @@ from tallystar.functions.money import total
 from tallystar.functions.text import all_reasons, normalized, trimmed
 from tallystar.ledger import datasets
 from tallystar.operators.facts import BLOCKING_RULES, with_codes
-from tallystar.operators.frames import exprs, literal_rows, materialize, observed, union_all
+from tallystar.operators.frames import exprs, literal_rows, observed, union_all
 from tallystar.operators.masters import customers_only
 from tallystar.operators.members import look_up, with_code
 from tallystar.operators.rates import BY_ARRIVAL, winning_rates, with_rate
@@ -38,7 +38,7 @@ from tallystar.schemas import (
 from tallystar.session import run_together
 from tallystar.sources import sales_json
 from tallystar.sources.inputs import Inputs
-from tallystar.sources.jdbc import Database, embedded_database
+from tallystar.sources.jdbc import Database
 from tallystar.sources.rate_files import DEFAULT_SHEET
 from tallystar.warehouse.constraints import constraint_violations
 from tallystar.warehouse.star import Warehouse
@@ -150,7 +150,7 @@ def _unconverted_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, inputs = _start(spark, data_dir)
     entries, *_ = run_together(
         spark,
-        partial(sales_json.parse_once, inputs["monthly_sales_files"]),
+        partial(sales_json.read_entries, inputs["monthly_sales_files"]),
         partial(calendar.load_rate_cells, warehouse, inputs["fx_rates"]),
         partial(erp.load_erp, warehouse, inputs),
     )
@@ -202,16 +202,11 @@ def refresh_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rate(daily, warehouse.calendar()).withColumnRenamed("tc_usd_crc", "final_rate")
 
 
-def publish_facts_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
+def publish_facts_database(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
     """Load the ERP, publish it twice, and total by month and currency what the database holds.
 
-    The second time must replace the first. Without a `database`, an embedded one is used.
+    The second time must replace the first.
     """
-    if database is None:
-        with embedded_database(spark) as trial:
-            return materialize(publish_facts_database(spark, data_dir, trial))
     warehouse, inputs = _start(spark, data_dir)
     erp.load_erp(warehouse, inputs)
     publish.publish_source(warehouse, database)
@@ -291,7 +286,7 @@ def infer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inputs = _start(spark, data_dir)
     entries, _ = run_together(
         spark,
-        partial(sales_json.parse_once, inputs["monthly_sales_files"]),
+        partial(sales_json.read_entries, inputs["monthly_sales_files"]),
         partial(dimensions.load_masters, warehouse, inputs, (PRODUCT,)),
     )
     items, known = sales_json.accepted_items(entries), warehouse.members(PRODUCT)
@@ -305,7 +300,7 @@ def infer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inputs = _start(spark, data_dir)
     entries, _ = run_together(
         spark,
-        partial(sales_json.parse_once, inputs["monthly_sales_files"]),
+        partial(sales_json.read_entries, inputs["monthly_sales_files"]),
         partial(calendar.load_rate_cells, warehouse, inputs["fx_rates"]),
     )
     headers = inputs["erp_invoices"].unionByName(inputs["erp_credit_notes"])

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def scan_sales_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales entry at its place in its file; also empty months and unreadable files."""
     files = Inputs(spark, data_dir)["monthly_sales_files"]
-    entries = sales_json.read_entries(files, check_sizes=False)
+    entries = sales_json.scan_entries(files)
     return entries.where(f"IF(reason IS NULL, block_no > 0, {sales_json.IS_FIRST_ROW})").selectExpr(
         "file_id",
         "IF(reason IS NULL, block_no, 0) AS block_no",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallystar.functions.dates import parse_day, serial_day
 from tallystar.functions.money import parse_rate
 from tallystar.functions.text import first_reason, header_name
-from tallystar.operators.frames import conform
+from tallystar.operators.frames import conform, distinct_by
 from tallystar.schemas import INPUT_TABLES, RATE, ddl
 from tallystar.sources.workbooks import SHEET, read_sheets
 
@@ -90,12 +90,12 @@ def _typed_rows(sheets: DataFrame) -> DataFrame:
 
 def read_csv_rates(files: DataFrame) -> DataFrame:
     """The dated rows of the distinct CSV files, and one row with a `reason` per refused file."""
-    return _typed_rows(_csv_rows(files.where(IS_CSV).dropDuplicates(["file_id"])))
+    return _typed_rows(_csv_rows(distinct_by(files.where(IS_CSV), "file_id")))
 
 
 def read_workbook_rates(files: DataFrame, sheet: str | None = None) -> DataFrame:
     """As `read_csv_rates`, for all other files, from the named sheet or else the first."""
-    workbooks = files.where(f"NOT {IS_CSV}").dropDuplicates(["file_id"])
+    workbooks = distinct_by(files.where(f"NOT {IS_CSV}"), "file_id")
     return _typed_rows(_workbook_rows(workbooks, sheet))
 
 

@@ -10,11 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.functions.dates import first_of_month
-from tallystar.functions.money import as_measure, extended_price, number_text, whole_number
+from tallystar.functions.money import (
+    as_measure,
+    extended_price,
+    fit_decimals,
+    number_text,
+    whole_number,
+)
 from tallystar.functions.text import first_reason, normalized, trimmed
-from tallystar.operators.frames import materialize
+from tallystar.operators.frames import distinct_by, materialize, materialize_counted
+from tallystar.operators.pricing import long_extended_price
 from tallystar.schemas import PRODUCT
 
 # Among the rows of `read_entries`, this holds for exactly one per file.
@@ -28,101 +36,134 @@ _STRICT_JSON = (
 )
 
 # Spark reads a bare JSON number through a double. Quoting it first keeps every digit.
-_BARE_MEASURE = r'("(?:cantidad|precio)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_BARE_NUMBER = r'("(?:item|cantidad|precio)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 # Spark would read an object, an array or a boolean as text. Under another name it is missing.
 _STRUCTURED_ITEM = r'"item"(?=\s*:\s*[\[{tf])'
 
+_IN_BLOCK, _IS_ENTRY = "row.read.block_no > 0", "row.read.entry_no > 0"
 _SHAPE_RULES = {
     "not_a_json_array_of_months": "malformed",
-    "missing_or_impossible_month": "block_no > 0 AND month IS NULL",
-    "missing_sales_list": "block_no > 0 AND NOT has_sales_list",
-    "missing_item": "entry_no > 0 AND product IS NULL",
-    "missing_or_unparseable_quantity": "entry_no > 0 AND quantity_text IS NULL",
-    "missing_or_unparseable_price": "entry_no > 0 AND price_text IS NULL",
+    "missing_or_impossible_month": f"{_IN_BLOCK} AND row.read.month IS NULL",
+    "missing_sales_list": f"{_IN_BLOCK} AND NOT row.read.has_sales_list",
+    "missing_item": f"{_IS_ENTRY} AND row.read.product IS NULL",
+    "missing_or_unparseable_quantity": f"{_IS_ENTRY} AND row.read.quantity_text IS NULL",
+    "missing_or_unparseable_price": f"{_IS_ENTRY} AND row.read.price_text IS NULL",
 }
 _SIZE_RULES = {
-    "item_too_long": f"length({trimmed('item')}) > {PRODUCT.limits['item_code']}",
-    "quantity_range": "entry_no > 0 AND quantity IS NULL",
-    "amount_range": "entry_no > 0 AND total_usd IS NULL",
+    "item_too_long": f"length({trimmed('row.read.item')}) > {PRODUCT.limits['item_code']}",
+    "quantity_range": f"{_IS_ENTRY} AND row.quantity IS NULL",
+    "amount_range": f"{_IS_ENTRY} AND row.total_usd IS NULL AND NOT row.is_long",
 }
 
 
-def read_entries(files: DataFrame, check_sizes: bool = True) -> DataFrame:
+def read_entries(files: DataFrame) -> DataFrame:
+    """`scan_entries`, priced and kept in scratch space.
+
+    Values that the warehouse could not store are faults too. An entry `is_long` if its numbers need
+    `long_extended_price`. If none does, that column is a constant, and later plans stay in the JVM.
+    """
+    entries, long = materialize_counted(_flatten(files, _SHAPE_RULES | _SIZE_RULES), "is_long")
+    if long:
+        repriced = materialize(_price_long_entries(entries.where("has_long")))
+        entries = entries.where("NOT has_long").unionByName(repriced)
+    else:
+        entries = entries.withColumn("is_long", F.lit(False))
+    return entries.drop("fault", "has_long")
+
+
+def scan_entries(files: DataFrame) -> DataFrame:
     """Flatten distinct files to one row per sales entry.
 
     `block_no` and `entry_no` count from 1. A month without sales is a row with `entry_no` 0, and
     a file without months one with `block_no` 0. `reason` is null on all rows of a good file, and
-    the file's first fault on all rows of a bad one. With `check_sizes`, values that the warehouse
-    could not store are faults too.
+    the file's first fault on all rows of a bad one.
     """
-    entries = (
-        _parse(files.dropDuplicates(["file_id"]))
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "blocks IS NULL AS malformed",
-            "posexplode_outer(blocks) AS (block_index, block)",
-        )
+    return _flatten(files, _SHAPE_RULES).drop("total_usd", "is_long", "fault", "has_long")
+
+
+def _flatten(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Work out each file's rows, and its first fault, while they are one array: no shuffle."""
+    numbered_blocks = f"""
+        transform({_or_one_null("blocks")}, (block, place) -> struct(
+            IF(size(blocks) > 0, place + 1, 0) AS block_no,
+            {whole_number("block.anio")} AS year_no,
+            {whole_number("block.mes")} AS month_no,
+            block.ventas AS sales))"""
+    numbered_entries = f"""
+        flatten(transform({numbered_blocks}, block ->
+            transform({_or_one_null("block.sales")}, (entry, place) -> struct(
+                block.block_no AS block_no,
+                IF(size(block.sales) > 0, place + 1, 0) AS entry_no,
+                {first_of_month("block.year_no", "block.month_no")} AS month,
+                block.sales IS NOT NULL AS has_sales_list,
+                entry.item AS item,
+                {normalized("entry.item")} AS product,
+                {number_text("entry.cantidad")} AS quantity_text,
+                {number_text("entry.precio")} AS price_text))))"""
+    numbers = "read.quantity_text", "read.price_text"
+    priced_entries = f"""
+        transform({numbered_entries}, read -> struct(
+            read AS read,
+            {as_measure("read.quantity_text")} AS quantity,
+            {extended_price(*numbers)} AS total_usd,
+            {fit_decimals(*numbers)} IS FALSE
+                AND {as_measure("read.quantity_text")} IS NOT NULL AS is_long))"""
+    return (
+        _parse(distinct_by(files, "file_id"))
+        .selectExpr("* EXCEPT (blocks)", "blocks IS NULL AS malformed", f"{priced_entries} AS rows")
+        .selectExpr("*", f"transform(rows, row -> {first_reason(rules)}) AS faults")
         .selectExpr(
             "*",
-            f"{whole_number('block.anio')} AS year_no",
-            f"{whole_number('block.mes')} AS month_no",
-            "block.ventas IS NOT NULL AS has_sales_list",
+            "get(array_compact(faults), 0) AS reason",
+            "exists(rows, row -> row.is_long) AS has_long",
         )
-        .selectExpr("* EXCEPT (block)", "posexplode_outer(block.ventas) AS (entry_index, entry)")
         .selectExpr(
             "file_id",
             "file_name",
-            "malformed",
-            "has_sales_list",
-            "coalesce(block_index + 1, 0) AS block_no",
-            "coalesce(entry_index + 1, 0) AS entry_no",
-            f"{first_of_month('year_no', 'month_no')} AS month",
-            "entry.item AS item",
-            f"{normalized('entry.item')} AS product",
-            f"{number_text('entry.cantidad')} AS quantity_text",
-            f"{number_text('entry.precio')} AS price_text",
-        )
-        .selectExpr(
-            "*",
-            f"{as_measure('quantity_text')} AS quantity",
-            f"{extended_price('quantity_text', 'price_text')} AS total_usd",
+            "reason",
+            "has_long",
+            "inline_outer(arrays_zip(rows, faults)) AS (row, fault)",
         )
+        .select("file_id", "file_name", "row.read.*", "row.*", "reason", "fault", "has_long")
+        .drop("read", "has_sales_list")
     )
-    return _judge_files(entries, _SHAPE_RULES | (_SIZE_RULES if check_sizes else {}))
+
+
+def _or_one_null(array: str) -> str:
+    return f"IF(size({array}) > 0, {array}, array(get({array}, 0)))"
 
 
 def _parse(files: DataFrame) -> DataFrame:
     """Each file's `blocks`; null unless the content is exactly one array of the declared shape.
 
     Left to itself, Spark accepts a bare object and ignores whatever follows the first value. So
-    the content is parsed inside a wrapper, where both are errors.
+    the content is parsed as the middle one of three documents. The outer two hold its own hash,
+    which it cannot forge, so it can neither close the list nor begin another.
     """
-    text = f"""regexp_replace(content, r'{_BARE_MEASURE}', '$1"$2"')"""
+    text = f"""regexp_replace(content, r'{_BARE_NUMBER}', '$1"$2"')"""
     text = f"""regexp_replace({text}, r'{_STRUCTURED_ITEM}', '"structured_item"')"""
-    wrapped = f"""concat('{{"documents": [', {text}, ']}}')"""
-    schema = f"documents ARRAY<ARRAY<{_BLOCK}>>, bad STRING"
-    return files.selectExpr(
-        "file_id", "file_name", f"inline(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})))"
-    ).selectExpr("*", "IF(bad IS NULL AND size(documents) = 1, documents[0], NULL) AS blocks")
+    guard = """'[{"anio": "', seal, '"}]'"""
+    wrapped = f"""concat('{{"documents": [', {guard}, ',', {text}, ',', {guard}, ']}}')"""
+    parsed = f"from_json({wrapped}, 'documents ARRAY<ARRAY<{_BLOCK}>>, bad STRING', {_STRICT_JSON})"
+    sealed = (f"get(get(documents, {place}), 0).anio = seal" for place in (0, 2))
+    is_whole = " AND ".join(["bad IS NULL", "size(documents) = 3", *sealed])
+    return (
+        files.selectExpr("file_id", "file_name", "content", "sha2(content, 256) AS seal")
+        .selectExpr("file_id", "file_name", "seal", f"inline(array({parsed}))")
+        .selectExpr("file_id", "file_name", f"IF({is_whole}, get(documents, 1), NULL) AS blocks")
+    )
 
 
-def _judge_files(entries: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Spread each file's first fault over its rows, which are still together: no shuffle."""
+def _price_long_entries(entries: DataFrame) -> DataFrame:
+    """Price whole files again, and let an amount that proves too large be their first fault."""
+    fault = "coalesce(fault, IF(is_long AND total_usd IS NULL, 'amount_range', NULL))"
     whole_file = (
         "PARTITION BY file_id ORDER BY block_no, entry_no"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     )
-    return entries.selectExpr(
-        "* EXCEPT (malformed, has_sales_list)",
-        f"first({first_reason(rules)}, true) OVER ({whole_file}) AS reason",
-    )
-
-
-def parse_once(files: DataFrame) -> DataFrame:
-    """`read_entries`, kept in scratch space for jobs that use the entries several times."""
-    return materialize(read_entries(files).drop("item"))
+    priced = entries.withColumn("total_usd", long_extended_price("quantity_text", "price_text"))
+    return priced.withColumn("reason", F.expr(f"first({fault}, true) OVER ({whole_file})"))
 
 
 def rejected_files(entries: DataFrame) -> DataFrame:

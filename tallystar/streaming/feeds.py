@@ -12,7 +12,7 @@ from tallystar.operators.members import rejected_rows
 from tallystar.operators.rates import parse_rates, winning_rates
 from tallystar.plans.dimensions import insert_new_members
 from tallystar.schemas import CALENDAR, CUSTOMER, MEASURE, REJECTED_FILES, Dimension
-from tallystar.sources.sales_json import IS_FIRST_ROW, parse_once
+from tallystar.sources.sales_json import IS_FIRST_ROW, read_entries
 from tallystar.streaming.sink import is_new, writer
 from tallystar.warehouse.table import Table
 
@@ -81,7 +81,7 @@ def monthly_sales(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.dropDuplicates(["file_id"]).join(received.read(), "file_id", "left_anti")
-        entries = parse_once(unseen)
+        entries = read_entries(unseen)
         if is_new(facts, batch_id):
             facts.append(monthly_facts(entries, calendar), batch_id=batch_id)
         received.append(entries.where(IS_FIRST_ROW), batch_id=batch_id)

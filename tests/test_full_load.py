@@ -4,8 +4,10 @@ import shutil
 
 import pytest
 
+from tallystar.audits.loads import reconcile
 from tallystar.cli import main
 from tallystar.operators.quality import ValidationError
+from tallystar.plans.backfill import backfill_crc
 from tallystar.plans.erp import load_erp_facts
 from tallystar.plans.full_load import LoadOptions, load_warehouse
 from tallystar.schemas import (
@@ -216,6 +218,61 @@ def test_reset_leaves_only_the_seeds_and_touches_no_other_table(spark, loaded):
     assert spark.table(f"{loaded.database}.unrelated").count() == 1
 
 
+def test_every_member_is_listed_whatever_its_key(spark, warehouse):
+    members = spark.range(9, 12).selectExpr("id AS id_country", "string(id) AS iso2", "'n' AS name")
+    warehouse["dim_country"].append(members)
+    assert rows_of(contents(warehouse).where("row_count > 0")) == [
+        ("dim_country", 3, "9:9:n|10:10:n|11:11:n")
+    ]
+
+
+def test_reconciling_shows_lost_and_doubled_facts(loaded, inputs):
+    def differences() -> dict:
+        return dict(rows_of(reconcile(inputs, loaded), "currency", "difference"))
+
+    assert differences() == {"CRC": 0, "EUR": 0, "USD": 0}
+    facts = loaded.facts().where(f"source_system = '{ERP_SOURCE}'")
+    damaged = facts.where("source_doc_id != '1002'").union(facts.where("source_doc_id = '1001'"))
+    fact_table.replace_facts(loaded, ERP_SOURCE, damaged)
+    assert differences() == {"CRC": 10000, "EUR": 0, "USD": -60}
+
+
+def test_reported_misses_count_the_days_that_monthly_sales_add(spark, warehouse):
+    first, *others = TABLES["erp_invoices"]
+    tables = TABLES | {"erp_invoices": [first | {"doc_date": "2024-03-01"}, *others]}
+    report = load_warehouse(warehouse, inputs_from(spark, tables))
+    checked = constraint_violations(warehouse).where("rule LIKE 'fact_sales.known%'")
+    assert report["foreign_key_misses"] == sum(row.violations for row in checked.collect()) == 1
+
+
+def test_a_crash_after_publishing_leaves_this_loads_quarantine_list(loaded, inputs, monkeypatch):
+    publish = fact_table.publish_staged
+
+    def publish_and_crash(*arguments):
+        publish(*arguments)
+        raise ConnectionError("made up for the test")
+
+    monkeypatch.setattr(fact_table, "publish_staged", publish_and_crash)
+    mended = inputs.replace(erp_invoices=inputs["erp_invoices"].where("doc_date IS NOT NULL"))
+    assert not loaded["quarantined_sales"].read().isEmpty()
+    with pytest.raises(ConnectionError):
+        load_erp_facts(loaded, mended)
+    assert loaded["quarantined_sales"].read().isEmpty()
+
+
+def test_a_backfill_with_nothing_to_convert_writes_nothing(loaded, tmp_path):
+    files = set(tmp_path.rglob("*"))
+    assert fact_table.waiting_folders(loaded["fact_sales"]) and backfill_crc(loaded).changed == 0
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_reading_inputs_leaves_the_results_of_the_callers_queries_alone(spark):
+    session = spark.newSession()
+    before = session.sql("SELECT upper('\ua7c1')").first()
+    Inputs(session)
+    assert session.sql("SELECT upper('\ua7c1')").first() == before
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     spark.sql(f"CREATE DATABASE {warehouse.database}")
     spark.range(1).write.saveAsTable(f"{warehouse.database}.fact_sales")

@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallystar.cli import available_queries
 from tallystar.operators.frames import materialize
@@ -15,8 +16,16 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
-def plan_of(spark, sample_data, capsys):
-    def explain(name: str, mode: str = "simple") -> str:
+def plan_of(spark, sample_data, capsys, monkeypatch):
+    def explain(name: str, mode: str = "simple", with_stored_steps: bool = False) -> str:
+        write = DataFrameWriter.parquet
+
+        def explain_and_write(writer, path):
+            writer._df.explain(mode)
+            write(writer, path)
+
+        if with_stored_steps:
+            monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
         available_queries()[name](spark, str(sample_data / "sf0.001")).explain(mode)
         return capsys.readouterr().out
 
@@ -56,8 +65,15 @@ def test_only_the_calendar_is_broadcast_unchecked(plan_of):
     assert set(joins) == {"id_date"}
 
 
+@pytest.mark.parametrize("name", ["monthly_net_sales_crc", "fact_erp_sales", "check_foreign_keys"])
+def test_each_master_is_scanned_once(plan_of, name):
+    plans = plan_of(name, "formatted", with_stored_steps=True)
+    masters = ("erp_partners", "erp_products", "erp_salespeople")
+    assert [plans.count(f"/{master}.parquet") for master in masters] == [1, 1, 1]
+
+
 def test_filters_reach_the_scan_and_hot_codes_are_thinned_before_the_shuffle(plan_of):
-    plan = plan_of("fact_erp_sales", "formatted")
+    plan = plan_of("fact_erp_sales", "formatted", with_stored_steps=True)
     assert "EqualTo(card_type,C)" in plan
     assert "row_number(), 1, Partial" in plan
 

@@ -4,11 +4,13 @@ import pytest
 
 from tallystar.cli import available_queries
 from tallystar.duckdb_sql import SQL_FILES, statement
+from tallystar.sources.jdbc import embedded_database
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 from tests.messy_tables import messy_tables
 
 QUERIES = {name: query for name, query in available_queries().items() if name in SQL_FILES}
+PUBLISH = QUERIES.pop("publish_facts_database")
 
 # Between them, these run every stage of a load and each of the ledger's rules.
 CORE = ["load_warehouse", "monthly_net_sales_crc", "unmatched_credits", "scan_sales_json"]
@@ -24,6 +26,12 @@ def test_on_messy_tables(spark, messy_folder, name):
     assert_matches_sql(QUERIES[name](spark, messy_folder), messy_folder, statement(name))
 
 
+def test_published_totals_on_messy_tables(spark, messy_folder):
+    with embedded_database(spark) as database:
+        totals = PUBLISH(spark, messy_folder, database)
+        assert_matches_sql(totals, messy_folder, statement("publish_facts_database"))
+
+
 @pytest.mark.parametrize("name", CORE)
 def test_on_sample_tables(spark, sample_data, name):
     folder = str(sample_data / "sf0.001")

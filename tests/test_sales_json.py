@@ -4,6 +4,8 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from tallystar.operators.facts import monthly_facts
+from tallystar.schemas import RATE
 from tallystar.sources.sales_json import accepted_months, read_entries, rejected_files
 from tests.builders import delivered, frame, month_block, rows_of
 
@@ -26,6 +28,10 @@ def test_a_single_fault_refuses_the_whole_file(spark):
             json.dumps([GOOD]) + "}",
             json.dumps([GOOD]) + ', "more": []',
             json.dumps([GOOD]) * 2,
+            json.dumps([GOOD]) + "]}",
+            json.dumps([GOOD]) + '], "x": [1',
+            json.dumps([GOOD]) + "]} garbage" + json.dumps([GOOD]),
+            json.dumps([GOOD]) + '], "documents": [[], ' + json.dumps([GOOD]),
             json.dumps([GOOD]).replace('"', "'"),
             json.dumps([GOOD]).replace("10", "NaN"),
             json.dumps([GOOD]).replace("10", "010"),
@@ -52,7 +58,11 @@ def test_a_single_fault_refuses_the_whole_file(spark):
         "missing_or_unparseable_price": [[month_block(2024, 1, ("P1", 1, "Infinity"))]],
         "item_too_long": [[GOOD, month_block(2024, 1, ("x" * 51, 1, 1))]],
         "quantity_range": [[month_block(2024, 1, ("P1", -(10**15), 0))]],
-        "amount_range": [[month_block(2024, 1, ("P1", 10**8, 10**7))]],
+        "amount_range": [
+            [month_block(2024, 1, ("P1", 10**8, 10**7))],
+            [month_block(2024, 1, ("P1", 1, "1e15"), (None, 1, 1))],
+            [month_block(2024, 1, ("P1", 1, "1e99999999999999999999"))],
+        ],
     }
     files = {f"{reason} {n}": text for reason in faults for n, text in enumerate(faults[reason])}
     entries = entries_of(spark, files, copies=2)
@@ -87,3 +97,27 @@ def test_bare_numbers_keep_more_digits_than_a_double_has(spark):
     assert rows_of(entries, "quantity", "total_usd") == [
         (Decimal("123456789012345.678901"), Decimal("123456789012345.680136"))
     ]
+
+
+def test_amounts_are_exact_however_many_digits_the_numbers_have(spark):
+    # Quantity and price, then the amount in USD and at a rate of 2.
+    cases = [
+        ("0.000001", "1e18", "1000000000000", "2000000000000"),
+        ("0", "1e19", "0", "0"),
+        ("1", "0.000000499999999999999999", "0", "0.000001"),
+        ("-1", "0.00000024" + "9" * 60, "0", "0"),
+        ("-1", "25E-8", "0", "-0.000001"),
+        ("-1", "0.00000025", "0", "-0.000001"),
+        ("1", "999999999999999.9999994", "999999999999999.999999", None),
+    ]
+    sales = [(n, quantity, price) for n, (quantity, price, _, _) in enumerate(cases)]
+    entries = entries_of(spark, {"a": [month_block(2024, 1, *sales)]})
+    calendar = frame(spark, {"id_date": "int", "tc_usd_crc": RATE}, [(20240101, 2)])
+    assert rows_of(monthly_facts(entries, calendar), "product", "total_usd", "total_crc") == [
+        (str(n), Decimal(usd), crc and Decimal(crc)) for n, (_, _, usd, crc) in enumerate(cases)
+    ]
+
+
+def test_a_bare_numeric_item_keeps_its_spelling(spark):
+    content = json.dumps([GOOD]).replace('"P1"', "1.50")
+    assert rows_of(entries_of(spark, {"a": content}), "item", "reason") == [("1.50", None)]
