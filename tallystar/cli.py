@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, check a stored one, or run a query on input tables."""
+"""The command line: load, check or publish a warehouse, or run a query on input tables."""
 
 from __future__ import annotations
 
@@ -9,16 +9,22 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.plans.full_load import STAGES, LoadOptions, load_warehouse
+from tallystar.plans.publish import publish_warehouse
+from tallystar.schemas import ERP_TABLES
 from tallystar.session import build_session
+from tallystar.sources.erp_database import extract_erp, extract_native_erp
 from tallystar.sources.inputs import Inputs
+from tallystar.sources.jdbc import Database
 from tallystar.warehouse.constraints import constraint_violations
 from tallystar.warehouse.star import Warehouse
 
 _QUERY_PACKAGES = ("plans", "sources", "ledger", "audits", "reports", "streaming", "predictions")
+_ERP_LAYOUTS = {"native": extract_native_erp, "tables": extract_erp}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -32,20 +38,45 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _database(settings_file: str) -> Database:
+    """Settings come from a file, which keeps passwords out of the list of processes."""
+    options = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+    url, connections = options.pop("url"), options.pop("connections", Database.connections)
+    return Database(url, {name: str(value) for name, value in options.items()}, connections)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     chosen = {option.name: getattr(arguments, option.name) for option in fields(LoadOptions)}
     warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
-    report = load_warehouse(warehouse, Inputs(spark, arguments.inputs), LoadOptions(**chosen))
+    inputs = Inputs(spark, arguments.inputs)
+    if arguments.erp and not arguments.skip_erp:
+        extract = _ERP_LAYOUTS[arguments.erp_layout](spark, arguments.erp)
+        inputs = inputs.replace(**{name: extract[name] for name in ERP_TABLES})
+    report = load_warehouse(warehouse, inputs, LoadOptions(**chosen))
+    if arguments.target and arguments.stop_after == STAGES[-1]:
+        report["published"] = publish_warehouse(warehouse, arguments.target)
     print(json.dumps(report, indent=2))
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if not warehouse["fact_sales"].note("version"):
+        raise FileNotFoundError(f"No facts were ever loaded into {warehouse.path}")
+    print(json.dumps(publish_warehouse(warehouse, arguments.target), indent=2))
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     violations = constraint_violations(Warehouse(spark, arguments.warehouse))
     print(json.dumps(dict(sorted(violations.collect())), indent=2))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = available_queries()[arguments.name](spark, arguments.inputs)
+    query, settings = available_queries()[arguments.name], {}
+    if "database" in inspect.signature(query).parameters:
+        if not arguments.target:
+            raise SystemExit(f"{arguments.name} needs --target")
+        settings["database"] = arguments.target
+    result = query(spark, arguments.inputs, **settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -74,6 +105,21 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rate-path", help="CSV or workbook rate files, instead of the input table")
     load.add_argument("--sheet", default=LoadOptions.sheet, help="sheet of the rate workbooks")
     load.add_argument("--stop-after", choices=STAGES, default=LoadOptions.stop_after)
+    jdbc = {"type": _database, "metavar": "FILE"}
+    settings = "JSON file with the JDBC url and options of"
+    load.add_argument("--erp", help=f"{settings} the ERP, instead of its input tables", **jdbc)
+    load.add_argument(
+        "--erp-layout",
+        choices=_ERP_LAYOUTS,
+        default="native",
+        help="whether that database has the ERP's own tables, or ones like the input tables",
+    )
+    load.add_argument("--target", help=f"{settings} a database to publish the load to", **jdbc)
+
+    publish = commands.add_parser("publish", help="copy a warehouse to a relational database")
+    publish.set_defaults(run=_publish)
+    publish.add_argument("warehouse", help="folder of the warehouse")
+    publish.add_argument("--target", required=True, help=f"{settings} the database", **jdbc)
 
     check = commands.add_parser("check", help="count a warehouse's constraint violations")
     check.set_defaults(run=_check)
@@ -84,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("--inputs", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    query.add_argument("--target", help=f"{settings} the database, if the query needs one", **jdbc)
     return parser
 
 

@@ -1,13 +1,18 @@
+import json
+from decimal import Decimal
+
 import pytest
 
+from tallystar.cli import main
 from tallystar.operators.quality import control_totals
+from tallystar.plans.calendar import load_rate_cells
 from tallystar.plans.full_load import LoadOptions, load_warehouse
 from tallystar.plans.publish import publish_source, read_published
-from tallystar.schemas import ERP_TABLES, JSON_SOURCE
+from tallystar.schemas import ERP_TABLES, JSON_SOURCE, MEASURE, STAR_TABLES
 from tallystar.sources.erp_database import NATIVE_LAYOUT, extract_erp, extract_native_erp
-from tallystar.sources.jdbc import Database, DatabaseError, embedded_database
+from tallystar.sources.jdbc import BrokenConstraint, Database, DatabaseError, embedded_database
 from tallystar.warehouse.star import Warehouse
-from tests.builders import frame, inputs_from, rows_of
+from tests.builders import frame, inputs_from, rows_of, write_tables
 from tests.messy_tables import messy_tables
 from tests.small_company import ERP_FACTS, TABLES, stored_facts
 
@@ -68,6 +73,7 @@ def test_publishing_again_replaces_only_that_source(spark, loaded, database):
     assert {metric: count for metric, count in again.items() if count} == {
         "cleared": 5,
         "loaded": 5,
+        "unenforced": ["fact_sales_known_id_date"],
     }
     for table in ("fact_sales", "dim_customers"):
         assert rows_of(read_published(spark, database, table)) == rows_of(loaded[table].read())
@@ -94,3 +100,47 @@ def test_a_database_with_other_members_under_the_same_keys_is_refused(loaded, da
     database.append(loaded["dim_products"].read().replace("P1", "OTHER"), "dim_products")
     with pytest.raises(DatabaseError, match="dim_products"):
         publish_source(loaded, database)
+
+
+def test_a_text_key_is_read_in_ranges_that_lose_no_row(spark, database):
+    codes = [None, "", "it's", "ñ", *(f"{letter}{n}" for letter in "ab C" for n in range(30))]
+    costs = frame(spark, "erp_product_costs", [(code, "W1", 1) for code in codes])
+    database.append(costs, "costs")
+    read = database.read(spark, "costs", ERP_TABLES["erp_product_costs"])
+    assert rows_of(read) == rows_of(costs)
+    assert read.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
+def test_the_command_line_loads_from_one_database_into_another(
+    spark, database, warehouse, tmp_path, capsys
+):
+    inputs = inputs_from(spark, TABLES)
+    for name in ERP_TABLES:
+        database.append(inputs[name], name)
+    files = write_tables(tmp_path, {name: TABLES[name] for name in TABLES.keys() - ERP_TABLES})
+    with embedded_database(spark) as target:
+        for name, side in {"erp": database, "target": target}.items():
+            (tmp_path / name).write_text(json.dumps({"url": side.url, **side.options}))
+        erp = ["--erp", str(tmp_path / "erp"), "--erp-layout", "tables"]
+        publish_to = ["--target", str(tmp_path / "target")]
+        main(["load", warehouse.path, "--inputs", files, *erp, *publish_to])
+        report = json.loads(capsys.readouterr().out)["published"]
+        assert (report["loaded"], report["unenforced"]) == (9, ["fact_sales_known_id_date"])
+
+        late_rates = [(2, 1, "2023-12-31", "500.123456"), (2, 2, "2024-03-01", "0.5")]
+        load_rate_cells(warehouse, frame(spark, "fx_rates", late_rates))
+        main(["publish", warehouse.path, *publish_to])
+        assert json.loads(capsys.readouterr().out)["unenforced"] == []
+        for table in STAR_TABLES:
+            assert rows_of(read_published(spark, target, table)) == rows_of(warehouse[table].read())
+
+        in_view = {"id": "bigint", "total_crc_final": MEASURE}
+        view = target.read(spark, "fact_sales_crc", in_view)
+        assert rows_of(view) == rows_of(warehouse.view(), *in_view)
+        target.execute(spark, 'UPDATE fact_sales SET "total_usd" = -0.000001')
+        assert (Decimal("-0.000001"),) in rows_of(view, "total_crc_final")
+        for change in ('fact_sales SET "id_product" = 99', "dim_products SET \"name\" = 'x'"):
+            with pytest.raises(BrokenConstraint):
+                target.execute(spark, f"UPDATE {change}")
+        with pytest.raises(DatabaseError, match="dim_currency"):
+            target.execute(spark, "UPDATE dim_currency SET \"code\" = 'far too long'")
