@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tallystar.cli import available_queries
 from tallystar.session import build_session
 from tallystar.warehouse.star import Warehouse
+from tests.builders import Tables, rows_of, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +44,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that gives the sorted rows, or some expressions, of a query on small tables."""
+
+    def rows(name: str, tables: Tables, *columns: str) -> list[tuple]:
+        return rows_of(available_queries()[name](spark, write_tables(tmp_path, tables)), *columns)
+
+    return rows
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a session setting until the test ends."""
