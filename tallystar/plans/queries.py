@@ -23,6 +23,7 @@ from tallystar.operators.members import look_up, with_code
 from tallystar.operators.rates import BY_ARRIVAL, winning_rates, with_rate
 from tallystar.plans import backfill, calendar, dimensions, erp, full_load, monthly_sales, publish
 from tallystar.plans.full_load import LoadOptions
+from tallystar.plans.history import VERSIONS, load_history
 from tallystar.schemas import (
     CALENDAR,
     COUNTRY,
@@ -281,6 +282,13 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each customer and product, with the extracts that bound it."""
+    history = Table.scratch(spark, "history", VERSIONS)
+    load_history(history, Inputs(spark, data_dir))
+    return history.read()
+
+
 def infer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add and return placeholders for the items that monthly sales know and the master does not."""
     warehouse, inputs = _start(spark, data_dir)

@@ -158,3 +158,42 @@ def stock_cover(net: DataFrame, master: DataFrame, invoices: DataFrame) -> DataF
             "*", f"IF(status = 'covered', {ratio('90 * on_hand', 'sold_90d')}, NULL) AS cover_days"
         )
     )
+
+
+def variance_bridge(net: DataFrame) -> DataFrame:
+    """Split each product's yearly change in CRC sales into volume, price and exchange rate.
+
+    A year is `comparable` if it and the one before both have positive units and amounts. Otherwise,
+    as for a new or discontinued product, the whole change is `other_effect`.
+    """
+    key = ["product", "currency", "year"]
+    sums = exprs(*(f"{total(name)} AS {name}" for name in ("quantity", "amount", "amount_crc")))
+    dated = net.dropna(subset=["product", "amount_crc"]).withColumn("year", F.year("doc_date"))
+    yearly = materialize(dated.groupBy(*key).agg(*sums))
+    first, last = (yearly.select(bound("year")).scalar() for bound in (F.min, F.max))
+    year_before = yearly.withColumn("year", F.col("year") + 1)
+
+    def rise(name: str) -> str:
+        return f"double(now.{name} - old.{name}) / double(old.{name})"
+
+    measures = (f"{side}.{name} > 0" for side in ("now", "old") for name in ("quantity", "amount"))
+    comparable = f"({' AND '.join(measures)}) IS TRUE"
+    old_rate = "double(old.amount_crc) / double(old.amount)"
+    effects = {
+        "volume_effect": f"old.amount_crc * ({rise('quantity')})",
+        "price_effect": f"old.amount_crc * ({rise('amount')} - {rise('quantity')})",
+        "rate_effect": f"now.amount_crc - now.amount * ({old_rate})",
+    }
+    return (
+        yearly.alias("now")
+        .join(year_before.alias("old"), key, "full")
+        .where((F.col("year") > first) & (F.col("year") <= last))
+        .selectExpr(
+            *key,
+            "coalesce(old.amount_crc, 0) AS previous_crc",
+            "coalesce(now.amount_crc, 0) AS sales_crc",
+            f"{comparable} AS comparable",
+            *(f"IF({comparable}, {effect}, 0) AS {name}" for name, effect in effects.items()),
+        )
+        .selectExpr("*", "double(IF(comparable, 0, sales_crc - previous_crc)) AS other_effect")
+    )

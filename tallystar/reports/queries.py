@@ -66,6 +66,11 @@ def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.growth(datasets.net_sales_crc(Inputs(spark, data_dir)))
 
 
+def sales_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly change in CRC sales, explained by volume, price and exchange rate."""
+    return products.variance_bridge(datasets.net_sales_crc(Inputs(spark, data_dir)))
+
+
 def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated yearly gross margin per product."""
     inputs = Inputs(spark, data_dir)

@@ -182,3 +182,13 @@ def test_people_who_manage_each_other_have_the_same_team(run):
         (4, 1, 10000, 10000),
         (5, 1, 0, 0),
     ]
+
+
+def test_the_bridge_parts_volume_price_and_rate(run):
+    cells = [(1, 1, "2024-05-01", "500"), (1, 2, "2025-05-01", "520")]
+    sales = [line(1, "2024-05-01", 10, 100), line(2, "2025-05-01", 15, 200)]
+    sales.append(in_crc(3, "2024-05-01", 1, 7, item_code="P2"))
+    assert run("sales_variance_bridge", documents(sales) | {"fx_rates": cells}) == [
+        ("P1", "USD", 2025, 50000, 104000, True, 25000, 25000, 4000, 0),
+        ("P2", "CRC", 2025, 7, 0, False, 0, 0, 0, -7),
+    ]
