@@ -8,6 +8,7 @@ quantile of the strengths of all documents.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -16,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.arrays import offsets_of
 from tallystar.llm.documents import doc_id, text_bytes
 from tallystar.llm.quality_features import FEATURES, features
-from tallystar.operators.frames import materialize
+from tallystar.operators.frames import exprs, materialize
 from tallystar.operators.ordering import first_per_key
 
+log = logging.getLogger(__name__)
+
 # The most labelled rows of each class, and the most pairs, that a ranking is fitted on.
 MAX_LABELS = 10_000
 MAX_PAIRS = 40_000
@@ -94,12 +98,15 @@ def fit_classifier(
     verdicts = votes.where("vote != 0.5").selectExpr("doc_id", "vote > 0.5 AS good")
     verdicts = materialize(verdicts.join(measured, "doc_id", "left_semi"))
     ranking = fit_ranking(measured, preference_pairs(verdicts, max_labels))
-    cut = quantile_cut(ranking, measured, reject_share, verdicts)
-    return QualityClassifier(ranking, cut, pass_mark)
+    strengths = Strengths.of(ranking, measured, verdicts)
+    if reject_share is None:
+        reject_share = strengths.share_to_reject()
+    log.info("The classifier rejects the weakest %.2f%% of the documents", 100 * reject_share)
+    return QualityClassifier(ranking, strengths.quantile(reject_share), pass_mark)
 
 
 def preference_pairs(verdicts: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """Random pairs of a `winner` that is `good` and a `loser` that is not, from a sample of each."""
+    """Random pairs of a `good` `winner` and a `loser` that is not, from a sample of each."""
     winners, losers = (
         verdicts.where(F.col("good") == good)
         .orderBy(F.xxhash64("doc_id"))
@@ -115,7 +122,7 @@ def preference_pairs(verdicts: DataFrame, max_labels: int = MAX_LABELS) -> DataF
 
 
 def fit_ranking(measured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranking:
-    """Fit strengths to a sample of rows of the ids `winner` and `loser`. No pairs rank all alike."""
+    """Fit strengths to a sample of the ids `winner` and `loser`. With no pairs, all texts tie."""
     pairs = materialize(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
     named = F.broadcast(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
     known = first_per_key(measured.join(named, "doc_id", "left_semi"), ["doc_id"], "features")
@@ -136,30 +143,42 @@ def fit_ranking(measured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIR
     return Ranking(knots, [np.append(0, np.cumsum(rise)) for rise in by_feature])
 
 
-def quantile_cut(
-    ranking: Ranking,
-    measured: DataFrame,
-    reject_share: float | None,
-    verdicts: DataFrame | None = None,
-) -> float:
-    """The strength below which `reject_share` of all rows lie, or the share `verdicts` suggest."""
-    rows = measured.select(
-        "doc_id", F.floor(ranking.strength(F.col("features")) / _BIN_WIDTH).alias("bin")
-    )
-    if reject_share is None:
-        rows = rows.join(verdicts, "doc_id", "left")
-        gain = F.count_if(~F.col("good")) - F.count_if("good")
-    else:
-        gain = F.count("*")
-    counts = rows.groupBy("bin").agg(gain.alias("gain")).toArrow().sort_by("bin")
-    bins, below = counts["bin"].to_numpy(), np.append(0, np.cumsum(counts["gain"].to_numpy()))
-    if not len(bins):
-        return -math.inf
-    # A quantile lies midway between the last bin below it and the first above.
-    cuts = np.concatenate([bins[:1] - 1, (bins[:-1] + 1 + bins[1:]) / 2, bins[-1:] + 2])
-    misses = -below if reject_share is None else np.abs(below - reject_share * below[-1])
-    best = cuts[misses == misses.min()]
-    return float(best[np.abs(best - (best[0] + best[-1]) / 2).argmin()] * _BIN_WIDTH)
+@dataclass(frozen=True)
+class Strengths:
+    """The distribution of strength over all rows, as the `cuts` that lie between its bins.
+
+    Each cut has the share of the rows below it, and the number of labels that it would contradict.
+    """
+
+    cuts: np.ndarray
+    shares: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def of(
+        cls, ranking: Ranking, measured: DataFrame, verdicts: DataFrame | None = None
+    ) -> Strengths:
+        strength = ranking.strength(F.col("features"))
+        rows = measured.select("doc_id", F.floor(strength / _BIN_WIDTH).alias("bin"))
+        if verdicts is None:
+            rows = rows.withColumn("good", F.lit(None).cast("boolean"))
+        else:
+            rows = rows.join(verdicts, "doc_id", "left")
+        counted = exprs("count(*) AS rows", "count_if(good) AS good", "count_if(NOT good) AS bad")
+        bins, *counts = map(np.array, rows.groupBy("bin").agg(*counted).toArrow().sort_by("bin"))
+        below, good, bad = map(offsets_of, counts)
+        edges = [bins[:1] - 1, (bins[:-1] + 1 + bins[1:]) / 2, bins[-1:] + 2]
+        cuts = np.concatenate(edges) * _BIN_WIDTH if len(bins) else np.array([-math.inf])
+        return cls(cuts, below / max(below[-1], 1), good + bad[-1] - bad)
+
+    def quantile(self, share: float) -> float:
+        return float(self.cuts[np.abs(self.shares - share).argmin()])
+
+    def share_to_reject(self) -> float:
+        """The middle one, by strength, of the shares whose quantile contradicts fewest labels."""
+        best = np.flatnonzero(self.errors == self.errors.min())
+        middle = np.searchsorted(self.cuts[best], self.cuts[best[[0, -1]]].mean(), side="right")
+        return float(self.shares[best[middle - 1]])
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:

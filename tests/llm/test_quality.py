@@ -53,7 +53,7 @@ def test_preferences_alone_give_a_ranking_that_a_quantile_cuts(spark):
     docs = frame_of(spark, rows)
     measured = quality.measure(docs)
     ranking = quality.fit_ranking(measured, spark.createDataFrame(pairs, ["winner", "loser"]))
-    cut = quality.quantile_cut(ranking, measured, reject_share=0.3)
+    cut = quality.Strengths.of(ranking, measured).quantile(0.3)
     kept = quality.QualityClassifier(ranking, cut, pass_mark=0.5).passing(docs)
     ids = {row.doc_id for row in kept.collect()}
     assert kept.columns == docs.columns and abs(len(ids) - 70) <= 1
