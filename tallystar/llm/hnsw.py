@@ -131,7 +131,7 @@ class Graph:
             layer[owners[some]] = self._diverse(lists[some], scores, width, 2 * width)
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, count: int, pool: int) -> np.ndarray:
-        """Take candidates best first, skipping one that is nearer to one taken than to the owner."""
+        """Take candidates best first, skipping any that is nearer to one taken than to the node."""
         pool = min(pool, np.isfinite(scores).sum(axis=1).max())
         order = np.argsort(-scores, axis=1)[:, :pool]
         nodes, scores = (np.take_along_axis(held, order, axis=1) for held in (nodes, scores))

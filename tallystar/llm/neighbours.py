@@ -111,7 +111,7 @@ def _parts(vectors: DataFrame, size: int, name: str) -> DataFrame:
 
 
 def _matrix(components: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows, scaled by powers of two so that no square overflows and no cosine changes."""
+    """Vectors as rows, scaled by powers of two: no square overflows and no cosine changes."""
     matrix = components.to_numpy().reshape(-1, width)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

@@ -57,7 +57,8 @@ def _entries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     pieces = [np.empty(0, np.int64)]
     for start in range(0, len(data) - 2, _POSITIONS_AT_ONCE):
         some = data[start : start + _POSITIONS_AT_ONCE + 2].astype(np.int32)
-        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets.clip(start, start + len(some))))
+        lengths = np.diff(offsets.clip(start, start + len(some)))
+        rows = np.repeat(np.arange(len(lengths)), lengths)
         trigrams = some[:-2] << 16 | some[1:-1] << 8 | some[2:]
         entries = np.left_shift(trigrams, 32, dtype=np.int64) | rows[:-2]
         pieces.append(_distinct(entries[rows[:-2] == rows[2:]]))

@@ -42,7 +42,8 @@ ODD_ROWS = [
 def prose(rng: random.Random, words: int, vocabulary: int = 3000) -> str:
     """Sentences of invented words, of which a few are common and most are rare."""
     ranks = (int(vocabulary ** rng.random()) for _ in range(words))
-    spelled = ("".join("ta ne o ris um ke la i don sé".split()[int(d)] for d in str(n)) for n in ranks)
+    syllables = "ta ne o ris um ke la i don sé".split()
+    spelled = ("".join(syllables[int(digit)] for digit in str(rank)) for rank in ranks)
     return "".join(word + rng.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in spelled).strip()
 
 

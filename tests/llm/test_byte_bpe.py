@@ -17,7 +17,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 def library(tokenizer_folder) -> tiktoken.Encoding:
     lines = (tokenizer_folder / RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -27,7 +27,9 @@ def test_cutting_at_safe_boundaries_changes_no_id(library, text, piece_chars):
     assert sum(map(library.encode_ordinary, pieces), []) == library.encode_ordinary(text)
 
 
-@pytest.mark.parametrize("rows", [[*ordinary_rows(30), *ODD_ROWS, long_row()], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [[*ordinary_rows(30), *ODD_ROWS, long_row()], []], ids=["odd", "empty"]
+)
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, tmp_path, library, rows):
     encoded = [library.encode_ordinary(text or "") for _, text, _ in rows]
     assert bag(queries.bpe_round_trip(spark, folder_of(tmp_path, rows))) == Counter(

@@ -38,7 +38,8 @@ def test_sources_come_near_their_reshared_targets(mix):
         (number, len(words_of(text))) for number, text, _ in ROWS
     )
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     longest = max(row.size for row in result)

@@ -31,7 +31,7 @@ PATTERNS = st.recursive(
     lambda inner: st.builds(
         str.format,
         st.sampled_from(
-            ["{}{}"] * 4 + ["(?:{}|{})", "({})?{}", "({})+{}", "({})*{}", "({}){{2}}{}", "(?i:{}){}"]
+            ["{}{}"] * 4 + "(?:{}|{}) ({})?{} ({})+{} ({})*{} ({}){{2}}{} (?i:{}){}".split()
         ),
         inner,
         inner,

@@ -50,7 +50,8 @@ def test_packed_columns_come_back(values, plane_bits):
 
 def file_of(documents: list[list[int]], plane_bits: int) -> bytes:
     stream = pa.BufferOutputStream()
-    batches = [(pa.array([n]), pa.array([ids], pa.list_(pa.int32()))) for n, ids in enumerate(documents)]
+    lists = pa.array(documents, pa.list_(pa.int32()))
+    batches = [(pa.array([number]), lists.slice(number, 1)) for number in range(len(lists))]
     write_token_file(stream, batches, block_ids=1000, plane_bits=plane_bits)
     return stream.getvalue().to_pybytes()
 
@@ -80,7 +81,7 @@ def test_damage_is_noticed():
 def test_files_hold_every_document_in_id_order(spark, tmp_path, tokenizer_folder, as_if_large):
     rows = [*ordinary_rows(80), *ODD_ROWS, long_row()]
     library = Tokenizer.from_file(str(tokenizer_folder / "byte_bpe_50k.json"))
-    encoded = [library.encode(text or "", add_special_tokens=False).ids + [0] for _, text, _ in rows]
+    encoded = [library.encode(row[1] or "", add_special_tokens=False).ids + [0] for row in rows]
     found = queries.token_file_contents(spark, folder_of(tmp_path, rows)).collect()
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in found) == Counter(
         (row[0], len(ids), zlib.crc32(np.array(ids, "<u4"))) for row, ids in zip(rows, encoded)
@@ -89,7 +90,7 @@ def test_files_hold_every_document_in_id_order(spark, tmp_path, tokenizer_folder
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
 
 
-def test_only_files_in_the_manifest_count_and_none_is_overwritten(spark, tmp_path, tokenizer_folder):
+def test_only_listed_files_count_and_none_is_overwritten(spark, tmp_path, tokenizer_folder):
     docs, folder = frame_of(spark, ordinary_rows(40)), tmp_path / "to kens"
     encoder = TextEncoder(tokenizer_folder / "byte_bpe_50k.json", end_id=0)
     write_token_files(docs, encoder, str(folder), block_ids=64, plane_bits=1, file_text_bytes=2000)
