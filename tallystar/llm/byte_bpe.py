@@ -38,7 +38,8 @@ class ByteBpe:
 
     The file is read where the job is submitted and sent to the executors once. There are no special
     tokens: their spellings are ordinary text. Every method returns one row for each row it is
-    given, whatever its id. A null or empty text has no ids, and null or no ids decode to no bytes.
+    given, so none for an empty table, whatever its id or length, and ignores other columns. A null
+    or empty text has no ids, and null or no ids decode to no bytes.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path, piece_chars: int = PIECE_CHARS):

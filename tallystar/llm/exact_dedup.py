@@ -46,7 +46,8 @@ class DedupStream:
     """Deduplicates the Parquet files that arrive at `source`, keeping its state under `folder`.
 
     Files must stay as they are once they have arrived. A null text equals an empty or blank one.
-    Every row counts, so of wholly repeated rows exactly one stays.
+    Texts of any length are compared whole. Every row counts, so of wholly repeated rows exactly one
+    stays. Other columns, whatever their names, play no part. Empty files give no decisions.
     """
 
     def __init__(

@@ -68,7 +68,9 @@ def mix_sources(
 
     A null source is a source like any other. A source without words or without a positive weight
     has target 0 and is left out; elsewhere an empty text has size 0 and keeps its place in the
-    queue. Repeated rows count as separate documents, and an empty table gives an empty mix.
+    queue. A text longer than its source's target holds back the rest of that queue. Repeated rows
+    count as separate documents, and ties in time go by lot. Other columns, whatever their names,
+    only come back in `Mix.documents`. An empty table gives an empty mix.
     """
     sized = materialize(
         docs.select(

@@ -34,7 +34,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows of `vec_id` and `embedding` that take part, with their `width`.
 
     A row does not if its id is null, or if its vector is null, empty, zero, or has a null or
-    non-finite component. An id that is repeated stands for the least of its vectors.
+    non-finite component. An id that is repeated stands for the least of its vectors. Other columns
+    are ignored. Without usable rows an index is empty and finds nothing.
     """
     rows = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>) AS embedding")
     usable = rows.where(

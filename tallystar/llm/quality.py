@@ -55,7 +55,9 @@ class Ranking:
 class QualityClassifier:
     """A ranking, and the strength `cut` at which a text's score is the `pass_mark`.
 
-    A score depends on the text alone. A null text scores as an empty one, and equal texts tie.
+    A score depends on the whole text alone, so on no id or other column, and equal texts and
+    repeated rows pass or fail together. A null text scores as an empty one. An empty table gives no
+    rows.
     """
 
     ranking: Ranking

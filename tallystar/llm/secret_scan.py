@@ -66,7 +66,9 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A row for each indexed row, whatever its id: `doc_id` and the `spans` that the rules find.
 
     Spans count code points, exclude their end, and are sorted by start and then in the order of the
-    rules. Spans of different rules may overlap. A null or empty text has none.
+    rules. Spans of different rules may overlap. A null or empty text has none, and a long one is
+    searched whole. Repeated rows each get their result, other columns are ignored, and an empty
+    table gives no rows.
     """
     return index.mapInArrow(_searcher(rules), _FINDINGS)
 
