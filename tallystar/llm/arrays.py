@@ -57,21 +57,33 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The order that sorts rows of non-negative integers, first column first."""
-    order = sort_with_order(columns[-1])[1]
-    for column in reversed(columns[:-1]):
-        order = order[sort_with_order(column[order])[1]]
+    """The order that sorts rows of non-negative integers, first column first.
+
+    A row is read as one long number and sorted by its digits, each as wide as one sort can take.
+    """
+    digit_bits = 63 - len(columns[0]).bit_length()
+    digits, used = [np.zeros(len(columns[0]), np.int64)], 0
+    for column in reversed(columns):
+        column, bits = column.astype(np.int64), int(column.max(initial=0)).bit_length()
+        while used + bits > digit_bits:
+            free = digit_bits - used
+            digits[-1] |= (column & ((1 << free) - 1)) << used
+            digits.append(np.zeros_like(column))
+            column, bits, used = column >> free, bits - free, 0
+        digits[-1] |= column << used
+        used += bits
+    order = sort_with_order(digits[0])[1]
+    for digit in digits[1:]:
+        order = order[sort_with_order(digit[order])[1]]
     return order
 
 
-def hash_rows(*columns: np.ndarray) -> np.ndarray:
-    """A non-negative 63-bit hash of each row of integers, best mixed in its high bits."""
+def hash_rows(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """A non-negative 63-bit hash of each row of integers. Only its high bits are well mixed."""
     golden_ratio = np.uint64(0x9E3779B97F4A7C15)
-    state = np.full(len(columns[0]), golden_ratio)
-    for column in columns:
+    state = np.multiply(first, golden_ratio, dtype=np.uint64, casting="unsafe")
+    for column in others:
         np.add(state, column, out=state, dtype=np.uint64, casting="unsafe")
         state *= golden_ratio
-        state ^= state >> 29
-    state *= golden_ratio
     state >>= 1
     return state.view(np.int64)

@@ -1,7 +1,8 @@
 """Elias-Fano coding of non-decreasing integers (Vigna, "Quasi-succinct indices", 2013).
 
-Each of n values below u keeps its lowest log2(u / n) bits as they are, and the rest as a gap in
-unary, for about log2(u / n) + 2 bits in all.
+Each of n values below u keeps about its lowest log2(u / n) bits as they are, and the rest as a gap
+in unary. The low part is rounded to a machine word, which costs a few bits a value but lets NumPy
+read it in place.
 """
 
 from __future__ import annotations
@@ -11,89 +12,82 @@ from functools import cached_property
 import numpy as np
 
 _HEADER_BYTES = 24
-# Low parts are read as whole words from any byte, so a word of padding follows them.
-_PADDING = 8
-_MAX_LOW_BITS = 32
+_LOW_BYTES = (0, 1, 2, 4)
+# The most zeros of the unary part, per value, that are preferred to a wider low part.
+_MAX_MEAN_GAP = 8
 
 
 def encode(values: np.ndarray) -> bytes:
-    """The header, low bits and upper bits of at least one non-negative value."""
-    count = len(values)
-    low_bits = min(max((int(values[-1]) // count).bit_length() - 1, 0), _MAX_LOW_BITS)
-    as_bytes = values.astype("<u4").view(np.uint8).reshape(count, 4)
-    lows = np.unpackbits(as_bytes, axis=1, count=low_bits, bitorder="little")
-    uppers = np.zeros(count + (int(values[-1]) >> low_bits) + 1, bool)
-    uppers[(values >> low_bits) + np.arange(count)] = True
-    return b"".join(
-        [
-            np.array([count, low_bits, len(uppers)], "<i8"),
-            np.packbits(lows, bitorder="little"),
-            bytes(_PADDING),
-            np.packbits(uppers),
-        ]
-    )
+    """The header, low parts and upper bits of at least one non-negative value, in whole words."""
+    count, largest = len(values), int(values[-1])
+    fitting = (size for size in _LOW_BYTES if largest >> 8 * size <= _MAX_MEAN_GAP * count)
+    low_bytes = next(fitting, _LOW_BYTES[-1])
+    uppers = np.zeros(count + (largest >> 8 * low_bytes), bool)
+    uppers[(values >> 8 * low_bytes) + np.arange(count)] = True
+    header = np.array([count, low_bytes, len(uppers)], "<i8")
+    lows = values.astype(f"<u{low_bytes}") if low_bytes else b""
+    coded = b"".join([header, lows, np.packbits(uppers)])
+    return coded + bytes(-len(coded) % 8)
 
 
 class EliasFano:
     """A coded sequence at `offset` of a buffer, searched in place and many values at a time.
 
-    The low bits, which are the bulk, are never copied. The select directories over the upper bits
+    The low parts, which are the bulk, are never copied. The select directories over the upper bits
     are derived when first needed.
     """
 
     def __init__(self, buffer, offset: int = 0):
-        self.count, self._low_bits, self._upper_bits = np.frombuffer(
-            buffer, "<i8", 3, offset
-        ).tolist()
-        offset += _HEADER_BYTES
-        low_bytes = -(-self.count * self._low_bits // 8)
-        self._low_words = np.ndarray(low_bytes + 1, "<i8", buffer, offset, strides=(1,))
-        offset += low_bytes + _PADDING
-        self._uppers = np.frombuffer(buffer, np.uint8, -(-self._upper_bits // 8), offset)
-        self.end = offset + len(self._uppers)
-
-    def _select(self, bit: int) -> np.ndarray:
-        """For each upper bit of this value, how many of the other value precede it."""
-        places = np.flatnonzero(np.unpackbits(self._uppers, count=self._upper_bits) == bit)
-        places -= np.arange(len(places))
-        return places
+        self.count, low_bytes, upper_bits = np.frombuffer(buffer, "<i8", 3, offset).tolist()
+        self._low_bits = 8 * low_bytes
+        self._lows = np.broadcast_to(np.uint8(0), self.count)
+        if low_bytes:
+            self._lows = np.frombuffer(buffer, f"<u{low_bytes}", self.count, offset + _HEADER_BYTES)
+        size = _HEADER_BYTES + low_bytes * self.count
+        self._uppers = np.frombuffer(buffer, np.uint8, -(-upper_bits // 8), offset + size)
+        size += len(self._uppers)
+        self.end = offset + size + -size % 8
 
     @cached_property
     def _highs(self) -> np.ndarray:
-        return self._select(1) << self._low_bits
+        """The number of zeros before each one."""
+        ones = np.flatnonzero(np.unpackbits(self._uppers).view(bool))
+        return np.subtract(ones, np.arange(self.count), dtype=np.int32, casting="unsafe")
 
     @cached_property
     def _bucket_starts(self) -> np.ndarray:
-        return np.concatenate([[0], self._select(0), [self.count]], dtype=np.int32)
-
-    def _lows(self, positions: np.ndarray) -> np.ndarray:
-        bits = np.multiply(positions, self._low_bits, dtype=np.int64)
-        words = self._low_words[bits >> 3]
-        bits &= 7
-        words >>= bits
-        words &= (1 << self._low_bits) - 1
-        return words
+        """The position of the first value with each high part or a greater one."""
+        gaps = np.diff(self._highs, prepend=-1, append=self._highs[-1] + 2)
+        return np.repeat(np.arange(self.count + 1, dtype=np.int32), gaps)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        highs = self._highs[positions]
-        return highs | self._lows(positions) if self._low_bits else highs
+        values = np.left_shift(self._highs[positions], self._low_bits, dtype=np.int64)
+        if self._low_bits:
+            values |= self._lows[positions]
+        return values
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is at least each target, or `count` if none is.
 
         The upper bits lead straight to the values with the target's high part, and only among
-        those are the low bits bisected.
+        those are the low parts bisected.
         """
         bucket = np.minimum(targets >> self._low_bits, len(self._bucket_starts) - 2)
-        found, ends = self._bucket_starts[bucket], self._bucket_starts[bucket + 1]
-        active = np.flatnonzero(found < ends)
-        low, high = found[active], ends[active]
-        wanted = targets[active] & ((1 << self._low_bits) - 1)
-        while len(active):
-            middle = (low + high) >> 1
-            too_low = self._lows(middle) < wanted
-            low, high = np.where(too_low, middle + 1, low), np.where(too_low, high, middle)
-            found[active] = low
-            left = np.flatnonzero(low < high)
-            active, low, high, wanted = active[left], low[left], high[left], wanted[left]
-        return found
+        found = self._bucket_starts[bucket].astype(np.int64)
+        if not self._low_bits:
+            return found
+        sizes, wanted = self._bucket_starts[1:][bucket] - found, targets.astype(self._lows.dtype)
+        self._narrow(found, sizes, wanted)
+        return found + ((self._lows.take(found, mode="clip") < wanted) & (sizes > 0))
+
+    def _narrow(self, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> None:
+        """Move each start up to the last low part in its range that is less than the wanted one."""
+        wide = np.flatnonzero(sizes > 1)
+        if len(wide):
+            moved, sizes, wanted = starts[wide], sizes[wide], wanted[wide]
+            for _ in range(3):
+                half = sizes >> 1
+                moved += half * (self._lows[moved + half] < wanted)
+                sizes -= half
+            self._narrow(moved, sizes, wanted)
+            starts[wide] = moved

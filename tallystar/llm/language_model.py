@@ -9,24 +9,24 @@ Both weights are stored in a byte. Each order's D is n1 / (n1 + 2 n2), from the
 seen once and twice (Ney et al., 1994). The model grows with the corpus, so it is never broadcast:
 each block of text asks the shards about its distinct n-grams and puts their answers together.
 
-A model's folder has `vocabulary` and `shards` as Parquet, and two files for each shard.
+A model's folder has the Parquet tables `vocabulary` and `shards`, and the shards' files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import ngram_shards, shared_files
 from tallystar.llm.arrays import offsets_of, run_bounds, sort_with_order
-from tallystar.llm.batches import Batches, bundles, list_array, one_row
+from tallystar.llm.batches import Batches, list_array, one_row
+from tallystar.llm.ngram_shards import Shards, distinct_ngrams
 from tallystar.llm.ngram_trie import (
     CERTAIN,
     IMPOSSIBLE,
@@ -37,24 +37,23 @@ from tallystar.llm.ngram_trie import (
     quantize,
 )
 from tallystar.llm.parcels import (
-    FAN_OUT,
     PARCELS,
+    RELAY_BYTES,
     SAMPLES_PER_RANGE,
     Route,
     forward,
     open_parcels,
-    range_of,
     range_starts,
+    tables_in,
 )
 from tallystar.llm.planes import PlaneCodec
 from tallystar.llm.shipping import broadcast
-from tallystar.llm.vocabulary import ANY, FIRST_WORD, Block, Corpus
-from tallystar.operators.frames import materialize, workspace
+from tallystar.llm.vocabulary import ANY, Block, Corpus, Sizes, Vocabulary, split_corpus
+from tallystar.operators.frames import materialize, union_all, workspace
 from tallystar.sources.files import FileSystem
 
-SHARD_NGRAMS = 2**20
-
-_PAYLOAD_BYTES_AT_ONCE = 2**18
+# Questions take more disk than the model does, so only those of one wave of blocks exist at a time.
+_WAVES = 2
 _EDGE = "struct<context: array<long>, node: long, total: long, successors: long>"
 _SHARD_COUNTS = (
     "shard long, counts binary, contexts binary, once array<long>, twice array<long>,"
@@ -66,90 +65,86 @@ _SCORES = (
 
 
 def fit_language_model(
-    corpus: Corpus,
+    docs: DataFrame,
     folder: str,
     order: int = 3,
-    shard_ngrams: int = SHARD_NGRAMS,
-    fan_out: int = FAN_OUT,
-) -> LanguageModel:
-    """Count all n-grams up to `order` in the training documents, and write a new model folder.
+    trains: Column | bool = True,
+    sizes: Sizes = Sizes(),
+) -> tuple[LanguageModel, Corpus]:
+    """Write to a new folder the model of the rows for which `trains` is true.
 
-    `shard_ngrams` and `fan_out` size the tasks; no score depends on them. Repeated rows count each
-    time. Without training documents every token is the unknown word, which has probability 1.
+    All rows come back too, encoded and ready to be scored. Repeated rows count each time. Without
+    training documents every token is the unknown word, which then has probability 1.
     """
     if order < 2:
         raise ValueError("The order is 2 or more")
-    spark = corpus.blocks.sparkSession
-    folder = FileSystem(spark, folder).absolute(folder)
-    corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
-    sample = partial(_sample_keys, order=order, share=SAMPLES_PER_RANGE / shard_ngrams)
+    spark = docs.sparkSession
+    files = FileSystem(spark, folder)
+    files.make_folder(folder := files.absolute(folder))
+    with workspace(spark) as work:
+        split = split_corpus(docs, trains, sizes, work)
+        corpus = Vocabulary.count(split, folder, sizes).encode(split, sizes)
+    sample = partial(_sample_keys, order=order, share=SAMPLES_PER_RANGE / sizes.shard_entries)
     starts = np.array(range_starts(corpus.blocks.mapInArrow(sample, "key long")), np.int64)
-    shared_starts, route = broadcast(spark, starts), Route(len(starts), fan_out)
+    shards, route = broadcast(spark, Shards(starts)), Route(len(starts), sizes.fan_out)
     with workspace(spark) as work:
-        count = partial(_send_counts, order=order, starts=shared_starts, route=route)
+        count = partial(_send_counts, order=order, shards=shards, route=route)
         counts = forward(corpus.blocks.mapInArrow(count, PARCELS), route, _repack_counts)
         build = partial(_build_trie, folder=folder)
-        shards = materialize(open_parcels(counts, build, _SHARD_COUNTS, whole=True), work)
-        smooth = partial(_smooth, folder=folder, discounts=_discounts(shards), starts=shared_starts)
-        smoothed = shards.join(_shared_contexts(shards), "shard").mapInArrow(
+        built = materialize(open_parcels(counts, build, _SHARD_COUNTS, whole=True), work)
+        smooth = partial(_smooth, folder=folder, discounts=_discounts(built), shards=shards)
+        smoothed = built.join(_shared_contexts(built), "shard").mapInArrow(
             smooth, "shard long, first_key long, ngrams long"
         )
         smoothed.withColumn("order", F.lit(order)).write.parquet(f"{folder}/shards")
-    return LanguageModel(spark, folder)
+    return LanguageModel(spark, folder, sizes), corpus
 
 
 class LanguageModel:
-    """The model in a folder. Encode other texts with its `vocabulary` to score them."""
+    """The model in a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sizes: Sizes = Sizes()):
         self._folder = FileSystem(spark, folder).absolute(folder)
-        self.vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        shards = spark.read.parquet(f"{folder}/shards").toArrow()
+        self._sizes = sizes
+        self.vocabulary = Vocabulary.load(spark, self._folder)
+        shards = spark.read.parquet(f"{folder}/shards").select("first_key", "order").toArrow()
         self.order = max(shards["order"].to_pylist(), default=2)
         self._starts = np.sort(shards["first_key"].to_numpy())
-        # Ids follow the counts, and N tokens have fewer than sqrt(2 N) different counts.
-        steps = self.vocabulary.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-        self._unigrams = _Unigrams(steps["uses"].to_numpy(), steps["count"].to_numpy())
-        self.training_tokens = self._unigrams.tokens
 
-    def score(self, corpus: Corpus, fan_out: int = FAN_OUT) -> DataFrame:
+    def encode(self, docs: DataFrame) -> Corpus:
+        """Prepare documents other than those of the fit for scoring."""
+        with workspace(docs.sparkSession) as work:
+            return self.vocabulary.encode(split_corpus(docs, False, self._sizes, work), self._sizes)
+
+    def score(self, corpus: Corpus) -> DataFrame:
         """A row for each row of the corpus, whatever its id, with log10 probabilities of its text.
 
         `score` is the model's and `unigram_score` that of the word frequencies alone. `n_tokens`
         includes the end token, which is all that a null or blank text has, and `n_known` counts
         the tokens that are in the vocabulary.
         """
-        spark = corpus.blocks.sparkSession
-        model = {"order": self.order, "starts": broadcast(spark, self._starts)}
+        spark, fan_out = corpus.blocks.sparkSession, self._sizes.fan_out
+        model = {"order": self.order, "shards": broadcast(spark, Shards(self._starts))}
         there, back = Route(len(self._starts), fan_out), Route(corpus.block_count, fan_out)
         asking = corpus.blocks if len(self._starts) else corpus.blocks.limit(0)
-        questions = asking.mapInArrow(partial(_ask, route=there, **model), PARCELS)
+        ask = partial(_ask, route=there, **model)
         answer = partial(_answer, folder=self._folder, route=back)
-        answers = open_parcels(forward(questions, there, _repack), answer, PARCELS, whole=False)
-        unigrams = broadcast(spark, self._unigrams)
-
-        def combine(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-            payloads = parcels["payload"].to_pylist()
-            return _score_block(Block.at(blocks, 0), payloads, unigrams.value, **model)
-
-        returned = forward(answers, back, _repack).groupBy("bucket")
-        return corpus.blocks.groupBy("block").cogroup(returned).applyInArrow(combine, _SCORES)
-
-
-@dataclass(frozen=True)
-class _Unigrams:
-    """How many `words` have each number of `uses`, from the most used down."""
+        outcomes = self.vocabulary.tokens + self.vocabulary.words + 1
 
-    uses: np.ndarray
-    words: np.ndarray
+        def answered(wave: int) -> DataFrame:
+            blocks = asking.where(F.pmod(F.xxhash64("block"), F.lit(_WAVES)) == wave)
+            questions = forward(blocks.mapInArrow(ask, PARCELS), there)
+            return open_parcels(questions, answer, PARCELS, whole=False)
 
-    @property
-    def tokens(self) -> int:
-        return int(self.uses @ self.words)
+        def combine(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
+            (block,) = Block.all_in(blocks.to_batches())
+            return _score_block(block, parcels["payload"].to_pylist(), outcomes, **model)
 
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        step = np.searchsorted(FIRST_WORD + offsets_of(self.words)[:-1], ids, side="right")
-        return ((np.append(0, self.uses) + 1) / (self.tokens + self.words.sum() + 1))[step]
+        with workspace(spark) as work:
+            answers = union_all(materialize(answered(wave), work) for wave in range(_WAVES))
+            returned = forward(answers, back).groupBy("bucket")
+            meeting = corpus.blocks.groupBy("block").cogroup(returned)
+            return materialize(meeting.applyInArrow(combine, _SCORES))
 
 
 def _discounts(shards: DataFrame) -> np.ndarray:
@@ -172,46 +167,26 @@ def _shared_contexts(shards: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(batches: Batches) -> Iterator[Block]:
-    return (Block.at(batch, row) for batch in batches for row in range(len(batch)))
-
-
-def _parcels(route: Route, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Pack rows of integers, of which the first is the row's destination."""
-    codec = PlaneCodec()
-    return route.parcels(columns[0], lambda rows: codec.pack([column[rows] for column in columns]))
-
-
-def _unpacked(payloads: Iterator[bytes], limit: int) -> Iterator[list[np.ndarray]]:
-    return map(PlaneCodec().unpack_all, bundles(payloads, len, limit))
-
-
-def _repack(_: int, payloads: Iterator[bytes], route: Route) -> Batches:
-    for columns in _unpacked(payloads, 16 * _PAYLOAD_BYTES_AT_ONCE):
-        yield _parcels(route, columns)
-
-
-def _repack_counts(_: int, payloads: Iterator[bytes], route: Route) -> Batches:
-    for *keys, counts in _unpacked(payloads, 16 * _PAYLOAD_BYTES_AT_ONCE):
-        keys, counts = ngram_shards.summed(keys, counts)
-        yield _parcels(route, [*keys, counts])
-
-
 def _sample_keys(batches: Batches, order: int, share: float) -> Batches:
-    for block in _blocks(batches):
+    for block in Block.all_in(batches):
         tokens, lengths = block.training_part()
         if len(tokens):
             random = np.random.default_rng(block.number)
             places = random.integers(len(tokens), size=int(len(tokens) * share) + 1)
-            keys = ngram_shards.sampled_keys(tokens, lengths, order, places)
+            keys = ngram_shards.sampled_keys(block.words, tokens, lengths, order, places)
             yield pa.record_batch({"key": keys})
 
 
-def _send_counts(batches: Batches, order: int, starts: Broadcast, route: Route) -> Batches:
-    for block in _blocks(batches):
-        ngrams, rows = ngram_shards.distinct_ngrams(*block.training_part(), order)
-        shard = range_of(starts.value, ngram_shards.shard_keys(ngrams))
-        yield _parcels(route, [shard, *ngrams, np.bincount(np.concatenate(rows))])
+def _send_counts(batches: Batches, order: int, shards: Broadcast, route: Route) -> Batches:
+    for block in Block.all_in(batches):
+        for ngrams, rows in distinct_ngrams(block.words, *block.training_part(), order):
+            yield route.tables([shards.value.of(ngrams), *ngrams, np.bincount(rows)])
+
+
+def _repack_counts(_: int, payloads: Iterator[bytes], route: Route) -> Batches:
+    for *keys, counts in tables_in(payloads, RELAY_BYTES):
+        keys, counts = ngram_shards.summed(keys, counts)
+        yield route.tables([*keys, counts])
 
 
 def _build_trie(shard: int, payloads: Iterator[bytes], folder: str) -> Batches:
@@ -246,7 +221,7 @@ def _build_trie(shard: int, payloads: Iterator[bytes], folder: str) -> Batches:
     )
 
 
-def _smooth(batches: Batches, folder: str, discounts: np.ndarray, starts: Broadcast) -> Batches:
+def _smooth(batches: Batches, folder: str, discounts: np.ndarray, shards: Broadcast) -> Batches:
     """Write a byte for each context of a trie, and then one for each of its n-grams."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         (counts,) = PlaneCodec().unpack(row["counts"])
@@ -259,54 +234,53 @@ def _smooth(batches: Batches, folder: str, discounts: np.ndarray, starts: Broadc
             stream.write(np.array([len(held)], "<i8").tobytes())
             stream.write(quantize(discount * successors / totals))
             stream.write(quantize((counts - np.repeat(discount, held)) / np.repeat(totals, held)))
-        yield one_row(shard=row["shard"], first_key=starts.value[row["shard"]], ngrams=len(counts))
-
+        first_key = shards.value.starts[row["shard"]]
+        yield one_row(shard=row["shard"], first_key=first_key, ngrams=len(counts))
 
-def _questions(block: Block, order: int, starts: Broadcast):
-    """A block's n-grams, the row of each token's, their sorted shards, and the order that sorts."""
-    ngrams, rows = ngram_shards.distinct_ngrams(block.tokens, block.lengths, order)
-    return ngrams, rows, *sort_with_order(range_of(starts.value, ngram_shards.shard_keys(ngrams)))
 
-
-def _ask(batches: Batches, order: int, starts: Broadcast, route: Route) -> Batches:
-    for block in _blocks(batches):
-        ngrams, _, shard, asked = _questions(block, order, starts)
-        sender = np.broadcast_to(block.number, len(shard))
-        tickets = np.arange(len(shard), dtype=np.int32)
-        yield _parcels(route, [shard, sender, tickets, *(column[asked] for column in ngrams)])
+def _ask(batches: Batches, order: int, shards: Broadcast, route: Route) -> Batches:
+    """Number each block's questions by order and shard, so that their tickets are consecutive."""
+    for block in Block.all_in(batches):
+        asked = 0
+        for ngrams, _ in distinct_ngrams(block.words, block.tokens, block.lengths, order):
+            shard, by_shard = sort_with_order(shards.value.of(ngrams))
+            sender = np.broadcast_to(block.number, len(shard))
+            tickets = np.arange(asked, asked := asked + len(shard), dtype=np.int32)
+            yield route.tables([shard, sender, tickets, *(column[by_shard] for column in ngrams)])
 
 
 def _answer(shard: int, payloads: Iterator[bytes], folder: str, route: Route) -> Batches:
     trie = NgramTrie(shared_files.memory_map(f"{folder}/{shard}.trie"))
     stored = np.frombuffer(shared_files.memory_map(f"{folder}/{shard}.weights"), np.uint8)
     backoffs, probabilities = np.split(stored[8:], stored[:8].view("<i8"))
-    for _, sender, tickets, *ngrams in _unpacked(payloads, _PAYLOAD_BYTES_AT_ONCE):
+    for _, sender, tickets, *ngrams in tables_in(payloads):
         context, node = trie.find(ngrams)
-        backoff = np.where(context == MISSING, np.uint8(CERTAIN), backoffs[context])
-        probability = np.where(node == MISSING, np.uint8(IMPOSSIBLE), probabilities[node])
-        yield _parcels(route, [sender, tickets, probability, backoff])
+        backoff, probability = backoffs[context], probabilities[node]
+        backoff[context == MISSING], probability[node == MISSING] = CERTAIN, IMPOSSIBLE
+        yield route.tables([sender, tickets, probability, backoff])
 
 
 def _score_block(
-    block: Block, payloads: list[bytes], unigrams: _Unigrams, order: int, starts: Broadcast
+    block: Block, payloads: list[bytes], outcomes: int, order: int, shards: Broadcast
 ) -> pa.Table:
-    alone = unigrams.probabilities(block.tokens)
-    in_context = alone
-    if payloads:
-        _, rows_by_order, _, asked = _questions(block, order, starts)
-        probability, backoff = np.empty((2, len(asked)), np.uint8)
-        for _, tickets, *codes in _unpacked(payloads, _PAYLOAD_BYTES_AT_ONCE):
-            probability[asked[tickets]], backoff[asked[tickets]] = codes
-        for rows in rows_by_order:
-            in_context = PROBABILITIES[probability[rows]] + PROBABILITIES[backoff[rows]] * in_context
-    firsts = offsets_of(block.lengths)[:-1]
-    return pa.table(
-        {
-            "doc_id": block.doc_ids,
-            "trains": block.trains,
-            "n_tokens": block.lengths.astype(np.int64),
-            "n_known": np.add.reduceat(block.tokens >= FIRST_WORD, firsts, dtype=np.int64),
-            "unigram_score": np.add.reduceat(np.log10(alone), firsts),
-            "score": np.add.reduceat(np.log10(in_context), firsts),
-        }
-    )
+    firsts, uses = offsets_of(block.lengths)[:-1], block.uses[block.tokens]
+    chances = (uses + 1) / outcomes
+    scores = {
+        "doc_id": block.doc_ids,
+        "trains": block.trains,
+        "n_tokens": block.lengths.astype(np.int64),
+        "n_known": np.add.reduceat(uses > 0, firsts, dtype=np.int64),
+        "unigram_score": np.add.reduceat(np.log10(chances), firsts),
+    }
+    # An answer is two codes, moved together as one number.
+    answers = np.full((order - 1) * len(chances), IMPOSSIBLE << 8 | CERTAIN, np.uint16)
+    for _, tickets, probability, backoff in tables_in(payloads):
+        answers[tickets] = probability << 8 | backoff
+    for ngrams, rows in distinct_ngrams(block.words, block.tokens, block.lengths, order):
+        _, by_shard = sort_with_order(shards.value.of(ngrams))
+        codes = np.empty(len(by_shard), np.uint16)
+        codes[by_shard], answers = np.split(answers, [len(by_shard)])
+        codes = codes[rows]
+        chances *= PROBABILITIES[codes & 255]
+        chances += PROBABILITIES[codes >> 8]
+    return pa.table(scores | {"score": np.add.reduceat(np.log10(chances), firsts)})

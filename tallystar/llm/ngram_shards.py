@@ -11,67 +11,95 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tallystar.llm.arrays import dense_ranks, hash_rows, lexical_order, offsets_of, run_starts
-from tallystar.llm.vocabulary import ANY, START
-
+from tallystar.llm.arrays import (
+    dense_ranks,
+    hash_rows,
+    lexical_order,
+    offsets_of,
+    run_bounds,
+    run_starts,
+)
+from tallystar.llm.parcels import range_of
+from tallystar.llm.vocabulary import ANY
+
+_KEY_BITS = 63
 _WORD_BITS = 16
+_PREFIX_BITS = 16
 
 Ngrams = Sequence[np.ndarray]
 
 
-def shard_keys(ngrams: Ngrams) -> np.ndarray:
-    keys = context_hashes(ngrams[:-1]) << _WORD_BITS
-    keys |= hash_rows(ngrams[-1]) >> (63 - _WORD_BITS)
-    return keys
-
-
 def context_hashes(contexts: Ngrams) -> np.ndarray:
     return hash_rows(*contexts) >> _WORD_BITS
 
 
-def _earlier(tokens: np.ndarray, lengths: np.ndarray, start: int) -> Iterator[np.ndarray]:
-    """The token one place before each token, then two places, and so on, within its document."""
+def _keys(ngrams: Ngrams) -> np.ndarray:
+    word = hash_rows(ngrams[-1]) >> (_KEY_BITS - _WORD_BITS)
+    return context_hashes(ngrams[:-1]) << _WORD_BITS | word
+
+
+class Shards:
+    """The ranges that begin at some n-grams' keys. For most keys the first bits decide.
+
+    The first range to begin within a context takes that context from its start. So every shard that
+    can be asked about a known context has an n-gram of it, and with that its backoff weight.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        contexts = keys >> _WORD_BITS
+        self.starts = starts = np.where(run_starts(contexts), contexts << _WORD_BITS, keys)
+        rest = 1 << (_KEY_BITS - _PREFIX_BITS)
+        lowest = np.arange(1 << _PREFIX_BITS) * rest
+        first, last = range_of(starts, lowest), range_of(starts, lowest + (rest - 1))
+        self._by_prefix = np.where(first == last, first, -1).astype(np.int32)
+
+    def of(self, ngrams: Ngrams) -> np.ndarray:
+        shards = self._by_prefix[hash_rows(*ngrams[:-1]) >> (_KEY_BITS - _PREFIX_BITS)]
+        unsure = np.flatnonzero(shards < 0)
+        shards[unsure] = range_of(self.starts, _keys([column[unsure] for column in ngrams]))
+        return shards
+
+
+def _earlier(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The token one place before each token, then two, and so on; 0 before its document."""
     firsts = offsets_of(lengths)[:-1]
     while True:
         tokens = np.roll(tokens, 1)
-        tokens[firsts] = start
+        tokens[firsts] = 0
         yield tokens
 
 
 def sampled_keys(
-    tokens: np.ndarray, lengths: np.ndarray, order: int, places: np.ndarray
+    words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, order: int, places: np.ndarray
 ) -> np.ndarray:
-    """The shard keys of the n-grams that end at some places."""
-    ngrams, keys = [tokens[places]], []
-    for size, earlier in zip(range(2, order + 1), _earlier(tokens, lengths, START)):
-        ngrams.insert(0, earlier[places])
-        keys.append(shard_keys([np.full(len(places), ANY)] * (order - size) + ngrams))
+    """The keys of the n-grams that end at some places."""
+    ngrams, keys = [words[tokens[places]]], []
+    for size, earlier in zip(range(2, order + 1), _earlier(tokens, lengths)):
+        ngrams.insert(0, words[earlier[places]])
+        keys.append(_keys([np.full(len(places), ANY)] * (order - size) + ngrams))
     return np.concatenate(keys)
 
 
 def distinct_ngrams(
-    tokens: np.ndarray, lengths: np.ndarray, order: int
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The sorted table of a block's n-grams and, for each order, the row ending at each token."""
-    words, local = dense_ranks(np.append(tokens, START))
-    words = words.astype(tokens.dtype)
-    ngrams, rows = [words], local[:-1]
-    tables, rows_by_order, total = [], [], 0
-    for size, earlier in zip(range(2, order + 1), _earlier(rows, lengths, local[-1])):
+    words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, order: int
+) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """For each order from 2 up, the sorted n-grams and which of them ends at each token."""
+    words = words.astype(np.min_scalar_type(-words[-1] - 1))
+    ngrams, rows = [words], tokens
+    for size, earlier in zip(range(2, order + 1), _earlier(tokens, lengths)):
         bits = len(ngrams[0]).bit_length()
-        pairs, rows = dense_ranks(np.left_shift(earlier, bits, dtype=np.int64) | rows)
+        pairs = np.left_shift(earlier, bits, dtype=np.int64)
+        pairs |= rows
+        pairs, rows = dense_ranks(pairs)
         shorter = pairs & ((1 << bits) - 1)
-        ngrams = [words[pairs >> bits], *(column[shorter] for column in ngrams)]
-        tables.append([np.full(len(pairs), ANY, tokens.dtype)] * (order - size) + ngrams)
-        rows_by_order.append(rows + total)
-        total += len(pairs)
-    return [np.concatenate(pieces) for pieces in zip(*tables)], rows_by_order
+        pairs >>= bits
+        ngrams = [words[pairs], *(column[shorter] for column in ngrams)]
+        yield [np.full(len(pairs), ANY, words.dtype)] * (order - size) + ngrams, rows
 
 
 def summed(ngrams: Ngrams, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Sort n-grams and add up the counts of equal ones."""
     order = lexical_order(ngrams)
     ngrams = [column[order] for column in ngrams]
-    firsts = np.flatnonzero(run_starts(*ngrams))
-    totals = np.diff(offsets_of(counts[order])[np.append(firsts, len(order))])
-    return [column[firsts] for column in ngrams], totals
+    bounds = run_bounds(*ngrams)
+    return [column[bounds[:-1]] for column in ngrams], np.diff(offsets_of(counts[order])[bounds])

@@ -59,18 +59,19 @@ class NgramTrie:
 
         Adjacent rows with a common prefix share its search.
         """
-        node = np.zeros(len(ngrams[0]), np.int32)
-        is_new = np.zeros(len(node), bool)
+        is_new = np.arange(len(ngrams[0])) == 0
+        nodes = np.zeros(1, np.int64)
         for (pointers, keys), column in zip(self._levels, ngrams, strict=True):
-            is_new |= run_starts(column)
+            new_parent, is_new = is_new, is_new | run_starts(column)
             firsts = np.flatnonzero(is_new)
-            parents = node[firsts]
-            alive = np.flatnonzero(parents != MISSING)
-            parents = parents[alive]
+            parents = nodes[np.cumsum(new_parent[firsts]) - 1]
             # Keys begin with a 0, so node i has key i + 1 and a pointer leads to its group's base.
-            targets = keys[pointers[parents]] + column[firsts[alive]] + 1
-            found = np.minimum(keys.successors(targets), pointers[parents + 1])
-            children = np.full(len(firsts), MISSING, np.int32)
-            children[alive] = np.where(keys[found] == targets, found - 1, MISSING)
-            context, node = node, children[np.cumsum(is_new, dtype=np.int32) - 1]
-        return context, node
+            # The pointer after that of `MISSING` is the first, 0, which leaves it no child.
+            targets = keys[pointers[parents]] + column[firsts] + 1
+            nodes = np.minimum(keys.successors(targets), pointers[parents + 1])
+            nodes *= keys[nodes] == targets
+            nodes -= 1
+        if len(firsts) == len(is_new):
+            return parents, nodes
+        searched = np.cumsum(is_new) - 1
+        return parents[searched], nodes[searched]

@@ -8,7 +8,7 @@ tiny again; they are then addressed to a few buckets first, and repacked on the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -18,16 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallystar.llm.arrays import hash_rows, run_bounds, sort_with_order
-from tallystar.llm.batches import Batches, sorted_groups
+from tallystar.llm.batches import Batches, bundles, sorted_groups
+from tallystar.llm.planes import PlaneCodec
 from tallystar.operators.frames import materialize_counted, workspace
 from tallystar.operators.ordering import numbered
 
 PARCELS = "bucket long, payload binary"
 FAN_OUT = 1024
+RELAY_BYTES = 2**22
 SAMPLES_PER_RANGE = 64
 # Bounds the list of range starts that every task holds. Beyond it, ranges grow instead.
 MAX_RANGES = 2**20
 
+# The payloads of tables that fit the processor's cache once unpacked.
+_CACHED_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class Route:
@@ -41,17 +46,30 @@ class Route:
     def is_last_hop(self) -> bool:
         return self.fan_out**self.hop >= self.destinations
 
+    def _buckets(self, destination: np.ndarray) -> np.ndarray:
+        if self.is_last_hop:
+            return destination
+        return (hash_rows(destination) >> 32) * self.fan_out**self.hop >> 31
+
     def parcels(
         self, destination: np.ndarray, pack: Callable[[np.ndarray], bytes]
     ) -> pa.RecordBatch:
         """Parcels for records with these destinations; `pack` is given ascending positions."""
-        if not self.is_last_hop:
-            destination = (hash_rows(destination) >> 23) % self.fan_out**self.hop
-        buckets, order = sort_with_order(destination)
+        buckets, order = sort_with_order(self._buckets(destination))
         bounds = run_bounds(buckets)
         payloads = [pack(order[start:end]) for start, end in pairwise(bounds)]
         return parcel_batch(buckets[bounds[:-1]], payloads)
 
+    def tables(self, columns: list[np.ndarray]) -> pa.RecordBatch:
+        """Parcels for rows of non-negative integers, of which the first is the destination."""
+        codec, buckets = PlaneCodec(), self._buckets(columns[0])
+        if np.count_nonzero(buckets[1:] != buckets[:-1]) >= self.fan_out:
+            buckets, order = sort_with_order(buckets)
+            columns = [column[order] for column in columns]
+        bounds = run_bounds(buckets)
+        payloads = [codec.pack([column[a:b] for column in columns]) for a, b in pairwise(bounds)]
+        return parcel_batch(buckets[bounds[:-1]], payloads)
+
 
 Repack = Callable[[int, Iterator[bytes], Route], Batches]
 
@@ -62,7 +80,16 @@ def parcel_batch(buckets: np.ndarray | list[int], payloads: list[bytes]) -> pa.R
     )
 
 
-def forward(parcels: DataFrame, route: Route, repack: Repack) -> DataFrame:
+def tables_in(payloads: Iterable[bytes], limit: int = _CACHED_BYTES) -> Iterator[list[np.ndarray]]:
+    """The rows that `Route.tables` packed, from about `limit` bytes of payloads at a time."""
+    return map(PlaneCodec().unpack_all, bundles(payloads, len, limit))
+
+
+def _repack_tables(_: int, payloads: Iterator[bytes], route: Route) -> Batches:
+    return map(route.tables, tables_in(payloads, RELAY_BYTES))
+
+
+def forward(parcels: DataFrame, route: Route, repack: Repack = _repack_tables) -> DataFrame:
     """Take parcels over the rest of their route, after which each bucket is a destination."""
     while not route.is_last_hop:
         route = replace(route, hop=route.hop + 1)

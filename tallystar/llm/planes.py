@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Sequence
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, batched, islice, pairwise
 
 import numpy as np
 import zstandard
@@ -46,30 +46,40 @@ class PlaneCodec:
     def pack(self, columns: Sequence[np.ndarray]) -> bytes:
         """Columns of equal length as one string of bytes.
 
-        A column that never falls is stored as its first value and its steps, which makes constant
-        and consecutive ones almost free.
+        A column that never falls is stored as its first value and its steps. If those are all
+        alike, as in a constant or a count, it needs no plane at all.
         """
         header, frames = [len(columns[0]), len(columns)], []
         for column in columns:
-            rises = len(column) > 0 and (column[1:] >= column[:-1]).all()
-            planes = self.compress(column[1:] - column[:-1] if rises else column)
-            header += [column[0] if rises else -1, len(planes)]
+            first, least, planes = -1, 0, []
+            steps = np.subtract(column[1:], column[:-1], dtype=np.promote_types(column.dtype, "i4"))
+            if len(steps) and (smallest := int(steps.min())) >= 0:
+                first, least = column[0], smallest
+                if int(column[-1]) - int(first) > least * len(steps):
+                    planes = self.compress(steps - least)
+            else:
+                planes = self.compress(column)
+            header += [first, least, len(planes)]
             frames += planes
         sizes = np.array([len(frame) for frame in frames], "<u4")
         return b"".join([np.array(header, "<i8"), sizes, *frames])
 
     def unpack(self, packed: bytes) -> list[np.ndarray]:
-        """The columns that `pack` was given. Bytes after their end are ignored."""
+        """The columns that `pack` was given."""
         rows, width = struct.unpack_from("<2q", packed)
-        header = struct.unpack_from(f"<{2 * width}q", packed, 16)
-        firsts, planes = header[::2], header[1::2]
-        sizes = struct.unpack_from(f"<{sum(planes)}I", packed, 16 * (width + 1))
-        offsets = accumulate(sizes, initial=16 * (width + 1) + 4 * len(sizes))
+        header, start = struct.unpack_from(f"<{3 * width}q", packed, 16), 16 + 24 * width
+        sizes = struct.unpack_from(f"<{sum(header[2::3])}I", packed, start)
+        offsets = accumulate(sizes, initial=start + 4 * len(sizes))
         frames = (packed[start:end] for start, end in pairwise(offsets))
         columns = []
-        for first, count in zip(firsts, planes):
-            values = self.decompress(list(islice(frames, count)), rows - (first >= 0))
-            columns.append(first + offsets_of(values) if first >= 0 else values)
+        for first, least, planes in batched(header, 3):
+            if first < 0:
+                columns.append(self.decompress(list(islice(frames, planes)), rows))
+            elif planes:
+                steps = self.decompress(list(islice(frames, planes)), rows - 1)
+                columns.append(first + offsets_of(steps + np.int64(least)))
+            else:
+                columns.append(first + least * np.arange(rows) if least else np.full(rows, first))
         return columns
 
     def unpack_all(self, payloads: Sequence[bytes]) -> list[np.ndarray]:

@@ -22,7 +22,6 @@ from tallystar.llm.simhash import NearDuplicates, near_duplicates
 from tallystar.llm.suffix_dedup import remove_repeats
 from tallystar.llm.token_files import read_token_files, write_token_files
 from tallystar.llm.tokenizing import TextEncoder
-from tallystar.llm.vocabulary import encode_corpus
 from tallystar.session import apply_defaults, scratch_folder
 
 
@@ -79,14 +78,14 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log10 probability under a trigram model of six sevenths of the documents."""
-    corpus = encode_corpus(read_table(spark, folder), trains=~in_fold(7, 2))
-    model = fit_language_model(corpus, scratch_folder(spark, "language-model"), order=3)
+    docs, model_folder = read_table(spark, folder), scratch_folder(spark, "language-model")
+    model, corpus = fit_language_model(docs, model_folder, order=3, trains=~in_fold(7, 2))
     return model.score(corpus).selectExpr(
         "doc_id",
         "NOT trains AS held_out",
         "n_tokens",
         "n_known",
-        f"{model.training_tokens}L AS train_tokens",
+        f"{model.vocabulary.tokens}L AS train_tokens",
         "unigram_score AS base_score",
         "score",
     )

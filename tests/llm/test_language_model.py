@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallystar.llm import elias_fano, queries
 from tallystar.llm.language_model import LanguageModel, fit_language_model
 from tallystar.llm.ngram_trie import MISSING, PROBABILITIES, NgramTrie, encode_trie, quantize
-from tallystar.llm.vocabulary import encode_corpus
+from tallystar.llm.vocabulary import Sizes
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
@@ -71,7 +71,8 @@ class PlainModel:
 
 def assert_scored_like(frame, model: PlainModel, rows: list[tuple]) -> None:
     def in_order(results) -> list[tuple]:
-        return sorted((-1 if number is None else number, *rest) for number, *rest in results)
+        numeric = ((-1 if number is None else number, *rest) for number, *rest in results)
+        return sorted(numeric, key=lambda row: np.round(row, 6).tolist())
 
     wanted = in_order((number, *model.describe(text)) for number, text, _ in rows)
     assert in_order(frame.collect()) == [pytest.approx(row, rel=1e-9) for row in wanted]
@@ -81,7 +82,7 @@ def assert_scored_like(frame, model: PlainModel, rows: list[tuple]) -> None:
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**40), min_size=1), st.data())
 def test_coded_sequences_give_back_values_and_successors(values, data):
     values = np.sort(values)
-    sequence = elias_fano.EliasFano(b"pad" + elias_fano.encode(values), offset=3)
+    sequence = elias_fano.EliasFano(b"preamble" + elias_fano.encode(values), offset=8)
     others = np.array(data.draw(st.lists(st.integers(0, 2**42))), np.int64)
     targets = np.concatenate([values, values + 1, others])
     assert sequence[np.arange(len(values))].tolist() == values.tolist()
@@ -123,13 +124,12 @@ def test_scores_match_a_plain_model(spark, tmp_path):
 def test_a_stored_model_in_many_shards_scores_new_texts_alike(spark, tmp_path):
     hot = [(700 + number, f"of the w{number} " * 3, "a") for number in range(300)]
     training, new = ordinary_rows(60) + hot, ordinary_rows(30, seed=1) + hot[:3] + ODD_ROWS
-    corpus = encode_corpus(frame_of(spark, training), block_bytes=8000)
-    fit_language_model(corpus, str(tmp_path / "model"), order=4, shard_ngrams=600, fan_out=6)
-    assert len(list((tmp_path / "model").glob("*.trie"))) > 20
-    model = LanguageModel(spark, str(tmp_path / "model"))
-    encoded = encode_corpus(frame_of(spark, new), vocabulary=model.vocabulary, block_bytes=2000)
-    plain = PlainModel([text for _, text, _ in training], order=4)
-    assert_scored_like(model.score(encoded, fan_out=6).drop("trains"), plain, new)
+    sizes = Sizes(block_bytes=4000, shard_entries=600, fan_out=6)
+    fit_language_model(frame_of(spark, training), str(tmp_path), order=4, sizes=sizes)
+    assert len(list(tmp_path.glob("*.trie"))) > 20 and len(list(tmp_path.glob("*.words"))) > 3
+    model = LanguageModel(spark, str(tmp_path), Sizes(block_bytes=1000, fan_out=4))
+    scores = model.score(model.encode(frame_of(spark, new)))
+    assert_scored_like(scores.drop("trains"), PlainModel([row[1] for row in training], 4), new)
 
 
 def test_contexts_help_on_held_out_texts(spark, sample_data):
