@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tallystar.llm.arrays import hash_rows, run_bounds, sort_with_order
 from tallystar.llm.batches import Batches, bundles, sorted_groups
+from tallystar.llm.memory import reuse_freed_memory
 from tallystar.llm.planes import PlaneCodec
 from tallystar.operators.frames import materialize_counted, workspace
 from tallystar.operators.ordering import numbered
@@ -58,7 +59,7 @@ class Route:
         buckets, order = sort_with_order(self._buckets(destination))
         bounds = run_bounds(buckets)
         payloads = [pack(order[start:end]) for start, end in pairwise(bounds)]
-        return parcel_batch(buckets[bounds[:-1]], payloads)
+        return _parcel_batch(buckets[bounds[:-1]], payloads)
 
     def tables(self, columns: list[np.ndarray]) -> pa.RecordBatch:
         """Parcels for rows of non-negative integers, of which the first is the destination."""
@@ -68,13 +69,13 @@ class Route:
             columns = [column[order] for column in columns]
         bounds = run_bounds(buckets)
         payloads = [codec.pack([column[a:b] for column in columns]) for a, b in pairwise(bounds)]
-        return parcel_batch(buckets[bounds[:-1]], payloads)
+        return _parcel_batch(buckets[bounds[:-1]], payloads)
 
 
 Repack = Callable[[int, Iterator[bytes], Route], Batches]
 
 
-def parcel_batch(buckets: np.ndarray | list[int], payloads: list[bytes]) -> pa.RecordBatch:
+def _parcel_batch(buckets: np.ndarray | list[int], payloads: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch(
         {"bucket": pa.array(buckets, pa.int64()), "payload": pa.array(payloads, pa.binary())}
     )
@@ -106,6 +107,7 @@ def open_parcels(
     """
 
     def handle_all(batches: Batches) -> Batches:
+        reuse_freed_memory()
         for bucket, slices in sorted_groups(batches, "bucket"):
             yield from handle(bucket, (cell.as_py() for rows in slices for cell in rows["payload"]))
 

@@ -13,7 +13,8 @@ result is exactly that of the full array.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.anchors import Anchors, seed_bytes
-from tallystar.llm.arrays import hash_rows, lexical_order, run_starts
+from tallystar.llm.arrays import lexical_order, run_starts
 from tallystar.llm.batches import Batches, bundles, joined_bytes, text_blocks
 from tallystar.llm.documents import doc_id, text_bytes
+from tallystar.llm.memory import reuse_freed_memory, small_batches
 from tallystar.llm.parcels import (
     FAN_OUT,
     PARCELS,
@@ -34,7 +36,6 @@ from tallystar.llm.parcels import (
     Route,
     forward,
     open_parcels,
-    parcel_batch,
     range_of,
     range_starts,
 )
@@ -58,6 +59,8 @@ _FREQUENT_SIGHTINGS = 8
 _STRETCHES_PER_SORT = 2**17
 _RELAY_BYTES = 2**24
 _BLOCK_BYTES = 2**21
+# The first byte of a parcel tells what it holds.
+_RUN, _COPIES = b"R", b"C"
 _KEY = ["doc_id", "text_hash"]
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -70,13 +73,14 @@ def remove_repeats(
     All occurrences go, also those within one text and those that overlap; none spans two texts.
     Each row gives `doc_id`, `n_bytes`, the maximal removed `spans` as byte offsets, and the bytes
     `kept`, which may hold parts of characters. A null text is empty, and a text shorter than
-    `length` stays whole. Rows count whatever their ids, so repeated rows repeat each other.
+    `length` stays whole. Rows count whatever their ids, so repeated rows repeat each other. Other
+    columns are ignored, and an empty table gives no rows.
 
     `range_bytes` of text make one merging task; neither it nor `fan_out` changes the result.
     """
     texts = docs.select(doc_id(), text_bytes().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    with workspace(docs.sparkSession) as work:
+    with workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         layout = _plan_layout(texts, length, range_bytes, work)
         route = Route(len(layout.starts), fan_out)
         shared = broadcast(docs.sparkSession, layout)
@@ -105,7 +109,11 @@ def _plan_layout(texts: DataFrame, length: int, range_bytes: int, work: str) ->
     """Probe all texts at even steps, for seeds that are frequent and seeds that part the rest."""
     seed = seed_bytes(length)
     step = max(range_bytes // (SAMPLES_PER_RANGE * _PROBES_PER_SAMPLE), 1) | 1
-    probes = texts.mapInArrow(partial(_probe, seed=seed, step=step), "key binary")
+    first, last = f"int(pmod(xxhash64(doc_id, length(text)), {step})) + 1", f"length(text) - {seed}"
+    places = f"IF({first} <= {last}, sequence({first}, {last}, {step}), NULL)"
+    probes = texts.selectExpr("text", f"explode({places}) AS place").selectExpr(
+        f"substring(text, place, {seed}) AS key"
+    )
     seen = materialize(probes.groupBy("key").count(), work)
     frequent = seen.where(F.col("count") >= _FREQUENT_SIGHTINGS).orderBy(F.desc("count"), "key")
     frequent = frequent.limit(MAX_FREQUENT_SEEDS).toArrow().to_pydict()
@@ -114,13 +122,6 @@ def _plan_layout(texts: DataFrame, length: int, range_bytes: int, work: str) ->
     return _Layout(anchors, np.array(starts, f"S{seed}"))
 
 
-def _probe(batches: Batches, seed: int, step: int) -> Batches:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        data, _ = joined_bytes(block["text"])
-        seeds = [data[at : at + seed].tobytes() for at in range(0, len(data) - seed, step)]
-        yield pa.record_batch({"key": pa.array(seeds, pa.binary())})
-
-
 def _stretches(batches: Batches, anchors: Anchors) -> Iterator[Stretches]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         data, offsets = joined_bytes(block["text"])
@@ -153,38 +154,48 @@ def _named_spans(spans: np.ndarray) -> pa.RecordBatch:
 
 
 def _sort_runs(batches: Batches, layout: Broadcast, route: Route) -> Batches:
+    reuse_freed_memory()
     for parts in bundles(_stretches(batches, layout.value.anchors), len, _STRETCHES_PER_SORT):
         yield from _dispatch(Stretches.joined(parts), layout.value.starts, route)
 
 
-def _relay(bucket: int, payloads: Iterator[bytes], route: Route, layout: Broadcast) -> Batches:
+def _relay(_: int, payloads: Iterator[bytes], route: Route, layout: Broadcast) -> Batches:
     for some in bundles(payloads, len, _RELAY_BYTES):
-        if bucket < 0:
-            yield parcel_batch([bucket] * len(some), some)
-        else:
-            yield from _dispatch(merge_packed(some)[0], layout.value.starts, route)
+        runs, copies = _by_kind(some)
+        yield from (_send_along(spans, route) for spans in copies)
+        if runs:
+            yield from _dispatch(merge_packed(runs)[0], layout.value.starts, route)
 
 
 def _dispatch(stretches: Stretches, starts: np.ndarray, route: Route) -> Batches:
-    """Send one of each stretch to its range, so that no number of copies can swamp a range.
-
-    Copies are repeats already. Their spans just ride along, in a negative bucket.
-    """
+    """Send one of each stretch to its range, so that no number of copies can swamp a range."""
     codec = PlaneCodec()
     run, copies = sort_distinct(stretches)
     ranges = range_of(starts, np.array(run.suffixes, starts.dtype))
-    yield route.parcels(ranges, lambda rows: pack_run(run.take(rows.tolist()), codec))
+    yield route.parcels(ranges, lambda rows: _RUN + pack_run(run.take(rows.tolist()), codec))
     if len(copies):
-        copies = _united(copies)
-        yield parcel_batch(~hash_rows(*copies[:1].T), [codec.pack(copies.T)])
+        yield _send_along(codec.pack(_united(copies).T), route)
+
+
+def _send_along(spans: bytes, route: Route) -> pa.RecordBatch:
+    """Copies are repeats already, so their spans just pass through any one range."""
+    any_range = zlib.crc32(spans) % max(route.destinations, 1)
+    return route.parcels(np.array([any_range]), lambda _: _COPIES + spans)
+
+
+def _by_kind(payloads: Iterable[bytes]) -> tuple[list[bytes], list[bytes]]:
+    contents = {_RUN: [], _COPIES: []}
+    for payload in payloads:
+        contents[payload[:1]].append(payload[1:])
+    return contents[_RUN], contents[_COPIES]
 
 
-def _find_repeats(bucket: int, payloads: Iterator[bytes], length: int) -> Batches:
-    if bucket < 0:
-        for payload in payloads:
-            yield _named_spans(np.column_stack(PlaneCodec().unpack(payload)).astype(np.int64))
-    else:
-        yield _named_spans(repeated_spans(*merge_packed(payloads), length, seed_bytes(length)))
+def _find_repeats(_: int, payloads: Iterator[bytes], length: int) -> Batches:
+    runs, copies = _by_kind(payloads)
+    for spans in copies:
+        yield _named_spans(np.column_stack(PlaneCodec().unpack(spans)).astype(np.int64))
+    if runs:
+        yield _named_spans(repeated_spans(*merge_packed(runs), length, seed_bytes(length)))
 
 
 def _united(spans: np.ndarray) -> np.ndarray:
