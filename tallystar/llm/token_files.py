@@ -17,7 +17,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import chain, count, islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import shared_files
 from tallystar.llm.arrays import offsets_of, run_bounds
-from tallystar.llm.batches import Batches, one_row, text_blocks
-from tallystar.llm.documents import valid_texts
+from tallystar.llm.batches import Batches, as_text, one_row, text_blocks
+from tallystar.llm.documents import doc_id, text_bytes
+from tallystar.llm.memory import reuse_freed_memory, small_batches
 from tallystar.llm.planes import PlaneCodec
 from tallystar.llm.shipping import broadcast
 from tallystar.operators.frames import materialize, workspace
@@ -41,7 +42,7 @@ FILE_TEXT_BYTES = 2**28
 _MAGIC = b"TOKPLANE"
 _TRAILER = "<3QIB8s"
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _IDS_AT_ONCE = 2**20
 
 
@@ -56,7 +57,8 @@ def write_token_files(
     """Encode every text and write the ids, in ascending order of `doc_id`, to a new folder.
 
     A null text is encoded as an empty one. Null ids come last, and rows with equal ids follow the
-    hash of their text; repeated rows are all written. An empty table gives an empty manifest.
+    hash of their text; repeated rows are all written. A long text spans blocks but never files.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -73,13 +75,13 @@ def write_token_files(
     )
     order = [F.asc_nulls_last("doc_id"), "tie"]
     ordered = (
-        valid_texts(docs)
+        docs.select(doc_id(), text_bytes().alias("text"))
         .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
     columns = "file string, part long, piece long, n_docs long, n_tokens long"
-    with workspace(spark) as work:
+    with workspace(spark) as work, small_batches(spark):
         written = materialize(ordered.mapInArrow(write, columns), work)
         running_totals(written, ["part", "piece"], {"stop": "n_tokens"}).selectExpr(
             "file", "stop - n_tokens AS start", "n_tokens", "n_docs"
@@ -98,14 +100,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_partition(
     batches: Batches, encoder: Broadcast, folder: str, file_text_bytes: int, **layout: int
 ) -> Batches:
+    reuse_freed_memory()
     part = TaskContext.get().partitionId()
     block_bytes = min(_TEXT_BYTES_AT_ONCE, file_text_bytes)
     blocks = text_blocks(batches, block_bytes)
-    for piece, first in zip(count(), blocks):
+    for piece, first in enumerate(blocks):
         held = chain([first], islice(blocks, file_text_bytes // block_bytes - 1))
         name = f"{part:06d}-{piece:04d}-{uuid.uuid4().hex[:12]}.tokens"
         with shared_files.create(f"{folder}/{name}") as stream:
-            encoded = ((block["doc_id"], encoder.value(block["text"])) for block in held)
+            encoded = ((block["doc_id"], encoder.value(as_text(block["text"]))) for block in held)
             n_docs, n_tokens = write_token_file(stream, encoded, **layout)
         yield one_row(file=name, part=part, piece=piece, n_docs=n_docs, n_tokens=n_tokens)
 

@@ -8,32 +8,35 @@ word, which are most of any corpus. Other kinds of tokenizer are given whole tex
 from __future__ import annotations
 
 import json
+import os
 import string
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tallystar.llm.batches import bundles, joined_bytes, list_array
+from tallystar.llm.arrays import offsets_of, run_bounds
+from tallystar.llm.batches import joined_bytes, list_array
 
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 48 * 2**20
 
-_CHARS_AT_ONCE = 2**15
+_BYTES_AT_ONCE = 2**12
+_SPACES = list(b" \t\r\n")
 
 
 def _word_ends() -> np.ndarray:
-    """For each pair of adjacent bytes, whether a match of the split pattern ends between them."""
+    """For a byte and the byte before it, whether a match of the split pattern ends between them."""
     alphanumeric = list((string.ascii_letters + string.digits).encode())
     punctuation = list(string.punctuation.encode())
-    spaces = list(b" \t\r\n")
     # The bytes with which no white space outside ASCII ends.
-    other_endings = sorted(set(range(0x8B, 0xC0)) - {0x9F, 0xA0, 0xA8, 0xA9, 0xAF})
+    endings = sorted(set(range(0x8B, 0xC0)) - {0x9F, 0xA0, 0xA8, 0xA9, 0xAF})
     ends = np.zeros((256, 256), bool)
-    ends[np.ix_(alphanumeric, punctuation)] = True
-    ends[np.ix_(alphanumeric + punctuation + other_endings, spaces)] = True
+    ends[np.ix_(punctuation, alphanumeric)] = True
+    ends[np.ix_(_SPACES, alphanumeric + punctuation + endings)] = True
     return ends
 
 
@@ -49,75 +52,102 @@ class TextEncoder:
         self._end_id = end_id
         self._special_as_text = special_as_text
         settings = json.loads(self._definition)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        # Indexed by two bytes read as one little-endian number.
-        self._word_ends = _word_ends().T.ravel() if _encodes_words_alone(settings) else None
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._added_tokens = {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self._word_ends = _word_ends() if _encodes_words_alone(settings) else None
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = self._whole(texts) if self._word_ends is None else self._by_word(texts)
+        data, offsets = joined_bytes(texts)
+        if self._word_ends is None:
+            ids, offsets = self._encode(data, offsets)
+        else:
+            bounds = self._word_bounds(texts, data, offsets)
+            words = pa.Array.from_buffers(
+                pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+            ).dictionary_encode()
+            found = self._cached(words.dictionary).take(words.indices)
+            firsts = np.searchsorted(bounds, offsets.astype(np.int32))
+            ids, offsets = found.values.to_numpy(), found.offsets.to_numpy()[firsts]
         ended = np.insert(ids, offsets[1:], self._end_id)
         return list_array(ended, offsets + np.arange(len(offsets)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary writes each byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.encode()) for number, token in self._added_tokens.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for the texts between `bounds`, and where each text's ids begin."""
         encode = self._tokenizer.encode_batch_fast
-        turns = [
-            [encoding.ids for encoding in encode(some, add_special_tokens=False)]
-            for some in bundles(texts.to_pylist(), len, _CHARS_AT_ONCE)
-        ]
-        return pa.chunked_array(turns, pa.list_(pa.int32())).combine_chunks()
+        texts = (str(data[start:end], "utf-8") for start, end in pairwise(bounds.tolist()))
+        ids = [np.int32(encode([text], add_special_tokens=False)[0].ids) for text in texts]
+        return np.concatenate([np.int32([]), *ids]), offsets_of(list(map(len, ids)))
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._encode(texts)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
-
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = joined_bytes(texts)
+    def _word_bounds(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
-        if len(data) > 1:
-            cut[1:-1] = self._word_ends[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
+        if len(data) > 2:
+            pairs = np.left_shift(data[1:], 8, dtype=np.uint16) | data[:-1]
+            cut[1:-1] = self._word_ends.ravel()[pairs]
+            # No white space is among the characters of two bytes from U+00C0 on.
+            wide = np.flatnonzero(data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3) + 2
+            cut[wide] |= np.isin(data[wide], _SPACES)
         # An added token may span the end of a word, so a text that spells one stays whole.
-        for token in self._added_tokens:
+        for token in self._added_tokens.values():
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 cut[offsets[row] : offsets[row + 1]] = False
         cut[offsets] = True
-        bounds = np.flatnonzero(cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
-        ).dictionary_encode()
-        ids = self._cached(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
+        return np.flatnonzero(cut).astype(np.int32)
 
     def _cached(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full cache keeps its older half, which are the commoner."""
-        if self._known_words.nbytes + self._known_ids.nbytes > CACHE_BYTES:
-            half = len(self._known_words) // 2
-            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
-        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        wanted = pc.index_in(self._known["word"], words)
+        hits = wanted.drop_null().to_numpy()
         places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        places[hits] = np.arange(len(hits))
         new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(new_words)])
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        return self._known_ids.take(places)
+        places[places < 0] = np.arange(len(hits), len(words))
+        new = pa.table({"word": new_words, "ids": self._encode_words(new_words)})
+        ids = [*self._known["ids"].filter(wanted.is_valid()).chunks, *new["ids"].chunks]
+        self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays(ids).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Hand the library runs of words that white space keeps apart, and part the ids again."""
+        data, offsets = joined_bytes(words)
+        first, before = data[offsets[:-1]], data[offsets[:-1] - 1]
+        follows_on = np.isin(first, _SPACES) & self._word_ends[first, before]
+        runs = run_bounds(np.cumsum(~follows_on), offsets[:-1] // _BYTES_AT_ONCE)
+        ids, _ = self._encode(data, offsets[runs])
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    marks = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
+        and isinstance(model["vocab"], dict)
+        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and not any(map(model.get, marks))
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            for token in settings["added_tokens"]
+        )
     )
