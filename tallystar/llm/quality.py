@@ -110,9 +110,7 @@ def fit_classifier(
 def preference_pairs(verdicts: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """Random pairs of a `good` `winner` and a `loser` that is not, from a sample of each."""
     winners, losers = (
-        verdicts.where(F.col("good") == good)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labels)
+        _sample(verdicts.where(F.col("good") == good).select("doc_id"), max_labels)
         .toArrow()["doc_id"]
         .to_numpy()
         for good in (True, False)
@@ -125,7 +123,7 @@ def preference_pairs(verdicts: DataFrame, max_labels: int = MAX_LABELS) -> DataF
 
 def fit_ranking(measured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranking:
     """Fit strengths to a sample of the ids `winner` and `loser`. With no pairs, all texts tie."""
-    pairs = materialize(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
+    pairs = materialize(_sample(pairs.select("winner", "loser"), max_pairs))
     named = F.broadcast(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
     known = first_per_key(measured.join(named, "doc_id", "left_semi"), ["doc_id"], "features")
     known = materialize(known)
@@ -183,6 +181,12 @@ class Strengths:
         return float(self.shares[best[middle - 1]])
 
 
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the lowest hashes. Only a few times `size` of them leave their tasks."""
+    lot, share = F.xxhash64("*") / 2.0**64 + 0.5, (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= share).orderBy(lot).limit(size)
+
+
 def _matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(-1, len(FEATURES))
 
