@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,9 @@ def near_duplicates(
 ) -> NearDuplicates:
     """Group the rows that a chain of fingerprints, each within `max_distance` bits, connects.
 
-    Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows stay
-    separate members of one group. A group that has only null ids has a null `component_id`.
+    Null, empty and blank texts have fingerprint 0 and link like any other, and every shingle of a
+    long text votes. Repeated rows stay separate members of one group. A group that has only null
+    ids has a null `component_id`. Other columns play no part, and an empty table has no groups.
     """
     hashed = materialize(
         docs.select(*row_key(docs), fingerprint(text_bytes(), shingle_words).alias("fingerprint"))
@@ -102,7 +103,8 @@ def spanning_links(hashed: DataFrame, max_distance: int, shard_points: int) -> D
     points, count = materialize_counted(hashed.select("fingerprint").distinct())
     sample_size = min(count * _SAMPLE_PER_SHARD // shard_points, MAX_SAMPLE)
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1))) < sample_size)
-    top, _ = VantageTree.fit(np.sort(sample.toArrow()[0].to_numpy()), _SAMPLE_PER_SHARD)
+    sample = np.sort(sample.limit(MAX_SAMPLE).toArrow()["fingerprint"].to_numpy())
+    top, _ = VantageTree.fit(sample, _SAMPLE_PER_SHARD)
     shared_top = broadcast(points.sparkSession, top)
     return (
         points.mapInArrow(
@@ -129,8 +131,9 @@ def _link_shards(batches: Batches, reach: int) -> Batches:
             slices = list(slices)
             index = HammingIndex(pa.concat_batches(slices)["fingerprint"].to_numpy())
         links, forest_size = np.empty((0, 2), np.int64), 0
-        for queries in _in_turns(slices):
-            links = np.concatenate([links, index.pairs(queries, reach, are_members)])
+        found = (index.pairs(queries, reach, are_members) for queries in _in_turns(slices))
+        for pairs in filter(len, chain.from_iterable(found)):
+            links = np.concatenate([links, pairs])
             if len(links) > 2 * forest_size:
                 links = _spanning_forest(links)
                 forest_size = len(links)

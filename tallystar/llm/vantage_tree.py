@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _VANTAGES_TRIED = 8
+_VISITS_AT_ONCE = 2048
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -78,10 +80,15 @@ class HammingIndex:
         self._sizes = np.array([len(leaf) for leaf in leaves])
         self._leaves = np.stack([np.resize(leaf, leaf_size) for leaf in leaves])
 
-    def pairs(self, queries: np.ndarray, reach: int, members: bool) -> np.ndarray:
-        """Rows of a query and a point near it. A pair of `members` is found from one end only."""
-        queries, leaf, home = self._tree.visits(queries, reach, members)
-        visit, slot = np.nonzero(hamming(queries[:, None], self._leaves[leaf]) <= reach)
-        query, point = queries[visit], self._leaves[leaf[visit], slot]
-        wanted = (slot < self._sizes[leaf[visit]]) & (~home[visit] | (query < point))
-        return np.column_stack([query[wanted], point[wanted]])
+    def pairs(self, queries: np.ndarray, reach: int, members: bool) -> Iterator[np.ndarray]:
+        """Rows of a query and a point near it, a bounded number at a time however dense the points.
+
+        A pair of `members` is found from one end only.
+        """
+        visits = self._tree.visits(queries, reach, members)
+        for start in range(0, len(visits[0]), _VISITS_AT_ONCE):
+            asking, leaf, home = (column[start : start + _VISITS_AT_ONCE] for column in visits)
+            visit, slot = np.nonzero(hamming(asking[:, None], self._leaves[leaf]) <= reach)
+            query, point = asking[visit], self._leaves[leaf[visit], slot]
+            wanted = (slot < self._sizes[leaf[visit]]) & (~home[visit] | (query < point))
+            yield np.column_stack([query[wanted], point[wanted]])

@@ -75,7 +75,7 @@ def smallest_id(members: list[tuple]) -> int | None:
 @pytest.mark.parametrize("reach", [0, 2, 5])
 def test_the_tree_finds_every_near_pair_once(reach):
     points = clustered_points(1500)
-    found = HammingIndex(points, leaf_size=4).pairs(points, reach, members=True)
+    found = np.vstack(list(HammingIndex(points, leaf_size=4).pairs(points, reach, members=True)))
     assert sorted(map(tuple, np.sort(found).tolist())) == near_pairs(points, reach)
 
 
