@@ -17,6 +17,9 @@ NO_NODE = -1
 
 _WAVE = 256
 _EXPANDED_AT_ONCE = 4
+# A search holds each find as one number that sorts best first: its distance, then its node, then a
+# bit that is set once it has been expanded. This one is an empty place.
+_NOTHING = np.int64(np.float32(np.inf).view(np.int32)) << 32 | 0xFFFFFFFF
 
 
 def _shapes(nodes: int, links: int) -> list[tuple[int, int]]:
@@ -54,7 +57,7 @@ class Graph:
         return np.concatenate([layer.ravel() for layer in self.layers])
 
     def search(self, queries: np.ndarray, breadth: int) -> np.ndarray:
-        """The `breadth` nearest nodes found for each query, in any order, padded by `NO_NODE`."""
+        """The `breadth` nearest nodes found for each query, best first, padded by `NO_NODE`."""
         entries = self._descend(self.layers[:-1], queries)
         return self._beam(self.layers[-1], queries, entries, breadth)[0]
 
@@ -64,40 +67,44 @@ class Graph:
             entries = self._beam(layer, queries, entries, 1)[0][:, 0]
         return entries
 
-    def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        result = np.full(nodes.shape, -np.inf, np.float32)
-        rows, slots = np.nonzero(nodes != NO_NODE)
-        found = self.vectors.take(nodes[rows, slots], axis=0)
-        result[rows, slots] = np.einsum("ij,ij->i", found, queries.take(rows, axis=0))
-        return result
+    def _finds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        distances = np.maximum(1 - np.einsum("ij,ij->i", self.vectors.take(nodes, 0), queries), 0)
+        return np.left_shift(distances.view(np.int32), 32, dtype=np.int64) | nodes << 1
 
     def _beam(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, breadth: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search, until all of each query's `breadth` best nodes have been expanded."""
-        nodes = np.full((len(queries), breadth), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        scores = self._similarities(queries, nodes)
-        waiting = scores.copy()
-        # The extra column stands for `NO_NODE`.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[np.arange(len(queries)), entries] = seen[:, NO_NODE] = True
-        while len(rows := np.flatnonzero(waiting.max(axis=1) > -np.inf)):
-            fresh = []
-            for _ in range(min(_EXPANDED_AT_ONCE, breadth)):
-                best = waiting[rows].argmax(axis=1)
-                met = layer[nodes[rows, best]]
-                met[seen[rows[:, None], met] | (waiting[rows, best] == -np.inf)[:, None]] = NO_NODE
-                seen[rows[:, None], met] = True
-                waiting[rows, best] = -np.inf
-                fresh.append(met)
-            fresh = np.hstack(fresh)
-            fresh_scores = self._similarities(queries[rows], fresh)
-            pooled = np.hstack([scores[rows], fresh_scores])
-            kept = np.argpartition(-pooled, breadth - 1, axis=1)[:, :breadth]
-            for held, added in ((nodes, fresh), (scores, fresh_scores), (waiting, fresh_scores)):
-                held[rows] = np.take_along_axis(np.hstack([held[rows], added]), kept, axis=1)
-        return nodes, scores
+        at_once, width = min(_EXPANDED_AT_ONCE, breadth), layer.shape[1]
+        results, active = np.empty((len(queries), breadth), np.int64), np.arange(len(queries))
+        pool = np.full((len(queries), breadth + at_once * width), _NOTHING)
+        pool[:, 0] = self._finds(queries, entries)
+        # Each query has a flag for every node, after one that stands for `NO_NODE`.
+        unseen = np.tile(np.arange(len(layer) + 1) > 0, len(queries))
+        flags = active * (len(layer) + 1) + 1
+        unseen[flags + entries] = False
+        while len(active):
+            waiting, rows = pool[:, :breadth] & 1 == 0, np.arange(len(active))
+            goes_on = waiting.any(axis=1)
+            for turn in range(at_once):
+                best = waiting.argmax(axis=1)[rows]
+                is_open = waiting[rows, best]
+                rows, best = rows[is_open], best[is_open]
+                met = layer.take(pool[rows, best].astype(np.int32) >> 1, 0)
+                pool[rows, best] |= 1
+                waiting[rows, best] = False
+                places = (flags[active[rows], None] + met).ravel()
+                new = np.flatnonzero(unseen[places])
+                unseen[places[new]] = False
+                row = rows[new // width]
+                finds = self._finds(queries.take(active[row], 0), met.ravel()[new])
+                pool[row, breadth + turn * width + new % width] = finds
+            pool.sort(axis=1)
+            pool[:, breadth:] = _NOTHING
+            if not goes_on.all():
+                results[active[~goes_on]] = pool[~goes_on, :breadth]
+                pool, active = pool[goes_on], active[goes_on]
+        return results.astype(np.int32) >> 1, 1 - (results >> 32).astype(np.int32).view(np.float32)
 
     def _insert(self, layer: np.ndarray, wave: np.ndarray, links: int, breadth: int) -> None:
         """Link a wave of new nodes to the nodes before them and to each other."""
@@ -127,7 +134,8 @@ class Graph:
         overfull = np.flatnonzero(held + added > width)
         for start in range(0, len(overfull), _WAVE):
             some = overfull[start : start + _WAVE]
-            scores = self._similarities(self.vectors[owners[some]], lists[some])
+            scores = np.einsum("ijk,ik->ij", self.vectors[lists[some]], self.vectors[owners[some]])
+            scores[lists[some] == NO_NODE] = -np.inf
             layer[owners[some]] = self._diverse(lists[some], scores, width, 2 * width)
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, count: int, pool: int) -> np.ndarray:
