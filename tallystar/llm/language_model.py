@@ -15,6 +15,7 @@ A model's folder has the Parquet tables `vocabulary` and `shards`, and the shard
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from tallystar.llm import ngram_shards, shared_files
 from tallystar.llm.arrays import offsets_of, run_bounds, sort_with_order
 from tallystar.llm.batches import Batches, list_array, one_row
+from tallystar.llm.blocks import Block, Corpus, split_corpus
+from tallystar.llm.memory import small_batches
 from tallystar.llm.ngram_shards import Shards, distinct_ngrams
 from tallystar.llm.ngram_trie import (
     CERTAIN,
@@ -37,18 +40,21 @@ from tallystar.llm.ngram_trie import (
     quantize,
 )
 from tallystar.llm.parcels import (
+    FAN_OUT,
     PARCELS,
     RELAY_BYTES,
     SAMPLES_PER_RANGE,
     Route,
+    deal,
     forward,
     open_parcels,
     range_starts,
+    spread,
     tables_in,
 )
 from tallystar.llm.planes import PlaneCodec
 from tallystar.llm.shipping import broadcast
-from tallystar.llm.vocabulary import ANY, Block, Corpus, Sizes, Vocabulary, split_corpus
+from tallystar.llm.vocabulary import ANY, Vocabulary
 from tallystar.operators.frames import materialize, union_all, workspace
 from tallystar.sources.files import FileSystem
 
@@ -64,6 +70,18 @@ _SCORES = (
 )
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """The text in a block, the entries sent to a shard, and the parcels that a task fills.
+
+    They bound a task's memory. No score depends on them.
+    """
+
+    block_bytes: int = 6 * 2**20
+    shard_entries: int = 2**20
+    fan_out: int = FAN_OUT
+
+
 def fit_language_model(
     docs: DataFrame,
     folder: str,
@@ -79,19 +97,19 @@ def fit_language_model(
     if order < 2:
         raise ValueError("The order is 2 or more")
     spark = docs.sparkSession
-    files = FileSystem(spark, folder)
-    files.make_folder(folder := files.absolute(folder))
-    with workspace(spark) as work:
-        split = split_corpus(docs, trains, sizes, work)
-        corpus = Vocabulary.count(split, folder, sizes).encode(split, sizes)
+    folder = shared_files.make_folder(spark, folder)
+    with workspace(spark) as work, small_batches(spark):
+        split = split_corpus(docs, trains, work, sizes.block_bytes)
+        vocabulary = Vocabulary.count(split, folder, sizes.shard_entries, sizes.fan_out)
+        corpus = vocabulary.encode(split, sizes.fan_out)
     sample = partial(_sample_keys, order=order, share=SAMPLES_PER_RANGE / sizes.shard_entries)
-    starts = np.array(range_starts(corpus.blocks.mapInArrow(sample, "key long")), np.int64)
+    starts = np.array(range_starts(corpus.map(sample, "key long")), np.int64)
     shards, route = broadcast(spark, Shards(starts)), Route(len(starts), sizes.fan_out)
-    with workspace(spark) as work:
+    with workspace(spark) as work, small_batches(spark):
         count = partial(_send_counts, order=order, shards=shards, route=route)
-        counts = forward(corpus.blocks.mapInArrow(count, PARCELS), route, _repack_counts)
+        counts = forward(corpus.map(count, PARCELS), route, _repack_counts)
         build = partial(_build_trie, folder=folder)
-        built = materialize(open_parcels(counts, build, _SHARD_COUNTS, whole=True), work)
+        built = materialize(open_parcels(deal(counts, route), build, _SHARD_COUNTS), work)
         smooth = partial(_smooth, folder=folder, discounts=_discounts(built), shards=shards)
         smoothed = built.join(_shared_contexts(built), "shard").mapInArrow(
             smooth, "shard long, first_key long, ngrams long"
@@ -113,38 +131,34 @@ class LanguageModel:
 
     def encode(self, docs: DataFrame) -> Corpus:
         """Prepare documents other than those of the fit for scoring."""
-        with workspace(docs.sparkSession) as work:
-            return self.vocabulary.encode(split_corpus(docs, False, self._sizes, work), self._sizes)
+        with workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
+            split = split_corpus(docs, False, work, self._sizes.block_bytes)
+            return self.vocabulary.encode(split, self._sizes.fan_out)
 
     def score(self, corpus: Corpus) -> DataFrame:
         """A row for each row of the corpus, whatever its id, with log10 probabilities of its text.
 
         `score` is the model's and `unigram_score` that of the word frequencies alone. `n_tokens`
         includes the end token, which is all that a null or blank text has, and `n_known` counts
-        the tokens that are in the vocabulary.
+        the tokens that are in the vocabulary. A text of any length is scored whole, other columns
+        are ignored, and an empty table gives no rows.
         """
-        spark, fan_out = corpus.blocks.sparkSession, self._sizes.fan_out
+        spark, fan_out = corpus.listing.sparkSession, self._sizes.fan_out
         model = {"order": self.order, "shards": broadcast(spark, Shards(self._starts))}
         there, back = Route(len(self._starts), fan_out), Route(corpus.block_count, fan_out)
-        asking = corpus.blocks if len(self._starts) else corpus.blocks.limit(0)
+        outcomes = self.vocabulary.tokens + self.vocabulary.words + 1
         ask = partial(_ask, route=there, **model)
         answer = partial(_answer, folder=self._folder, route=back)
-        outcomes = self.vocabulary.tokens + self.vocabulary.words + 1
+        combine = partial(_score_block, outcomes=outcomes, **model)
 
         def answered(wave: int) -> DataFrame:
-            blocks = asking.where(F.pmod(F.xxhash64("block"), F.lit(_WAVES)) == wave)
-            questions = forward(blocks.mapInArrow(ask, PARCELS), there)
-            return open_parcels(questions, answer, PARCELS, whole=False)
-
-        def combine(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-            (block,) = Block.all_in(blocks.to_batches())
-            return _score_block(block, parcels["payload"].to_pylist(), outcomes, **model)
+            in_wave = F.pmod(F.xxhash64("block"), F.lit(_WAVES)) == wave
+            questions = corpus.map(ask, PARCELS, only=len(self._starts) > 0 and in_wave)
+            return open_parcels(spread(forward(questions, there)), answer, PARCELS)
 
-        with workspace(spark) as work:
+        with workspace(spark) as work, small_batches(spark):
             answers = union_all(materialize(answered(wave), work) for wave in range(_WAVES))
-            returned = forward(answers, back).groupBy("bucket")
-            meeting = corpus.blocks.groupBy("block").cogroup(returned)
-            return materialize(meeting.applyInArrow(combine, _SCORES))
+            return materialize(corpus.meet(forward(answers, back), combine, _SCORES))
 
 
 def _discounts(shards: DataFrame) -> np.ndarray:
@@ -167,20 +181,18 @@ def _shared_contexts(shards: DataFrame) -> DataFrame:
     )
 
 
-def _sample_keys(batches: Batches, order: int, share: float) -> Batches:
-    for block in Block.all_in(batches):
-        tokens, lengths = block.training_part()
-        if len(tokens):
-            random = np.random.default_rng(block.number)
-            places = random.integers(len(tokens), size=int(len(tokens) * share) + 1)
-            keys = ngram_shards.sampled_keys(block.words, tokens, lengths, order, places)
-            yield pa.record_batch({"key": keys})
+def _sample_keys(block: Block, order: int, share: float) -> Batches:
+    tokens, lengths = block.training_part()
+    if len(tokens):
+        random = np.random.default_rng(len(tokens))
+        places = random.integers(len(tokens), size=int(len(tokens) * share) + 1)
+        keys = ngram_shards.sampled_keys(block.words, tokens, lengths, order, places)
+        yield pa.record_batch({"key": keys})
 
 
-def _send_counts(batches: Batches, order: int, shards: Broadcast, route: Route) -> Batches:
-    for block in Block.all_in(batches):
-        for ngrams, rows in distinct_ngrams(block.words, *block.training_part(), order):
-            yield route.tables([shards.value.of(ngrams), *ngrams, np.bincount(rows)])
+def _send_counts(block: Block, order: int, shards: Broadcast, route: Route) -> Batches:
+    for ngrams, rows in distinct_ngrams(block.words, *block.training_part(), order):
+        yield route.tables([shards.value.of(ngrams), *ngrams, np.bincount(rows)])
 
 
 def _repack_counts(_: int, payloads: Iterator[bytes], route: Route) -> Batches:
@@ -238,15 +250,14 @@ def _smooth(batches: Batches, folder: str, discounts: np.ndarray, shards: Broadc
         yield one_row(shard=row["shard"], first_key=first_key, ngrams=len(counts))
 
 
-def _ask(batches: Batches, order: int, shards: Broadcast, route: Route) -> Batches:
-    """Number each block's questions by order and shard, so that their tickets are consecutive."""
-    for block in Block.all_in(batches):
-        asked = 0
-        for ngrams, _ in distinct_ngrams(block.words, block.tokens, block.lengths, order):
-            shard, by_shard = sort_with_order(shards.value.of(ngrams))
-            sender = np.broadcast_to(block.number, len(shard))
-            tickets = np.arange(asked, asked := asked + len(shard), dtype=np.int32)
-            yield route.tables([shard, sender, tickets, *(column[by_shard] for column in ngrams)])
+def _ask(block: Block, order: int, shards: Broadcast, route: Route) -> Batches:
+    """Number a block's questions by order and shard, so that their tickets are consecutive."""
+    asked = 0
+    for ngrams, _ in distinct_ngrams(block.words, block.tokens, block.lengths, order):
+        shard, by_shard = sort_with_order(shards.value.of(ngrams))
+        sender = np.broadcast_to(block.number, len(shard))
+        tickets = np.arange(asked, asked := asked + len(shard), dtype=np.int32)
+        yield route.tables([shard, sender, tickets, *(column[by_shard] for column in ngrams)])
 
 
 def _answer(shard: int, payloads: Iterator[bytes], folder: str, route: Route) -> Batches:
@@ -261,8 +272,8 @@ def _answer(shard: int, payloads: Iterator[bytes], folder: str, route: Route) ->
 
 
 def _score_block(
-    block: Block, payloads: list[bytes], outcomes: int, order: int, shards: Broadcast
-) -> pa.Table:
+    block: Block, payloads: Iterator[bytes], outcomes: int, order: int, shards: Broadcast
+) -> Batches:
     firsts, uses = offsets_of(block.lengths)[:-1], block.uses[block.tokens]
     chances = (uses + 1) / outcomes
     scores = {
@@ -283,4 +294,4 @@ def _score_block(
         codes = codes[rows]
         chances *= PROBABILITIES[codes & 255]
         chances += PROBABILITIES[codes >> 8]
-    return pa.table(scores | {"score": np.add.reduceat(np.log10(chances), firsts)})
+    yield pa.record_batch(scores | {"score": np.add.reduceat(np.log10(chances), firsts)})

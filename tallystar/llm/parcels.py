@@ -94,25 +94,33 @@ def forward(parcels: DataFrame, route: Route, repack: Repack = _repack_tables) -
     """Take parcels over the rest of their route, after which each bucket is a destination."""
     while not route.is_last_hop:
         route = replace(route, hop=route.hop + 1)
-        parcels = open_parcels(parcels, partial(repack, route=route), PARCELS, whole=False)
+        parcels = open_parcels(spread(parcels), partial(repack, route=route), PARCELS)
     return parcels
 
 
+def spread(parcels: DataFrame) -> DataFrame:
+    """Shuffle parcels by bucket, leaving Spark free to split a large bucket over several tasks."""
+    return parcels.hint("rebalance", "bucket")
+
+
+def deal(parcels: DataFrame, route: Route) -> DataFrame:
+    """Shuffle whole buckets, numbered from 0, to the tasks in turn. Hashing would pile some up."""
+    partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(route.destinations, partitions), 1)
+    return parcels.repartitionById(tasks, parcels["bucket"].cast("int"))
+
+
 def open_parcels(
-    parcels: DataFrame, handle: Callable[[int, Iterator[bytes]], Batches], schema: str, whole: bool
+    shuffled: DataFrame, handle: Callable[[int, Iterator[bytes]], Batches], schema: str
 ) -> DataFrame:
-    """Shuffle parcels and call `handle` with each bucket and its payloads.
-
-    Unless a bucket is needed `whole`, Spark may spread a large one over several calls.
-    """
+    """Call `handle` with each bucket of each partition, and its payloads."""
 
     def handle_all(batches: Batches) -> Batches:
         reuse_freed_memory()
         for bucket, slices in sorted_groups(batches, "bucket"):
             yield from handle(bucket, (cell.as_py() for rows in slices for cell in rows["payload"]))
 
-    dealt = parcels.repartition("bucket") if whole else parcels.hint("rebalance", "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(handle_all, schema)
+    return shuffled.sortWithinPartitions("bucket").mapInArrow(handle_all, schema)
 
 
 def range_starts(samples: DataFrame) -> list:

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import mmap
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from tallystar.sources.files import FileSystem
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to write to, and give the absolute path that they need."""
+    files = FileSystem(spark, path)
+    files.make_folder(path)
+    return files.absolute(path)
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -36,12 +44,11 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def memory_map(uri: str) -> mmap.mmap:
-    """Map a file for reading. A remote one is mapped through a nameless private copy."""
+def memory_map(uri: str) -> mmap.mmap | bytes:
+    """Map a file for reading. One in a store that is not mounted is fetched instead."""
     files, path = _resolve(uri)
     if files.type_name == "local":
         with open(path, "rb") as file:
             return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    with files.open_input_file(path) as remote, tempfile.TemporaryFile(buffering=0) as copy:
-        shutil.copyfileobj(remote, copy)
-        return mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ)
+    with files.open_input_file(path) as remote:
+        return remote.read()

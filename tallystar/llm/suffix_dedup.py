@@ -34,6 +34,7 @@ from tallystar.llm.parcels import (
     PARCELS,
     SAMPLES_PER_RANGE,
     Route,
+    deal,
     forward,
     open_parcels,
     range_of,
@@ -86,10 +87,9 @@ def remove_repeats(
         shared = broadcast(docs.sparkSession, layout)
         runs = texts.mapInArrow(partial(_sort_runs, layout=shared, route=route), PARCELS)
         spans = open_parcels(
-            forward(runs, route, partial(_relay, layout=shared)),
+            deal(forward(runs, route, partial(_relay, layout=shared)), route),
             partial(_find_repeats, length=length),
             "doc_id long, text_hash long, start long, end long",
-            whole=True,
         )
         # A text has fewer distinct spans than bytes, however many copies of it there are.
         found = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")

@@ -1,9 +1,8 @@
-"""Texts as blocks of word ids, for a vocabulary that may be too large for any one machine.
+"""Word ids for a vocabulary that may be too large for any one machine.
 
-A task cuts its texts into blocks and lists each block's distinct words, so a frequent word is
-shuffled once per block and not once per use. A word is known by a 63-bit hash, whose range is its
-shard. Each shard numbers its words by falling count, and the shards take turns in giving out ids,
-which keeps the ids of frequent words small.
+Each block lists its distinct words, so a frequent word is shuffled once per block and not once per
+use. A word is known by a 63-bit hash, whose range is its shard. Each shard numbers its words by
+falling count, and the shards take turns in giving out ids, which keeps frequent words' ids small.
 """
 
 from __future__ import annotations
@@ -14,101 +13,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tallystar.llm import shared_files
 from tallystar.llm.arrays import dense_ranks, offsets_of, run_bounds
-from tallystar.llm.batches import Batches, one_row, text_blocks
-from tallystar.llm.documents import doc_id, text
-from tallystar.llm.parcels import PARCELS, Route, forward, open_parcels, tables_in
+from tallystar.llm.batches import Batches, one_row
+from tallystar.llm.blocks import LISTING, Block, Corpus, write_block
+from tallystar.llm.parcels import PARCELS, Route, deal, forward, open_parcels, spread, tables_in
 from tallystar.llm.planes import PlaneCodec
-from tallystar.operators.frames import materialize, observed
+from tallystar.session import scratch_folder
 
 # Ids that stand for no word: a place that an n-gram leaves open, and one before the text's start.
 ANY, START, UNKNOWN = 0, 1, 2
 FIRST_WORD = 3
 
-_BLOCK = (
-    "doc_ids array<long>, trains array<boolean>, lengths array<int>, tokens binary, words binary"
-)
-
-
-@dataclass(frozen=True)
-class Sizes:
-    """The text in a block, the entries sent to a shard, and the parcels that a task fills.
-
-    They bound a task's memory. No score depends on them.
-    """
-
-    block_bytes: int = 6 * 2**20
-    shard_entries: int = 2**20
-    fan_out: int = Route.fan_out
-
-
-@dataclass(frozen=True)
-class Corpus:
-    """So many stored `blocks` of documents, with so many `entries` in their lists of words."""
-
-    blocks: DataFrame
-    block_count: int
-    entries: int
-
-
-@dataclass(frozen=True)
-class Block:
-    """One row of `Corpus.blocks`. Its `tokens` are places in its sorted list of `words`.
-
-    Before encoding, words are hashes with their training `uses` in this block. Afterwards they are
-    ids, the first of them `START`, with their uses in all training text.
-    """
-
-    number: int
-    doc_ids: pa.Array
-    trains: np.ndarray
-    lengths: np.ndarray
-    tokens: np.ndarray
-    words: np.ndarray
-    uses: np.ndarray
-
-    @classmethod
-    def all_in(cls, batches: Batches) -> Iterator[Block]:
-        codec = PlaneCodec()
-        for batch in batches:
-            for row in range(len(batch)):
-                yield cls(
-                    batch["block"][row].as_py(),
-                    batch["doc_ids"][row].values,
-                    batch["trains"][row].values.to_numpy(zero_copy_only=False),
-                    batch["lengths"][row].values.to_numpy(),
-                    *codec.unpack(batch["tokens"][row].as_py()),
-                    *codec.unpack(batch["words"][row].as_py()),
-                )
-
-    def training_part(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and lengths of the documents that train."""
-        return self.tokens[np.repeat(self.trains, self.lengths)], self.lengths[self.trains]
-
-
-def split_corpus(docs: DataFrame, trains: Column | bool, sizes: Sizes, work: str) -> Corpus:
-    """Cut all rows into blocks of tokens, stored in the workspace `work`.
-
-    The tokens of a text are its words between ASCII white space, with A to Z lowered, and then an
-    end token, which is the empty word. A null or blank text is just an end token.
-    """
-    trains = F.lit(trains).eqNullSafe(True).alias("trains")
-    blocks, totals = observed(
-        docs.select(doc_id(), trains, text().alias("text"))
-        .mapInArrow(partial(_split, block_bytes=sizes.block_bytes), f"{_BLOCK}, entries long")
-        .withColumn("block", F.monotonically_increasing_id()),
-        block_count="count(*)",
-        entries="coalesce(sum(entries), 0)",
-    )
-    return Corpus(materialize(blocks, work), **totals.get)
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -120,17 +39,15 @@ class Vocabulary:
     tokens: int
 
     @classmethod
-    def count(cls, split: Corpus, folder: str, sizes: Sizes) -> Vocabulary:
+    def count(cls, split: Corpus, folder: str, shard_entries: int, fan_out: int) -> Vocabulary:
         """Count the words of a corpus's training documents into a folder."""
-        route = Route(max(math.ceil(split.entries / sizes.shard_entries), 1), sizes.fan_out)
-        counts = split.blocks.select("words").mapInArrow(partial(_send_uses, route=route), PARCELS)
-        number = partial(_number_words, folder=folder, shards=route.destinations)
+        route = Route(max(math.ceil(split.entries / shard_entries), 1), fan_out)
+        counts = forward(split.map(partial(_send_uses, route=route), PARCELS), route)
         # A shard that is sent no word needs its file all the same.
         blank = F.lit(PlaneCodec().pack([np.empty(0, np.int64)] * 3))
-        every_shard = counts.sparkSession.range(route.destinations).select("id", blank)
-        totals = open_parcels(
-            forward(counts, route).union(every_shard), number, "words long, tokens long", whole=True
-        )
+        counts = counts.union(counts.sparkSession.range(route.destinations).select("id", blank))
+        number = partial(_number_words, folder=folder, shards=route.destinations)
+        totals = open_parcels(deal(counts, route), number, "words long, tokens long")
         totals.write.parquet(f"{folder}/vocabulary")
         return cls.load(counts.sparkSession, folder)
 
@@ -139,50 +56,28 @@ class Vocabulary:
         totals = spark.read.parquet(f"{folder}/vocabulary")
         return cls(folder, *totals.selectExpr("count(*)", "sum(words)", "sum(tokens)").first())
 
-    def encode(self, split: Corpus, sizes: Sizes) -> Corpus:
-        """Give each block's words their ids and counts; `UNKNOWN` and 0 if they have none."""
-        there, back = Route(self.shards, sizes.fan_out), Route(split.block_count, sizes.fan_out)
-        words = split.blocks.select("block", "words")
-        asked = words.mapInArrow(partial(_ask, route=there), PARCELS)
+    def encode(self, split: Corpus, fan_out: int) -> Corpus:
+        """Give each block's words their ids and counts; `UNKNOWN` and 0 if they have none.
+
+        The first word of every block is then `START`.
+        """
+        spark = split.listing.sparkSession
+        folder = shared_files.make_folder(spark, scratch_folder(spark, "blocks"))
+        there, back = Route(self.shards, fan_out), Route(split.block_count, fan_out)
+        asked = forward(split.map(partial(_ask, route=there), PARCELS), there)
         look_up = partial(_look_up, folder=self.folder, route=back)
-        answers = open_parcels(forward(asked, there), look_up, PARCELS, whole=False)
-        meeting = split.blocks.groupBy("block").cogroup(forward(answers, back).groupBy("bucket"))
-        blocks = meeting.applyInArrow(_renumber, f"block long, {_BLOCK}")
-        return Corpus(materialize(blocks), split.block_count, split.entries)
-
-
-def _split(batches: Batches, block_bytes: int) -> Batches:
-    codec = PlaneCodec()
-    for block in text_blocks(batches, block_bytes):
-        texts = pc.ascii_lower(block["text"]).cast(pa.string())
-        # Splitting a text that ends in a space, but starts with none, ends in one empty word.
-        ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, "", " "))
-        words = pc.ascii_split_whitespace(ended)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1
-        hashes, places = np.unique(hashes.view(np.int64), return_inverse=True)
-        tokens, lengths = places[coded.indices.to_numpy()], words.value_lengths().to_numpy()
-        training = np.repeat(block["trains"].to_numpy(zero_copy_only=False), lengths)
-        yield one_row(
-            doc_ids=block["doc_id"],
-            trains=block["trains"],
-            lengths=lengths,
-            tokens=codec.pack([tokens]),
-            words=codec.pack([hashes, np.bincount(tokens[training], minlength=len(hashes))]),
-            entries=len(hashes),
-        )
+        answers = forward(open_parcels(spread(asked), look_up, PARCELS), back)
+        renumbered = split.meet(answers, partial(_renumber, folder=folder), LISTING)
+        return Corpus.written_by(renumbered, folder)
 
 
 def _shard_of(hashes: np.ndarray, route: Route) -> np.ndarray:
     return (hashes >> 31) * route.destinations >> 32
 
 
-def _send_uses(batches: Batches, route: Route) -> Batches:
-    for words in (cell.as_py() for batch in batches for cell in batch["words"]):
-        hashes, uses = PlaneCodec().unpack(words)
-        hashes, uses = hashes[uses > 0], uses[uses > 0]
-        yield route.tables([_shard_of(hashes, route), hashes, uses])
+def _send_uses(block: Block, route: Route) -> Batches:
+    hashes, uses = block.words[block.uses > 0], block.uses[block.uses > 0]
+    yield route.tables([_shard_of(hashes, route), hashes, uses])
 
 
 def _number_words(shard: int, payloads: Iterator[bytes], folder: str, shards: int) -> Batches:
@@ -200,11 +95,9 @@ def _number_words(shard: int, payloads: Iterator[bytes], folder: str, shards: in
     yield one_row(words=len(hashes), tokens=int(uses.sum()))
 
 
-def _ask(batches: Batches, route: Route) -> Batches:
-    for block, words in (cells for batch in batches for cells in zip(*batch.columns)):
-        hashes, _ = PlaneCodec().unpack(words.as_py())
-        sender, tickets = np.full(len(hashes), block.as_py()), np.arange(len(hashes))
-        yield route.tables([_shard_of(hashes, route), sender, tickets, hashes])
+def _ask(block: Block, route: Route) -> Batches:
+    sender, tickets = np.full(len(block.words), block.number), np.arange(len(block.words))
+    yield route.tables([_shard_of(block.words, route), sender, tickets, block.words])
 
 
 def _look_up(shard: int, payloads: Iterator[bytes], folder: str, route: Route) -> Batches:
@@ -216,15 +109,10 @@ def _look_up(shard: int, payloads: Iterator[bytes], folder: str, route: Route) -
         yield route.tables([sender, tickets, ids[places], uses[places]])
 
 
-def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
-    codec = PlaneCodec()
-    _, tickets, ids, uses = codec.unpack_all(answers["payload"].to_pylist())
+def _renumber(block: Block, payloads: Iterator[bytes], folder: str) -> Batches:
+    _, tickets, ids, uses = PlaneCodec().unpack_all(list(payloads))
     words, ranks = dense_ranks(np.append(ids, START))
     counts, places = np.zeros(len(words), np.int64), np.empty(len(ids), np.int32)
     counts[ranks[:-1]], places[tickets] = uses, ranks[:-1]
-    (tokens,) = codec.unpack(block["tokens"][0].as_py())
-    return (
-        block.select(["block", "doc_ids", "trains", "lengths"])
-        .append_column("tokens", pa.array([codec.pack([places[tokens]])]))
-        .append_column("words", pa.array([codec.pack([words, counts])]))
-    )
+    documents = {"doc_ids": block.doc_ids, "trains": block.trains, "lengths": block.lengths}
+    yield write_block(folder, block.number, places[block.tokens], words, counts, **documents)

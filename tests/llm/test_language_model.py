@@ -7,9 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallystar.llm import elias_fano, queries
-from tallystar.llm.language_model import LanguageModel, fit_language_model
+from tallystar.llm.language_model import LanguageModel, Sizes, fit_language_model
 from tallystar.llm.ngram_trie import MISSING, PROBABILITIES, NgramTrie, encode_trie, quantize
-from tallystar.llm.vocabulary import Sizes
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
