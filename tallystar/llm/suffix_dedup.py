@@ -115,13 +115,21 @@ def _plan_layout(texts: DataFrame, length: int, range_bytes: int, work: str) ->
         f"substring(text, place, {seed}) AS key"
     )
     seen = materialize(probes.groupBy("key").count(), work)
-    frequent = seen.where(F.col("count") >= _FREQUENT_SIGHTINGS).orderBy(F.desc("count"), "key")
-    frequent = frequent.limit(MAX_FREQUENT_SEEDS).toArrow().to_pydict()
+    frequent = seen.where(F.col("count") >= _least_sightings(seen)).toArrow().to_pydict()
     starts = range_starts(seen.where(F.pmod(F.xxhash64("key"), F.lit(_PROBES_PER_SAMPLE)) == 0))
     anchors = Anchors(length, frequent["key"], frequent["count"])
     return _Layout(anchors, np.array(starts, f"S{seed}"))
 
 
+def _least_sightings(seen: DataFrame) -> int:
+    """How often a frequent seed must be seen for there to be at most `MAX_FREQUENT_SEEDS`."""
+    by_magnitude, seeds = seen.groupBy(F.length(F.bin("count"))).count().collect(), 0
+    for bits, more in sorted(by_magnitude, reverse=True):
+        if (seeds := seeds + more) > MAX_FREQUENT_SEEDS:
+            return max(1 << bits, _FREQUENT_SIGHTINGS)
+    return _FREQUENT_SIGHTINGS
+
+
 def _stretches(batches: Batches, anchors: Anchors) -> Iterator[Stretches]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         data, offsets = joined_bytes(block["text"])
