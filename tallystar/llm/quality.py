@@ -183,7 +183,8 @@ class Strengths:
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
     """The rows with the lowest hashes. Only a few times `size` of them leave their tasks."""
-    lot, share = F.xxhash64("*") / 2.0**64 + 0.5, (2 * size + 100) / max(rows.count(), 1)
+    lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(lot <= share).orderBy(lot).limit(size)
 
 
