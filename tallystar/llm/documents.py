@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import join_null_safe
 from tallystar.operators.ordering import first_per_key
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -47,6 +46,10 @@ def row_key(docs: DataFrame) -> list[Column]:
 
 
 def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Give each row of `chosen` the struct `document` that its `ROW_KEY` stands for."""
-    keyed = docs.select(*row_key(docs), F.struct("*").alias("document"))
-    return join_null_safe(first_per_key(keyed, ROW_KEY, "row_hash"), chosen, ROW_KEY)
+    """Give each row of `chosen` the struct `document` that its `ROW_KEY` stands for.
+
+    As one text the key matches null ids, and lets the join reuse the shuffle that merges repeats.
+    """
+    key = F.concat_ws(":", *ROW_KEY).alias("key")
+    keyed = docs.select(*row_key(docs), F.struct("*").alias("document")).select(key, "document")
+    return first_per_key(keyed, ["key"], "key").join(chosen.select("*", key), "key").drop("key")

@@ -104,3 +104,10 @@ def test_one_document_of_each_group_stays(spark, rows, components):
 
 def test_an_empty_table_has_no_components(spark, tmp_path):
     assert queries.simhash_components(spark, folder_of(tmp_path, [])).count() == 0
+
+
+def test_keeping_documents_shuffles_their_texts_once(spark, tmp_path, as_if_large, capsys):
+    docs = queries.read_table(spark, folder_of(tmp_path, ODD_ROWS))
+    queries.similar_documents(docs).kept_documents().explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    assert sum("Exchange" in step and "document#" in step for step in steps) == 1
