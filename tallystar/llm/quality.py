@@ -177,8 +177,8 @@ class Strengths:
     def share_to_reject(self) -> float:
         """The middle one, by strength, of the shares whose quantile contradicts fewest labels."""
         best = np.flatnonzero(self.errors == self.errors.min())
-        middle = np.searchsorted(self.cuts[best], self.cuts[best[[0, -1]]].mean(), side="right")
-        return float(self.shares[best[middle - 1]])
+        middle = float(self.cuts[best[[0, -1]]].mean())
+        return float(self.shares[min(best, key=lambda at: abs(float(self.cuts[at]) - middle))])
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
