@@ -4,8 +4,10 @@ The model is probabilistic record linkage (Fellegi and Sunter, 1969). A candidat
 line of the credit's customer, product and currency. It earns a learned weight for each field on
 which it agrees with the credit, and loses weight with the days between the two.
 
-Every candidate counts, yet none is paired with a credit. Lines are counted per pool, set of fields,
-values of those fields and day, and a credit looks up the at most 16 histories that it agrees with.
+Every candidate counts. A small pool's lines are shuffled once, and each credit goes through them.
+In a large pool that would be quadratic, so its lines are counted per set of fields, values of those
+fields and day, and a credit looks up the at most 16 histories that it agrees with. Both ways give
+the same result.
 """
 
 from __future__ import annotations
@@ -19,11 +21,15 @@ from pyspark.sql import DataFrame
 from tallystar.functions.money import currency_code, unit_price
 from tallystar.functions.text import normalized
 from tallystar.operators.documents import LINE_KEY
-from tallystar.operators.frames import exprs, materialize, skew_safe
+from tallystar.operators.frames import exprs, materialize, skew_safe, union_all
+from tallystar.operators.prefilter import likely_matches
 from tallystar.schemas import CREDIT_LINKS
 
 _POOL = ["customer", "product", "currency"]
 
+# A credit is compared one by one with at most this many lines.
+LISTED_LINES = 4096
+
 # The compared fields. Prices agree if they fall in the same step of 0.2%.
 _FIELDS = {
     "price": f"bigint(round(500 * ln(abs({unit_price('line_total', 'quantity')}))))",
@@ -72,11 +78,11 @@ def predict_links(sales: DataFrame, credits: DataFrame, cutoff: date) -> DataFra
 
 
 def describe(sales: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each candidate `line`, each `credit`, and the pairs of them that sound stored links make."""
+    """Each `line` that may be a candidate, each `credit`, and the pairs that sound links make."""
     credits = materialize(_described(credits, "credit", "doc_date", *CREDIT_LINKS))
-    pools = skew_safe(credits.select(*_POOL).distinct())
-    lines = materialize(_described(sales, "line").join(pools, _POOL, "left_semi"))
+    lines = materialize(likely_matches(_described(sales, "line"), credits, _POOL))
     targets = lines.selectExpr("*", "line.doc_entry AS base_entry", "line.line_num AS base_line")
+    targets = likely_matches(targets, credits, list(CREDIT_LINKS))
     return lines, credits, materialize(credits.join(targets, [*_POOL, *CREDIT_LINKS]))
 
 
@@ -84,7 +90,7 @@ def learn_link_model(lines: DataFrame, links: DataFrame) -> LinkModel:
     """Fit the model from smoothed counts over true links and over all their other candidates."""
 
     def linked(event: str) -> str:
-        return f"count_if(field_set = 0 AND {event})"
+        return f"count_if(is_link AND {event})"
 
     def rivals(field_set: int, link_is_among_them: str) -> str:
         counted = f"coalesce(sum(candidates) FILTER (WHERE field_set = {field_set}), 0)"
@@ -94,7 +100,7 @@ def learn_link_model(lines: DataFrame, links: DataFrame) -> LinkModel:
         return f"ln(({part} + 1) / ({whole} - {part} + 1))"
 
     *weights, later, mean_gap = (
-        _histories(lines, links, most_fields=1)
+        union_all([links.selectExpr("*", "true AS is_link"), _candidate_counts(lines, links)])
         .selectExpr(
             *(
                 f"greatest({log_odds(linked(agrees), linked('true'))}"
@@ -102,7 +108,7 @@ def learn_link_model(lines: DataFrame, links: DataFrame) -> LinkModel:
                 for place, agrees in enumerate(_AGREES.values())
             ),
             log_odds(linked(_IS_LATER), linked("true")),
-            f"coalesce(avg({_GAP}) FILTER (WHERE field_set = 0), 0) + 1",
+            f"coalesce(avg({_GAP}) FILTER (WHERE is_link), 0) + 1",
         )
         .first()
     )
@@ -112,25 +118,39 @@ def learn_link_model(lines: DataFrame, links: DataFrame) -> LinkModel:
 def best_links(lines: DataFrame, credits: DataFrame, model: LinkModel) -> DataFrame:
     """Each credit's highest-scoring line. `confidence` is its share of all candidates' odds.
 
-    A line is met once for each subset of the fields on which it agrees. No weight is negative, so
-    it scores best with the whole set. And since e^w = 1 + (e^w - 1), the products of e^w - 1 over
-    all those subsets add up to exactly its odds.
+    In a large pool, a line is met once for each subset of the fields on which it agrees. No weight
+    is negative, so it scores best with the whole set. And since e^w = 1 + (e^w - 1), the products
+    of e^w - 1 over all those subsets add up to exactly its odds.
     """
-    weights = [(_IN_SET[field], f"{weight!r}D") for field, weight in model.weights.items()]
-    agreement = " + ".join(f"IF({in_set}, {weight}, 0)" for in_set, weight in weights)
-    share = " * ".join(f"IF({in_set}, expm1({weight}), 1)" for in_set, weight in weights)
+    weights = [(field, f"{weight!r}D") for field, weight in model.weights.items()]
+    share = " * ".join(f"IF({_IN_SET[field]}, expm1({weight}), 1)" for field, weight in weights)
     timing = f"(IF({_IS_LATER}, {model.later!r}D, 0) - {_GAP} / {model.mean_gap!r}D)"
-    ranked = f"struct(-({agreement} + {timing}) AS cost, line.doc_entry, line.line_num)"
+
+    def score(counted: Mapping[str, str]) -> str:
+        terms = (f"IF({counted[field]}, {weight}, 0)" for field, weight in weights)
+        return f"({' + '.join(terms)} + {timing})"
+
+    def ranked(counted: Mapping[str, str]) -> str:
+        return f"struct(-{score(counted)} AS cost, line.doc_entry, line.line_num)"
+
+    pools, histories = _candidates(lines, credits, most_fields=len(_FIELDS))
+    scored = [
+        pools.selectExpr(
+            "credit",
+            f"array_min(transform(lines, line -> {ranked(_AGREES)})) AS best",
+            f"aggregate(lines, 0D, (sum, line) -> sum + exp({score(_AGREES)})) AS odds",
+        ),
+        histories.selectExpr(
+            "credit",
+            f"array_min(transform(history, line -> {ranked(_IN_SET)})) AS best",
+            f"{share} * aggregate(history, 0D, (sum, line) ->"
+            f" sum + line.copies * exp({timing})) AS odds",
+        ),
+    ]
     return (
-        _histories(lines, credits, most_fields=len(_FIELDS))
+        union_all(scored)
         .groupBy("credit.doc_entry", "credit.line_num")
-        .agg(
-            *exprs(
-                f"min(array_min(transform(history, line -> {ranked}))) AS best",
-                f"sum({share} * aggregate(history, 0D, (sum, line) ->"
-                f" sum + line.copies * exp({timing}))) AS odds",
-            )
-        )
+        .agg(*exprs("min(best) AS best", "sum(odds) AS odds"))
         .selectExpr(
             *LINE_KEY,
             "best.doc_entry AS predicted_entry",
@@ -152,6 +172,32 @@ def _described(lines: DataFrame, name: str, *keep: str) -> DataFrame:
     )
 
 
+def _candidate_counts(lines: DataFrame, credits: DataFrame) -> DataFrame:
+    """Parts of the number of `candidates` per `field_set`, for no field and for each single one."""
+    pools, histories = _candidates(lines, credits, most_fields=1)
+    pairs = pools.selectExpr("credit", "explode(lines) AS line")
+    events = {0: "true"} | {1 << place: agrees for place, agrees in enumerate(_AGREES.values())}
+    counts = ", ".join(f"{field_set}, count_if({event})" for field_set, event in events.items())
+    paired = pairs.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts)")
+    return histories.select("field_set", "candidates").union(paired)
+
+
+def _candidates(
+    lines: DataFrame, credits: DataFrame, most_fields: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each `credit` of a small pool with all its `lines`, and the `_histories` of large pools."""
+    credits = credits.select(*_POOL, "credit")
+    large = materialize(lines.groupBy(*_POOL).count().where(f"count > {LISTED_LINES}"))
+    listed = (
+        lines.join(large, _POOL, "left_anti")
+        .repartition(*_POOL)
+        .groupBy(*_POOL)
+        .agg(*exprs("sort_array(collect_list(line)) AS lines"))
+    )
+    sides = (side.join(large, _POOL, "left_semi") for side in (lines, credits))
+    return credits.join(listed, _POOL), _histories(*sides, most_fields)
+
+
 def _histories(lines: DataFrame, credits: DataFrame, most_fields: int) -> DataFrame:
     """For each credit and `field_set`, the `candidates` that agree with it there, and by day.
 
