@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from tallystar.operators.facts import CODED_FACT
-from tallystar.operators.frames import exprs, union_all
+from tallystar.operators.frames import exprs, materialize, union_all, workspace
+from tallystar.operators.prefilter import likely_matches
 from tallystar.schemas import FACTS
 from tallystar.warehouse.table import Table
 
@@ -28,8 +29,9 @@ def record_changes(changes: Table, before: DataFrame, after: DataFrame) -> dict[
     """
     sides = [before.selectExpr("*", "true AS is_old"), after.selectExpr("*", "false AS is_old")]
     copies = exprs("count_if(is_old) AS copies_before", "count_if(NOT is_old) AS copies_after")
-    counted = union_all(sides).groupBy(*CODED_FACT).agg(*copies)
-    changes.replace(counted.where("copies_before != copies_after"))
+    with workspace(changes.spark) as work:
+        counted = _of_changed_documents(union_all(sides), work).groupBy(*CODED_FACT).agg(*copies)
+        changes.replace(counted.where("copies_before != copies_after"))
     totals = exprs(
         "sum(greatest(copies_after - copies_before, 0)) AS added",
         "sum(greatest(copies_before - copies_after, 0)) AS withdrawn",
@@ -38,3 +40,24 @@ def record_changes(changes: Table, before: DataFrame, after: DataFrame) -> dict[
     report = {source: {"added": added, "withdrawn": gone} for source, added, gone in by_source}
     log.info("Changed facts: %s", report)
     return report
+
+
+def _of_changed_documents(facts: DataFrame, work: str) -> DataFrame:
+    """All old and new facts of the documents whose checksum changed, and of a few others.
+
+    A checksum is the exact sum of the facts' 64-bit hashes, so equal facts do not cancel out. A
+    document's facts are stored together, so about one row per document is shuffled for it.
+    """
+    # A hash skips nulls, and so would not show an amount that moved to the other currency.
+    nulls = " + ".join(f"{1 << n} * int({name} IS NULL)" for n, name in enumerate(CODED_FACT))
+    checksum = f"CAST(xxhash64({', '.join(CODED_FACT)}, {nulls}) AS DECIMAL(19,0))"
+    facts = facts.selectExpr("*", "hash(source_doc_id, id_date, customer) AS document")
+    changed = (
+        facts.selectExpr("document", "is_old", f"{checksum} AS checksum")
+        .groupBy("document")
+        .agg(*exprs("sum(IF(is_old, -checksum, checksum)) AS difference"))
+        .where("difference != 0")
+        .select("document")
+    )
+    # Equal facts are rare, so counting them before the shuffle would only fill memory.
+    return likely_matches(facts, materialize(changed, work), ["document"]).repartition(*CODED_FACT)
