@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import normalized
+from tallystar.operators.broadcasts import fits_broadcast
 from tallystar.operators.documents import LINE_KEY
-from tallystar.operators.frames import exprs, materialize, observed
+from tallystar.operators.frames import exprs, materialize, observed, skew_safe
 
 # A line is scored by the past return rates of these three parties to the sale.
 _PARTIES = {
@@ -37,7 +38,7 @@ def return_probabilities(
     )
     lines, history = observed(
         sales.where("doc_date IS NOT NULL")
-        .join(outcomes, LINE_KEY, "left")
+        .join(skew_safe(outcomes), LINE_KEY, "left")
         .selectExpr(
             *LINE_KEY,
             *(f"{code} AS {party}" for party, code in _PARTIES.items()),
@@ -54,7 +55,7 @@ def return_probabilities(
     if not 0 < history.get["returns"] < history.get["lines"]:
         return recent.selectExpr(*LINE_KEY, "returned", f"{overall!r}D AS probability")
 
-    lifts = materialize(_lifts(past, overall, prior_lines))
+    lifts = _by_party(materialize(_lifts(past, overall, prior_lines)))
     log_odds = _fit(_with_lifts(past, lifts))
     return _with_lifts(recent, lifts).selectExpr(
         *LINE_KEY, "returned", f"1 / (1 + exp(-({log_odds}))) AS probability"
@@ -75,9 +76,18 @@ def _lifts(past: DataFrame, overall: float, prior_lines: int) -> DataFrame:
     )
 
 
-def _with_lifts(lines: DataFrame, lifts: DataFrame) -> DataFrame:
+def _by_party(lifts: DataFrame) -> dict[str, DataFrame]:
+    """Each party's lifts as a lookup table, which goes to the lines where memory allows."""
+    tables = {}
     for party in _PARTIES:
         known = lifts.where(f"party = '{party}'").selectExpr(f"code AS {party}", "by_fold")
+        fits = fits_broadcast(known, f"2 * octet_length({party}) + 8 * size(by_fold)")
+        tables[party] = F.broadcast(known) if fits else known
+    return tables
+
+
+def _with_lifts(lines: DataFrame, lifts: dict[str, DataFrame]) -> DataFrame:
+    for party, known in lifts.items():
         lines = lines.join(known, party, "left").selectExpr(
             "* EXCEPT (by_fold)", f"coalesce(by_fold[fold], 0) AS {party}_lift"
         )

@@ -20,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort when every partition of one join side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that were shuffled by document stay where they are for a join on document and line.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The JVM never compiles a longer method, so a stage that large is faster left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Loads split their output a few ways; one open file each saves sorting by the split.
