@@ -40,6 +40,7 @@ from tallystar.operators.frames import (
     workspace,
 )
 from tallystar.operators.ordering import numbered, running_totals
+from tallystar.operators.prefilter import likely_matches
 from tallystar.schemas import CREDIT_LINKS, ddl
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def match_credits(
     result does not depend on `block_rows`.
     """
     wanted = requests(credits.where(f"{HAS_POOL} AND {tolerances.is_substantial()}"))
-    rows = materialize(_competing_rows(offers(sales, tolerances), wanted, tolerances))
+    rows = materialize(_competing_rows(offers(sales, tolerances), materialize(wanted), tolerances))
     large = rows.groupBy(*_GROUP).count().where(f"count > {block_rows}")
     if large.isEmpty():
         matches = _serve_whole_groups(rows, tolerances)
@@ -102,14 +103,15 @@ def _competing_rows(lines: DataFrame, credits: DataFrame, tolerances: Tolerances
     """
     credits = credits.selectExpr("*", f"{tolerances.cells('price')} AS cells", "true AS is_credit")
     in_order = f"OVER (PARTITION BY {', '.join(POOL)} ORDER BY cell)"
-    groups = (
+    groups = materialize(
         credits.selectExpr(*POOL, "posexplode(cells) AS (place, cell)")
         .groupBy(*POOL, "cell")
         .agg(F.expr("max(place) = 0 AS starts"))
         .selectExpr(*POOL, "cell", f"max(IF(starts, cell, NULL)) {in_order} AS price_group")
     )
+    lines = lines.selectExpr("*", f"{tolerances.cell('price')} AS cell", "false AS is_credit")
     sides = [
-        lines.selectExpr("*", f"{tolerances.cell('price')} AS cell", "false AS is_credit"),
+        likely_matches(lines, groups, [*POOL, "cell"]),
         credits.selectExpr("*", "cells[0] AS cell"),
     ]
     return union_all(sides).join(skew_safe(groups), [*POOL, "cell"])

@@ -17,6 +17,8 @@ from tallystar.operators.netting import IS_ZERO
 from tallystar.operators.quality import ValidationError
 from tallystar.plans.dimensions import load_masters
 from tallystar.schemas import ERP_SOURCE, FACTS, QUARANTINED_SALES, ddl
+from tallystar.session import overriding
+from tallystar.sources.buckets import by_document
 from tallystar.sources.inputs import Inputs
 from tallystar.warehouse import fact_table
 from tallystar.warehouse.constraints import dangling_fact_keys
@@ -59,8 +61,11 @@ def load_erp_facts(
     `convert`, USD facts are priced in CRC on their way in, which spares the backfill a rewrite.
     """
     report = {}
+    needs_matching = not has_links(inputs["erp_credit_lines"])
+    if needs_matching:
+        inputs = by_document(inputs)
     credits = datasets.linked_credits(inputs)
-    if not has_links(inputs["erp_credit_lines"]):
+    if needs_matching:
         credits, report["unmatched_credits"] = materialize_counted(credits, "base_entry IS NULL")
     members = warehouse.members
     groups = keyed_net_groups(inputs["erp_invoice_lines"], inputs["erp_invoices"], credits, members)
