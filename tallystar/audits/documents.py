@@ -19,7 +19,7 @@ from tallystar.operators.frames import (
 )
 from tallystar.operators.matching import match_credits
 from tallystar.operators.netting import NET_CODES, TARGET_LINE
-from tallystar.operators.ordering import exact_medians, running_totals
+from tallystar.operators.ordering import running_totals, with_medians
 
 _NETTING_CODES = f"struct({', '.join(NET_CODES)})"
 _LINE_CONTENT = ["product", "quantity", "line_total"]
@@ -187,7 +187,7 @@ def with_usual_price(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> D
         .dropna(subset=group)
     )
     far_off = f"unit_price > {factor} * median OR median > {factor} * unit_price"
-    return priced.join(materialize(exact_medians(priced, group, "unit_price")), group).selectExpr(
+    return with_medians(materialize(priced), group, "unit_price").selectExpr(
         *priced.columns,
         "median AS median_price",
         f"rows >= {min_lines} AND ({far_off}) AS is_outlier",

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import exprs, join_null_safe, materialize, skew_safe
+from tallystar.operators.frames import exprs, join_null_safe, materialize, skew_safe, union_all
 
 # A frame counted to have at most this many rows is sorted by one task.
 ROWS_PER_SLICE = 200_000
@@ -73,6 +73,27 @@ def numbered(
     return running_totals(frame, order, {name: "1"})
 
 
+def with_medians(
+    frame: DataFrame, keys: Sequence[str], value: str, slice_rows: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add the `exact_medians` of their key to the rows of a stored frame.
+
+    A key of at most `slice_rows` is worked out in one task, so its rows are shuffled only once.
+    Larger keys are sliced; they are few, and their medians are joined back.
+    """
+    keys = list(keys)
+    large = materialize(frame.groupBy(*keys).count().where(f"count > {slice_rows}"))
+    whole, sliced = (frame.join(large, keys, how) for how in ("left_anti", "left_semi"))
+    per_key = f"OVER (PARTITION BY {', '.join(keys)})"
+    parts = [
+        whole.selectExpr(
+            "*", f"count(*) {per_key} AS rows", f"percentile({value}, 0.5) {per_key} AS median"
+        ),
+        sliced.join(materialize(exact_medians(sliced, keys, value)), keys),
+    ]
+    return union_all(parts)
+
+
 def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `median` and the number of `rows` of a non-null double column, per non-null key.
 
