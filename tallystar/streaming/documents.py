@@ -7,6 +7,8 @@ for being late.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,11 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallystar.functions.money import currency_label, total
 from tallystar.operators.candidates import POOL
 from tallystar.operators.documents import LINE_KEY, by_document_type, with_headers
-from tallystar.operators.frames import exprs, materialize, skew_safe, union_all, workspace
+from tallystar.operators.frames import exprs, materialize, union_all, workspace
 from tallystar.operators.matching import match_credits
 from tallystar.operators.netting import merge_net_groups, net_groups
+from tallystar.operators.prefilter import likely_matches
 from tallystar.schemas import CREDIT_LINKS, MEASURE, NET_SALES, TOTAL
-from tallystar.streaming.lookups import rows_near, sorted_copy
+from tallystar.streaming.lookups import MAX_RANGES, rows_near, sorted_copy
 from tallystar.streaming.sink import is_new, writer
 from tallystar.warehouse.table import Table, part_of
 
@@ -101,18 +104,25 @@ def credit_matching(
     """Match credit lines that arrive in order, appending `MATCH_DECISIONS` that are never revised.
 
     The decisions are also the state: the least `remaining` of an invoice line is what it has left.
-    A batch works only on the lines of its own pools and on the decisions about those.
+    A batch works on little more than the lines of its own pools and the decisions about those. It
+    finds them in a copy that is sorted by pool when first needed. An opening backlog of many pools
+    could skip nothing in that copy, and reads `sales` itself.
     """
+    sales = sales.drop("doc_num", "posted_at", "whs_code")
     pool_hash = F.xxhash64(*POOL).alias("pool_hash")
-    by_pool = sorted_copy(sales.select("*", pool_hash), "pool_hash")
+
+    @cache
+    def by_pool() -> DataFrame:
+        return sorted_copy(sales.select("*", pool_hash), "pool_hash")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         with workspace(sales.sparkSession) as work:
             notes = rows_near(credit_notes, "doc_entry", batch.select("doc_entry"))
             credits = materialize(with_headers(batch, notes), work)
-            pools = skew_safe(credits.select(*POOL).distinct())
-            nearby = rows_near(by_pool, "pool_hash", credits.select(pool_hash))
-            lines = materialize(nearby.join(pools, POOL, "left_semi"), work)
+            pools = credits.select(pool_hash)
+            is_backlog = batch_id == 0 and pools.distinct().count() > MAX_RANGES
+            nearby = sales if is_backlog else rows_near(by_pool(), "pool_hash", pools)
+            lines = materialize(likely_matches(nearby, credits, POOL), work)
             left = (
                 rows_near(decisions.read(), "base_entry", lines.select("doc_entry"))
                 .selectExpr("base_entry AS doc_entry", "base_line AS line_num", "remaining")
