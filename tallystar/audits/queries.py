@@ -12,6 +12,7 @@ from tallystar.operators.masters import customers_only
 from tallystar.operators.rates import parse_rates
 from tallystar.plans.erp import load_erp
 from tallystar.schemas import PRODUCT
+from tallystar.sources.buckets import by_document
 from tallystar.sources.inputs import Inputs
 from tallystar.sources.rate_files import DEFAULT_SHEET, read_rate_files
 from tallystar.warehouse.star import Warehouse
@@ -41,7 +42,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_erp_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ERP, and prove per currency that each amount is stored or accounted for."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = by_document(Inputs(spark, data_dir)), Warehouse.scratch(spark)
     load_erp(warehouse, inputs)
     return loads.reconcile(inputs, warehouse)
 
