@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import all_reasons, literal, normalized, trimmed
+from tallystar.operators.broadcasts import fits_broadcast
 from tallystar.operators.frames import literal_rows, skew_safe
 from tallystar.operators.ordering import first_per_key
 from tallystar.schemas import Dimension
@@ -73,14 +74,14 @@ def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFr
     """Add the surrogate key for the normalised code in column `dimension.member`; null on a miss.
 
     Grouping by code guarantees that no row is doubled, and lets Spark skip an unused lookup.
-    Whether the members are broadcast is left to Spark's size checks.
     """
     keys = (
         by_code(members, dimension, dimension.key)
         .groupBy(dimension.member)
         .agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
     )
-    return rows.join(skew_safe(keys), dimension.member, "left")
+    keys = F.broadcast(keys) if _needs_broadcast(members, dimension) else skew_safe(keys)
+    return rows.join(keys, dimension.member, "left")
 
 
 def key_of(members: DataFrame, dimension: Dimension, code: str) -> Column:
@@ -91,4 +92,11 @@ def key_of(members: DataFrame, dimension: Dimension, code: str) -> Column:
 
 def with_code(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The reverse of `look_up`: add the normalised code for a surrogate key."""
-    return rows.join(by_code(members, dimension, dimension.key), dimension.key, "left")
+    codes = by_code(members, dimension, dimension.key)
+    codes = F.broadcast(codes) if _needs_broadcast(members, dimension) else codes
+    return rows.join(codes, dimension.key, "left")
+
+
+def _needs_broadcast(members: DataFrame, dimension: Dimension) -> bool:
+    """Whether a long list of keys and codes fits in memory. Spark sends a short one unasked."""
+    return dimension.grows and fits_broadcast(members, f"2 * octet_length({dimension.code})")

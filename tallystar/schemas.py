@@ -111,7 +111,8 @@ class Dimension:
     """An insert-only dimension whose first two columns are its surrogate and business key.
 
     `member` is what one row is called, and names the normalised code in results. `limits` are
-    the longest texts a row may have. `fixed` rows exist, with their keys, before any other.
+    the longest texts a row may have. `fixed` rows exist, with their keys, before any other. One
+    that `grows` with the business may have millions of members.
     """
 
     table: str
@@ -120,6 +121,7 @@ class Dimension:
     limits: Mapping[str, int]
     fixed: tuple[tuple, ...] = ()
     unique_name: bool = False
+    grows: bool = False
 
     @property
     def key(self) -> str:
@@ -148,6 +150,7 @@ CUSTOMER = Dimension(
     },
     limits={"card_code": 50, "name": 200, "zona": 100},
     fixed=((1, "AGG_JSON", "Ventas agregadas JSON", "AGG", None),),
+    grows=True,
 )
 PRODUCT = Dimension(
     "dim_products",
@@ -155,6 +158,7 @@ PRODUCT = Dimension(
     {"id_product": "int", "item_code": "string", "name": "string", "brand": "string"},
     limits={"item_code": 50, "name": 200, "brand": 100},
     unique_name=True,
+    grows=True,
 )
 SALESPERSON = Dimension(
     "dim_salesperson",
