@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 _QUARANTINE = "quarantine"
 
+# One task joins, nets and sorts its lines, which then take over ten times their shuffled size.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m"}
+
 
 def load_erp(
     warehouse: Warehouse,
@@ -90,7 +93,8 @@ def load_erp_facts(
         last_id="max(id)",
     )
     kept = rows.where("NOT is_zero").selectExpr(*FACTS, "unfit", "part")
-    staged = facts.stage_parts(kept.sortWithinPartitions("id_date"))
+    with overriding(warehouse.spark, _SMALL_TASKS):
+        staged = facts.stage_parts(kept.sortWithinPartitions("id_date"))
     report |= counts.get
     if strict and report["quarantined"]:
         reasons = _quarantined(warehouse, staged).groupBy("reasons").count().collect()
