@@ -17,7 +17,7 @@ from tallystar.functions.money import total
 from tallystar.functions.text import all_reasons, normalized, trimmed
 from tallystar.ledger import datasets
 from tallystar.operators.facts import BLOCKING_RULES, with_codes
-from tallystar.operators.frames import exprs, literal_rows, observed, union_all
+from tallystar.operators.frames import exprs, literal_rows, materialize, observed, union_all
 from tallystar.operators.masters import customers_only
 from tallystar.operators.members import look_up, with_code
 from tallystar.operators.rates import BY_ARRIVAL, winning_rates, with_rate
@@ -332,7 +332,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     net = datasets.net_sales(inputs).selectExpr("*", f"{normalized('card_code')} AS customer")
-    keyed = look_up(net, datasets.first_load_members(inputs)(CUSTOMER), CUSTOMER)
+    customers = datasets.first_load_members(inputs)(CUSTOMER).select(CUSTOMER.key, CUSTOMER.code)
+    keyed = look_up(net, materialize(customers), CUSTOMER)
     rows, counts = observed(
         keyed.selectExpr("*", f"{all_reasons(BLOCKING_RULES)} AS reasons"),
         good="count_if(reasons IS NULL)",
