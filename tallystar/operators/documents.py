@@ -15,9 +15,16 @@ LINE_KEY = ["doc_entry", "line_num"]
 # The document that a credit aims at. Without a link, it keeps its own number.
 TARGET_ENTRY = "coalesce(base_entry, doc_entry)"
 
-def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines that have their header, with the header's columns added."""
-    return lines.join(headers, "doc_entry")
+
+def with_headers(lines: DataFrame, headers: DataFrame, part: str | None = None) -> DataFrame:
+    """The lines that have their header, with the header's columns added.
+
+    `part` is SQL over `doc_entry`. If given, it becomes a column by which the rows are partitioned.
+    """
+    if part is None:
+        return lines.join(headers, "doc_entry")
+    lines, headers = (side.withColumn("part", F.expr(part)) for side in (lines, headers))
+    return lines.repartition("part").join(headers.repartition("part"), ["part", "doc_entry"])
 
 
 def has_links(credit_lines: DataFrame) -> bool:

@@ -24,23 +24,29 @@ TARGET_LINE = "IF(base_entry IS NOT NULL AND base_line >= 0, base_line, line_num
 
 
 def net_groups(
-    sales: DataFrame, credits: DataFrame, invoices: DataFrame, carry: Sequence[str] = ()
+    sales: DataFrame,
+    credits: DataFrame,
+    invoices: DataFrame,
+    carry: Sequence[str] = (),
+    part: str | None = None,
 ) -> DataFrame:
     """One row per net line, zero ones included, with the number of lines behind it.
 
     `sales` and `credits` are lines with their headers. An invoice line is alone in its group
-    unless it is credited, so only the credits are aggregated. They then meet the invoice lines in
-    a join whose key is unique on both sides, and so cannot be skewed. `carry` names further
-    columns of both sides to keep, which must follow from `NET_CODES`.
+    unless it is credited, so only the credits are aggregated. They then go to where the invoice
+    lines already are, for a join whose key is unique on both sides. `carry` names further columns
+    of both sides to keep, which must follow from `NET_CODES`.
+
+    If `with_headers` partitioned the sales by a `part`, giving it here keeps that partitioning.
     """
     sold = sales.selectExpr("*", "false AS unlinked_credit").alias("sold")
-    returned = _returns(credits, invoices, carry).alias("returned")
+    returned, place = _returns(credits, invoices, carry), LINE_KEY
+    if part is not None:
+        returned, place = returned.withColumn("part", F.expr(part)), ["part", *LINE_KEY]
     same_codes = (f"sold.{code} <=> returned.{code}" for code in NET_CODES)
-    same_group = " AND ".join(
-        ["sold.doc_entry = returned.doc_entry", "sold.line_num = returned.line_num", *same_codes]
-    )
+    same_group = " AND ".join([*(f"sold.{key} = returned.{key}" for key in place), *same_codes])
     return sold.join(
-        returned, F.expr(f"{same_group} AND NOT returned.unlinked_credit"), "full"
+        returned.alias("returned"), F.expr(f"{same_group} AND NOT returned.unlinked_credit"), "full"
     ).selectExpr(
         *(
             f"coalesce(sold.{name}, returned.{name}) AS {name}"

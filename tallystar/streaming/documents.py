@@ -74,25 +74,24 @@ def net_sales(
     documents, so a batch rewrites few buckets, and no state grows in the executors' memory. The
     header tables should be stored in order of `doc_entry`, as an ERP issues them.
     """
-    bucket = f"pmod(doc_entry DIV {documents_per_range}, {buckets}) AS part"
+    bucket = f"pmod(doc_entry DIV {documents_per_range}, {buckets})"
 
-    def stage(groups: DataFrame) -> list[str]:
-        return nets.stage_parts(groups.selectExpr(*NET_GROUPS, bucket).hint("rebalance", "part"))
+    def bucketed(groups: DataFrame) -> DataFrame:
+        return groups.selectExpr(*NET_GROUPS, f"{bucket} AS part")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sold, credited = batch.where(_IS_INVOICE), batch.where(_IS_CREDIT)
         named = batch.selectExpr(f"IF({_IS_INVOICE}, doc_entry, base_entry)")
         headers = rows_near(invoices, "doc_entry", named)
         notes = rows_near(credit_notes, "doc_entry", credited.select("doc_entry"))
-        arrived = stage(
-            net_groups(with_headers(sold, headers), with_headers(credited, notes), headers)
-        )
+        sales, credits = with_headers(sold, headers, bucket), with_headers(credited, notes)
+        arrived = nets.stage_parts(bucketed(net_groups(sales, credits, headers, part=bucket)))
         stored = nets.folders()
         shared = set(map(part_of, stored)) & set(map(part_of, arrived))
         folders = [name for name in stored + arrived if part_of(name) not in shared]
         if shared:
             both = nets.read([name for name in stored + arrived if part_of(name) in shared])
-            folders += stage(merge_net_groups(both))
+            folders += nets.stage_parts(bucketed(merge_net_groups(both)).hint("rebalance", "part"))
         nets.publish(folders, batch_id=batch_id)
 
     return writer(by_document_type(invoice_lines, credit_lines), nets, merge)
