@@ -21,6 +21,8 @@ from tallystar.schemas import Columns, ddl
 from tallystar.session import scratch_folder
 from tallystar.sources.files import FileSystem
 
+_COMPRESSION = "zstd"
+
 
 class Journal:
     """A sequence of small JSON records in a folder, of which the last one counts."""
@@ -96,14 +98,16 @@ class Table:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder that no reader sees yet."""
         folder = uuid.uuid4().hex[:12]
-        conform(rows, self.columns).write.parquet(f"{self.path}/{folder}")
+        writer = conform(rows, self.columns).write.option("compression", _COMPRESSION)
+        writer.parquet(f"{self.path}/{folder}")
         self._written.add(folder)
         return [folder]
 
     def stage_parts(self, rows: DataFrame) -> list[str]:
         """Write rows as they are, to one new folder per value of their column `part`."""
         folder = uuid.uuid4().hex[:12]
-        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        writer = rows.write.partitionBy("part").option("compression", _COMPRESSION)
+        writer.parquet(f"{self.path}/{folder}")
         parts = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}/part=*")]
         self._written.update(parts)
         return parts
