@@ -14,6 +14,10 @@ TILE_SIZE = 256
 # A basket is worth probing if it holds this share of all baskets' pairs.
 DOMINANT_SHARE = 0.1
 
+# A task groups about this many items or pairs. They compress so well that their size in a shuffle,
+# which Spark would go by, says little about the memory they take.
+ROWS_PER_TASK = 1_000_000
+
 
 def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """Both directions of each pair found in at least `min_baskets`, with confidence and lift.
@@ -23,12 +27,13 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
     them cannot qualify, so they are just probed for the pairs found elsewhere. And any other large
     basket is paired tile by tile, across tasks.
     """
-    items = materialize(
+    bought = (
         lines.where("quantity > 0")
         .selectExpr("doc_entry", f"{normalized('item_code')} AS product")
         .where("product IS NOT NULL")
-        .distinct()
     )
+    line_count = bought.count()
+    items = materialize(_spread(bought, line_count, "doc_entry").distinct())
     sizes, totals = observed(
         items.groupBy("doc_entry").agg(F.expr("count(*) AS size")),
         baskets="count(*)",
@@ -54,7 +59,7 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
     )
     paired = items.where(~is_probed).join(frequent.select("id", "item.product"), "product")
     return (
-        _pair_counts(paired.join(large, "doc_entry", "left"), tile_size)
+        _pair_counts(paired.join(large, "doc_entry", "left"), line_count, tile_size)
         .where(f"count + {len(largest)} >= {min_baskets}")
         .join(frequent.toDF("low", "one"), "low")
         .join(frequent.toDF("high", "other"), "high")
@@ -72,21 +77,34 @@ def basket_rules(lines: DataFrame, min_baskets: int = 5, tile_size: int = TILE_S
     )
 
 
-def _pair_counts(items: DataFrame, tile_size: int) -> DataFrame:
+def _spread(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition by `keys` over all cores, and over as many tasks as that many `rows` need."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, rows // ROWS_PER_TASK + 1), *keys)
+
+
+def _pair_counts(items: DataFrame, most_items: int, tile_size: int) -> DataFrame:
     """In how many baskets each `low` and `high` product id meet. A small basket is one tile."""
-    return (
+    tile_key = ["doc_entry", "row", "col"]
+    placed = (
         items.selectExpr("doc_entry", "id", f"coalesce(ceil(size / {tile_size}), 1) AS tiles")
         .selectExpr("*", "pmod(hash(id), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS met")
-        .groupBy("doc_entry", *exprs("least(tile, met) AS row", "greatest(tile, met) AS col"))
-        .agg(
-            *exprs(
-                "collect_list(IF(tile <= met, id, NULL)) AS in_row",
-                "collect_list(IF(tile >= met, id, NULL)) AS in_col",
-            )
-        )
+        .selectExpr("*", "least(tile, met) AS row", "greatest(tile, met) AS col")
+    )
+    sides = exprs(
+        "collect_list(IF(tile = row, id, NULL)) AS in_row",
+        "collect_list(IF(tile = col, id, NULL)) AS in_col",
+    )
+    tiles, totals = observed(
+        _spread(placed, most_items, *tile_key).groupBy(*tile_key).agg(*sides),
+        pairs="coalesce(sum(bigint(size(in_row)) * size(in_col) DIV IF(row = col, 2, 1)), 0)",
+    )
+    tiles = materialize(tiles)
+    pairs = (
+        _spread(tiles, totals.get["pairs"], *tile_key)
         .selectExpr("row", "col", "in_col", "explode(in_row) AS a")
         .selectExpr("row", "col", "a", "explode(in_col) AS b")
         .where("row != col OR a < b")
-        .groupBy(*exprs("least(a, b) AS low", "greatest(a, b) AS high"))
-        .count()
+        .selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
     )
+    return _spread(pairs, totals.get["pairs"], "low", "high").groupBy("low", "high").count()
