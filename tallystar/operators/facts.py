@@ -77,7 +77,8 @@ def keyed_net_groups(
     # Spark overestimates the keyed headers, and would take the lines for the smaller side.
     sales = with_headers(invoice_lines, _with_header_keys(invoices, members).hint("merge"))
     keys = [dimension.key for dimension in _HEADER_DIMENSIONS]
-    groups = net_groups(sales, _with_header_keys(credits, members), invoices, carry=keys)
+    # The shuffle that takes a credit to its invoice's header also takes it to the lines.
+    groups = net_groups(sales, _with_header_keys(credits, members), invoices.hint("merge"), keys)
     coded = groups.selectExpr("*", *_HEADER_CODES, f"{normalized('item_code')} AS product")
     return look_up(coded, members(PRODUCT), PRODUCT).selectExpr(
         "*", "id_product IS NULL AS unknown_product"

@@ -42,7 +42,7 @@ def net_groups(
     sold = sales.selectExpr("*", "false AS unlinked_credit").alias("sold")
     returned, place = _returns(credits, invoices, carry), LINE_KEY
     if part is not None:
-        returned, place = returned.withColumn("part", F.expr(part)), ["part", *LINE_KEY]
+        returned, place = skew_safe(returned).withColumn("part", F.expr(part)), ["part", *LINE_KEY]
     same_codes = (f"sold.{code} <=> returned.{code}" for code in NET_CODES)
     same_group = " AND ".join([*(f"sold.{key} = returned.{key}" for key in place), *same_codes])
     return sold.join(
@@ -80,7 +80,7 @@ def _returns(credits: DataFrame, invoices: DataFrame, carry: Sequence[str]) -> D
             *(f"max({name}) AS {name}" for name in carry),
         )
     )
-    return skew_safe(summed).selectExpr(
+    return summed.selectExpr(
         "* EXCEPT (doc_date, doc_num)",
         "target_entry AS doc_entry",
         "base_entry IS NULL AS unlinked_credit",

@@ -1,5 +1,6 @@
-from tallystar.ledger.datasets import net_sales
+from tallystar.ledger.datasets import first_load_keys, keyed_net_sales, net_sales
 from tallystar.operators.documents import with_base_invoice
+from tallystar.sources.buckets import by_document
 from tests.plans import shuffle_keys
 
 
@@ -8,6 +9,12 @@ def test_netting_shuffles_by_document_only(inputs):
     assert set(shuffle_keys(net_sales(inputs))) == documents
 
 
+def test_a_load_from_buckets_shuffles_the_credits_once_and_the_lines_never(inputs, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "10m")
+    keys = shuffle_keys(keyed_net_sales(by_document(inputs), first_load_keys(inputs)))
+    assert [key for key in keys if "entry" in key] == ["coalesce(base_entry, doc_entry)"]
+
+
 def test_credits_without_a_link_are_spread_over_tasks(spark, inputs, as_if_large):
     credits = spark.range(1000).selectExpr("id AS doc_entry", "IF(id = 1, id, NULL) AS base_entry")
     based = with_base_invoice(credits, inputs["erp_invoices"])
