@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # One lookup table may take this share of the smallest heap that has to hold it.
 HEAP_SHARE = 1 / 8
@@ -10,8 +11,12 @@ HEAP_SHARE = 1 / 8
 # What an entry of a hash table takes besides the columns of variable length.
 _ENTRY_BYTES = 88
 
+# A packed pair takes an integer, the offset of its text and a share of its map's entry.
+_PAIRS_PER_MAP = 16
+_PAIR_BYTES = 21
 
-def fits_broadcast(lookup: DataFrame, row_bytes: str) -> bool:
+
+def fits_broadcast(lookup: DataFrame, row_bytes: str, entry_bytes: int = _ENTRY_BYTES) -> bool:
     """Whether a stored frame is small enough to broadcast, in a session that allows broadcasts.
 
     `row_bytes` is SQL for the size of a row's texts and arrays. Spark's own threshold takes no
@@ -20,10 +25,39 @@ def fits_broadcast(lookup: DataFrame, row_bytes: str) -> bool:
     spark = lookup.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    size = lookup.selectExpr(f"{_ENTRY_BYTES} * count(*) + coalesce(sum({row_bytes}), 0)")
+    size = lookup.selectExpr(f"{entry_bytes} * count(*) + coalesce(sum({row_bytes}), 0)")
     return size.first()[0] <= HEAP_SHARE * _smallest_heap(spark)
 
 
+def fits_packed(lookup: DataFrame, text: str) -> bool:
+    """Whether `join_packed` may broadcast a stored frame's column `text` with an integer."""
+    return fits_broadcast(lookup, f"8 * ceil(octet_length({text}) / 8)", _PAIR_BYTES)
+
+
+def join_packed(rows: DataFrame, pairs: DataFrame, key: str, size: int) -> DataFrame:
+    """Left-join about `size` pairs of a unique `key` and a value, without shuffling `rows`.
+
+    The pairs are broadcast as small maps. With short texts, that takes about a third of the memory
+    of a hash table with an entry for each.
+    """
+    (value,) = set(pairs.columns) - {key}
+    sought = f"try_cast({key} AS {dict(pairs.dtypes)[key]})"
+    map_no = F.expr(f"pmod(xxhash64({sought}), {size // _PAIRS_PER_MAP + 1}) AS _map_no")
+    maps = (
+        pairs.where(f"{key} IS NOT NULL")
+        .select("*", map_no)
+        .repartition("_map_no")
+        .groupBy("_map_no")
+        .agg(F.expr(f"map_from_entries(collect_list(struct({key}, {value}))) AS _pairs"))
+    )
+    return (
+        rows.select("*", map_no)
+        .join(F.broadcast(maps), "_map_no", "left")
+        .selectExpr(key, f"* EXCEPT ({key})", f"try_element_at(_pairs, {sought}) AS {value}")
+        .drop("_map_no", "_pairs")
+    )
+
+
 def _smallest_heap(spark: SparkSession) -> int:
     is_local = spark.sparkContext.master.partition("[")[0] == "local"
     roles = ["driver"] if is_local else ["driver", "executor"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import all_reasons, literal, normalized, trimmed
-from tallystar.operators.broadcasts import fits_broadcast
+from tallystar.operators.broadcasts import fits_broadcast, fits_packed, join_packed
 from tallystar.operators.frames import literal_rows, skew_safe
 from tallystar.operators.ordering import first_per_key
 from tallystar.schemas import Dimension
@@ -80,8 +80,11 @@ def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFr
         .groupBy(dimension.member)
         .agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
     )
-    keys = F.broadcast(keys) if _needs_broadcast(members, dimension) else skew_safe(keys)
-    return rows.join(keys, dimension.member, "left")
+    if _needs_broadcast(members, dimension):
+        return rows.join(F.broadcast(keys), dimension.member, "left")
+    if _can_pack(members, dimension):
+        return join_packed(rows, keys, dimension.member, members.count())
+    return rows.join(skew_safe(keys), dimension.member, "left")
 
 
 def key_of(members: DataFrame, dimension: Dimension, code: str) -> Column:
@@ -93,10 +96,19 @@ def key_of(members: DataFrame, dimension: Dimension, code: str) -> Column:
 def with_code(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The reverse of `look_up`: add the normalised code for a surrogate key."""
     codes = by_code(members, dimension, dimension.key)
-    codes = F.broadcast(codes) if _needs_broadcast(members, dimension) else codes
+    if _needs_broadcast(members, dimension):
+        return rows.join(F.broadcast(codes), dimension.key, "left")
+    if _can_pack(members, dimension):
+        size, unique = members.agg(F.count(dimension.key), F.count_distinct(dimension.key)).first()
+        if size == unique:
+            return join_packed(rows, codes, dimension.key, size)
     return rows.join(codes, dimension.key, "left")
 
 
 def _needs_broadcast(members: DataFrame, dimension: Dimension) -> bool:
     """Whether a long list of keys and codes fits in memory. Spark sends a short one unasked."""
     return dimension.grows and fits_broadcast(members, f"2 * octet_length({dimension.code})")
+
+
+def _can_pack(members: DataFrame, dimension: Dimension) -> bool:
+    return dimension.grows and fits_packed(members, dimension.code)

@@ -17,3 +17,29 @@ def test_keys_and_codes_go_to_the_facts_only_if_they_fit(spark, monkeypatch, dim
     keyed = look_up(with_code(facts, members, dimension).drop(dimension.key), members, dimension)
     assert plan(keyed).count("BroadcastHashJoin") == (2 if fits else 0)
     assert rows_of(keyed, "id", dimension.key) == [(n, n % 50) for n in range(200)]
+
+
+@pytest.fixture
+def room_for_packed_members_only(monkeypatch):
+    monkeypatch.setattr(broadcasts, "_smallest_heap", lambda spark: 3000 / broadcasts.HEAP_SHARE)
+
+
+@pytest.mark.usefixtures("room_for_packed_members_only")
+def test_members_too_many_for_a_hash_table_still_go_to_the_facts(spark):
+    members = spark.range(50).selectExpr(
+        "int(id) AS id_product", "IF(id = 7, NULL, ' k' || id % 49) AS item_code"
+    )
+    facts = spark.range(60).selectExpr("id", "nullif(id, 3) AS id_product")
+    keyed = look_up(with_code(facts, members, PRODUCT).drop("id_product"), members, PRODUCT)
+    assert plan(keyed).count("BroadcastHashJoin") == 2
+    assert keyed.columns == ["product", "id", "id_product"]
+    assert rows_of(keyed, "id", "product", "id_product") == [
+        (n, None, None) if n in (3, 7) or n >= 50 else (n, f"K{n % 49}", n % 49) for n in range(60)
+    ]
+
+
+@pytest.mark.usefixtures("room_for_packed_members_only")
+def test_a_repeated_key_finds_all_its_codes(spark):
+    members = spark.range(50).selectExpr("id % 49 AS id_product", "'k' || id AS item_code")
+    coded = with_code(spark.range(2).toDF("id_product"), members, PRODUCT)
+    assert rows_of(coded) == [(0, "K0"), (0, "K49"), (1, "K1")]
