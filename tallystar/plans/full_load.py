@@ -101,12 +101,13 @@ class _Load:
             raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
     def dimensions(self) -> dict:
-        """Rates and masters. The sales files are parsed meanwhile, as that needs neither."""
+        """Rates and masters. The sales files are parsed meanwhile, if this run gets to them."""
+        stops_early = STAGES.index(self.options.stop_after) < STAGES.index("json_members")
         rates, masters, _ = run_together(
             self.warehouse.spark,
             lambda: {} if self.options.skip_rates else self._rates(),
             lambda: {} if self.options.skip_erp else load_masters(self.warehouse, self.inputs),
-            lambda: None if self.options.skip_json else self._entries,
+            lambda: None if self.options.skip_json or stops_early else self._entries,
         )
         return rates | masters
 
