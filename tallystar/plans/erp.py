@@ -28,9 +28,12 @@ from tallystar.warehouse.table import part_of
 log = logging.getLogger(__name__)
 
 _QUARANTINE = "quarantine"
+_UNSTAMPED = [name for name in FACTS if name not in ("id", "load_ts")]
 
 # One task joins, nets and sorts its lines, which then take over ten times their shuffled size.
 _SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m"}
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+LINES_PER_TASK = 500_000
 
 
 def load_erp(
@@ -80,7 +83,7 @@ def load_erp_facts(
 
     facts = warehouse["fact_sales"]
     rows, counts = observed(
-        _routed(fact_table.stamped(rows, facts)),
+        _routed(rows),
         invoice_lines="coalesce(sum(invoice_lines), 0)",
         credit_lines="coalesce(sum(credit_lines), 0)",
         zero_nets="count_if(is_zero)",
@@ -90,11 +93,13 @@ def load_erp_facts(
         product_fallbacks="count_if(is_loaded AND unknown_product)",
         unknown_currency="count_if(is_loaded AND id_currency IS NULL)",
         converted="count_if(is_loaded AND converted)",
-        last_id="max(id)",
     )
-    kept = rows.where("NOT is_zero").selectExpr(*FACTS, "unfit", "part")
-    with overriding(warehouse.spark, _SMALL_TASKS):
-        staged = facts.stage_parts(kept.sortWithinPartitions("id_date"))
+    kept = rows.where("NOT is_zero").selectExpr(*_UNSTAMPED, "unfit", "part")
+    # Ids that ascend in the order of storage compress better.
+    stamped = fact_table.stamped(kept.sortWithinPartitions("id_date"), facts)
+    stamped, ids = observed(stamped.selectExpr(*FACTS, "unfit", "part"), last_id="max(id)")
+    with overriding(warehouse.spark, _small_tasks(inputs["erp_invoice_lines"])):
+        staged = facts.stage_parts(stamped)
     report |= counts.get
     if strict and report["quarantined"]:
         reasons = _quarantined(warehouse, staged).groupBy("reasons").count().collect()
@@ -103,15 +108,23 @@ def load_erp_facts(
     # The list goes first, so that published facts are never beside an earlier load's rejects.
     warehouse["quarantined_sales"].replace(_quarantined(warehouse, staged))
     loadable = [folder for folder in staged if part_of(folder) != _QUARANTINE]
-    fact_table.publish_staged(facts, ERP_SOURCE, loadable, report.pop("last_id"))
+    fact_table.publish_staged(facts, ERP_SOURCE, loadable, ids.get["last_id"])
     log.info("Loaded ERP facts: %s", report)
     return report
 
 
+def _small_tasks(lines: DataFrame) -> dict[str, str]:
+    """Settings for tasks that need not spill. Spark merges small partitions, but adds none."""
+    conf = lines.sparkSession.conf
+    usual = int(conf.get(_INITIAL_TASKS, None) or conf.get("spark.sql.shuffle.partitions"))
+    needed = lines.count() // LINES_PER_TASK + 1
+    return _SMALL_TASKS | ({_INITIAL_TASKS: str(needed)} if needed > usual else {})
+
+
 def _routed(rows: DataFrame) -> DataFrame:
     """Give each row its folder, `part`. An unfit row goes apart, whole, in the column `unfit`."""
     return rows.selectExpr(
-        *(name for name in FACTS if name != "quantity"),
+        *(name for name in _UNSTAMPED if name != "quantity"),
         f"{as_measure('quantity')} AS quantity",
         f"IF(reasons IS NULL, NULL, struct({', '.join(QUARANTINED_SALES)})) AS unfit",
         f"IF(reasons IS NULL, {fact_table.FACT_PART}, '{_QUARANTINE}') AS part",

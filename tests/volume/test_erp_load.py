@@ -1,5 +1,11 @@
-from tallystar.plans.erp import load_erp_facts
+import re
+
+import pyarrow.parquet as pq
+
+from tallystar.plans import erp
+from tallystar.plans.erp import load_erp, load_erp_facts
 from tallystar.warehouse.table import Table
+from tests.plans import plan
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -15,3 +21,23 @@ def test_facts_are_written_by_small_tasks(spark, warehouse, inputs, settings, mo
     monkeypatch.setattr(Table, "stage_parts", note_and_stage)
     load_erp_facts(warehouse, inputs)
     assert sizes == ["24m"] and spark.conf.get(TASK_SIZE) == "64m"
+
+
+def test_more_lines_get_more_tasks_than_the_session_asks_for(warehouse, inputs, monkeypatch):
+    monkeypatch.setattr(erp, "LINES_PER_TASK", 5, raising=False)
+    tasks, stage_parts = set(), Table.stage_parts
+
+    def note_and_stage(table, rows):
+        tasks.update(map(int, re.findall(r"hashpartitioning\(doc_entry#\w+, (\d+)\)", plan(rows))))
+        return stage_parts(table, rows)
+
+    monkeypatch.setattr(Table, "stage_parts", note_and_stage)
+    load_erp_facts(warehouse, inputs)
+    assert tasks == {inputs["erp_invoice_lines"].count() // 5 + 1}
+
+
+def test_ids_ascend_within_each_file(warehouse, inputs):
+    load_erp(warehouse, inputs)
+    files = [pq.read_table(file)["id"].to_pylist() for file in warehouse.facts().inputFiles()]
+    assert files and all(ids == sorted(ids) for ids in files)
+    assert warehouse["fact_sales"].note("last_id") >= max(map(max, files))
